@@ -1,0 +1,101 @@
+"""How alerts spread over the scalp: connected regions of alerts on neighbouring electrodes and times."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ictalwatch.functions import clock
+from ictalwatch.operators.sequences import with_lookback_blocks
+from ictalwatch.session import materialize
+from ictalwatch.settings import WINDOWING, Windowing
+
+_BLOCKS_PER_MERGE = 1024
+
+
+def _local_roots(links: pa.Table) -> pa.Table:
+    """Label every node of one group's links with the least node that it is connected to."""
+    nodes, ends = np.unique(np.stack([links["node"].to_numpy(), links["other"].to_numpy()]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    group = links.select(["subject_id", "block"]).take(np.zeros(len(nodes), int))
+    return group.append_column("node", [nodes]).append_column("root", [nodes[root]])
+
+
+def connected_roots(links: DataFrame) -> DataFrame:
+    """For each ``node`` of ``links`` (``subject_id``, time ``block``, ``node``, ``other``), its component's least node.
+
+    Each block is solved by itself. A node that lies in two blocks ties their roots together, and those few ties
+    are solved in the same way over blocks a thousand times as long, until none is left. So a chain of any length
+    takes a handful of passes, and no group holds more than one block's links or a thousand blocks' ties.
+    """
+    schema = "subject_id STRING, block BIGINT, node BIGINT, root BIGINT"
+    local = links.groupBy("subject_id", "block").applyInArrow(_local_roots, schema)
+    labels = materialize(
+        local.groupBy("subject_id", "node").agg(
+            F.min("block").alias("block"), F.min("root").alias("root"), F.collect_set("root").alias("roots")
+        )
+    )
+    ties = labels.where("size(roots) > 1").selectExpr(
+        "subject_id", f"block DIV {_BLOCKS_PER_MERGE} AS block", "root AS node", "explode(roots) AS other"
+    )
+    if ties.isEmpty():
+        return labels.drop("roots")
+    merged = connected_roots(ties).selectExpr("subject_id", "node AS root", "root AS merged_root")
+    return labels.join(merged, ["subject_id", "root"], "left").selectExpr(
+        "subject_id", "node", "block", "coalesce(merged_root, root) AS root"
+    )
+
+
+def spread_regions(alerts: DataFrame, montage: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
+    """Give every alert on a montage channel the origin and the size of its region.
+
+    Two alerts of a subject are linked if they are at most a hop apart and their channels share an electrode. A
+    region is all alerts joined by chains of links; its origin is its first alert, by time and then montage order.
+    """
+    names = F.lit(list(montage))
+    electrodes = F.lit([name.removesuffix(".1").split("-") for name in montage])
+    # An alert's node number orders by time and then by channel, so a region's least node is its origin.
+    nodes = (
+        alerts.withColumn("position", (F.array_position(names, F.col("channel")) - 1).cast("int"))
+        .where("position >= 0")
+        .select(
+            "subject_id",
+            "ingest_time",
+            (clock.epoch_micros("ingest_time") * len(montage) + F.col("position")).alias("node"),
+            F.explode(F.get(electrodes, "position")).alias("electrode"),
+        )
+    )
+    # Linking each alert to the one before it on each electrode connects the same alerts as all links would.
+    on_electrode = Window.partitionBy("subject_id", "block", "electrode").orderBy("node")
+    is_near = F.col("ingest_time") - F.lag("ingest_time").over(on_electrode) <= clock.seconds(windowing.hop_s)
+    other = F.when(is_near, F.lag("node").over(on_electrode)).otherwise(F.col("node"))
+    blocks = with_lookback_blocks(nodes, "ingest_time", windowing.hop_s).repartition("subject_id", "block")
+    labelled = connected_roots(blocks.select("subject_id", "block", "node", other.alias("other")))
+
+    part = ["subject_id", "root", "block"]
+    whole_region = F.sum("count").over(Window.partitionBy("subject_id", "root"))
+    sizes = labelled.groupBy(part).count().select(*part, whole_region.alias("region_size"))
+
+    def channel_of(node: str) -> Column:
+        return F.get(names, F.expr(f"int(pmod({node}, {len(montage)}))"))
+
+    def time_of(node: str) -> Column:
+        return clock.from_epoch_micros(F.expr(f"({node} - pmod({node}, {len(montage)})) DIV {len(montage)}"))
+
+    return labelled.join(sizes, part).select(
+        "subject_id",
+        channel_of("node").alias("channel"),
+        time_of("node").alias("ingest_time"),
+        time_of("root").alias("origin_time"),
+        channel_of("root").alias("origin_channel"),
+        "region_size",
+    )

@@ -1,0 +1,71 @@
+"""Jobs that handle recordings as they are uploaded. A ``source`` is a folder of files or a Parquet table of them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from ictalwatch.operators import edf, frames, signal_csv, tapes
+from ictalwatch.operators.catalog import tapes_only
+from ictalwatch.operators.layout import spread
+from ictalwatch.settings import ALERT_THRESHOLD, STANDARD_MONTAGE, WINDOWING, Windowing
+from ictalwatch.sinks.signal_csv import LEDGER, write_tapes
+from ictalwatch.sinks.store import line_quarantine
+from ictalwatch.sinks.tables import Table
+from ictalwatch.sources.recordings import stream_recordings
+from ictalwatch.streaming.runner import Run
+
+
+def export_ledger(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, LEDGER, key=["file_path"])
+
+
+def start_export(
+    spark: SparkSession, source: str, target: str, requests: DataFrame, ledger: str, run: Run
+) -> list[StreamingQuery]:
+    """Export each uploaded EDF file to a CSV file under ``target``, and note in ``ledger`` what became of it.
+
+    A file enters the ledger only after its CSV file is in place, and files in the ledger are never taken again.
+    """
+    table = export_ledger(spark, ledger)
+
+    def export(files: DataFrame, _: int) -> None:
+        new_files = spread(files, "file_path").join(table.read(), "file_path", "left_anti")
+        table.append(write_tapes(tapes.plan_exports(edf.inspect(new_files), requests), target))
+
+    return [run.start("export", stream_recordings(spark, source, "edf", **run.source_options), export)]
+
+
+def screening_table(spark: SparkSession, path: str) -> Table:
+    schema = (
+        "replay_id BIGINT, subject_id STRING, channel STRING, n_windows BIGINT, n_scored BIGINT, n_alerts BIGINT, "
+        "peak_indicator FLOAT, peak_window_end TIMESTAMP_NTZ"
+    )
+    return Table(spark, path, schema, key=("replay_id", "channel"))
+
+
+def start_screening(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    replays: DataFrame,
+    quarantine: str,
+    run: Run,
+    threshold: float = ALERT_THRESHOLD,
+    montage: Sequence[str] = STANDARD_MONTAGE,
+    windowing: Windowing = WINDOWING,
+) -> list[StreamingQuery]:
+    """Score each replay of every uploaded signal CSV file, and append one summary per channel to ``target``."""
+    table, bad_lines = screening_table(spark, target), line_quarantine(spark, quarantine)
+
+    def screen(files: DataFrame, _: int) -> None:
+        bad_lines.append_missing(signal_csv.bad_lines(spread(files, "file_path")))
+        pending = frames.per_replay(files, replays.join(table.read(), "replay_id", "left_anti"))
+        scores = frames.score_replays(signal_csv.frames(pending, frames.REPLAY_COLUMNS), montage, windowing)
+        # A replay's rows share one file, so a replay that is in the table at all is in it completely.
+        table.append(frames.screen_replays(scores, threshold).repartition("replay_id"))
+
+    uploads = tapes_only(stream_recordings(spark, source, "csv", **run.source_options), "csv")
+    return [run.start("screening", uploads, screen)]

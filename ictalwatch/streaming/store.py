@@ -1,0 +1,123 @@
+"""Jobs that follow the analysis store as scores are appended to it. ``store`` is its folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ictalwatch import schemas
+from ictalwatch.functions import clock
+from ictalwatch.operators import alerts, dashboards, scores
+from ictalwatch.schemas import SERIES, WINDOW_KEY
+from ictalwatch.settings import ALERT_THRESHOLD
+from ictalwatch.sinks.store import FolderStore
+from ictalwatch.sinks.tables import Table, by_day, by_hash, cached
+from ictalwatch.sources.tables import stream_table
+from ictalwatch.streaming.runner import AppendOnce, Run
+
+_SUBJECT_BUCKETS = 8
+
+
+def _stream_store(spark: SparkSession, store: str, run: Run) -> DataFrame:
+    return stream_table(spark, store, schemas.ANALYSIS, **run.source_options)
+
+
+def rule_alert_table(spark: SparkSession, path: str) -> Table:
+    schema = (
+        "rule_id BIGINT, subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, "
+        "threshold DOUBLE, abnormality_indicator FLOAT"
+    )
+    return Table(spark, path, schema, ("rule_id", *WINDOW_KEY), by_day("ingest_time", "ingest_date"))
+
+
+def start_rule_alerts(spark: SparkSession, store: str, rules: DataFrame, target: str, run: Run) -> list[StreamingQuery]:
+    """Append one alert per rule and window that fires it to ``target``, however often or late the window is stored."""
+    table = rule_alert_table(spark, target)
+
+    def raise_alerts(rows: DataFrame, _: int) -> None:
+        table.append_missing(alerts.fire_rules(rows, rules))
+
+    return [run.start("rule_alerts", _stream_store(spark, store, run), raise_alerts)]
+
+
+def latest_state_table(spark: SparkSession, path: str) -> Table:
+    schema = "subject_id STRING, channel STRING, last_seen TIMESTAMP_NTZ, last_score_time TIMESTAMP_NTZ, last_score FLOAT"
+    return Table(spark, path, schema, SERIES, by_hash("subject_id", _SUBJECT_BUCKETS))
+
+
+def start_latest_state(spark: SparkSession, store: str, target: str, run: Run) -> list[StreamingQuery]:
+    """Keep each series' last sign of life and last score in ``target``. Older rows never replace newer state."""
+    table = latest_state_table(spark, target)
+    changes = dashboards.latest_state(_stream_store(spark, store, run))
+    return [run.start("latest_state", changes, lambda rows, _: table.upsert(rows), "update")]
+
+
+def rollup_table(spark: SparkSession, path: str) -> Table:
+    schema = (
+        "subject_id STRING, hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_scored BIGINT, n_above BIGINT, "
+        "mean_indicator DOUBLE, max_indicator FLOAT"
+    )
+    return Table(spark, path, schema, ("subject_id", "hour_start"), by_day("hour_start", "hour_date"))
+
+
+def start_hourly_rollup(
+    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD
+) -> list[StreamingQuery]:
+    """Keep an hourly summary per subject in ``target``, in which identical rows count once.
+
+    A repeat may come at any time, so the distinct rows are remembered, in a table beside the checkpoint rather than
+    in streaming state. Each batch recomputes the hours that it touches from there, which also makes it repeatable.
+    """
+    seen, table = FolderStore(spark, f"{run.checkpoint}/distinct_rows"), rollup_table(spark, target)
+    hour = clock.floor_time("instr_time", clock.HOUR_S)
+
+    def update_hours(rows: DataFrame, _: int) -> None:
+        seen.append_missing(rows.distinct())
+        with cached(rows.select("subject_id", hour.alias("hour")).distinct()) as touched:
+            days = [day for (day,) in touched.select(F.col("hour").cast("date")).distinct().collect()]
+            candidates = seen.scan().where(F.col("instr_date").isin(days)).withColumn("hour", hour)
+            table.upsert(dashboards.hourly_rollup(candidates.join(touched, touched.columns, "left_semi"), threshold))
+
+    return [run.start("hourly_rollup", _stream_store(spark, store, run), update_hours)]
+
+
+def transition_table(spark: SparkSession, path: str) -> Table:
+    schema = "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, old_state STRING, new_state STRING, score FLOAT"
+    return Table(spark, path, schema, WINDOW_KEY, by_day("ingest_time", "ingest_date"))
+
+
+def start_transitions(
+    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD
+) -> list[StreamingQuery]:
+    """Append every change of a series' state (``ok``, ``alerting`` or ``no_data``) to ``target``.
+
+    Batches must come in ``ingest_time`` order; a window that is no newer than its series' state is ignored. Per-key
+    streaming state would pass a series' whole backlog through one task. So each series' last window is kept in a
+    table beside the checkpoint and put in front of the next batch, which is then processed in parallel blocks.
+    """
+    append = AppendOnce(transition_table(spark, target))
+    last_windows = Table(
+        spark,
+        f"{run.checkpoint}/last_windows",
+        "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, state STRING",
+        SERIES,
+        by_hash("subject_id", _SUBJECT_BUCKETS),
+    )
+
+    def follow(rows: DataFrame, batch_id: int) -> None:
+        last_windows.recover()
+        known = last_windows.read()
+        fresh = (
+            scores.window_scores(rows)
+            .join(known.select(*SERIES, F.col("ingest_time").alias("known_until")), list(SERIES), "left")
+            .where("known_until IS NULL OR ingest_time > known_until")
+            .select(*WINDOW_KEY, "score", alerts.alert_state(threshold).alias("state"))
+        )
+        with cached(fresh):
+            changes = alerts.transitions(fresh.unionByName(known, allowMissingColumns=True))
+            append(changes.join(known, list(WINDOW_KEY), "left_anti"), batch_id)
+            newest = F.max(F.struct("ingest_time", "state")).alias("newest")
+            last_windows.upsert(fresh.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*"))
+
+    return [run.start("transitions", _stream_store(spark, store, run), follow)]
