@@ -6,7 +6,7 @@ its subject, that is if it ends after the onset and less than one window length
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
@@ -23,21 +23,21 @@ def _seizure_blocks(notes: DataFrame, analysis: DataFrame, windowing: Windowing)
     return spans.cut_into_blocks(seizures, "onset_time", "fade_time", spans.monitored_periods(analysis))
 
 
-def _overlaps_seizure(seizure_blocks: DataFrame, first: str, last: str) -> Column:
-    """Whether a row's times overlap a seizure in the row's ``block``. Several seizures don't repeat the row."""
-    seizures = seizure_blocks.withColumnsRenamed({"subject_id": "seizure_subject", "block": "seizure_block"})
-    return seizures.where(
-        (F.col("seizure_subject") == F.col("subject_id").outer())
-        & (F.col("seizure_block") == F.col("block").outer())
-        & (F.col("onset_time") < F.col(last).outer())
-        & (F.col("fade_time") > F.col(first).outer())
-    ).exists()
+def _with_overlap(rows: DataFrame, seizure_blocks: DataFrame, first: str, last: str) -> DataFrame:
+    """Add ``is_positive``: whether a row's times overlap a seizure in the row's ``block``, however many do."""
+    overlapping = seizure_blocks.where(
+        (F.col("subject_id") == F.col("judged.subject_id").outer())
+        & (F.col("block") == F.col("judged.block").outer())
+        & (F.col("onset_time") < F.col(f"judged.{last}").outer())
+        & (F.col("fade_time") > F.col(f"judged.{first}").outer())
+    )
+    return rows.alias("judged").select("*", overlapping.exists().alias("is_positive")).drop("block")
 
 
 def with_label(rows: DataFrame, analysis: DataFrame, notes: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Add ``is_positive`` to windows or moments that were derived from ``analysis``."""
-    is_positive = _overlaps_seizure(_seizure_blocks(notes, analysis, windowing), "ingest_time", "ingest_time")
-    return rows.withColumn("block", clock.time_block("ingest_time")).select(*rows.columns, is_positive.alias("is_positive"))
+    blocked = rows.withColumn("block", clock.time_block("ingest_time"))
+    return _with_overlap(blocked, _seizure_blocks(notes, analysis, windowing), "ingest_time", "ingest_time")
 
 
 def detection_latency(
@@ -76,11 +76,11 @@ def false_alarm_rate(
 ) -> DataFrame:
     """Per subject: how many multi-channel events overlap no noted seizure, for each monitored hour."""
     events = alerts.multi_channel_events(alerts.threshold_alerts(analysis, threshold), windowing=windowing)
+    event_blocks = events.withColumn("block", spans.blocks_between("first_alert", "last_alert"))
     verdicts = (
-        events.withColumn("block", spans.blocks_between("first_alert", "last_alert"))
-        .withColumn("overlaps", _overlaps_seizure(_seizure_blocks(notes, analysis, windowing), "first_alert", "last_alert"))
+        _with_overlap(event_blocks, _seizure_blocks(notes, analysis, windowing), "first_alert", "last_alert")
         .groupBy("subject_id", "first_alert")
-        .agg(F.bool_or("overlaps").alias("is_true"))
+        .agg(F.bool_or("is_positive").alias("is_true"))
     )
     # Moments have no verdict, so one aggregation counts both kinds of row.
     rows = scores.moments(analysis).select("subject_id", "ingest_time").unionByName(verdicts, allowMissingColumns=True)
