@@ -18,6 +18,7 @@ DAY_S = 86400
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def _column(value: Column | str) -> Column:
@@ -38,12 +39,12 @@ def seconds(count: int) -> Column:
 
 def micros(count: Column | str) -> Column:
     """A column of microseconds as an interval."""
-    return _column(count) * F.expr("INTERVAL '0.000001' SECOND")
+    return _column(count) * F.expr(_MICROSECOND)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds."""
-    return ((_column(end) - _column(start)).cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", _column(end) - _column(start), F.expr(_MICROSECOND))
 
 
 def epoch_micros(time: Column | str) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ictalwatch.functions.arrays import NOISE_FLOOR, per_signal
 from ictalwatch.functions.entropy import entropy_of
-from ictalwatch.functions.spectral import surrogate_of
+from ictalwatch.functions.spectral import rotated, surrogate_of
 from ictalwatch.functions.wavelet import detail_of
 
 DETAIL_LEVEL = 2
@@ -27,6 +28,16 @@ def indicator_of(signal: np.ndarray, seed: str) -> tuple[float, ...]:
     return tuple(0.0 if abs(value) < NOISE_FLOOR else value for value in (observed, expected, expected - observed))
 
 
+def surrogate_entropies_of(signal: np.ndarray, seed: int, count: int) -> list[float]:
+    phases = np.random.default_rng(seed % 2**64).uniform(0, np.pi, (count, len(signal) // 2 + 1))
+    return [entropy_of(surrogate) for surrogate in rotated(signal, phases)]
+
+
+def surrogate_entropies(signal: Column | str, seed: Column | str, count: int) -> Column:
+    """The entropies of ``count`` independent surrogates of a signal, drawn repeatably from an integer ``seed``."""
+    return per_signal(surrogate_entropies_of, "array<double>", signal, seed, F.lit(count))
+
+
 def abnormality(signal: Column | str, seed: Column | str) -> Column:
     """A struct of ``detail_entropy``, ``surrogate_entropy`` and ``abnormality_indicator``; null for a null signal."""
     fields = "struct<detail_entropy: double, surrogate_entropy: double, abnormality_indicator: double>"

@@ -31,9 +31,13 @@ def _keyed_phases(seed: str, count: int) -> np.ndarray:
     return np.pi * np.frombuffer(digests, ">u4")[::4] / 2**32
 
 
+def rotated(signal: np.ndarray, phases: np.ndarray) -> np.ndarray:
+    """The real series whose spectrum is the signal's, turned bin by bin; one series for each row of ``phases``."""
+    return np.fft.irfft(np.fft.rfft(signal) * np.exp(1j * phases))
+
+
 def surrogate_of(signal: np.ndarray, seed: str) -> np.ndarray:
-    spectrum = np.fft.rfft(signal)
-    return np.fft.irfft(spectrum * np.exp(1j * _keyed_phases(seed, len(spectrum))))
+    return rotated(signal, _keyed_phases(seed, len(signal) // 2 + 1))
 
 
 def band_powers(signal: Column | str, rate_hz: float = SAMPLE_RATE_HZ) -> Column:

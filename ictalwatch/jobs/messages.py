@@ -39,6 +39,6 @@ def cut_evidence_clips(
 ) -> DataFrame:
     """Score the log, and write the raw signal behind every run of alerts to ``target``. The log is decoded once."""
     samples = messages.decode(read_messages(spark, log))
-    with cached(windows.gather_panes(samples, SERIES, "ingest_time", windows.SAMPLE_FIELDS, windowing)) as panes:
+    with cached(windows.ingest_panes(samples, windowing)) as panes:
         scores = materialize(windows.score_windows(windows.assemble_windows(panes, SERIES, windowing), windowing))
         return save(alerts.evidence_clips(alerts.threshold_alerts(scores, threshold), panes, windowing), target)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import spans
+from ictalwatch.operators import panes, spans
 from ictalwatch.operators.scores import scored_windows
 from ictalwatch.operators.sequences import with_run_start, with_running_max
 from ictalwatch.schemas import SERIES, WINDOW_KEY
@@ -141,10 +141,10 @@ def address_episodes(alerts: DataFrame, shifts: DataFrame, windowing: Windowing
     return labelled.where("ingest_time = first_alert").select(episode).join(told, episode, "left")
 
 
-def evidence_clips(alerts: DataFrame, panes: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+def evidence_clips(alerts: DataFrame, signal: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """The raw signal behind alerts. Alerts whose windows overlap or touch share one clip.
 
-    ``panes`` come from ``windows.gather_panes``. Clips begin and end on pane bounds, so they are looked up by key.
+    ``signal`` comes from ``windows.ingest_panes``. Clips begin and end on pane bounds, so panes are found by key.
     """
     size, hop = clock.seconds(windowing.size_s), clock.seconds(windowing.hop_s)
     clips = (
@@ -156,9 +156,6 @@ def evidence_clips(alerts: DataFrame, panes: DataFrame, windowing: Windowing = W
             F.max("score").alias("peak_indicator"),
         )
     )
-    return (
-        clips.withColumn("pane_end", F.explode(F.sequence(F.col("clip_start") + hop, "clip_end", hop)))
-        .join(panes, [*SERIES, "pane_end"])
-        .groupBy(clips.columns)
-        .agg(F.sort_array(F.flatten(F.collect_list("samples"))).voltage.alias("voltages"))
-    )
+    wanted = clips.withColumn("pane_end", F.explode(F.sequence(F.col("clip_start") + hop, "clip_end", hop)))
+    filled = panes.concatenate(wanted.join(signal, [*SERIES, "pane_end"]).groupBy(clips.columns))
+    return filled.select(*clips.columns, F.col("samples.voltage").alias("voltages"))

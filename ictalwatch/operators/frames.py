@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import windows
+from ictalwatch.operators import panes, windows
 from ictalwatch.schemas import SERIES, TAPE_KEY
 from ictalwatch.session import shuffle_partitions
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
@@ -40,35 +40,43 @@ def to_samples(frames: DataFrame, montage: Sequence[str]) -> DataFrame:
 
 
 def from_samples(samples: DataFrame, montage: Sequence[str]) -> DataFrame:
-    """Gather samples into frames, with null for a channel that has no sample. Other channels are left out."""
-    distinct = windows.first_arrivals(samples.where(F.col("channel").isin(*montage)))
-    by_channel = F.map_from_entries(F.collect_list(F.struct("channel", "voltage"))).alias("by_channel")
+    """Gather samples into frames, with null for a channel that has no sample. Other channels are left out.
+
+    A subject's channels meet while they are still panes, so single samples are never shuffled.
+    """
+    side_by_side = (
+        panes.first_arrivals(samples.where(F.col("channel").isin(*montage)))
+        .withColumn("channel", F.array_position(F.lit(list(montage)), F.col("channel")))
+        .withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
+        .repartition("subject_id", "pane_end")
+    )
+    by_position = [F.max(F.when(F.col("channel") == no, F.col("voltage"))) for no in range(1, len(montage) + 1)]
     return (
-        distinct.groupBy("subject_id", "instr_time")
-        .agg(by_channel)
-        .select(
-            "subject_id",
-            "instr_time",
-            F.size("by_channel").alias("n_channels"),
-            F.transform(F.lit(list(montage)), lambda name: F.try_element_at("by_channel", name)).alias("voltages"),
-        )
+        panes.unfold(side_by_side, "voltage")
+        .groupBy("subject_id", "pane_end", "instr_time")
+        .agg(F.count("*").cast("int").alias("n_channels"), F.array(by_position).alias("voltages"))
+        .drop("pane_end")
     )
 
 
 def score_replays(frames: DataFrame, montage: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
-    """Score each replay alone, on windows of instrument time. Frames are split into channels only once windowed."""
+    """Score each replay alone, on windows of instrument time. Only complete windows are split into channels."""
     replay = ("replay_id", "subject_id")
-    timed = place_in_time(frames).withColumn("voltages", F.col("voltages").cast("array<float>"))
-    panes = windows.gather_panes(timed, replay, "instr_time", ("instr_time", "line_no", "voltages"), windowing)
-    columns = f"transform(sequence(0, {len(montage) - 1}), no -> transform(samples, frame -> frame.voltages[no]))"
+    timed = place_in_time(frames).withColumn("frame", F.col("voltages").cast("array<float>"))
+    frame_panes = panes.gather(timed, replay, "instr_time", ("line_no", "frame"), windowing.hop_s)
+    is_complete = panes.sample_count() >= windowing.min_samples
+    channels = F.transform(
+        F.lit(list(montage)),
+        lambda name, no: F.struct(name, F.when(is_complete, F.transform("samples.frame", lambda frame: frame[no]))),
+    )
     series = (
-        windows.assemble_windows(panes, replay, windowing)
+        windows.assemble_windows(frame_panes, replay, windowing)
         .select(
             *replay,
             "window_end",
-            F.element_at("samples", -1).instr_time.alias("instr_time"),
-            F.size("samples").alias("num_datapoints"),
-            F.arrays_zip(F.lit(list(montage)), F.expr(columns)).alias("channels"),
+            panes.last_instr_time().alias("instr_time"),
+            panes.sample_count().alias("num_datapoints"),
+            channels.alias("channels"),
         )
         .select("*", F.inline_outer("channels").alias("channel", "voltages"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
+from ictalwatch.operators import panes
 from ictalwatch.operators.sequences import with_lookback_blocks, with_running_max, with_running_sum
 from ictalwatch.schemas import RECORD_KEY, SERIES
 from ictalwatch.settings import SAMPLE_RATE_HZ, WINDOWING, Windowing
@@ -100,17 +101,11 @@ def signal_gaps(samples: DataFrame, rate_hz: float = SAMPLE_RATE_HZ) -> DataFram
     Gaps inside a minute come from that minute's sorted times, gaps between minutes from their first and last.
     """
     period_us = clock.MICROS_PER_SECOND / rate_hz
-    minutes = (
-        samples.select(*SERIES, clock.epoch_micros("instr_time").alias("time"))
-        .groupBy(*SERIES, F.expr(f"time DIV {clock.MINUTE_S * clock.MICROS_PER_SECOND}").alias("minute"))
-        .agg(F.sort_array(F.collect_set("time")).alias("times"))
-    )
-    inside = minutes.selectExpr(*SERIES, "inline(arrays_zip(times, slice(times, 2, size(times)))) AS (earlier, later)")
-    between = minutes.selectExpr(
-        *SERIES,
-        "lag(element_at(times, -1)) OVER (PARTITION BY subject_id, channel ORDER BY minute) AS earlier",
-        "times[0] AS later",
-    )
+    minutes = panes.first_arrivals(samples, (), clock.MINUTE_S).select(*SERIES, "pane_end", "samples.time_us")
+    neighbours = F.arrays_zip("time_us", F.slice("time_us", 2, F.size("time_us")))
+    inside = minutes.select(*SERIES, F.inline_outer(neighbours).alias("earlier", "later"))
+    last_of_previous = F.lag(F.element_at("time_us", -1)).over(Window.partitionBy(*SERIES).orderBy("pane_end"))
+    between = minutes.select(*SERIES, last_of_previous.alias("earlier"), F.col("time_us")[0].alias("later"))
     periods = (F.col("later") - F.col("earlier")) / period_us
     return (
         inside.unionByName(between)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions import entropy, spectral, wavelet
 from ictalwatch.functions.arrays import denoised, is_usable
-from ictalwatch.functions.indicator import DETAIL_LEVEL, abnormality
+from ictalwatch.functions.indicator import DETAIL_LEVEL, abnormality, surrogate_entropies
 
 _IS_FLAT = "array_min(samples) = array_max(samples)"
 
@@ -139,11 +139,12 @@ def surrogate_significance(segments: DataFrame, n_surrogates: int = 19) -> DataF
         usable(segments)
         .where(f"NOT ({_IS_FLAT})")
         .select("segment_id", wavelet.detail("samples", DETAIL_LEVEL).alias("detail"))
-        .withColumn("detail_entropy", entropy.approximate_entropy("detail"))
-    )
-    draws = details.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(n_surrogates)))).withColumn(
-        "entropy", entropy.approximate_entropy(spectral.surrogate("detail", F.concat_ws("#", "segment_id", "draw")))
     )
+    draws = details.select(
+        "segment_id",
+        entropy.approximate_entropy("detail").alias("detail_entropy"),
+        surrogate_entropies("detail", "segment_id", n_surrogates).alias("entropies"),
+    ).withColumn("entropy", F.explode_outer("entropies"))
     return draws.groupBy("segment_id").agg(
         denoised(F.first("detail_entropy")).alias("detail_entropy"),
         F.avg("entropy").alias("surrogate_mean"),

@@ -1,46 +1,35 @@
 """Sliding windows over sample series, and their scores.
 
 Samples are first gathered into panes, one hop long. A window is then put together from its few panes, so the
-fourfold overlap multiplies pane rows rather than sample rows. Every group is one series over a few seconds or
-minutes, so a series that never ends is spread over the cluster like any other.
+fourfold overlap multiplies pane rows rather than sample rows. A window has the same ``samples`` column as a pane.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
 from ictalwatch.functions.arrays import is_usable
 from ictalwatch.functions.indicator import abnormality
+from ictalwatch.operators import panes
 from ictalwatch.operators.sequences import with_lookback_blocks
-from ictalwatch.schemas import RECORD_KEY, SERIES
+from ictalwatch.schemas import SERIES
 from ictalwatch.settings import WINDOWING, Windowing
 
-# The fields kept of each sample, in sort order. The position in the log breaks ties between resent samples.
-SAMPLE_FIELDS = ("instr_time", *RECORD_KEY, "voltage")
-
 _WINDOWS_PER_BLOCK = 64
 
 
-def gather_panes(
-    rows: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], windowing: Windowing = WINDOWING
-) -> DataFrame:
-    """One row per key and hop of ``time``: its ``pane_end`` and its ``samples``, sorted structs of ``fields``."""
-    pane_end = F.window(time, f"{windowing.hop_s} seconds").end.alias("pane_end")
-    return rows.groupBy(*keys, pane_end).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("samples"))
-
-
-def group_by_window(panes: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> GroupedData:
+def group_by_window(pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> GroupedData:
     """Group panes by key, ``block`` and the ``window_end`` of each window they belong to.
 
     Panes are shuffled once, to blocks of consecutive windows, and only then repeated for their windows.
     """
     block_s = _WINDOWS_PER_BLOCK * windowing.hop_s + windowing.size_s
     reach_s = windowing.size_s - windowing.hop_s
-    blocks = with_lookback_blocks(panes, "pane_end", reach_s, block_s).repartition(*keys, "block")
+    blocks = with_lookback_blocks(pane_rows, "pane_end", reach_s, block_s).repartition(*keys, "block")
     ends = [F.col("pane_end") + clock.seconds(ahead) for ahead in range(0, windowing.size_s, windowing.hop_s)]
     return (
         blocks.withColumn("window_end", F.explode(F.array(ends)))
@@ -49,19 +38,23 @@ def group_by_window(panes: DataFrame, keys: Sequence[str], windowing: Windowing
     )
 
 
-def assemble_windows(panes: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
+def assemble_windows(pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
     """One row per key and non-empty window: its ``window_end`` and all its ``samples`` in order."""
-    samples = F.sort_array(F.flatten(F.sort_array(F.collect_list("samples")))).alias("samples")
-    return group_by_window(panes, keys, windowing).agg(samples).drop("block")
+    return panes.concatenate(group_by_window(pane_rows, keys, windowing)).drop("block")
 
 
-def sliding_windows(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Window every series on ingest time.
+def ingest_panes(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+    """Every series in panes of ingest time.
 
     The broker's clock is used rather than the instrument's, so that a subject whose clock or link lags is still
     scored instead of falling behind the watermark for good.
     """
-    return assemble_windows(gather_panes(samples, SERIES, "ingest_time", SAMPLE_FIELDS, windowing), SERIES, windowing)
+    return panes.gather(samples, SERIES, "ingest_time", panes.LOGGED_FIELDS, windowing.hop_s)
+
+
+def sliding_windows(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+    """Every series in windows of ingest time."""
+    return assemble_windows(ingest_panes(samples, windowing), SERIES, windowing)
 
 
 def ordered_series(windows: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
@@ -70,9 +63,9 @@ def ordered_series(windows: DataFrame, windowing: Windowing = WINDOWING) -> Data
         *SERIES,
         (F.col("window_end") - clock.seconds(windowing.size_s)).alias("window_start"),
         "window_end",
-        F.element_at("samples", -1).instr_time.alias("instr_time"),
-        F.size("samples").alias("num_datapoints"),
-        (F.size("samples") >= windowing.min_samples).alias("is_complete"),
+        panes.last_instr_time().alias("instr_time"),
+        panes.sample_count().alias("num_datapoints"),
+        (panes.sample_count() >= windowing.min_samples).alias("is_complete"),
         F.col("samples.voltage").alias("voltages"),
     )
 
@@ -95,20 +88,11 @@ def score_windows(windows: DataFrame, windowing: Windowing = WINDOWING) -> DataF
     )
 
 
-def first_arrivals(samples: DataFrame) -> DataFrame:
-    """Drop resent samples: of those with one series and instrument time, the first to be ingested stays."""
-    first = F.min(F.struct("ingest_time", *RECORD_KEY, "voltage")).alias("first")
-    return (
-        samples.groupBy(*SERIES, "instr_time")
-        .agg(first)
-        .select(*SERIES, "instr_time", "first.ingest_time", "first.voltage")
-    )
-
-
 def score_on_instrument_time(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Score windows of the instrument's own clock, without resent samples, so stalls and retries don't show."""
-    panes = gather_panes(first_arrivals(samples), SERIES, "instr_time", ("instr_time", "voltage"), windowing)
-    series = ordered_series(assemble_windows(panes, SERIES, windowing), windowing)
+    distinct = panes.first_arrivals(samples, length_s=windowing.hop_s)
+    slim = distinct.withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
+    series = ordered_series(assemble_windows(slim, SERIES, windowing), windowing)
     return with_indicator(series, windowing).select(*SERIES, "window_end", "num_datapoints", "abnormality_indicator")
 
 
@@ -117,42 +101,40 @@ def signal_quality(samples: DataFrame, windowing: Windowing = WINDOWING) -> Data
 
     Voltages are summarised once per pane, and the summaries are merged into windows.
     """
-    panes = (
-        gather_panes(samples, SERIES, "ingest_time", ("instr_time", "voltage"), windowing)
-        .selectExpr(*SERIES, "pane_end", "samples.instr_time AS times", "samples.voltage AS voltages")
-        .selectExpr(
-            "*",
-            "size(voltages) AS n",
-            "array_min(voltages) AS low",
-            "array_max(voltages) AS high",
-            "aggregate(voltages, 0D, (total, v) -> total + v) / size(voltages) AS mean",
-        )
-    )
     summary = F.expr(
-        """struct(n, low, high, mean,
-            n - size(array_remove(voltages, low)) AS n_low,
-            n - size(array_remove(voltages, high)) AS n_high,
-            aggregate(voltages, 0D, (total, v) -> total + (v - mean) * (v - mean)) AS squares)"""
+        """struct(count(*) AS n, min(voltage) AS low, max(voltage) AS high, avg(voltage) AS mean,
+            var_pop(voltage) AS variance,
+            count(*) - size(array_remove(collect_list(voltage), min(voltage))) AS n_low,
+            count(*) - size(array_remove(collect_list(voltage), max(voltage))) AS n_high)"""
     )
-    windows = group_by_window(panes.select(*SERIES, "pane_end", "times", summary.alias("pane")), SERIES, windowing).agg(
-        F.expr("int(sum(pane.n)) AS num_datapoints"),
-        F.expr("size(array_distinct(flatten(collect_list(times)))) AS n_times"),
-        F.expr("min(pane.low) AS min_voltage"),
-        F.expr("max(pane.high) AS max_voltage"),
-        F.expr("sum(pane.n * pane.mean) / sum(pane.n) AS mean"),
-        F.expr("collect_list(pane) AS panes"),
+    summaries = (
+        panes.with_pane(samples, "ingest_time", windowing.hop_s)
+        .groupBy(*SERIES, "pane_end")
+        .agg(summary.alias("pane"), F.collect_list("time_us").alias("times"))
     )
-    return windows.selectExpr(
+    windows = group_by_window(summaries, SERIES, windowing).agg(
+        F.sum("pane.n").cast("int").alias("num_datapoints"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("times")))).alias("n_times"),
+        F.min("pane.low").alias("min_voltage"),
+        F.max("pane.high").alias("max_voltage"),
+        F.expr("sum(pane.n * pane.mean) / sum(pane.n)").alias("mean"),
+        F.collect_list("pane").alias("panes"),
+    )
+    is_flat = F.col("min_voltage") == F.col("max_voltage")
+    n_at_extremes = F.expr(
+        """aggregate(panes, 0L, (total, pane) ->
+            total + IF(pane.low = min_voltage, pane.n_low, 0) + IF(pane.high = max_voltage, pane.n_high, 0))"""
+    )
+    squares = F.expr("aggregate(panes, 0D, (total, p) -> total + p.n * (p.variance + pow(p.mean - mean, 2)))")
+    variance = F.try_divide(F.when(is_flat, 0.0).otherwise(squares), F.col("num_datapoints") - 1)
+    return windows.select(
         *SERIES,
         "window_end",
         "num_datapoints",
-        "num_datapoints - n_times AS n_repeats",
+        (F.col("num_datapoints") - F.col("n_times")).alias("n_repeats"),
         "min_voltage",
         "max_voltage",
-        """IF(min_voltage = max_voltage, num_datapoints, aggregate(panes, 0, (total, p) ->
-            total + IF(p.low = min_voltage, p.n_low, 0) + IF(p.high = max_voltage, p.n_high, 0))) AS n_at_extremes""",
-        "min_voltage = max_voltage AS is_flat",
-        """CASE WHEN num_datapoints = 1 THEN NULL WHEN min_voltage = max_voltage THEN 0D ELSE sqrt(
-            aggregate(panes, 0D, (total, p) -> total + p.squares + p.n * pow(p.mean - mean, 2)) / (num_datapoints - 1))
-        END AS stddev_voltage""",
+        F.when(is_flat, F.col("num_datapoints")).otherwise(n_at_extremes.cast("int")).alias("n_at_extremes"),
+        is_flat.alias("is_flat"),
+        F.sqrt(variance).alias("stddev_voltage"),
     )

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULTS = {
     # Sample messages compress about twentyfold, so a few megabytes are worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
+    # Rows here are costly for their size (they get scored, or open a file per day), so small shuffles stay parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A task gathers the samples of many short panes; past this many groups Spark falls back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Open windows hold every sample, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,9 +24,19 @@ DEFAULTS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``DEFAULTS`` wherever the session has no value of its own. None of them changes a result."""
-    for key, value in DEFAULTS.items():
+    settings = dict(DEFAULTS)
+    if _is_local(spark):
+        # Spark's defaults suit a cluster: 200 state stores per stream, and a task for every folder to list.
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -45,7 +57,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ictalwatch-"))
     return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -58,7 +58,10 @@ def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 class Table:
-    """A Parquet folder with a declared schema. ``key`` identifies a row and defaults to all columns."""
+    """A Parquet folder with a declared schema. ``key`` identifies a row and defaults to all columns.
+
+    Rows are shuffled into few, evenly sized files per partition, unless ``rebalance`` is off.
+    """
 
     def __init__(
         self,
@@ -68,8 +71,10 @@ class Table:
         key: Sequence[str] = (),
         partitioning: Partitioning | None = None,
         sort: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
-        self.spark, self.path, self.schema, self.partitioning, self.sort = spark, path, schema, partitioning, sort
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partitioning, self.sort, self.rebalance = partitioning, sort, rebalance
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.key = list(key or self.columns)
         self._folder = Folder(spark, path)
@@ -157,9 +162,8 @@ class Table:
             return rows.select(self.columns).write
         name = self.partitioning.name
         rows = rows.select(*self.columns, self.partitioning.value.alias(name))
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # Few, evenly sized files per partition. Only adaptive execution splits a large partition, and stateful
-            # streams run without it.
+        # Only adaptive execution splits a large partition, and stateful streams run without it.
+        if self.rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", name)
         return rows.sortWithinPartitions(name, *self.sort).write.partitionBy(name)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,21 +69,22 @@ class AppendOnce:
         self._next_batch_id = batch_id + 1
 
 
-_SPARK_AGGREGATES = {"min": F.min, "max": F.max, "count": F.count, "list": F.collect_list, "distinct": F.collect_set}
+def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Collect each of ``fields`` into a list per key within each Arrow batch, so a key may come out many times.
 
-
-def combine_locally(stream: DataFrame, keys: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:
-    """Aggregate within each Arrow batch, with no shuffle and no state. A key may come out many times.
-
-    A stream has no stateless ``groupBy``. This shrinks samples a thousandfold before a stateful operator expands
-    and shuffles them. Each aggregate is a column and one of ``min``, ``max``, ``count``, ``list`` and ``distinct``.
+    A stream has no stateless ``groupBy``. This shrinks the rows a thousandfold, without shuffle or state, before a
+    stateful operator expands, shuffles and stores them.
     """
-    keys, wanted, names = list(keys), list(aggregates.values()), [*keys, *aggregates]
+    keys, fields = list(keys), list(fields)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False).aggregate(wanted)
-            yield from groups.rename_columns(names).to_batches()
-
-    like = stream.groupBy(keys).agg(*(_SPARK_AGGREGATES[how](column) for column, how in wanted)).toDF(*names)
-    return stream.select(*keys, *dict(wanted)).mapInArrow(combine, like.schema.toNullable())
+            codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
+            order = np.lexsort(codes)
+            starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, batch[name].take(order)) for name in fields]
+            yield pa.record_batch([*batch.select(keys).take(order[starts]).columns, *lists], [*keys, *fields])
+
+    like = stream.select(*keys, *(F.array(name).alias(name) for name in fields))
+    return stream.select(*keys, *fields).mapInArrow(collect, like.schema.toNullable())

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import alerts, messages, windows
+from ictalwatch.operators import alerts, messages, panes, windows
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 from ictalwatch.sinks.store import message_quarantine, open_store
 from ictalwatch.sinks.tables import Table, by_day, cached
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.runner import AppendOnce, Run, combine_locally
+from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
 
 
 def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_until: Column | None = None) -> DataFrame:
@@ -22,23 +22,26 @@ def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_un
     A late sample is dropped from the windows that have closed and still counts in the others. ``closed_until``
     closes further windows to a sample: those that end at or before that time.
     """
-    keyed = samples.withColumns(
-        {
-            "pane_end": F.window("ingest_time", f"{windowing.hop_s} seconds").end,
-            "closed_until": F.lit(None).cast("timestamp_ntz") if closed_until is None else closed_until,
-        }
+    keyed = panes.with_pane(samples, "ingest_time", windowing.hop_s).withColumn(
+        "closed_until", F.lit(None).cast("timestamp_ntz") if closed_until is None else closed_until
     )
-    fields = {name: (name, "list") for name in windows.SAMPLE_FIELDS}
-    pieces = combine_locally(keyed, [*SERIES, "pane_end", "closed_until"], latest=("ingest_time", "max"), **fields)
-    closed = (
-        pieces.withColumn("event_time", clock.to_zoned("latest"))
+    fields = ("time_us", *panes.LOGGED_FIELDS)
+    # All samples of a pane fall in the same windows, so the latest can stand for them in event time.
+    pieces = collect_locally(keyed, [*SERIES, "pane_end", "closed_until"], [*fields, "ingest_time"]).select(
+        *SERIES,
+        "closed_until",
+        clock.to_zoned(F.array_max("ingest_time")).alias("event_time"),
+        F.struct(*fields).alias("samples"),
+    )
+    by_window = (
+        panes.put_in_order(pieces)
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .withColumn("window", F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
         .where(F.col("closed_until").isNull() | (clock.from_zoned("window.end") > F.col("closed_until")))
         .groupBy(*SERIES, "window")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*fields)))).alias("samples"))
     )
-    return windows.score_windows(closed.withColumn("window_end", clock.from_zoned("window.end")), windowing)
+    closed = panes.concatenate(by_window).withColumn("window_end", clock.from_zoned("window.end"))
+    return windows.score_windows(closed, windowing)
 
 
 def start_quarantine(records: DataFrame, quarantine: str, run: Run) -> StreamingQuery:

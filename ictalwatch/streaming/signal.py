@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import messages, windows
+from ictalwatch.operators import messages, panes
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import WINDOWING, Windowing
 from ictalwatch.sinks.tables import Table, by_day, by_time_block
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.runner import AppendOnce, Run, combine_locally
+from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
 from ictalwatch.streaming.scoring import start_quarantine
 
 
@@ -52,25 +52,23 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Append each subject's monitoring sessions to ``target`` as they end. A pause longer than a window ends one."""
     samples = messages.decode(stream_messages(spark, source, **run.source_options))
-    pieces = combine_locally(
-        samples.withColumn("pane_end", F.window("ingest_time", f"{windowing.size_s} seconds").end),
-        ["subject_id", "pane_end"],
-        first_time=("ingest_time", "min"),
-        last_time=("ingest_time", "max"),
-        n_samples=("ingest_time", "count"),
-        channels=("channel", "distinct"),
+    keyed = samples.withColumn("piece", clock.time_block("ingest_time", windowing.hop_s))
+    pieces = collect_locally(keyed, [*SERIES, "piece"], ["ingest_time"]).select(
+        *SERIES,
+        F.array(F.array_min("ingest_time"), F.array_max("ingest_time")).alias("edges"),
+        F.size("ingest_time").alias("n_samples"),
     )
     # A piece is too short to hold a pause, so its first and last time extend a session just as all its samples would.
     sessions = (
-        pieces.select("*", F.posexplode(F.array("first_time", "last_time")).alias("edge", "time"))
+        pieces.select("*", F.posexplode("edges").alias("edge", "time"))
         .withColumn("event_time", clock.to_zoned("time"))
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .groupBy("subject_id", F.session_window("event_time", f"{windowing.size_s} seconds"))
         .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.expr("sum(n_samples) FILTER (WHERE edge = 1) AS n_samples"),
-            F.expr("size(array_distinct(flatten(collect_set(sort_array(channels))))) AS n_channels"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.sum(F.when(F.col("edge") == 0, F.col("n_samples"))).alias("n_samples"),
+            F.size(F.collect_set("channel")).alias("n_channels"),
         )
     )
     table = session_table(spark, target)
@@ -78,9 +76,13 @@ def start_sessions(
 
 
 def archive_table(spark: SparkSession, path: str) -> Table:
-    """Files are sorted by time, so the search for a batch's resends skips all but the newest row groups."""
+    """Files are sorted by time, so the search for a batch's resends skips all but the newest row groups.
+
+    A batch covers a day or two and is already spread evenly, so its samples are written from where they are.
+    """
     schema = "subject_id STRING, channel STRING, instr_time TIMESTAMP_NTZ, ingest_time TIMESTAMP_NTZ, voltage FLOAT"
-    return Table(spark, path, schema, (*SERIES, "instr_time"), by_day("instr_time", "instr_date"), sort=["instr_time"])
+    day = by_day("instr_time", "instr_date")
+    return Table(spark, path, schema, (*SERIES, "instr_time"), day, sort=["instr_time"], rebalance=False)
 
 
 def start_archive(spark: SparkSession, source: str, target: str, quarantine: str, run: Run) -> list[StreamingQuery]:
@@ -91,7 +93,7 @@ def start_archive(spark: SparkSession, source: str, target: str, quarantine: str
     table = archive_table(spark, target)
 
     def archive(samples: DataFrame, _: int) -> None:
-        table.append_missing(windows.first_arrivals(samples))
+        table.append_missing(panes.unfold(panes.first_arrivals(samples), "ingest_time", "voltage"))
 
     records = stream_messages(spark, source, **run.source_options)
     return [run.start("archive", messages.decode(records), archive), start_quarantine(records, quarantine, run)]
