@@ -48,6 +48,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
+    """Microseconds since 1970."""
     return micros_between(F.expr(_EPOCH), time)
 
 
@@ -57,6 +58,7 @@ def epoch_seconds(time: Column | str) -> Column:
 
 
 def from_epoch_micros(count: Column | str) -> Column:
+    """The inverse of ``epoch_micros``."""
     return F.expr(_EPOCH) + micros(count)
 
 
@@ -66,6 +68,14 @@ def floor_time(time: Column | str, step_s: int) -> Column:
     return from_epoch_micros(count - F.pmod(count, F.lit(step_s * MICROS_PER_SECOND)))
 
 
+def bucket(time: str, length_s: int) -> Column:
+    """The ``start`` and ``end`` of the epoch-aligned ``length_s`` seconds that hold ``time``.
+
+    This is cheaper per row than ``floor_time``, but it drops rows with a null time and a projection takes only one.
+    """
+    return F.window(time, f"{length_s} seconds")
+
+
 def time_block(time: Column | str, block_s: int = HOUR_S) -> Column:
     """A number that never decreases with ``time`` and changes every ``block_s`` seconds.
 

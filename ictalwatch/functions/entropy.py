@@ -3,6 +3,8 @@
 Two runs of consecutive values match if no pair of corresponding values differs by more than the radius, a share of
 the series' sample standard deviation. With ``phi(d)`` the mean log share of runs of length ``d`` that match a run,
 the entropy of order ``m`` is ``phi(m) - phi(m + 1)``.
+
+Counting the matches is most of the cost of scoring, so it is done on bit sets, 64 comparisons at a time.
 """
 
 from __future__ import annotations
@@ -18,78 +20,98 @@ from ictalwatch.functions.arrays import per_signal
 ORDER = 2
 RADIUS_SHARE = 0.2
 
-_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
-_MAX_WORDS = 24
-
-
-def _neighbourhoods(signal: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each value's rank among the distinct values, and the range of ranks that lie within the radius of it."""
-    levels, rank = np.unique(signal, return_inverse=True)
-    stop = np.searchsorted(levels, levels + radius, side="right")
-    # The sum above is inexact; the difference decides, so that a pair exactly one radius apart matches.
-    fenced = np.append(levels, np.inf)
-    while (step := (fenced[stop] - levels <= radius).astype(int) - (fenced[stop - 1] - levels > radius)).any():
-        stop += step
-    start = np.searchsorted(stop, np.arange(len(levels)), side="right")
+_WORD_BITS = 64
+_BIT_NUMBERS = np.arange(_WORD_BITS)[:, None]
+_BIT_MASKS = np.uint64(1) << _BIT_NUMBERS.astype(np.uint64)
+# A long signal is matched stretch by stretch, which keeps memory linear in its length.
+_MAX_STRETCH = 20 * _WORD_BITS
+
+
+def _rank_ranges(signal: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each value's rank, and the ranks ``[start, stop)`` of the values that lie within the radius of it."""
+    by_value = signal.argsort()
+    values = signal[by_value]
+    stop = values.searchsorted(values + radius, "right")
+    # The sum above is inexact. The difference decides, so that a pair exactly one radius apart matches.
+    fenced = np.append(values, np.inf)
+    while (too_short := fenced[stop] - values <= radius).any():
+        stop[too_short] = values.searchsorted(values[stop[too_short]], "right")
+    while (too_long := values[stop - 1] - values > radius).any():
+        stop[too_long] = values.searchsorted(values[stop[too_long] - 1], "left")
+    # Nearness is mutual, so a value's range starts after all the values whose own range doesn't reach it.
+    start = np.bincount(stop).cumsum()
+    rank = np.empty_like(by_value)
+    rank[by_value] = np.arange(len(signal))
     return rank, start[rank], stop[rank]
 
 
-def _match_counts(signal: np.ndarray, radius: float, lengths: range, probes: np.ndarray) -> list[np.ndarray]:
-    """Per length, how many runs of the signal match each run of consecutive ``probes`` (positions in the signal).
+def _near_sets(ranks: np.ndarray, n_words: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """One column per range ``[start, stop)``: the bit set of the positions in ``ranks`` that fall in the range.
 
-    The positions near a value form a bit set, the difference of two cumulative sets over the sorted values. Bit
-    ``b`` of word ``w`` stands for position ``b * words + w``, so "one position later" is "one word further", and
-    matching runs are found by intersecting shifted sets, 64 comparisons at a time. A long signal is taken in
-    stretches, which keeps memory linear in its length.
+    Bit ``b`` of word ``w`` stands for position ``b * n_words + w``, so "one position later" is "one word further".
+    ``ranks`` may run a few positions past ``64 * n_words``, and each of those adds a word. A range's set is the
+    difference of two cumulative sets over the sorted ranks.
     """
-    rank, start, stop = _neighbourhoods(signal, radius)
+    words = np.arange(len(ranks) - (_WORD_BITS - 1) * n_words)
+    n_below = np.bincount(ranks + 1, minlength=stop.max() + 1).cumsum()
+    cumulative = np.zeros((len(ranks) + 1, len(words)), np.uint64)
+    cumulative[n_below[ranks + 1][_BIT_NUMBERS * n_words + words], words] = _BIT_MASKS
+    cumulative.cumsum(axis=0, out=cumulative)
+    sets = cumulative.take(n_below[stop], axis=0)
+    sets ^= cumulative.take(n_below[start], axis=0)
+    return np.ascontiguousarray(sets.T)
+
+
+def _match_counts(signal: np.ndarray, radius: float, lengths: range, probes: np.ndarray) -> dict[int, np.ndarray]:
+    """Per length, how many runs of the signal match each run of consecutive ``probes`` (positions in the signal)."""
+    rank, start, stop = _rank_ranges(signal, radius)
     start, stop, longest = start[probes], stop[probes], lengths[-1]
-    stretches = -(-len(signal) // (64 * _MAX_WORDS))
-    words = -(-len(signal) // (64 * stretches))
-    layout = np.arange(words + longest - 1)[:, None] + words * np.arange(64)
-    counts = [np.zeros(len(probes) - length + 1, np.int64) for length in lengths]
-    for first in range(0, len(signal), 64 * words):
-        ranks = rank[first : first + 64 * words + longest - 1]
-        place = np.empty(len(ranks), np.intp)
-        place[np.argsort(ranks)] = np.arange(1, len(ranks) + 1)
-        word, bit = np.nonzero(layout < len(ranks))
-        cumulative = np.zeros((len(layout), len(ranks) + 1), np.uint64)
-        cumulative[word, place[layout[word, bit]]] = _BITS[bit]
-        np.cumsum(cumulative, axis=1, out=cumulative)
-        below = np.cumsum(np.bincount(ranks + 1, minlength=len(signal) + 1))
-        near = cumulative.take(below[stop], axis=1) ^ cumulative.take(below[start], axis=1)
-        matches = near[:words]
+    n_stretches = -(-len(signal) // _MAX_STRETCH)
+    n_words = -(-len(signal) // (_WORD_BITS * n_stretches))
+    stretch = _WORD_BITS * n_words
+    # Positions past the end get a rank that is in no range.
+    padded = np.full(n_stretches * stretch + longest, len(signal))
+    padded[: len(signal)] = rank
+
+    counts = {length: np.zeros(len(probes) - length + 1, np.int64) for length in lengths}
+    for first in range(0, len(signal), stretch):
+        near = _near_sets(padded[first : first + stretch + longest - 1], n_words, start, stop)
+        matches = near[:n_words]
         for lag in range(longest):
             if lag:
-                matches = matches[:, :-1] & near[lag : lag + words, lag:]
-            if lag + 1 in lengths:
-                counts[lag + 1 - lengths[0]] += np.bitwise_count(matches).sum(axis=0, dtype=np.uint16)
+                matches = matches[:, :-1] & near[lag : lag + n_words, lag:]
+            if lag + 1 in counts:
+                counts[lag + 1] += np.bitwise_count(matches).sum(axis=0, dtype=np.uint16)
     return counts
 
 
 def entropies_of(signal: np.ndarray, orders: Sequence[int], radius_share: float) -> list[float]:
+    """The entropy of one signal for each of ``orders``."""
     if signal.min() == signal.max():
         return [0.0] * len(orders)
     lengths = range(min(orders), max(orders) + 2)
     counts = _match_counts(signal, radius_share * signal.std(ddof=1), lengths, np.arange(len(signal)))
-    phi = {length: np.log(count / len(count)).mean() for length, count in zip(lengths, counts)}
+    phi = {length: np.log(count / len(count)).sum() / len(count) for length, count in counts.items()}
     return [phi[order] - phi[order + 1] for order in orders]
 
 
 def entropy_of(signal: np.ndarray, order: int = ORDER, radius_share: float = RADIUS_SHARE) -> float:
+    """The entropy of one signal."""
     return entropies_of(signal, [order], radius_share)[0]
 
 
 def entropy_estimate_of(signal: np.ndarray, n_probes: int) -> float:
-    n_runs = len(signal) - ORDER
-    if n_runs <= n_probes * (ORDER + 1) or signal.min() == signal.max():
+    """The entropy of one signal, with the mean over all runs replaced by that over ``n_probes`` of them."""
+    n_runs, run_length = len(signal) - ORDER, ORDER + 1
+    if n_runs <= n_probes * run_length or signal.min() == signal.max():
         return entropy_of(signal)
-    # One run from each equal stretch of the signal; a fixed stride could fall in step with a rhythm.
+    # One run from each equal part of the signal; a fixed stride could fall in step with a rhythm.
     edges = np.linspace(0, n_runs, n_probes + 1).astype(int)
     starts = np.random.default_rng(n_runs).integers(edges[:-1], edges[1:])
-    probes = (starts[:, None] + np.arange(ORDER + 1)).ravel()
-    shorter, longer = _match_counts(signal, RADIUS_SHARE * signal.std(ddof=1), range(ORDER, ORDER + 2), probes)
-    return np.log(shorter[:: ORDER + 1] / (n_runs + 1)).mean() - np.log(longer[:: ORDER + 1] / n_runs).mean()
+    probes = (starts[:, None] + np.arange(run_length)).ravel()
+    counts = _match_counts(signal, RADIUS_SHARE * signal.std(ddof=1), range(ORDER, ORDER + 2), probes)
+    shorter, longer = (count[::run_length] for count in counts.values())
+    return np.log(shorter / (n_runs + 1)).mean() - np.log(longer / n_runs).mean()
 
 
 def approximate_entropy(signal: Column | str, order: int = ORDER, radius_share: float = RADIUS_SHARE) -> Column:
@@ -103,7 +125,7 @@ def entropies_by_order(signal: Column | str, orders: Sequence[int], radius_share
 
 
 def entropy_estimate(signal: Column | str, n_probes: int = 1024) -> Column:
-    """The entropy at a cost linear in the length: ``n_probes`` runs are each matched against the whole signal.
+    """The entropy at a cost about linear in the length: ``n_probes`` runs are each matched against the whole signal.
 
     Signals that are too short to gain from this get the exact value.
     """

@@ -20,6 +20,7 @@ DETAIL_LEVEL = 2
 
 
 def indicator_of(signal: np.ndarray, seed: str) -> tuple[float, ...]:
+    """The detail's entropy, its surrogate's entropy and their difference, for one signal."""
     if signal.min() == signal.max():
         # The detail of a flat lead is floating-point noise, whose entropy means nothing.
         return 0.0, 0.0, 0.0
@@ -29,6 +30,7 @@ def indicator_of(signal: np.ndarray, seed: str) -> tuple[float, ...]:
 
 
 def surrogate_entropies_of(signal: np.ndarray, seed: int, count: int) -> list[float]:
+    """The entropies of ``count`` surrogates of one signal."""
     phases = np.random.default_rng(seed % 2**64).uniform(0, np.pi, (count, len(signal) // 2 + 1))
     return [entropy_of(surrogate) for surrogate in rotated(signal, phases)]
 

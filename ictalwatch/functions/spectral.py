@@ -16,6 +16,7 @@ CLINICAL_BANDS = {"delta": 0.5, "theta": 4.0, "alpha": 8.0, "beta": 13.0, "gamma
 
 
 def band_powers_of(signal: np.ndarray, rate_hz: float) -> np.ndarray:
+    """The power of one signal in each of ``CLINICAL_BANDS``."""
     n = len(signal)
     power = 2 * np.abs(np.fft.rfft(signal)) ** 2 / n**2
     if n % 2 == 0:
@@ -26,9 +27,12 @@ def band_powers_of(signal: np.ndarray, rate_hz: float) -> np.ndarray:
 
 def _keyed_phases(seed: str, count: int) -> np.ndarray:
     """Angles spread evenly over [0, pi): the leading 32 bits of the MD5 of ``seed|k`` for each bin ``k``."""
-    prefix = seed.encode()
-    digests = b"".join([md5(b"%b|%d" % (prefix, k), usedforsecurity=False).digest() for k in range(count)])
-    return np.pi * np.frombuffer(digests, ">u4")[::4] / 2**32
+    after_seed, digests = md5(f"{seed}|".encode(), usedforsecurity=False), []
+    for k in range(count):
+        state = after_seed.copy()
+        state.update(b"%d" % k)
+        digests.append(state.digest())
+    return np.pi * np.frombuffer(b"".join(digests), ">u4")[::4] / 2**32
 
 
 def rotated(signal: np.ndarray, phases: np.ndarray) -> np.ndarray:
@@ -37,6 +41,7 @@ def rotated(signal: np.ndarray, phases: np.ndarray) -> np.ndarray:
 
 
 def surrogate_of(signal: np.ndarray, seed: str) -> np.ndarray:
+    """The surrogate of one signal."""
     return rotated(signal, _keyed_phases(seed, len(signal) // 2 + 1))
 
 

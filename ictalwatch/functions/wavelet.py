@@ -31,13 +31,20 @@ def _halve(signal: np.ndarray, taps: np.ndarray) -> np.ndarray:
     return np.convolve(mirrored, taps, mode="valid")[1::2]
 
 
-def detail_of(signal: np.ndarray, level: int) -> np.ndarray:
-    for _ in range(level - 1):
+def approximation_of(signal: np.ndarray, level: int) -> np.ndarray:
+    """What is left of one signal after ``level`` low-pass steps."""
+    for _ in range(level):
         signal = _halve(signal, LOW_PASS)
-    return _halve(signal, HIGH_PASS)
+    return signal
+
+
+def detail_of(signal: np.ndarray, level: int) -> np.ndarray:
+    """What the low-pass step of that ``level`` takes out of one signal."""
+    return _halve(approximation_of(signal, level - 1), HIGH_PASS)
 
 
 def bands_of(signal: np.ndarray, levels: int) -> list[tuple[str, np.ndarray]]:
+    """The name and the coefficients of each band of one signal."""
     found = []
     for level in range(1, levels + 1):
         found.append((f"d{level}", _halve(signal, HIGH_PASS)))
@@ -46,6 +53,7 @@ def bands_of(signal: np.ndarray, levels: int) -> list[tuple[str, np.ndarray]]:
 
 
 def band_energies_of(signal: np.ndarray, levels: int) -> list[tuple[str, int, float]]:
+    """The name, length and energy of each band of one signal."""
     return [(name, len(values), np.square(values).sum()) for name, values in bands_of(signal, levels)]
 
 
@@ -54,6 +62,11 @@ def detail(signal: Column | str, level: int = 2) -> Column:
     return per_signal(detail_of, "array<double>", signal, F.lit(level))
 
 
+def approximation(signal: Column | str, level: int = 2) -> Column:
+    """The approximation coefficients of one level. At 256 Hz, level 2 covers everything below 32 Hz."""
+    return per_signal(approximation_of, "array<double>", signal, F.lit(level))
+
+
 def bands(signal: Column | str, levels: int) -> Column:
     """The whole decomposition: the details ``d1``, ``d2``, ... and the last level's approximation."""
     return per_signal(bands_of, "array<struct<band: string, coefficients: array<double>>>", signal, F.lit(levels))

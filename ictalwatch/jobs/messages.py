@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ictalwatch.operators import alerts, messages, windows
+from ictalwatch.operators import alerts, messages, panes, windows
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
@@ -39,6 +39,6 @@ def cut_evidence_clips(
 ) -> DataFrame:
     """Score the log, and write the raw signal behind every run of alerts to ``target``. The log is decoded once."""
     samples = messages.decode(read_messages(spark, log))
-    with cached(windows.ingest_panes(samples, windowing)) as panes:
-        scores = materialize(windows.score_windows(windows.assemble_windows(panes, SERIES, windowing), windowing))
-        return save(alerts.evidence_clips(alerts.threshold_alerts(scores, threshold), panes, windowing), target)
+    with cached(panes.by_ingest_time(samples, windowing.hop_s)) as signal:
+        scores = materialize(windows.score_windows(windows.assemble_windows(signal, SERIES, windowing), windowing))
+        return save(alerts.evidence_clips(scores, signal, threshold, windowing), target)

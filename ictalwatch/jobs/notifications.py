@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ictalwatch.operators import alerts
+from ictalwatch.operators import alerts, observers
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD
@@ -24,7 +24,7 @@ def notify_observers(
     Notifications that are already there aren't added again. Episodes that nobody covers are listed in ``uncovered``.
     """
     raised = materialize(alerts.threshold_alerts(analysis, threshold))
-    addressed = materialize(alerts.address_episodes(raised, shifts))
+    addressed = materialize(observers.address_episodes(raised, shifts))
     table = Table(analysis.sparkSession, outbox, _OUTBOX, key=(*SERIES, "first_alert", "observer_id"))
     table.append_missing(addressed.where("observer_id IS NOT NULL"))
     save(addressed.where("observer_id IS NULL").select(*SERIES, "first_alert"), uncovered)

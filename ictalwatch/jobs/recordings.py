@@ -104,4 +104,4 @@ def publish_tapes(
         .sortWithinPartitions("file_path", "replay_id")
     )
     timed = frames.place_in_time(signal_csv.frames(in_order, ["file_path", *frames.REPLAY_COLUMNS]))
-    sink.publish(messages.encode(frames.to_samples(timed, montage)), pending)
+    sink.publish(messages.encode(timed, montage), pending)

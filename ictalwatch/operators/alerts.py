@@ -1,4 +1,4 @@
-"""From scores to alerts, from alerts to episodes and events, and from episodes to the people who must know."""
+"""From scores to alerts, and from alerts to episodes, events and the signal behind them."""
 
 from __future__ import annotations
 
@@ -6,15 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import panes, spans
-from ictalwatch.operators.scores import scored_windows
-from ictalwatch.operators.sequences import with_run_start, with_running_max
+from ictalwatch.operators import panes
+from ictalwatch.operators.sequences import changes, runs
 from ictalwatch.schemas import SERIES, WINDOW_KEY
-from ictalwatch.session import shuffle_partitions
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 
-_SALTS_PER_SUBJECT = 16
-
 
 def threshold_alerts(analysis: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One alert per window that scores strictly above the threshold. The threshold is applied in the scan."""
@@ -26,33 +22,6 @@ def threshold_alerts(analysis: DataFrame, threshold: float = ALERT_THRESHOLD) ->
     )
 
 
-def fire_rules(analysis: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per rule and window that scores above the rule's threshold.
-
-    A rule's null subject or channel means all. Each window looks up the four scopes that can cover it, so it only
-    meets rules that do. The join is salted, since every window shares the scope of the rules for everybody.
-    """
-    n_salts = f"IF(scope.subject_id IS NULL, {shuffle_partitions(rules.sparkSession)}, {_SALTS_PER_SUBJECT})"
-    active = rules.where("threshold IS NOT NULL AND NOT isnan(threshold)")
-    salted_rules = active.selectExpr("rule_id", "threshold", "struct(subject_id, channel) AS scope").selectExpr(
-        "*", f"explode(sequence(0, {n_salts} - 1)) AS salt"
-    )
-    scopes = ", ".join(
-        f"struct({subject} AS subject_id, {channel} AS channel)"
-        for subject in ("subject_id", "string(NULL)")
-        for channel in ("channel", "string(NULL)")
-    )
-    candidates = analysis.where(F.col("abnormality_indicator") > active.agg(F.min("threshold")).scalar())
-    return (
-        scored_windows(candidates)
-        .selectExpr("*", f"explode(array({scopes})) AS scope")
-        .selectExpr("*", f"pmod(hash(subject_id, channel, ingest_time), {n_salts}) AS salt")
-        .join(salted_rules, ["scope", "salt"])
-        .where("score > threshold")
-        .selectExpr("rule_id", *WINDOW_KEY, "threshold", "score AS abnormality_indicator")
-    )
-
-
 def subject_alerts(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """From freshly scored windows, one alert per subject and moment at which any channel is above the threshold."""
     score = F.col("abnormality_indicator")
@@ -76,85 +45,62 @@ def alert_state(threshold: float = ALERT_THRESHOLD) -> Column:
 
 def transitions(states: DataFrame) -> DataFrame:
     """The windows whose ``state`` differs from that of their series' previous window, and each series' first."""
-    block = clock.time_block("ingest_time")
-    followed = with_running_max(states, SERIES, "ingest_time", block, window=F.struct("ingest_time", "state"))
-    return followed.selectExpr(*WINDOW_KEY, "window_before.state AS old_state", "state AS new_state", "score").where(
-        "old_state IS DISTINCT FROM new_state"
-    )
-
-
-def _with_episode(alerts: DataFrame, windowing: Windowing) -> DataFrame:
-    return with_run_start(alerts, SERIES, "ingest_time", windowing.hop_s).withColumnRenamed("run_start", "first_alert")
+    changed = changes(states, SERIES, "ingest_time", "state")
+    return changed.selectExpr(*WINDOW_KEY, "previous AS old_state", "state AS new_state", "score")
 
 
 def episodes(alerts: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Join a series' alerts in consecutive windows. A quiet, unscored or missing window ends an episode."""
-    return (
-        _with_episode(alerts, windowing)
-        .groupBy(*SERIES, "first_alert")
-        .agg(
-            F.max("ingest_time").alias("last_alert"),
-            F.count("*").alias("n_alerts"),
-            F.max("score").alias("peak_score"),
-            F.min_by("ingest_time", F.struct(-F.col("score"), "ingest_time")).alias("peak_time"),
-        )
+    counted = alerts.selectExpr(*WINDOW_KEY, "1 AS n_alerts", "struct(-score AS rank, ingest_time, score) AS peak")
+    return runs(counted, SERIES, "ingest_time", windowing.hop_s, n_alerts=F.sum, peak=F.min).selectExpr(
+        *SERIES,
+        "first_time AS first_alert",
+        "last_time AS last_alert",
+        "n_alerts",
+        "peak.score AS peak_score",
+        "peak.ingest_time AS peak_time",
     )
 
 
+def _union(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
 def multi_channel_events(alerts: DataFrame, min_channels: int = 3, windowing: Windowing = WINDOWING) -> DataFrame:
     """Potential seizures: runs of moments, at most a window apart, at which ``min_channels`` channels alert."""
     moments = (
         alerts.groupBy("subject_id", "ingest_time")
-        .agg(F.collect_list("channel").alias("channels"), F.max("score").alias("score"))
+        .agg(F.collect_list("channel").alias("channels"), F.max("score").alias("score"), F.lit(1).alias("n_moments"))
         .where(F.size("channels") >= min_channels)
     )
-    return (
-        with_run_start(moments, ["subject_id"], "ingest_time", windowing.size_s)
-        .select("*", F.posexplode_outer("channels").alias("position", "channel"))
-        .groupBy("subject_id", F.col("run_start").alias("first_alert"))
-        .agg(
-            F.max("ingest_time").alias("last_alert"),
-            F.count_if(F.col("position") == 0).alias("n_moments"),
-            F.count_distinct("channel").cast("int").alias("n_channels"),
-            F.max("score").alias("peak_score"),
-        )
-    )
-
-
-def address_episodes(alerts: DataFrame, shifts: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """One row per episode and observer on duty for any of its alerts, with the first such alert's time and score.
-
-    An observer who takes over in mid-episode is told too. An episode that nobody covers gets one row with a null
-    ``observer_id``.
-    """
-    labelled = _with_episode(alerts.select(*WINDOW_KEY, "score"), windowing)
-    # Of an observer's shifts with one end, such as those left open, the earliest covers all the others.
-    duties = shifts.groupBy("subject_id", "observer_id", "shift_end").agg(F.min("shift_start").alias("shift_start"))
-    duty_blocks = spans.cut_into_blocks(duties, "shift_start", "shift_end", spans.monitored_periods(alerts))
-    covers = "shift_start <= ingest_time AND (shift_end IS NULL OR ingest_time < shift_end)"
-    episode = [*SERIES, "first_alert"]
-    told = (
-        spans.join_spans(labelled, duty_blocks, covers)
-        .groupBy(*episode, "observer_id")
-        .agg(F.min("ingest_time").alias("notify_time"), F.min_by("score", "ingest_time").alias("score"))
+    merges = {"n_moments": F.sum, "channels": _union, "score": F.max}
+    return runs(moments, ["subject_id"], "ingest_time", windowing.size_s, **merges).selectExpr(
+        "subject_id",
+        "first_time AS first_alert",
+        "last_time AS last_alert",
+        "n_moments",
+        "size(channels) AS n_channels",
+        "score AS peak_score",
     )
-    return labelled.where("ingest_time = first_alert").select(episode).join(told, episode, "left")
 
 
-def evidence_clips(alerts: DataFrame, signal: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """The raw signal behind alerts. Alerts whose windows overlap or touch share one clip.
+def evidence_clips(
+    scores: DataFrame, signal: DataFrame, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
+) -> DataFrame:
+    """The raw signal behind freshly scored windows that alert. Alerts whose windows overlap or touch share one clip.
 
-    ``signal`` comes from ``windows.ingest_panes``. Clips begin and end on pane bounds, so panes are found by key.
+    ``signal`` comes from ``panes.by_ingest_time``. Clips begin and end on pane bounds, so panes are found by key.
     """
     size, hop = clock.seconds(windowing.size_s), clock.seconds(windowing.hop_s)
-    clips = (
-        with_run_start(alerts, SERIES, "ingest_time", windowing.size_s)
-        .groupBy(*SERIES, (F.col("run_start") - size).alias("clip_start"))
-        .agg(
-            F.max("ingest_time").alias("clip_end"),
-            F.count("*").cast("int").alias("n_alerts"),
-            F.max("score").alias("peak_indicator"),
-        )
+    alerts = scores.where(F.col("abnormality_indicator") > threshold).selectExpr(
+        *WINDOW_KEY, "1 AS n_alerts", "abnormality_indicator AS peak_indicator"
+    )
+    clips = runs(alerts, SERIES, "ingest_time", windowing.size_s, n_alerts=F.sum, peak_indicator=F.max).select(
+        *SERIES,
+        (F.col("first_time") - size).alias("clip_start"),
+        F.col("last_time").alias("clip_end"),
+        F.col("n_alerts").cast("int"),
+        "peak_indicator",
     )
     wanted = clips.withColumn("pane_end", F.explode(F.sequence(F.col("clip_start") + hop, "clip_end", hop)))
     filled = panes.concatenate(wanted.join(signal, [*SERIES, "pane_end"]).groupBy(clips.columns))

@@ -46,28 +46,32 @@ def recent_rows(analysis: DataFrame, span_s: int = 120) -> DataFrame:
         .select(*ANALYSIS_COLUMNS)
         .distinct()
     )
-    return recent.withColumn("recency", F.dense_rank().over(Window.partitionBy("subject_id").orderBy(F.desc("instr_time"))))
+    newest_first = Window.partitionBy("subject_id").orderBy(F.desc("instr_time"))
+    return recent.withColumn("recency", F.dense_rank().over(newest_first))
 
 
 def channel_rows(analysis: DataFrame, channel: str) -> DataFrame:
-    """All rows of one channel; ``recency`` numbers their distinct times from the newest."""
+    """All rows of one channel; ``recency`` numbers their distinct times from the newest.
+
+    Only the distinct times are ranked, minute by minute, so neither the range nor one much-repeated time is sorted
+    by a single task.
+    """
     rows = analysis.where(F.col("channel") == channel)
-    rows = rows.withColumn("age", -clock.time_block("instr_time", clock.MINUTE_S))
-    minutes = rows.groupBy("channel", "age").agg(F.count_distinct("instr_time").alias("n_times"))
-    day = F.floor(F.col("age") / (clock.DAY_S // clock.MINUTE_S))
-    offsets = with_running_sum(minutes, ["channel"], "age", day, times=F.col("n_times")).select("age", "times_before")
-    in_minute = F.dense_rank().over(Window.partitionBy("age").orderBy(F.desc("instr_time")))
-    recency = (F.col("times_before") + in_minute).cast("int")
-    return rows.join(offsets, "age").select(*ANALYSIS_COLUMNS, recency.alias("recency"))
+    times = rows.select("channel", "instr_time").distinct().withColumn("age", -clock.epoch_micros("instr_time"))
+    minutes_ago = -clock.time_block("instr_time", clock.MINUTE_S)
+    ranks = with_running_sum(times, ["channel"], "age", minutes_ago, times=F.lit(1))
+    recency = ranks.selectExpr("instr_time", "int(times_before + 1) AS recency")
+    return rows.join(recency, "instr_time").select(*ANALYSIS_COLUMNS, "recency")
 
 
 def latest_state(analysis: DataFrame) -> DataFrame:
     """Each series' last sign of life and last score, whatever the order of the rows. Works on streams too."""
-    scored = F.when(F.col("abnormality_indicator").isNotNull(), F.struct("instr_time", "abnormality_indicator"))
+    score = F.expr("struct(instr_time AS last_score_time, abnormality_indicator AS last_score)")
+    last_score = F.max(F.when(F.col("abnormality_indicator").isNotNull(), score))
     return (
         analysis.groupBy(*SERIES)
-        .agg(F.max("instr_time").alias("last_seen"), F.max(scored).alias("last"))
-        .selectExpr(*SERIES, "last_seen", "last.instr_time AS last_score_time", "last.abnormality_indicator AS last_score")
+        .agg(F.max("instr_time").alias("last_seen"), last_score.alias("last"))
+        .select(*SERIES, "last_seen", "last.*")
     )
 
 
@@ -80,7 +84,7 @@ def top_windows(analysis: DataFrame, count: int = 10) -> DataFrame:
 
 def minute_buckets(analysis: DataFrame) -> DataFrame:
     """One point per series and minute of instrument time, for plotting."""
-    minute_start = F.window("instr_time", "1 minute").start.alias("minute_start")
+    minute_start = clock.bucket("instr_time", clock.MINUTE_S).start.alias("minute_start")
     return (
         compact(analysis)
         .groupBy(*SERIES, minute_start)
@@ -96,7 +100,7 @@ def minute_buckets(analysis: DataFrame) -> DataFrame:
 
 def hourly_rollup(distinct_rows: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One summary per subject and hour of instrument time."""
-    hour_start = F.window("instr_time", "1 hour").start.alias("hour_start")
+    hour_start = clock.bucket("instr_time", clock.HOUR_S).start.alias("hour_start")
     return distinct_rows.groupBy("subject_id", hour_start).agg(
         F.count("*").alias("n_rows"),
         F.count("abnormality_indicator").alias("n_scored"),

@@ -58,6 +58,12 @@ def _text(offset: int | str, width: int | str) -> str:
     return f"decode(substring(content, 1 + {offset}, {width}), 'ISO-8859-1')"
 
 
+def _signal_texts(offset: int, width: int) -> str:
+    """One field of all ``n_signals`` signals, as an array of texts."""
+    side_by_side = _text(f"{HEADER_BYTES} + {offset} * n_signals", f"{width} * n_signals")
+    return f"regexp_extract_all({side_by_side}, '(?s).{{{width}}}', 0)"
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """Read every file's header and give it an ``edf_status``. No content, however damaged, raises an error.
 
@@ -75,17 +81,15 @@ def inspect(files: DataFrame) -> DataFrame:
         f"{decimal_number(field['record_seconds'])} AS record_seconds",
         f"int({whole_number(field['n_signals'])}) AS announced",
     )
-    readable = f"n_records > 0 AND record_seconds > 0 AND announced > 0 AND n_bytes >= {HEADER_BYTES} * (announced + 1)"
-    per_signal = [
-        f"regexp_extract_all({_text(f'{HEADER_BYTES} + {offset} * n', f'{width} * n')}, '(?s).{{{width}}}', 0) AS {name}"
-        for name, (offset, width) in _SIGNAL_FIELDS.items()
-    ]
+    is_sound = f"n_records > 0 AND record_seconds > 0 AND announced > 0 AND n_bytes >= {HEADER_BYTES} * (announced + 1)"
+    per_signal = [f"{_signal_texts(*place)} AS {name}" for name, place in _SIGNAL_FIELDS.items()]
     parsed = (
-        headers.selectExpr("*", f"IF({readable}, announced, NULL) AS n")
+        headers.selectExpr("*", f"IF({is_sound}, announced, NULL) AS n_signals")
         .selectExpr(*headers.columns, *per_signal)
         .selectExpr(*headers.columns, f"{_SIGNALS} AS signals")
     )
-    fields = f"struct(n_bytes, n_records, record_seconds, signals, {_RECORDED_AT} AS recorded_at, {_STATUS} AS edf_status)"
+    fields = f"""struct(
+        n_bytes, n_records, record_seconds, signals, {_RECORDED_AT} AS recorded_at, {_STATUS} AS edf_status)"""
     return unpack_once(parsed, F.expr(fields), keep).withColumn("per_record", F.col("signals.per_record"))
 
 
@@ -95,6 +99,7 @@ def validation(inspected: DataFrame) -> DataFrame:
 
 
 def readable(inspected: DataFrame) -> DataFrame:
+    """The inspected files that are ``ok``."""
     return inspected.where("edf_status = 'ok'")
 
 

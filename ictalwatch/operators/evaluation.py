@@ -55,16 +55,18 @@ def detection_latency(
     seen = overlapping.groupBy(seizure).agg(
         F.count("*").alias("scored"), F.count_if(is_alert).alias("alerting"), first_alert.alias("first")
     )
+    latency_us = clock.micros_between("onset_time", "first.ingest_time")
+    outcome = "CASE WHEN scored IS NULL THEN 'unmonitored' WHEN alerting = 0 THEN 'missed' ELSE 'detected' END"
     return (
         notes.where(_IS_VALID_NOTE)
         .join(seen, seizure, "left")
-        .withColumn("latency_seconds", clock.micros_between("onset_time", "first.ingest_time") / clock.MICROS_PER_SECOND)
+        .withColumn("latency_seconds", latency_us / clock.MICROS_PER_SECOND)
         .selectExpr(
             "note_id",
             "subject_id",
             "coalesce(scored, 0) AS n_scored",
             "coalesce(alerting, 0) AS n_alerts",
-            "CASE WHEN scored IS NULL THEN 'unmonitored' WHEN alerting = 0 THEN 'missed' ELSE 'detected' END AS outcome",
+            f"{outcome} AS outcome",
             "first.channel AS first_channel",
             "latency_seconds",
         )
@@ -104,7 +106,11 @@ def threshold_sweep(
     )
     return (
         with_label(scores.moments(analysis), analysis, notes, windowing)
-        .selectExpr("count_if(is_positive) AS positives", "count_if(NOT is_positive) AS negatives", f"array({matrices}) AS sweep")
+        .selectExpr(
+            "count_if(is_positive) AS positives",
+            "count_if(NOT is_positive) AS negatives",
+            f"array({matrices}) AS sweep",
+        )
         .selectExpr("positives", "negatives", "inline_outer(sweep)")
         .selectExpr(
             "threshold_percent",

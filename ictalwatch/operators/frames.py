@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
 from ictalwatch.operators import panes, windows
+from ictalwatch.operators.layout import unpack_once
 from ictalwatch.schemas import SERIES, TAPE_KEY
 from ictalwatch.session import shuffle_partitions
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
@@ -28,9 +29,11 @@ def per_replay(tapes: DataFrame, replays: DataFrame) -> DataFrame:
 
 
 def place_in_time(frames: DataFrame) -> DataFrame:
-    """Add ``instr_time``: the replay's start plus the frame's seconds, to the nearest microsecond."""
-    offset = F.expr(f"CASE WHEN abs(time_s) < {_MAX_OFFSET_S} THEN bigint(rint(time_s * 1e6)) END")
-    return frames.withColumn("instr_time", F.col("started_at") + clock.micros(offset))
+    """Add ``instr_time`` and ``time_us``: the replay's start plus the frame's seconds, to the nearest microsecond."""
+    offset_us = F.expr(f"CASE WHEN abs(time_s) < {_MAX_OFFSET_S} THEN bigint(rint(time_s * 1e6)) END")
+    time_us = clock.epoch_micros("started_at") + offset_us
+    times = F.struct(clock.from_epoch_micros(time_us).alias("instr_time"), time_us.alias("time_us"))
+    return unpack_once(frames, times, frames.columns)
 
 
 def to_samples(frames: DataFrame, montage: Sequence[str]) -> DataFrame:
@@ -44,18 +47,16 @@ def from_samples(samples: DataFrame, montage: Sequence[str]) -> DataFrame:
 
     A subject's channels meet while they are still panes, so single samples are never shuffled.
     """
-    side_by_side = (
-        panes.first_arrivals(samples.where(F.col("channel").isin(*montage)))
-        .withColumn("channel", F.array_position(F.lit(list(montage)), F.col("channel")))
-        .withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
-        .repartition("subject_id", "pane_end")
+    positions = range(1, len(montage) + 1)
+    side_by_side = panes.first_arrivals(samples.where(F.col("channel").isin(*montage))).withColumn(
+        "position", F.array_position(F.lit(list(montage)), F.col("channel"))
     )
-    by_position = [F.max(F.when(F.col("channel") == no, F.col("voltage"))) for no in range(1, len(montage) + 1)]
+    voltages = ", ".join(f"max(voltage) FILTER (WHERE position = {position})" for position in positions)
     return (
         panes.unfold(side_by_side, "voltage")
-        .groupBy("subject_id", "pane_end", "instr_time")
-        .agg(F.count("*").cast("int").alias("n_channels"), F.array(by_position).alias("voltages"))
-        .drop("pane_end")
+        .groupBy("subject_id", "pane_end", "time_us")
+        .agg(F.count("*").cast("int").alias("n_channels"), F.expr(f"array({voltages}) AS voltages"))
+        .select("subject_id", clock.from_epoch_micros("time_us").alias("instr_time"), "n_channels", "voltages")
     )
 
 
@@ -63,7 +64,8 @@ def score_replays(frames: DataFrame, montage: Sequence[str], windowing: Windowin
     """Score each replay alone, on windows of instrument time. Only complete windows are split into channels."""
     replay = ("replay_id", "subject_id")
     timed = place_in_time(frames).withColumn("frame", F.col("voltages").cast("array<float>"))
-    frame_panes = panes.gather(timed, replay, "instr_time", ("line_no", "frame"), windowing.hop_s)
+    fields = ("time_us", "line_no", "frame")
+    frame_panes = panes.by_instrument_time(timed.where("time_us IS NOT NULL"), replay, fields, windowing.hop_s)
     is_complete = panes.sample_count() >= windowing.min_samples
     channels = F.transform(
         F.lit(list(montage)),
@@ -80,9 +82,8 @@ def score_replays(frames: DataFrame, montage: Sequence[str], windowing: Windowin
         )
         .select("*", F.inline_outer("channels").alias("channel", "voltages"))
     )
-    return windows.with_indicator(series, windowing).select(
-        "replay_id", *SERIES, "window_end", "instr_time", "abnormality_indicator", "num_datapoints"
-    )
+    score = windows.indicator("voltages", windowing)
+    return series.select("replay_id", *SERIES, "window_end", "instr_time", score, "num_datapoints")
 
 
 def screen_replays(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on the message log: load, delay, late records and lost samples."""
+"""Reports on the message log: load, delay and lost samples."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import panes
-from ictalwatch.operators.sequences import with_lookback_blocks, with_running_max, with_running_sum
-from ictalwatch.schemas import RECORD_KEY, SERIES
-from ictalwatch.settings import SAMPLE_RATE_HZ, WINDOWING, Windowing
+from ictalwatch.operators.sequences import with_lookback_blocks, with_running_sum
+from ictalwatch.schemas import SERIES
+from ictalwatch.settings import SAMPLE_RATE_HZ
 
-_OFFSET_BLOCK_BITS = 18
+# Lags are ranked in blocks of about a quarter of a second.
 _LAG_BLOCK_BITS = 18
 
 
 def throughput(records: DataFrame) -> DataFrame:
     """Records, bytes and distinct keys per partition and minute, and the partition's share of that minute."""
     n_bytes = F.expr("coalesce(length(msg_key), 0L) + coalesce(length(msg_value), 0L)")
-    minute_start = F.window("broker_time", "1 minute").start.alias("minute_start")
+    minute_start = clock.bucket("broker_time", clock.MINUTE_S).start.alias("minute_start")
     per_key = records.groupBy("topic_partition", minute_start, "msg_key").agg(
         F.count("*").alias("n_records"), F.sum(n_bytes).alias("n_bytes")
     )
@@ -38,45 +37,28 @@ def heavy_series(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_samples") >= min_share * counts.agg(F.sum("est_samples")).scalar())
 
 
-def with_arrival_marks(records: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Add the ``mark``: the watermark that a record met in its partition, null for the partition's first record."""
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    marked = with_running_max(records, ["topic_partition"], "msg_offset", block, latest=F.col("broker_time"))
-    mark = F.col("latest_before") - clock.seconds(windowing.watermark_s)
-    return marked.select(*records.columns, mark.alias("mark"))
-
-
-def late_records(records: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Records that arrived behind their partition's watermark, how far, and how many of their windows had closed."""
-    late = with_arrival_marks(records.select(*RECORD_KEY, "broker_time"), windowing).where("broker_time < mark")
-    since_pane_start = clock.micros_between(clock.floor_time("broker_time", windowing.hop_s), "mark")
-    hops = F.floor(since_pane_start / (windowing.hop_s * clock.MICROS_PER_SECOND))
-    return late.select(
-        *RECORD_KEY,
-        "broker_time",
-        F.round(clock.micros_between("broker_time", "mark") / 1000).cast("bigint").alias("late_ms"),
-        F.least(hops, F.lit(windowing.overlap)).cast("int").alias("windows_missed"),
-    )
-
-
 def _with_lag(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("lag_us", clock.micros_between("instr_time", "ingest_time"))
+    return samples.withColumn("lag_us", clock.epoch_micros("ingest_time") - F.col("time_us"))
 
 
 def lag_percentiles(samples: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Each subject's median and tail lag. An estimate's rank is off by at most ``1 / accuracy`` of the samples."""
+    estimates = F.percentile_approx("lag_us", [0.5, 0.95, 0.99], accuracy).alias("lags")
     return (
         _with_lag(samples)
         .groupBy("subject_id")
-        .agg(F.count("*").alias("n_samples"), F.percentile_approx("lag_us", [0.5, 0.95, 0.99], accuracy).alias("lags"))
+        .agg(F.count("*").alias("n_samples"), estimates)
         .selectExpr("subject_id", "n_samples", "lags[0] AS p50_us", "lags[1] AS p95_us", "lags[2] AS p99_us")
     )
 
 
 def lag_report(samples: DataFrame, bucket_s: int = 5) -> DataFrame:
-    """Per subject and time bucket, the exact lower median of the lag, and its slip since the bucket just before."""
+    """Per subject and time bucket, the exact lower median of the lag, and its slip since the bucket just before.
+
+    The median comes from running counts, so the burst after a long stall is never gathered in one task.
+    """
     bucket = ["subject_id", "bucket_start"]
-    bucket_start = F.window("ingest_time", f"{bucket_s} seconds").start.alias("bucket_start")
+    bucket_start = clock.bucket("ingest_time", bucket_s).start.alias("bucket_start")
     counts = _with_lag(samples).groupBy("subject_id", bucket_start, "lag_us").agg(F.count("*").alias("n"))
     ranked = with_running_sum(counts, bucket, "lag_us", F.shiftright("lag_us", _LAG_BLOCK_BITS), n=F.col("n"))
     buckets = ranked.groupBy(*bucket).agg(
@@ -98,18 +80,20 @@ def lag_report(samples: DataFrame, bucket_s: int = 5) -> DataFrame:
 def signal_gaps(samples: DataFrame, rate_hz: float = SAMPLE_RATE_HZ) -> DataFrame:
     """Neighbouring instrument times of a series that lie more than 1.5 sample periods apart.
 
-    Gaps inside a minute come from that minute's sorted times, gaps between minutes from their first and last.
+    Times are paired up within each minute. A minute's first pair lacks its ``earlier`` time and its last pair the
+    ``later`` one; only those two meet the other minutes of the series.
     """
-    period_us = clock.MICROS_PER_SECOND / rate_hz
-    minutes = panes.first_arrivals(samples, (), clock.MINUTE_S).select(*SERIES, "pane_end", "samples.time_us")
-    neighbours = F.arrays_zip("time_us", F.slice("time_us", 2, F.size("time_us")))
-    inside = minutes.select(*SERIES, F.inline_outer(neighbours).alias("earlier", "later"))
-    last_of_previous = F.lag(F.element_at("time_us", -1)).over(Window.partitionBy(*SERIES).orderBy("pane_end"))
-    between = minutes.select(*SERIES, last_of_previous.alias("earlier"), F.col("time_us")[0].alias("later"))
-    periods = (F.col("later") - F.col("earlier")) / period_us
+    periods = (F.col("later") - F.col("earlier")) / (clock.MICROS_PER_SECOND / rate_hz)
+    is_gap, is_edge = periods > 1.5, periods.isNull()
+    minute = F.expr(f"time_us DIV {clock.MINUTE_S * clock.MICROS_PER_SECOND} AS minute")
+    across = Window.partitionBy(*SERIES, F.when(~is_edge, F.col("minute"))).orderBy("minute", "earlier")
     return (
-        inside.unionByName(between)
-        .where(periods > 1.5)
+        samples.groupBy(*SERIES, minute)
+        .agg(F.sort_array(F.collect_set("time_us")).alias("times"))
+        .selectExpr(*SERIES, "minute", "inline_outer(arrays_zip(array(NULL) || times, times)) AS (earlier, later)")
+        .where(is_edge | is_gap)
+        .withColumn("earlier", F.coalesce("earlier", F.lag("earlier").over(across)))
+        .where(is_gap)
         .select(
             *SERIES,
             clock.from_epoch_micros("earlier").alias("gap_start"),

@@ -3,65 +3,95 @@
     key    {"subject": "sub01", "ch": "CZ-PZ"}
     value  {"timestamp": 1711670402.147542, "v": -8.058608}
 
-All functions work on batches and on streams.
+Nearly every record is *plain*: laid out exactly like that. A plain key or value is valid by its pattern alone, and
+its fields are cut out by position, at a fraction of the cost of a JSON parse. All others go to the parser.
+
+All functions work on batches and on streams, and none of them shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
 from ictalwatch.functions.text import decimal_number, json_object, millionths, six_decimals
+from ictalwatch.operators.frames import to_samples
 from ictalwatch.operators.layout import unpack_once
-from ictalwatch.schemas import RECORD_KEY
+from ictalwatch.schemas import RECORD_KEY, SERIES
 
 _CLOCK_LIMIT_S = 2**32
 
-# Nearly every record is laid out exactly as ``encode`` writes it. Such a record is valid by its pattern alone and
-# its fields are cut out by position, at a fraction of the cost of a JSON parse. All others go to the parser.
-_PLAIN_KEY = r'\A\{"subject": "[--Z_a-z]*+", "ch": "[--Z_a-z]*+"\}\z'
-_PLAIN_VALUE = r'\A\{"timestamp": [1-3]\d{9}\.\d{6}, "v": -?+(?:[1-9]\d{0,8}+|0)\.\d++\}\z'
-
-_KEY = f"""
-    CASE WHEN key_text RLIKE r'{_PLAIN_KEY}' THEN struct(
-        substring_index(substring_index(key_text, '"', 4), '"', -1) AS subject_id,
-        substring_index(substring_index(key_text, '"', -2), '"', 1) AS channel)
-    ELSE transform(array({json_object("key_text", "subject: VARIANT, ch: VARIANT")}), body -> struct(
-        IF(schema_of_variant(body.subject) = 'STRING', CAST(body.subject AS STRING), NULL) AS subject_id,
-        IF(schema_of_variant(body.ch) = 'STRING', CAST(body.ch AS STRING), NULL) AS channel))[0]
-    END"""
-
-_SECONDS_TEXT = "CAST(body.timestamp AS STRING)"
-_VALUE = f"""
-    CASE WHEN value_text RLIKE r'{_PLAIN_VALUE}' THEN struct(
-        bigint(string(substring(msg_value, 15, 10))) * 1000000
-            + bigint(string(substring(msg_value, 26, 6))) AS instr_micros,
-        float(string(substring(msg_value, 39, length(msg_value) - 39))) AS voltage)
-    ELSE transform(array({json_object("value_text", "timestamp: VARIANT, v: VARIANT")}), body ->
-        IF(body IS NULL, NULL, struct(
-            CASE WHEN {decimal_number(_SECONDS_TEXT)} BETWEEN 0 AND 1e-7 THEN 0
-                 WHEN {decimal_number(_SECONDS_TEXT)} > 0
-                  AND try_cast({_SECONDS_TEXT} AS DECIMAL(38, 27)) < {_CLOCK_LIMIT_S}
-                 THEN bigint(CAST({_SECONDS_TEXT} AS DECIMAL(16, 6)) * 1000000)
-            END AS instr_micros,
-            {decimal_number("CAST(body.v AS STRING)", "FLOAT")} AS voltage)))[0]
-    END"""
-
-_FIELDS = """struct(
-    key.subject_id, key.channel, value.instr_micros, value.voltage,
-    CASE WHEN key.subject_id IS NULL OR key.channel IS NULL THEN 'bad_key'
-         WHEN value IS NULL THEN 'bad_value'
-         WHEN value.instr_micros IS NULL THEN 'bad_timestamp'
-         WHEN value.voltage IS NULL THEN 'bad_voltage'
-    END AS reason)"""
+_KEY_TEXT, _VALUE_TEXT = "string(msg_key)", "string(msg_value)"
+
+# No quote, backslash or control character, nor the replacement character that broken UTF-8 reads as.
+_PLAIN_NAME = r"[#-\[\]-퟿ !]*+"
+_KEY_PATTERN = rf'\A\{{"subject": "{_PLAIN_NAME}", "ch": "{_PLAIN_NAME}"\}}\z'
+_VALUE_PATTERN = r'\A\{"timestamp": [1-3]\d{9}+\.\d{6}+, "v": -?+(?:[1-9]\d{0,8}+|0)\.\d++\}\z'
+_KEY_IS_PLAIN = f"{_KEY_TEXT} RLIKE r'{_KEY_PATTERN}'"
+_VALUE_IS_PLAIN = f"{_VALUE_TEXT} RLIKE r'{_VALUE_PATTERN}'"
+
+# Where the fields of a plain record begin, counted from 1.
+_SUBJECT_AT = len('{"subject": "') + 1
+_KEY_MIDDLE = '", "ch": "'
+_SECONDS_AT = len('{"timestamp": ') + 1
+_MICROS_AT = _SECONDS_AT + len("1711670402.")
+_VOLTAGE_AT = _MICROS_AT + len('147542, "v": ')
+
+_PLAIN_SUBJECT = f"substring({_KEY_TEXT}, {_SUBJECT_AT}, key_middle - {_SUBJECT_AT})"
+_PLAIN_CHANNEL = f"substring(string(substring(msg_key, 1, length(msg_key) - 2)), key_middle + {len(_KEY_MIDDLE)})"
+_PLAIN_TIME = f"bigint(string(substring(msg_value, {_SECONDS_AT}, 10) || substring(msg_value, {_MICROS_AT}, 6)))"
+_PLAIN_VOLTAGE = f"float(string(substring(msg_value, {_VOLTAGE_AT}, length(msg_value) - {_VOLTAGE_AT})))"
+
+# The parsed fields of a key or value, in an array of one element. A field that is missing or invalid is null.
+_PARSED_KEY = f"""transform(array({json_object(_KEY_TEXT, "subject: VARIANT, ch: VARIANT")}), body -> struct(
+    IF(schema_of_variant(body.subject) = 'STRING', string(body.subject), NULL) AS subject_id,
+    IF(schema_of_variant(body.ch) = 'STRING', string(body.ch), NULL) AS channel))"""
+
+_SECONDS = "string(body.timestamp)"
+_PARSED_VALUE = f"""transform(array({json_object(_VALUE_TEXT, "timestamp: VARIANT, v: VARIANT")}), body -> struct(
+    body IS NOT NULL AS is_object,
+    CASE WHEN {decimal_number(_SECONDS)} BETWEEN 0 AND 1e-7 THEN 0
+         WHEN {decimal_number(_SECONDS)} > 0 AND try_cast({_SECONDS} AS DECIMAL(38, 27)) < {_CLOCK_LIMIT_S}
+         THEN bigint(CAST({_SECONDS} AS DECIMAL(16, 6)) * {clock.MICROS_PER_SECOND})
+    END AS time_us,
+    {decimal_number("string(body.v)", "FLOAT")} AS voltage))"""
+
+_REASON = """CASE
+    WHEN key IS NOT NULL AND (key.subject_id IS NULL OR key.channel IS NULL) THEN 'bad_key'
+    WHEN value IS NULL THEN NULL
+    WHEN NOT value.is_object THEN 'bad_value'
+    WHEN value.time_us IS NULL THEN 'bad_timestamp'
+    WHEN value.voltage IS NULL THEN 'bad_voltage' END"""
 
 
 def _parse(records: DataFrame) -> DataFrame:
-    """Add the decoded fields, and a ``reason`` to every record that isn't a sample."""
-    texts = records.selectExpr("*", "string(msg_key) AS key_text", "string(msg_value) AS value_text")
-    parts = texts.selectExpr(*records.columns, f"{_KEY} AS key", f"{_VALUE} AS value")
-    return unpack_once(parts, F.expr(_FIELDS), keep=records.columns)
+    """Add the parsed ``key`` and ``value``, each null if plain, and a ``reason`` if the record isn't a sample.
+
+    Both pass through a generator, which keeps Spark from copying the parsing into later filters.
+    """
+    parsed = records.selectExpr(
+        "*",
+        f"IF({_KEY_IS_PLAIN}, NULL, {_PARSED_KEY}) AS key",
+        f"IF({_VALUE_IS_PLAIN}, NULL, {_PARSED_VALUE}) AS value",
+    )
+    return (
+        parsed.withColumn("key", F.explode_outer("key"))
+        .withColumn("value", F.explode_outer("value"))
+        .selectExpr("*", f"{_REASON} AS reason")
+    )
+
+
+def _with_fields(parsed: DataFrame) -> DataFrame:
+    return parsed.selectExpr("*", f"instr({_KEY_TEXT}, '{_KEY_MIDDLE}') AS key_middle").selectExpr(
+        "*",
+        f"IF(key IS NULL, {_PLAIN_SUBJECT}, key.subject_id) AS subject_id",
+        f"IF(key IS NULL, {_PLAIN_CHANNEL}, key.channel) AS channel",
+        f"IF(value IS NULL, {_PLAIN_TIME}, value.time_us) AS time_us",
+        f"IF(value IS NULL, {_PLAIN_VOLTAGE}, value.voltage) AS voltage",
+    )
 
 
 def decode(records: DataFrame, *carried: str) -> DataFrame:
@@ -69,35 +99,60 @@ def decode(records: DataFrame, *carried: str) -> DataFrame:
 
     A sample's key has the strings ``subject`` and ``ch``, which are taken unchanged. Its value has a ``timestamp``
     in epoch seconds, from 0 to below 2^32, and a voltage ``v`` that is finite as a 32-bit float. Numbers may be
-    quoted; field order and further fields don't matter. The broker's time becomes ``ingest_time``.
+    quoted; field order and further fields don't matter.
+
+    The broker's time becomes ``ingest_time``. The instrument's time comes both as ``instr_time`` and in epoch
+    microseconds as ``time_us``, which is cheaper to compute with.
     """
-    return (
-        _parse(records)
-        .where("reason IS NULL")
-        .select(
-            *RECORD_KEY,
-            F.col("broker_time").alias("ingest_time"),
-            "subject_id",
-            "channel",
-            clock.from_epoch_micros("instr_micros").alias("instr_time"),
-            "voltage",
-            *carried,
-        )
+    return _with_fields(_parse(records).where("reason IS NULL")).select(
+        *RECORD_KEY,
+        F.col("broker_time").alias("ingest_time"),
+        *SERIES,
+        clock.from_epoch_micros("time_us").alias("instr_time"),
+        "voltage",
+        "time_us",
+        *carried,
     )
 
 
 def undecodable(records: DataFrame) -> DataFrame:
     """The records that ``decode`` leaves out, bytes unchanged, each with the first ``reason`` that applies."""
-    plain = f"string(msg_key) RLIKE r'{_PLAIN_KEY}' AND string(msg_value) RLIKE r'{_PLAIN_VALUE}'"
-    unusual = records.where(f"({plain}) IS NOT TRUE")
+    unusual = records.where(f"({_KEY_IS_PLAIN} AND {_VALUE_IS_PLAIN}) IS NOT TRUE")
     return _parse(unusual).where("reason IS NOT NULL").select(*records.columns, "reason")
 
 
-def encode(samples: DataFrame) -> DataFrame:
-    """Add the texts ``msg_key`` and ``msg_value``, with time and voltage written to six decimals."""
-    return samples.withColumn("instr_micros", clock.epoch_micros("instr_time")).selectExpr(
-        *samples.columns,
-        """concat('{"subject": "', subject_id, '", "ch": "', channel, '"}') AS msg_key""",
-        f"""concat('{{"timestamp": ', {millionths("instr_micros")},
-                   ', "v": ', {six_decimals("voltage")}, '}}') AS msg_value""",
+def encode(frames: DataFrame, montage: Sequence[str]) -> DataFrame:
+    """One row per timed frame and ``channel``, with its ``voltage`` and the texts ``msg_key`` and ``msg_value``.
+
+    Time and voltage are written with six decimals, the time once per frame.
+    """
+    stamped = unpack_once(frames, F.expr(f"struct({millionths('time_us')} AS time_text)"), frames.columns)
+    texts = {
+        "msg_key": F.expr("""concat('{"subject": "', subject_id, '", "ch": "', channel, '"}')"""),
+        "msg_value": F.expr(f"""concat('{{"timestamp": ', time_text, ', "v": ', {six_decimals("voltage")}, '}}')"""),
+    }
+    return to_samples(stamped, montage).withColumns(texts).drop("time_text")
+
+
+def round_trip(encoded: DataFrame) -> DataFrame:
+    """Per replay, what a consumer would make of the messages from ``encode``, without publishing them.
+
+    ``n_refused`` counts messages that would be quarantined, such as those of a tape that starts before 1970.
+    ``n_altered`` counts those that come back with another subject, channel or time. ``max_voltage_error`` is the most
+    that a voltage loses to six decimals and 32 bits.
+    """
+    records = encoded.selectExpr(
+        "replay_id",
+        "struct(subject_id, channel, time_us, voltage) AS sent",
+        "binary(msg_key) AS msg_key",
+        "binary(msg_value) AS msg_value",
+    )
+    received = _with_fields(_parse(records))
+    is_sample = F.col("reason").isNull()
+    is_altered = F.expr("subject_id != sent.subject_id OR channel != sent.channel OR time_us != sent.time_us")
+    return received.groupBy("replay_id").agg(
+        F.count("*").alias("n_messages"),
+        F.count("reason").alias("n_refused"),
+        F.count_if(is_sample & is_altered).alias("n_altered"),
+        F.max(F.when(is_sample, F.expr("abs(voltage - sent.voltage)"))).alias("max_voltage_error"),
     )

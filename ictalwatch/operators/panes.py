@@ -10,7 +10,7 @@ Samples mostly arrive in order, so only the arrays that need it are zipped into
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -19,78 +19,89 @@ from ictalwatch.functions import clock
 from ictalwatch.schemas import RECORD_KEY, SERIES
 from ictalwatch.settings import WINDOWING
 
-# What is kept of a sample besides its time. The position in the log breaks ties between resent samples.
-LOGGED_FIELDS = (*RECORD_KEY, "voltage")
+# What is kept of a logged sample. Its position in the log breaks ties between resent samples.
+LOGGED_FIELDS = ("time_us", *RECORD_KEY, "voltage")
 
 
-def with_pane(rows: DataFrame, time: str, length_s: int) -> DataFrame:
-    """Add the ``pane_end`` of the pane that ``time`` falls in, and the instrument time as ``time_us``."""
-    pane_end = F.window(time, f"{length_s} seconds").end
-    return rows.withColumns({"pane_end": pane_end, "time_us": clock.epoch_micros("instr_time")})
+def by_ingest_time(samples: DataFrame, length_s: int = WINDOWING.hop_s) -> DataFrame:
+    """One pane per series and ``length_s`` seconds of ingest time up to its ``pane_end``, resent samples included."""
+    gathered = samples.groupBy(*SERIES, clock.bucket("ingest_time", length_s).end.alias("pane_end"))
+    return put_in_order(gathered.agg(*_lists(LOGGED_FIELDS)), LOGGED_FIELDS)
 
 
-def gather(
-    rows: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], length_s: int, keep_resent: bool = True
+def by_instrument_time(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], length_s: int, keep_resent: bool = True
 ) -> DataFrame:
-    """One pane per key and ``length_s`` seconds of ``time``. The ``fields`` must not be null."""
-    lists = [F.collect_list(name).alias(name) for name in ("time_us", *fields)]
-    gathered = with_pane(rows, time, length_s).groupBy(*keys, "pane_end").agg(F.struct(*lists).alias("samples"))
-    return put_in_order(gathered, keep_resent)
+    """One pane per key and ``length_s`` seconds of instrument time up to its ``pane_end``.
 
+    The ``fields`` begin with ``time_us`` and must not be null.
+    """
+    length_us = length_s * clock.MICROS_PER_SECOND
+    end_us = F.expr(f"time_us - pmod(time_us, {length_us}) + {length_us} AS pane_end")
+    gathered = rows.groupBy(*keys, end_us).agg(*_lists(fields))
+    return put_in_order(gathered.withColumn("pane_end", clock.from_epoch_micros("pane_end")), fields, keep_resent)
 
-def put_in_order(panes: DataFrame, keep_resent: bool = True) -> DataFrame:
-    """Sort each pane's ``samples``. Without ``keep_resent``, only the first of those with one time stays."""
-    return _sort_unless(_is_rising(F.col("samples.time_us")), panes, keep_resent)
 
+def first_arrivals(samples: DataFrame, length_s: int = WINDOWING.hop_s) -> DataFrame:
+    """Panes of instrument time without resent samples: of those with one time, the first to be ingested stays.
 
-def concatenate(groups: GroupedData, keep_resent: bool = True) -> DataFrame:
-    """Join each group's panes into one. If their times don't interleave, they are simply put end to end."""
-    collected = groups.agg(F.sort_array(F.collect_list("samples")).alias("parts"))
-    fields = collected.schema["parts"].dataType.elementType.names
-    first_and_last = F.expr("transform(parts.time_us, t -> array_distinct(array(t[0], element_at(t, -1))))")
-    joined = collected.withColumn("samples", F.struct(*(F.flatten(f"parts.{name}").alias(name) for name in fields)))
-    return _sort_unless(_is_rising(F.flatten(first_and_last)), joined, keep_resent).drop("parts")
+    A clock that is stuck would put any number of samples into one such pane. So resent samples are first dropped
+    within each minute of ingest time, and only what is left of the minutes is brought together. The result is
+    partitioned by subject and ``pane_end``, so a subject's channels can be combined without another shuffle.
+    """
+    fields = ("time_us", "ingest_time", *RECORD_KEY, "voltage")
+    by_minute = samples.withColumn("minute", clock.bucket("ingest_time", clock.MINUTE_S).end)
+    parts = by_instrument_time(by_minute, [*SERIES, "minute"], fields, length_s, keep_resent=False)
+    return concatenate(parts.repartition("subject_id", "pane_end").groupBy(*SERIES, "pane_end"), keep_resent=False)
 
 
-def first_arrivals(
-    samples: DataFrame, fields: Sequence[str] = LOGGED_FIELDS, length_s: int = WINDOWING.hop_s
-) -> DataFrame:
-    """Panes of instrument time without resent samples: of those with one time, the first to be ingested stays.
+def put_in_order(lists: DataFrame, fields: Sequence[str], keep_resent: bool = True) -> DataFrame:
+    """Turn the array columns ``fields`` into sorted ``samples``.
 
-    A clock that is stuck would put any number of samples into one such pane. So resent samples are first dropped
-    within each minute of ingest time, and only what is left of the minutes is brought together.
+    Without ``keep_resent``, only the first of the samples with one time stays.
     """
-    by_minute = samples.withColumn("minute", clock.time_block("ingest_time", clock.MINUTE_S))
-    parts = gather(by_minute, [*SERIES, "minute"], "instr_time", ("ingest_time", *fields), length_s, keep_resent=False)
-    return concatenate(parts.groupBy(*SERIES, "pane_end"), keep_resent=False)
+    arrays = {name: F.col(name) for name in fields}
+    return _with_samples(lists, arrays, _is_rising(F.col("time_us")), keep_resent).drop(*fields)
+
+
+def concatenate(groups: GroupedData, keep_resent: bool = True) -> DataFrame:
+    """Join each group's panes into one. If their times don't interleave, they are simply put end to end."""
+    collected = groups.agg(F.sort_array(F.collect_list("samples")).alias("parts"))
+    arrays = {name: F.flatten(f"parts.{name}") for name in collected.schema["parts"].dataType.elementType.names}
+    first_and_last = F.expr("transform(parts.time_us, t -> array_distinct(array(t[0], element_at(t, -1))))")
+    return _with_samples(collected, arrays, _is_rising(F.flatten(first_and_last)), keep_resent).drop("parts")
 
 
 def unfold(panes: DataFrame, *fields: str) -> DataFrame:
-    """One row per sample again, with its ``instr_time`` and the named ``fields``."""
-    kept = panes.drop("samples").columns
+    """One row per sample again, with its ``time_us`` and the named ``fields``."""
     zipped = F.arrays_zip(*(f"samples.{name}" for name in ("time_us", *fields)))
-    rows = panes.select(*kept, F.inline_outer(zipped).alias("time_us", *fields))
-    return rows.select(*kept, clock.from_epoch_micros("time_us").alias("instr_time"), *fields)
+    return panes.select("*", F.inline_outer(zipped).alias("time_us", *fields)).drop("samples")
 
 
 def sample_count() -> Column:
+    """How many samples a pane holds."""
     return F.size("samples.time_us")
 
 
 def last_instr_time() -> Column:
+    """A pane's greatest instrument time."""
     return clock.from_epoch_micros(F.element_at("samples.time_us", -1))
 
 
+def _lists(fields: Sequence[str]) -> list[Column]:
+    return [F.collect_list(name).alias(name) for name in fields]
+
+
 def _is_rising(times: Column) -> Column:
     return F.array_distinct(F.sort_array(times)) == times
 
 
-def _sort_unless(in_order: Column, panes: DataFrame, keep_resent: bool) -> DataFrame:
-    fields = panes.schema["samples"].dataType.names
-    zipped = F.arrays_zip(*(F.col(f"samples.{name}").alias(name) for name in fields))
-    resorted = panes.withColumn("sorted", F.when(~in_order, F.sort_array(zipped)))
+def _with_samples(rows: DataFrame, arrays: Mapping[str, Column], in_order: Column, keep_resent: bool) -> DataFrame:
+    """Add ``samples``, a struct of the ``arrays``, which are sorted together unless they are ``in_order``."""
+    zipped = F.arrays_zip(*(array.alias(name) for name, array in arrays.items()))
+    resorted = rows.withColumn("sorted", F.when(~in_order, F.sort_array(zipped)))
     if not keep_resent:
         firsts = "filter(sorted, (sample, i) -> i = 0 OR sample.time_us != sorted[i - 1].time_us)"
         resorted = resorted.withColumn("sorted", F.expr(firsts))
-    arrays = (F.coalesce(f"sorted.{name}", f"samples.{name}").alias(name) for name in fields)
-    return resorted.withColumn("samples", F.struct(*arrays)).drop("sorted")
+    samples = F.struct(*(F.coalesce(f"sorted.{name}", array).alias(name) for name, array in arrays.items()))
+    return resorted.withColumn("samples", samples).drop("sorted")

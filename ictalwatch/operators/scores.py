@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ictalwatch.schemas import SERIES, WINDOW_KEY
+from ictalwatch.schemas import ANALYSIS_COLUMNS, WINDOW_KEY
 
 
 def window_scores(analysis: DataFrame) -> DataFrame:
@@ -37,5 +37,6 @@ def compact(analysis: DataFrame) -> DataFrame:
         analysis.where("ingest_time IS NOT NULL")
         .groupBy(*WINDOW_KEY)
         .agg(best, F.count("*").alias("n_versions"))
-        .select("best.instr_time", "ingest_time", *SERIES, "best.abnormality_indicator", "best.num_datapoints", "n_versions")
+        .select(*WINDOW_KEY, "best.*", "n_versions")
+        .select(*ANALYSIS_COLUMNS, "n_versions")
     )

@@ -19,6 +19,7 @@ _IS_FLAT = "array_min(samples) = array_max(samples)"
 
 
 def usable(segments: DataFrame) -> DataFrame:
+    """The segments that can be measured."""
     return segments.where(is_usable("samples"))
 
 
@@ -52,6 +53,11 @@ def wavelet_detail(segments: DataFrame, level: int = DETAIL_LEVEL) -> DataFrame:
     return _one_row_per_value(segments, wavelet.detail("samples", level), "coefficient")
 
 
+def wavelet_approximation(segments: DataFrame, level: int = DETAIL_LEVEL) -> DataFrame:
+    """One row per approximation coefficient."""
+    return _one_row_per_value(segments, wavelet.approximation("samples", level), "coefficient")
+
+
 def phase_surrogate(segments: DataFrame) -> DataFrame:
     """One row per value of the segment's surrogate, which is seeded by the segment's id."""
     return _one_row_per_value(segments, spectral.surrogate("samples", _seed()), "surrogate_value")
@@ -82,10 +88,12 @@ def band_power(segments: DataFrame) -> DataFrame:
 
 
 def approximate_entropy(segments: DataFrame) -> DataFrame:
+    """Each segment's length and exact entropy."""
     return _one_row_per_segment(segments, entropy.approximate_entropy(_samples_if_usable()), "entropy")
 
 
 def entropy_estimate(segments: DataFrame) -> DataFrame:
+    """Each segment's length and entropy, which is estimated where the segment is long."""
     return _one_row_per_segment(segments, entropy.entropy_estimate(_samples_if_usable()), "entropy_estimate")
 
 

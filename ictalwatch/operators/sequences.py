@@ -1,7 +1,7 @@
 """Ordered computations per key that stay parallel when one key holds most of the rows.
 
-A plain ``Window.partitionBy(key)`` sends all of a key's rows to one task. Here the order is cut into blocks. Rows
-are processed per key and block, and only one summary row per block is compared across blocks.
+A plain ``Window.partitionBy(key)`` sends all of a key's rows to one task. Here the order is cut into *blocks*, an hour
+long unless said otherwise. Rows are processed per key and block, and only a row or two per block meet across blocks.
 """
 
 from __future__ import annotations
@@ -13,58 +13,37 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
 
+# An aggregate of a named column that can also be applied to its own results, such as ``F.sum`` or ``F.max``.
+Merge = Callable[[str], Column]
 
-def _fold(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    block: Column,
-    aggregate: Callable[[str], Column],
-    values: Mapping[str, Column],
-) -> DataFrame:
-    """Add ``<name>_before`` and ``<name>_total`` for an aggregate that can be applied to its own results.
 
-    Each block gets one extra leading row that stands for all earlier blocks.
+def runs(frame: DataFrame, keys: Sequence[str], time: str, max_gap_s: int, **merges: Merge) -> DataFrame:
+    """One row per key and run of rows, where a pause of more than ``max_gap_s`` seconds starts a new run.
+
+    A run has its ``first_time`` and ``last_time``, and each column named in ``merges`` aggregated by its function.
+    Runs are found per block, and only those that come near their block's bounds are then joined across blocks.
     """
-    rows = frame.withColumns({"_block": block, "_real": F.lit(True), **{f"_{n}": v for n, v in values.items()}})
-    blocks = rows.groupBy(*keys, "_block").agg(*(aggregate(f"_{n}").alias(f"_{n}") for n in values))
-    all_blocks = Window.partitionBy(*keys)
-    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    leaders = blocks.select(
-        *keys,
-        "_block",
-        *(aggregate(f"_{n}").over(earlier_blocks).alias(f"_{n}") for n in values),
-        *(aggregate(f"_{n}").over(all_blocks).alias(f"_{n}_total") for n in values),
+    max_gap = clock.seconds(max_gap_s)
+    merges = {"first_time": F.min, "last_time": F.max, **merges}
+    aggregates = [merge(name).alias(name) for name, merge in merges.items()]
+    pieces = (
+        frame.withColumns({"first_time": F.col(time), "last_time": F.col(time), "_block": clock.time_block(time)})
+        .groupBy(*keys, "_block", F.session_window(time, f"{max_gap_s} seconds"))
+        .agg(*aggregates)
+        .drop("session_window")
     )
-    earlier = Window.partitionBy(*keys, "_block").orderBy("_real", order).rowsBetween(Window.unboundedPreceding, -1)
+    is_inside = clock.time_block(F.col("first_time") - max_gap) == clock.time_block(F.col("last_time") + max_gap)
+    reach = F.make_interval(secs=(F.col("last_time") + max_gap - F.col("first_time")).cast("decimal(18, 6)"))
     return (
-        rows.unionByName(leaders, allowMissingColumns=True)
-        .select(
-            *frame.columns,
-            "_real",
-            *(aggregate(f"_{n}").over(earlier).alias(f"{n}_before") for n in values),
-            *(F.first(f"_{n}_total").over(earlier).alias(f"{n}_total") for n in values),
-        )
-        .where("_real")
-        .drop("_real")
+        pieces.withColumn("_block", F.when(is_inside, F.col("_block")))
+        .groupBy(*keys, "_block", F.session_window("first_time", reach))
+        .agg(*aggregates)
+        .select(*keys, *merges)
     )
 
 
-def with_running_max(frame: DataFrame, keys: Sequence[str], order: str, block: Column, **values: Column) -> DataFrame:
-    """Add each value's maximum over the key's earlier rows as ``<name>_before``, and over all as ``<name>_total``.
-
-    ``block`` must never decrease along the ``order`` column. ``<name>_before`` is null in a key's first row.
-    """
-    return _fold(frame, keys, order, block, F.max, values)
-
-
-def with_running_sum(frame: DataFrame, keys: Sequence[str], order: str, block: Column, **values: Column) -> DataFrame:
-    """As ``with_running_max``, for sums. ``<name>_before`` is 0 in a key's first row."""
-    return _fold(frame, keys, order, block, F.sum, values).fillna(0, [f"{name}_before" for name in values])
-
-
 def with_run_start(frame: DataFrame, keys: Sequence[str], time: str, max_gap_s: int) -> DataFrame:
-    """Add ``run_start``, the first time of the row's run. A pause of more than ``max_gap_s`` starts a new run."""
+    """Add to every row its ``run_start``: the ``first_time`` of the one of ``runs`` that it belongs to."""
     max_gap = clock.seconds(max_gap_s)
     inside = Window.partitionBy(*keys, "_block").orderBy(time)
     after_pause = F.when(F.col(time) - F.lag(time).over(inside) > max_gap, F.col(time))
@@ -85,6 +64,68 @@ def with_run_start(frame: DataFrame, keys: Sequence[str], time: str, max_gap_s:
     )
 
 
+def changes(frame: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """The rows whose ``value`` differs from that of the key's previous row, which is added as ``previous``.
+
+    The value must not be null. A key's first row counts as a change, from null.
+    """
+    inside = Window.partitionBy(*keys, "_block").orderBy(time)
+    rows = frame.withColumn("_block", clock.time_block(time)).withColumns(
+        {"previous": F.lag(value).over(inside), "_next": F.lead(value).over(inside)}
+    )
+    is_edge = F.col("previous").isNull() | F.col("_next").isNull()
+    is_change = ~F.col("previous").eqNullSafe(F.col(value))
+    across = Window.partitionBy(*keys, F.when(~is_edge, F.col("_block"))).orderBy(time)
+    return (
+        rows.where(is_edge | is_change)
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(across)))
+        .where(is_change)
+        .drop("_block", "_next")
+    )
+
+
+def with_running_max(frame: DataFrame, keys: Sequence[str], order: str, block: Column, **values: Column) -> DataFrame:
+    """Add each value's maximum over the key's earlier rows as ``<name>_before``, and over all as ``<name>_total``.
+
+    ``block`` must never decrease along the ``order`` column. ``<name>_before`` is null in a key's first row.
+    """
+    return _with_running(frame, keys, order, block, F.max, values)
+
+
+def with_running_sum(frame: DataFrame, keys: Sequence[str], order: str, block: Column, **values: Column) -> DataFrame:
+    """As ``with_running_max``, for sums. ``<name>_before`` is 0 in a key's first row."""
+    return _with_running(frame, keys, order, block, F.sum, values).fillna(0, [f"{name}_before" for name in values])
+
+
+def _with_running(
+    frame: DataFrame, keys: Sequence[str], order: str, block: Column, merge: Merge, values: Mapping[str, Column]
+) -> DataFrame:
+    """Each block gets one extra leading row that stands for all earlier blocks, and is then processed by itself."""
+    inputs = {f"_{name}": value for name, value in values.items()}
+    rows = frame.withColumns({"_block": block, "_is_real": F.lit(True), **inputs})
+    blocks = rows.groupBy(*keys, "_block").agg(*(merge(name).alias(name) for name in inputs))
+    all_blocks = Window.partitionBy(*keys)
+    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    leaders = blocks.select(
+        *keys,
+        "_block",
+        *(merge(name).over(earlier_blocks).alias(name) for name in inputs),
+        *(merge(name).over(all_blocks).alias(f"{name}_total") for name in inputs),
+    )
+    earlier = Window.partitionBy(*keys, "_block").orderBy("_is_real", order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.unionByName(leaders, allowMissingColumns=True)
+        .select(
+            *frame.columns,
+            "_is_real",
+            *(merge(f"_{name}").over(earlier).alias(f"{name}_before") for name in values),
+            *(F.first(f"_{name}_total").over(earlier).alias(f"{name}_total") for name in values),
+        )
+        .where("_is_real")
+        .drop("_is_real")
+    )
+
+
 def with_lookback_blocks(frame: DataFrame, time: str, lookback_s: int, block_s: int = clock.HOUR_S) -> DataFrame:
     """Add a time ``block``, and copy the last ``lookback_s`` seconds of each block into the next.
 

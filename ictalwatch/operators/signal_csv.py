@@ -20,6 +20,10 @@ _FIELD = rf"[ \t\r]*+{DECIMAL_NUMBER}[ \t\r]*+"
 _NUMBERS = rf"""CASE WHEN line RLIKE r'\A(?:{_FIELD},){{{_WIDTH - 1}}}{_FIELD}(?:,|\z)'
     THEN CAST(slice(split(line, ',', {_WIDTH + 1}), 1, {_WIDTH}) AS ARRAY<DOUBLE>) END"""
 
+# A line as the export writes it. Its numbers are too short to overflow, so it is a frame by its pattern alone.
+_PLAIN_FIELD = r"-?+\d{1,99}+\.\d++"
+_IS_PLAIN = rf"line RLIKE r'\A{','.join([_PLAIN_FIELD] * _WIDTH)}\z'"
+
 
 def _all_finite(numbers: str) -> str:
     return f"coalesce(array_min({numbers}) > -{INFINITY} AND array_max({numbers}) < {INFINITY}, false)"
@@ -41,16 +45,20 @@ def lines(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     return exploded.where("line IS NOT NULL").selectExpr(*carried, "position + 1L AS line_no", "line")
 
 
-def _parsed_lines(files: DataFrame, carried: Sequence[str]) -> DataFrame:
-    body = lines(files, carried).where("line_no > 1").selectExpr("*", f"{_NUMBERS} AS numbers")
+def _body(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return lines(files, carried).where("line_no > 1")
+
+
+def _parse(body: DataFrame) -> DataFrame:
+    """Add each line's ``numbers`` and ``is_frame``."""
     fields = F.expr(f"struct(numbers, {_all_finite('numbers')} AS is_frame)")
-    return unpack_once(body, fields, [*carried, "line_no", "line"])
+    return unpack_once(body.selectExpr("*", f"{_NUMBERS} AS numbers"), fields, body.columns)
 
 
 def frames(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per frame with the ``carried`` columns, ``line_no``, ``time_s`` and the array ``voltages``."""
     return (
-        _parsed_lines(files, carried)
+        _parse(_body(files, carried))
         .where("is_frame")
         .selectExpr(*carried, "line_no", "numbers[0] AS time_s", f"slice(numbers, 2, {_WIDTH - 1}) AS voltages")
     )
@@ -59,22 +67,25 @@ def frames(files: DataFrame, carried: Sequence[str]) -> DataFrame:
 def wide_frames(files: DataFrame) -> DataFrame:
     """One row per frame with one column per position, named as in ``schemas.FRAME_COLUMNS``."""
     by_position = (f"numbers[{position}] AS {name}" for position, name in enumerate(FRAME_COLUMNS))
-    return _parsed_lines(files, ["file_path"]).where("is_frame").selectExpr("file_path", "line_no", *by_position)
+    return _parse(_body(files, ["file_path"])).where("is_frame").selectExpr("file_path", "line_no", *by_position)
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
     """The lines after the header that aren't frames."""
-    return _parsed_lines(files, ["file_path"]).where("NOT is_frame").select("file_path", "line_no", "line")
+    unusual = _body(files, ["file_path"]).where(f"NOT {_IS_PLAIN}")
+    return _parse(unusual).where("NOT is_frame").select("file_path", "line_no", "line")
 
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file: its bad and overlong lines, steps back in time, and whether the header fits the columns."""
-    parsed = f"transform(slice(lines, 2, size(lines)), line -> struct({_NUMBERS} AS numbers, {_n_fields('line')} AS width))"
+    time_s = f"""IF({_IS_PLAIN}, double(substring_index(line, ',', 1)),
+        transform(array({_NUMBERS}), numbers -> IF({_all_finite("numbers")}, numbers[0], NULL))[0])"""
+    body = f"transform(slice(lines, 2, size(lines)), line -> struct({time_s} AS time_s, {_n_fields('line')} AS width))"
     summaries = _with_lines(files, ["file_path"]).selectExpr(
         "file_path",
         f"coalesce({_n_fields('get(lines, 0)')}, 0) AS header_fields",
         "greatest(size(lines) - 1L, 0) AS n_lines",
-        f"transform(filter({parsed}, l -> {_all_finite('l.numbers')}), l -> struct(l.numbers[0] AS time_s, l.width)) AS frames",
+        f"filter({body}, line -> line.time_s IS NOT NULL) AS frames",
     )
     return summaries.selectExpr(
         "file_path",
@@ -82,8 +93,7 @@ def audit(files: DataFrame) -> DataFrame:
         "bigint(size(frames)) AS n_frames",
         "n_lines - size(frames) AS n_bad_lines",
         f"bigint(size(filter(frames, frame -> frame.width > {_WIDTH}))) AS n_wide_frames",
-        """bigint(size(filter(zip_with(frames, slice(frames, 2, size(frames)), (this, next) -> next.time_s <= this.time_s),
-            stalls -> stalls))) AS n_time_breaks""",
+        "bigint(size(filter(frames, (frame, i) -> frame.time_s <= get(frames, i - 1).time_s))) AS n_time_breaks",
         "array_max(frames.time_s) AS last_time_s",
         "header_fields = get(frames, 0).width AS header_matches",
     )

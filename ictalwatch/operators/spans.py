@@ -34,7 +34,11 @@ def cut_into_blocks(spans: DataFrame, start: str, end: str, periods: DataFrame)
     return inside.select(*spans.columns, blocks_between(first, last).alias("block"))
 
 
-def join_spans(instants: DataFrame, span_blocks: DataFrame, covers: Column | str) -> DataFrame:
-    """Pair each row with the spans that cover its ``ingest_time``, each pair once."""
-    blocked = instants.withColumn("block", clock.time_block("ingest_time"))
-    return blocked.join(span_blocks, ["subject_id", "block"]).where(covers).drop("block")
+def join_spans(instants: DataFrame, span_blocks: DataFrame, covers: str, how: str = "inner") -> DataFrame:
+    """Join each row to the spans of which the condition ``covers`` says that they hold its ``ingest_time``.
+
+    A row lies in one block, so it meets each span once.
+    """
+    spans = span_blocks.withColumnRenamed("subject_id", "span_subject")
+    same_block = (F.col("subject_id") == F.col("span_subject")) & (clock.time_block("ingest_time") == F.col("block"))
+    return instants.join(spans, same_block & F.expr(covers), how).drop("span_subject", "block")

@@ -63,7 +63,7 @@ def plan_exports(inspected: DataFrame, requests: DataFrame) -> DataFrame:
 
 def refused_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that led to no export, each with its ``reason``, from the files' ``status`` and ``edf_status``."""
-    wanted = latest_requests(requests).selectExpr("*", "concat(subject_id, '/', subject_id, '_', tape, '.edf') AS file_path")
+    wanted = latest_requests(requests).withColumn("file_path", F.format_string("%1$s/%1$s_%2$s.edf", *TAPE_KEY))
     reasons = outcomes.selectExpr("file_path", "IF(status = 'unreadable', edf_status, status) AS reason")
     return (
         wanted.join(reasons, "file_path", "left")
@@ -146,5 +146,6 @@ def exported_frames(exports: DataFrame, carried: Sequence[str]) -> DataFrame:
                         .append_column("voltages", pa.ListArray.from_arrays(offsets, frames[:, 1:].ravel()))
                     )
 
-    schema = f"{exports.select(carried).schema.toNullable().toDDL()}, line_no BIGINT, time_s DOUBLE, voltages ARRAY<DOUBLE>"
+    carried_schema = exports.select(carried).schema.toNullable().toDDL()
+    schema = f"{carried_schema}, line_no BIGINT, time_s DOUBLE, voltages ARRAY<DOUBLE>"
     return complete.selectExpr(*carried, f"{tape} AS recording").mapInArrow(decode, schema)

@@ -1,38 +1,52 @@
-"""How a series' scores behave over time and relate to the subject's other channels."""
+"""How a series' scores behave over time: where they stop, and where they stand out."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators.scores import scored_windows, window_scores
-from ictalwatch.operators.sequences import with_lookback_blocks, with_running_max
+from ictalwatch.operators.scores import scored_windows
+from ictalwatch.operators.sequences import runs, with_lookback_blocks, with_running_max
 from ictalwatch.schemas import SERIES, WINDOW_KEY
+from ictalwatch.session import materialize
 from ictalwatch.settings import WINDOWING, Windowing
 
 
 def score_outages(analysis: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """One row per two neighbouring scores of a series that are more than a hop apart.
 
-    ``others_scored`` tells a lost lead from a lost subject. The series itself has no score inside its outage, so
-    another channel had one exactly if the subject's last scored moment before the outage's end lies inside it.
+    The store is first reduced to *stretches* of uninterrupted scores; an outage lies between two of them.
+    ``others_scored`` tells a lost lead from a lost subject. An outage is longer than any pause within a stretch, so
+    another channel had a score inside it exactly if one of the subject's stretches overlaps it.
     """
-    block = clock.time_block("ingest_time")
-    scored_time = F.when(F.col("score").isNotNull(), F.col("ingest_time"))
+    stored, block = analysis.where("ingest_time IS NOT NULL"), clock.time_block("first_time")
+    scored = stored.where("abnormality_indicator IS NOT NULL")
+    stretches = materialize(runs(scored, SERIES, "ingest_time", windowing.hop_s))
+
+    # A window may be stored both with and without a score. It then sorts behind its stretch's start and drops out.
+    unscored = stored.where("abnormality_indicator IS NULL").selectExpr(*SERIES, "ingest_time AS first_time")
+    timeline = stretches.unionByName(unscored.distinct(), allowMissingColumns=True).selectExpr(
+        "*", "struct(first_time, last_time IS NULL) AS place"
+    )
     outages = (
-        with_running_max(window_scores(analysis), SERIES, "ingest_time", block, scored=scored_time)
-        .where(F.col("score").isNull() | (F.col("ingest_time") - F.col("scored_before") > clock.seconds(windowing.hop_s)))
-        .where("scored_before IS NOT NULL")
-        .groupBy(*SERIES, F.col("scored_before").alias("last_scored"))
-        .agg(F.max(scored_time).alias("ingest_time"), F.count_if(F.col("score").isNull()).alias("n_unscored"))
+        with_running_max(timeline, SERIES, "place", block, own=F.col("last_time"))
+        .where("own_before < first_time")
+        .groupBy(*SERIES, F.col("own_before").alias("last_scored"))
+        .agg(
+            F.expr("max(first_time) FILTER (WHERE last_time IS NOT NULL) AS first_time"),
+            F.expr("count_if(last_time IS NULL) AS n_unscored"),
+        )
     )
-    moments = analysis.dropna(subset=["ingest_time", "abnormality_indicator"]).select("subject_id", "ingest_time").distinct()
-    previous = with_running_max(moments, ["subject_id"], "ingest_time", block, moment=F.col("ingest_time"))
-    return outages.join(previous, ["subject_id", "ingest_time"]).selectExpr(
-        *SERIES, "last_scored", "ingest_time AS next_scored", "n_unscored", "moment_before > last_scored AS others_scored"
+
+    starts = stretches.groupBy("subject_id", "first_time").agg(F.max("last_time").alias("last_time"))
+    reach = with_running_max(starts, ["subject_id"], "first_time", block, reached=F.col("last_time"))
+    return outages.join(reach, ["subject_id", "first_time"]).selectExpr(
+        *SERIES,
+        "last_scored",
+        "first_time AS next_scored",
+        "n_unscored",
+        "reached_before > last_scored AS others_scored",
     )
 
 
@@ -46,74 +60,55 @@ def baseline_deviation(
     """Windows that score more than ``min_z`` standard deviations above their series' recent scores.
 
     The baseline ends a whole window earlier, so that it shares no samples with the window it judges.
+
+    Spark recomputes a sliding frame for every row. So running sums, which cost the same for any length of history,
+    first rule out the windows that are clearly ordinary, and only the others' baselines are evaluated exactly.
     """
-    baseline = Window.partitionBy(*SERIES, "block").orderBy("time_us")
-    baseline = baseline.rangeBetween(-history_s * clock.MICROS_PER_SECOND, -windowing.size_s * clock.MICROS_PER_SECOND)
-    return (
-        with_lookback_blocks(scored_windows(analysis), "ingest_time", history_s)
-        .withColumn("time_us", clock.epoch_micros("ingest_time"))
-        .select(
-            *WINDOW_KEY,
-            "score",
-            "is_copy",
-            F.count("score").over(baseline).cast("int").alias("n_baseline"),
-            F.avg("score").over(baseline).alias("baseline_mean"),
-            F.stddev_samp("score").over(baseline).alias("baseline_stddev"),
+    blocks = with_lookback_blocks(scored_windows(analysis), "ingest_time", history_s)
+    screened = _with_rough_baseline(blocks, history_s, windowing.size_s)
+    could_stand_out = F.col("score") - F.col("mean") + (1 + min_z) * F.col("error") > min_z * F.col("stddev")
+    is_suspect = ~F.col("is_copy") & (F.col("n_baseline") >= min_baseline) & could_stand_out
+    suspects = (
+        screened.groupBy(*SERIES, "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ingest_time", "score"))).score.alias("scores"),
+            F.collect_list(F.when(is_suspect, F.struct("ingest_time", "score", "n_older", "n_baseline"))).alias("few"),
         )
+        .selectExpr(*SERIES, "block", "scores", "inline(few)")
+    )
+    return (
+        suspects.withColumn("earlier", F.expr("explode(slice(scores, n_older + 1, n_baseline))"))
+        .groupBy(*WINDOW_KEY, "block", "score", "n_baseline")
+        .agg(F.avg("earlier").alias("baseline_mean"), F.stddev_samp("earlier").alias("baseline_stddev"))
         .withColumn("z_score", F.expr("try_divide(score - baseline_mean, baseline_stddev)"))
-        .where(~F.col("is_copy") & (F.col("n_baseline") >= min_baseline) & (F.col("z_score") > min_z))
-        .drop("is_copy")
+        .where(F.col("z_score") > min_z)
+        .drop("block")
     )
 
 
-_PAIR = ("subject_id", "channel_a", "channel_b")
-_MOMENTS = ("mean_a", "squares_a", "low_a", "high_a", "mean_b", "squares_b", "low_b", "high_b", "products")
-
+def _with_rough_baseline(blocks: DataFrame, from_s: int, to_s: int) -> DataFrame:
+    """Describe the scores ``from_s`` to ``to_s`` seconds before each window, by differences of running sums.
 
-def _block_moments(block: pa.Table) -> pa.Table:
-    """Centred sums for every two channels over their common times, from one subject's hour as a matrix."""
-    channels, column = np.unique(block["channel"].to_numpy(), return_inverse=True)
-    times, row = np.unique(block["ingest_time"].to_numpy(), return_inverse=True)
-    scores = np.full((len(times), len(channels)), np.nan)
-    scores[row, column] = block["score"].to_numpy()
-    present = (~np.isnan(scores)).astype(np.int64)
-    n_common = np.triu(present.T @ present, 1)
-    first, second = np.nonzero(n_common)
-    n = n_common[first, second]
-
-    parts = []
-    for pairs in np.array_split(np.arange(len(n)), 1 + len(n) * len(times) // 2**20):
-        a, b = scores[:, first[pairs]], scores[:, second[pairs]]
-        sides = np.stack([a + 0 * b, b + 0 * a])  # Each side is NaN wherever the other is.
-        mean = np.nansum(sides, axis=1) / n[pairs]
-        centred = np.nan_to_num(sides - mean[:, None])
-        per_side = np.stack([mean, np.square(centred).sum(1), np.fmin.reduce(sides, 1), np.fmax.reduce(sides, 1)], 1)
-        parts.append(np.vstack([*per_side, (centred[0] * centred[1]).sum(0)]))
-    names = [[block["subject_id"][0].as_py()] * len(n), channels[first], channels[second]]
-    return pa.table([*(pa.array(texts, pa.string()) for texts in names), n, *np.hstack(parts)], [*_PAIR, "n", *_MOMENTS])
-
-
-def channel_correlation(analysis: DataFrame, min_common: int = 10) -> DataFrame:
-    """The Pearson correlation of every two channels of a subject that share at least ``min_common`` scored times.
-
-    Scores are never paired up as rows. Each hour of a subject is reduced to sums per channel pair, and the hours
-    are then merged. The correlation is null if either channel is constant over the common times.
+    ``n_baseline`` counts them and ``n_older`` the block's scores before them. Their ``mean`` and ``stddev`` suffer
+    from cancellation, but by far less than ``error``.
     """
-    schema = ", ".join([*(f"{name} STRING" for name in _PAIR), "n BIGINT", *(f"{name} DOUBLE" for name in _MOMENTS)])
-    hours = (
-        scored_windows(analysis)
-        .withColumn("block", clock.time_block("ingest_time"))
-        .groupBy("subject_id", "block")
-        .applyInArrow(_block_moments, schema)
-    )
-    pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
-    shifts = (f"mean_{side} - sum(n * mean_{side}) {pair} / sum(n) {pair} AS shift_{side}" for side in "ab")
-    correlation = """CASE WHEN min(low_a) < max(high_a) AND min(low_b) < max(high_b)
-        THEN sum(products + n * shift_a * shift_b)
-            / sqrt(sum(squares_a + n * shift_a * shift_a) * sum(squares_b + n * shift_b * shift_b)) END"""
+    in_order = Window.partitionBy(*SERIES, "block").orderBy("time_us")
+    up_to_end = in_order.rangeBetween(Window.unboundedPreceding, -to_s * clock.MICROS_PER_SECOND)
+    older = in_order.rangeBetween(Window.unboundedPreceding, -from_s * clock.MICROS_PER_SECOND - 1)
+    sums = {"n": F.count("score"), "sum": F.sum("score"), "squares": F.expr("sum(double(score) * score)")}
     return (
-        hours.selectExpr("*", *shifts)
-        .groupBy(*_PAIR)
-        .agg(F.sum("n").alias("n_common"), F.expr(correlation).alias("correlation"))
-        .where(F.col("n_common") >= min_common)
+        blocks.withColumn("time_us", clock.epoch_micros("ingest_time"))
+        .select(
+            "*",
+            *(total.over(up_to_end).alias(f"{name}_all") for name, total in sums.items()),
+            *(F.coalesce(total.over(older), F.lit(0)).alias(f"{name}_older") for name, total in sums.items()),
+        )
+        .selectExpr(
+            *blocks.columns,
+            "int(n_older) AS n_older",
+            "int(n_all - n_older) AS n_baseline",
+            "try_divide(sum_all - sum_older, n_baseline) AS mean",
+            "sqrt(try_divide(abs(squares_all - squares_older - n_baseline * mean * mean), n_baseline - 1)) AS stddev",
+            "1e-5 * sqrt(squares_all) AS error",
+        )
     )

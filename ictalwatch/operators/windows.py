@@ -43,18 +43,13 @@ def assemble_windows(pane_rows: DataFrame, keys: Sequence[str], windowing: Windo
     return panes.concatenate(group_by_window(pane_rows, keys, windowing)).drop("block")
 
 
-def ingest_panes(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Every series in panes of ingest time.
+def sliding_windows(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+    """Every series in windows of ingest time.
 
     The broker's clock is used rather than the instrument's, so that a subject whose clock or link lags is still
     scored instead of falling behind the watermark for good.
     """
-    return panes.gather(samples, SERIES, "ingest_time", panes.LOGGED_FIELDS, windowing.hop_s)
-
-
-def sliding_windows(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Every series in windows of ingest time."""
-    return assemble_windows(ingest_panes(samples, windowing), SERIES, windowing)
+    return assemble_windows(panes.by_ingest_time(samples, windowing.hop_s), SERIES, windowing)
 
 
 def ordered_series(windows: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
@@ -70,30 +65,34 @@ def ordered_series(windows: DataFrame, windowing: Windowing = WINDOWING) -> Data
     )
 
 
-def with_indicator(series: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Replace ``voltages`` by their 32-bit ``abnormality_indicator``, which is null for an incomplete window.
+def indicator(voltages: str, windowing: Windowing = WINDOWING) -> Column:
+    """The 32-bit ``abnormality_indicator`` of a window's ordered voltages, null if the window is incomplete.
 
-    The surrogate's seed is the window's identity, so batch and stream, reruns and retries all give one score.
+    The surrogate's seed is the series and its ``window_end``, so batch and stream, reruns and retries all agree.
     """
-    complete = (F.size("voltages") >= windowing.min_samples) & is_usable("voltages")
+    complete = (F.size(voltages) >= windowing.min_samples) & is_usable(voltages)
     seed = F.concat_ws("|", *SERIES, clock.epoch_seconds("window_end"))
-    score = abnormality(F.when(complete, F.col("voltages")), seed).abnormality_indicator.cast("float")
-    return series.withColumn("abnormality_indicator", score).drop("voltages")
+    score = abnormality(F.when(complete, F.col(voltages)), seed).abnormality_indicator
+    return score.cast("float").alias("abnormality_indicator")
 
 
 def score_windows(windows: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Windows as rows of the analysis store, where ``ingest_time`` is the window's end. Works on streams too."""
-    return with_indicator(ordered_series(windows, windowing), windowing).select(
-        "instr_time", F.col("window_end").alias("ingest_time"), *SERIES, "abnormality_indicator", "num_datapoints"
+    return ordered_series(windows, windowing).select(
+        "instr_time",
+        F.col("window_end").alias("ingest_time"),
+        *SERIES,
+        indicator("voltages", windowing),
+        "num_datapoints",
     )
 
 
 def score_on_instrument_time(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Score windows of the instrument's own clock, without resent samples, so stalls and retries don't show."""
-    distinct = panes.first_arrivals(samples, length_s=windowing.hop_s)
+    distinct = panes.first_arrivals(samples, windowing.hop_s)
     slim = distinct.withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
     series = ordered_series(assemble_windows(slim, SERIES, windowing), windowing)
-    return with_indicator(series, windowing).select(*SERIES, "window_end", "num_datapoints", "abnormality_indicator")
+    return series.select(*SERIES, "window_end", "num_datapoints", indicator("voltages", windowing))
 
 
 def signal_quality(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
@@ -107,10 +106,8 @@ def signal_quality(samples: DataFrame, windowing: Windowing = WINDOWING) -> Data
             count(*) - size(array_remove(collect_list(voltage), min(voltage))) AS n_low,
             count(*) - size(array_remove(collect_list(voltage), max(voltage))) AS n_high)"""
     )
-    summaries = (
-        panes.with_pane(samples, "ingest_time", windowing.hop_s)
-        .groupBy(*SERIES, "pane_end")
-        .agg(summary.alias("pane"), F.collect_list("time_us").alias("times"))
+    summaries = samples.groupBy(*SERIES, clock.bucket("ingest_time", windowing.hop_s).end.alias("pane_end")).agg(
+        summary.alias("pane"), F.collect_list("time_us").alias("times")
     )
     windows = group_by_window(summaries, SERIES, windowing).agg(
         F.sum("pane.n").cast("int").alias("num_datapoints"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs.notifications import notify_observers
-from ictalwatch.operators import alerts, evaluation, spread, trends
+from ictalwatch.operators import alerts, correlation, evaluation, observers, regions, rules, trends
 from ictalwatch.plans.store import read_analysis
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.settings import ALERT_THRESHOLD
@@ -33,9 +33,21 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return notify_observers(analysis, shifts, space.output("outbox"), space.output("uncovered"))
 
 
+def unwatched_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a subject was monitored with no observer on duty, and the alerts that fell in them."""
+    space = Workspace(spark, data_dir)
+    return observers.unwatched_periods(space.table("eeg_analysis"), space.table("observer_shifts"))
+
+
+def alert_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alert rule: whether it is off, covers nothing, never fires or only repeats another."""
+    space = Workspace(spark, data_dir)
+    return rules.audit(space.table("eeg_analysis"), space.table("alert_rules"))
+
+
 def seizure_spread_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts grouped by how they spread over neighbouring electrodes and through time, with each group's origin."""
-    return spread.spread_regions(threshold_alerts(spark, data_dir), Workspace(spark, data_dir).montage())
+    return regions.spread_regions(threshold_alerts(spark, data_dir), Workspace(spark, data_dir).montage())
 
 
 def score_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +62,7 @@ def baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels of a subject turn abnormal together."""
-    return trends.channel_correlation(read_analysis(spark, data_dir))
+    return correlation.channel_correlation(read_analysis(spark, data_dir))
 
 
 def seizure_detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs import messages as jobs
-from ictalwatch.operators import frames, log_health, messages, windows
+from ictalwatch.operators import frames, lateness, log_health, messages, windows
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.schemas import RECORD_KEY
+from ictalwatch.session import materialize
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).table("eeg_messages")
 
 
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.decode(_records(spark, data_dir))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's records that are samples, typed."""
-    return messages.decode(_records(spark, data_dir))
+    return _samples(spark, data_dir).drop("time_us")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +33,17 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def samples_to_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-sample messages put back together as frames, so that a session can be viewed like a recording."""
-    return frames.from_samples(decode_messages(spark, data_dir), Workspace(spark, data_dir).montage())
+    return frames.from_samples(_samples(spark, data_dir), Workspace(spark, data_dir).montage())
 
 
 def window_ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliding window of every series, with its voltages in time order."""
-    return windows.ordered_series(windows.sliding_windows(decode_messages(spark, data_dir)))
+    return windows.ordered_series(windows.sliding_windows(_samples(spark, data_dir)))
 
 
 def window_signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, whether the lead was flat, clipped or full of resent samples."""
-    return windows.signal_quality(decode_messages(spark, data_dir))
+    return windows.signal_quality(_samples(spark, data_dir))
 
 
 def backfill_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def backfill_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on the instrument's clock and without resent samples, free of stalls and retries."""
-    return windows.score_on_instrument_time(decode_messages(spark, data_dir))
+    return windows.score_on_instrument_time(_samples(spark, data_dir))
 
 
 def alert_evidence_clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +65,32 @@ def alert_evidence_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that arrived behind their partition's watermark, and how many windows each missed."""
-    return log_health.late_records(_records(spark, data_dir))
+    return lateness.late_records(_records(spark, data_dir))
+
+
+def watermark_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records the live job would lose at watermarks from 0 to 64 seconds, to trade loss against delay."""
+    return lateness.watermark_sweep(_records(spark, data_dir))
+
+
+def late_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that late samples miss, scored with and without them, and whether that cost an alert."""
+    return lateness.score_drift(_samples(spark, data_dir), materialize(lateness.late_marks(_records(spark, data_dir))))
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where samples are missing from each series."""
-    return log_health.signal_gaps(decode_messages(spark, data_dir))
+    return log_health.signal_gaps(_samples(spark, data_dir))
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five seconds, how far each subject's instrument time slips against ingest time."""
-    return log_health.lag_report(decode_messages(spark, data_dir))
+    return log_health.lag_report(_samples(spark, data_dir))
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's typical and tail delay, to judge whether the watermark is long enough."""
-    return log_health.lag_percentiles(decode_messages(spark, data_dir))
+    return log_health.lag_percentiles(_samples(spark, data_dir))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +100,4 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that send at least one percent of all samples."""
-    return log_health.heavy_series(decode_messages(spark, data_dir))
+    return log_health.heavy_series(_samples(spark, data_dir))

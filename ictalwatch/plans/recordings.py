@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs import recordings as jobs
-from ictalwatch.operators import catalog, edf, frames, signal_csv, tapes
+from ictalwatch.operators import catalog, edf, frames, messages, signal_csv, tapes
 from ictalwatch.operators.layout import spread
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.schemas import SERIES
@@ -78,12 +78,16 @@ def csv_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_frames(spark, space.path("csv_files"), space.output("quarantine"))
 
 
+def _replayed_frames(space: Workspace) -> DataFrame:
+    replayed = frames.per_replay(catalog.tapes_only(space.table("csv_files"), "csv"), space.table("tape_replays"))
+    return frames.place_in_time(signal_csv.frames(replayed, frames.REPLAY_COLUMNS))
+
+
 def csv_long_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every replay of the signal CSV files as samples, named by the montage and placed in absolute time."""
     space = Workspace(spark, data_dir)
-    replayed = frames.per_replay(catalog.tapes_only(space.table("csv_files"), "csv"), space.table("tape_replays"))
-    timed = frames.place_in_time(signal_csv.frames(replayed, frames.REPLAY_COLUMNS))
-    return frames.to_samples(timed, space.montage()).select("replay_id", "line_no", *SERIES, "instr_time", "voltage")
+    samples = frames.to_samples(_replayed_frames(space), space.montage())
+    return samples.select("replay_id", "line_no", *SERIES, "instr_time", "voltage")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +104,9 @@ def publish_csv_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     published = LogFolder(spark, target).table.read()
     texts = ("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
     return published.selectExpr("replay_id", "line_no", "channel", "topic", *texts)
+
+
+def publish_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every replay and decode it again, to see before publishing what consumers would refuse or get wrong."""
+    space = Workspace(spark, data_dir)
+    return messages.round_trip(messages.encode(_replayed_frames(space), space.montage()))

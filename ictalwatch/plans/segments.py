@@ -18,6 +18,11 @@ def wavelet_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.wavelet_detail(read_segments(spark, data_dir))
 
 
+def wavelet_approximation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level-2 approximation of every usable segment: its slow waves at a quarter of the length, for plotting."""
+    return segments.wavelet_approximation(read_segments(spark, data_dir))
+
+
 def wavelet_band_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each segment's energy lies among five wavelet levels."""
     return segments.band_energy(read_segments(spark, data_dir))

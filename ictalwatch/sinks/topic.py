@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictalwatch import schemas
-from ictalwatch.functions import clock
 from ictalwatch.settings import SIGNAL_TOPIC
 from ictalwatch.sinks.tables import Table
 from ictalwatch.sources.messages import Topic
@@ -33,7 +32,7 @@ class LogFolder:
             "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
             "topic_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
             "topic": F.lit(SIGNAL_TOPIC),
-            "broker_time": F.col("instr_time") - clock.micros(F.pmod(clock.epoch_micros("instr_time"), F.lit(1000))),
+            "broker_time": F.window("instr_time", "1 millisecond").start,
             "msg_key": F.col("msg_key").cast("binary"),
             "msg_value": F.col("msg_value").cast("binary"),
         }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ictalwatch import schemas
 from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
-from ictalwatch.operators import log_health, messages
+from ictalwatch.operators import lateness, messages
 from ictalwatch.session import materialize
 from ictalwatch.settings import WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
@@ -59,21 +59,22 @@ def replay_in_arrival_order(
 ) -> DataFrame:
     """Score the log in the order in which it reached the broker, dropping late samples, and return the store.
 
-    A record arrived no earlier than those before it in its partition, so its arrival is their latest broker time.
-    Spark's watermark only moves between micro-batches, and a replay packs hours into one. So each record also
+    A late record arrived no earlier than those before it in its partition, so it is delivered with the latest of them.
+    Spark's watermark only moves between micro-batches, and a replay packs hours into one. So a late record also
     carries the watermark that it met on arrival and stays out of the windows that this had closed. The result is
     what a job with very short batches would have stored, whatever ``n_deliveries`` is; raise that to keep less state.
     """
     spark, run = records.sparkSession, Run(f"{workspace}/checkpoint")
-    marked = log_health.with_arrival_marks(records, windowing)
+    marks = materialize(lateness.late_marks(records, windowing).drop("broker_time"))
+    marked = records.join(marks, list(schemas.RECORD_KEY), "left")
     arrival = clock.epoch_seconds(F.greatest("broker_time", F.col("mark") + clock.seconds(windowing.watermark_s)))
     shares = [number / n_deliveries for number in range(1, n_deliveries)]
     cuts = records.select(clock.epoch_seconds("broker_time").alias("second")).approxQuantile("second", shares, 0.01)
     delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
     target = FolderStore(spark, store)
-    closed_until = F.when(F.col("mark") > F.col("ingest_time"), clock.floor_time("mark", windowing.hop_s))
     for inbox in _deliver(marked, delivery, n_deliveries, workspace):
         samples = messages.decode(stream_table(spark, inbox, f"{schemas.MESSAGES}, mark TIMESTAMP_NTZ"), "mark")
-        await_all([run.start("scores", score_stream(samples, windowing, closed_until), AppendOnce(target))])
+        samples = samples.withColumn("closed_until", clock.floor_time("mark", windowing.hop_s))
+        await_all([run.start("scores", score_stream(samples, windowing, "closed_until"), AppendOnce(target))])
     return target.read()

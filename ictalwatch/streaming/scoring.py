@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,32 +16,27 @@ from ictalwatch.sources.messages import stream_messages
 from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
 
 
-def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_until: Column | None = None) -> DataFrame:
+def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_until: str | None = None) -> DataFrame:
     """Score a stream of samples. A window is emitted once, when the watermark on ingest time has passed its end.
 
-    A late sample is dropped from the windows that have closed and still counts in the others. ``closed_until``
-    closes further windows to a sample: those that end at or before that time.
+    A late sample is dropped from the windows that have closed and still counts in the others. ``closed_until`` may
+    name a column that closes further windows to a sample: those that end at or before that time.
     """
-    keyed = panes.with_pane(samples, "ingest_time", windowing.hop_s).withColumn(
-        "closed_until", F.lit(None).cast("timestamp_ntz") if closed_until is None else closed_until
-    )
-    fields = ("time_us", *panes.LOGGED_FIELDS)
-    # All samples of a pane fall in the same windows, so the latest can stand for them in event time.
-    pieces = collect_locally(keyed, [*SERIES, "pane_end", "closed_until"], [*fields, "ingest_time"]).select(
-        *SERIES,
-        "closed_until",
-        clock.to_zoned(F.array_max("ingest_time")).alias("event_time"),
-        F.struct(*fields).alias("samples"),
-    )
-    by_window = (
-        panes.put_in_order(pieces)
+    keys = [*SERIES, "pane_end", *([closed_until] if closed_until else [])]
+    in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
+    pieces = collect_locally(in_panes, keys, [*panes.LOGGED_FIELDS, "ingest_time"])
+    in_windows = (
+        panes.put_in_order(pieces, panes.LOGGED_FIELDS)
+        # All samples of a pane fall in the same windows, so the latest can stand for them in event time.
+        .select(*keys, "samples", clock.to_zoned(F.array_max("ingest_time")).alias("event_time"))
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .withColumn("window", F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
-        .where(F.col("closed_until").isNull() | (clock.from_zoned("window.end") > F.col("closed_until")))
-        .groupBy(*SERIES, "window")
     )
-    closed = panes.concatenate(by_window).withColumn("window_end", clock.from_zoned("window.end"))
-    return windows.score_windows(closed, windowing)
+    window_end = clock.from_zoned("window.end")
+    if closed_until:
+        in_windows = in_windows.where(F.col(closed_until).isNull() | (window_end > F.col(closed_until)))
+    closed = panes.concatenate(in_windows.groupBy(*SERIES, "window"))
+    return windows.score_windows(closed.withColumn("window_end", window_end), windowing)
 
 
 def start_quarantine(records: DataFrame, quarantine: str, run: Run) -> StreamingQuery:

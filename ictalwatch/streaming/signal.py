@@ -52,7 +52,7 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Append each subject's monitoring sessions to ``target`` as they end. A pause longer than a window ends one."""
     samples = messages.decode(stream_messages(spark, source, **run.source_options))
-    keyed = samples.withColumn("piece", clock.time_block("ingest_time", windowing.hop_s))
+    keyed = samples.withColumn("piece", clock.bucket("ingest_time", windowing.hop_s).end)
     pieces = collect_locally(keyed, [*SERIES, "piece"], ["ingest_time"]).select(
         *SERIES,
         F.array(F.array_min("ingest_time"), F.array_max("ingest_time")).alias("edges"),
@@ -93,7 +93,8 @@ def start_archive(spark: SparkSession, source: str, target: str, quarantine: str
     table = archive_table(spark, target)
 
     def archive(samples: DataFrame, _: int) -> None:
-        table.append_missing(panes.unfold(panes.first_arrivals(samples), "ingest_time", "voltage"))
+        firsts = panes.unfold(panes.first_arrivals(samples), "ingest_time", "voltage")
+        table.append_missing(firsts.withColumn("instr_time", clock.from_epoch_micros("time_us")))
 
     records = stream_messages(spark, source, **run.source_options)
     return [run.start("archive", messages.decode(records), archive), start_quarantine(records, quarantine, run)]

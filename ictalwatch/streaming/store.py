@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch import schemas
 from ictalwatch.functions import clock
-from ictalwatch.operators import alerts, dashboards, scores
+from ictalwatch.operators import alerts, dashboards, rules, scores
 from ictalwatch.schemas import SERIES, WINDOW_KEY
 from ictalwatch.settings import ALERT_THRESHOLD
 from ictalwatch.sinks.store import FolderStore
@@ -31,18 +31,23 @@ def rule_alert_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ("rule_id", *WINDOW_KEY), by_day("ingest_time", "ingest_date"))
 
 
-def start_rule_alerts(spark: SparkSession, store: str, rules: DataFrame, target: str, run: Run) -> list[StreamingQuery]:
+def start_rule_alerts(
+    spark: SparkSession, store: str, alert_rules: DataFrame, target: str, run: Run
+) -> list[StreamingQuery]:
     """Append one alert per rule and window that fires it to ``target``, however often or late the window is stored."""
     table = rule_alert_table(spark, target)
 
     def raise_alerts(rows: DataFrame, _: int) -> None:
-        table.append_missing(alerts.fire_rules(rows, rules))
+        table.append_missing(rules.fire(rows, alert_rules))
 
     return [run.start("rule_alerts", _stream_store(spark, store, run), raise_alerts)]
 
 
 def latest_state_table(spark: SparkSession, path: str) -> Table:
-    schema = "subject_id STRING, channel STRING, last_seen TIMESTAMP_NTZ, last_score_time TIMESTAMP_NTZ, last_score FLOAT"
+    """The table that ``start_latest_state`` keeps."""
+    schema = (
+        "subject_id STRING, channel STRING, last_seen TIMESTAMP_NTZ, last_score_time TIMESTAMP_NTZ, last_score FLOAT"
+    )
     return Table(spark, path, schema, SERIES, by_hash("subject_id", _SUBJECT_BUCKETS))
 
 
@@ -83,10 +88,24 @@ def start_hourly_rollup(
 
 
 def transition_table(spark: SparkSession, path: str) -> Table:
-    schema = "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, old_state STRING, new_state STRING, score FLOAT"
+    """The table that ``start_transitions`` appends to."""
+    schema = (
+        "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, old_state STRING, new_state STRING, score FLOAT"
+    )
     return Table(spark, path, schema, WINDOW_KEY, by_day("ingest_time", "ingest_date"))
 
 
+def _last_windows(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each series' latest ``ingest_time``, with the ``state`` that its last change led to."""
+    last_times = rows.where("ingest_time IS NOT NULL").groupBy(*SERIES).agg(F.max("ingest_time").alias("ingest_time"))
+    changed_at = F.when(F.col("new_state").isNotNull(), F.col("ingest_time"))
+    return (
+        changes.unionByName(last_times, allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(F.max("ingest_time").alias("ingest_time"), F.max_by("new_state", changed_at).alias("state"))
+    )
+
+
 def start_transitions(
     spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD
 ) -> list[StreamingQuery]:
@@ -114,10 +133,8 @@ def start_transitions(
             .where("known_until IS NULL OR ingest_time > known_until")
             .select(*WINDOW_KEY, "score", alerts.alert_state(threshold).alias("state"))
         )
-        with cached(fresh):
-            changes = alerts.transitions(fresh.unionByName(known, allowMissingColumns=True))
+        with cached(alerts.transitions(fresh.unionByName(known, allowMissingColumns=True))) as changes:
             append(changes.join(known, list(WINDOW_KEY), "left_anti"), batch_id)
-            newest = F.max(F.struct("ingest_time", "state")).alias("newest")
-            last_windows.upsert(fresh.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*"))
+            last_windows.upsert(_last_windows(rows, changes))
 
     return [run.start("transitions", _stream_store(spark, store, run), follow)]
