@@ -46,13 +46,16 @@ def millionths(count: str) -> str:
 def six_decimals(number: str) -> str:
     """A finite ``DOUBLE`` as text with six decimals, exact ties to even and the sign of a negative zero kept.
 
-    ``format_string`` sends ties upwards, and ``format_number`` is right but slow. So a value that is clearly not
-    near a tie is written from its integer digits, and only the rest is left to ``format_number``.
+    ``format_string`` sends ties upwards, and ``format_number`` is slow and writes only 17 significant digits. So
+    the text is put together from integers. Left to ``format_number`` are small values so near a tie that scaling
+    them hides the side they are on, and values beyond 9e18.
     """
-    scaled = f"(abs({number}) * 1e6)"
-    count = f"CAST(rint({scaled}) AS BIGINT)"
+    whole = f"floor(abs({number}))"
+    scaled = f"((abs({number}) - {whole}) * 1e6)"
+    count = f"bigint(rint({scaled}))"
     return f"""CASE
-        WHEN abs({number}) <= 5e-7 THEN IF(startswith(CAST({number} AS STRING), '-'), '-0.000000', '0.000000')
-        WHEN {scaled} < 1e15 AND abs({scaled} - rint({scaled})) < 0.5
-            THEN concat(IF({number} < 0, '-', ''), {millionths(count)})
-        ELSE format_number({number}, '0.000000') END"""
+        WHEN abs({number}) <= 5e-7 THEN IF(startswith(string({number}), '-'), '-0.000000', '0.000000')
+        WHEN abs({number}) > 9e18 OR abs({number}) < 1e9 AND abs({scaled} - rint({scaled})) = 0.5
+            THEN format_number({number}, '0.000000')
+        ELSE concat(IF({number} < 0, '-', ''), {whole} + {count} DIV 1000000, '.', lpad({count} % 1000000, 6, '0'))
+        END"""

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ictalwatch.functions import clock
 from ictalwatch.operators import alerts, messages, panes, windows
+from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
-from ictalwatch.sinks.store import FolderStore, message_quarantine
-from ictalwatch.sinks.tables import cached, save
+from ictalwatch.sinks.quarantine import message_quarantine
+from ictalwatch.sinks.store import open_store
+from ictalwatch.sinks.tables import by_day, save
 from ictalwatch.sources.messages import read_messages
+from ictalwatch.streaming.signal import archive_table
 
 
 def quarantine_log(spark: SparkSession, log: str, quarantine: str) -> DataFrame:
@@ -29,11 +33,22 @@ def score_log(spark: SparkSession, log: str, windowing: Windowing = WINDOWING) -
 def backfill(spark: SparkSession, log: str, store: str, quarantine: str, windowing: Windowing = WINDOWING) -> DataFrame:
     """Score the whole log into a store of its own, in place of an earlier backfill, and return that store."""
     quarantine_log(spark, log, quarantine)
-    target = FolderStore(spark, store)
+    target = open_store(spark, store)
     target.replace(score_log(spark, log, windowing))
     return target.read()
 
 
+def rescore_archive(spark: SparkSession, archive: str, target: str, windowing: Windowing = WINDOWING) -> DataFrame:
+    """Score the sample archive on the instrument's clock, long after the broker has let go of the messages.
+
+    The archive holds no resent samples, so the scores are those of ``windows.score_on_instrument_time`` on the log.
+    They are written to the table ``target`` and returned.
+    """
+    samples = archive_table(spark, archive).read().withColumn("time_us", clock.epoch_micros("instr_time"))
+    signal = panes.by_instrument_time(samples, SERIES, ("time_us", "voltage"), windowing.hop_s)
+    return save(windows.score_instrument_panes(signal, windowing), target, by_day("window_end", "window_date"))
+
+
 def cut_evidence_clips(
     spark: SparkSession, log: str, target: str, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
 ) -> DataFrame:

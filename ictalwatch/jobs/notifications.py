@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.operators import alerts, observers
 from ictalwatch.schemas import SERIES
@@ -17,7 +17,12 @@ _OUTBOX = (
 
 
 def notify_observers(
-    analysis: DataFrame, shifts: DataFrame, outbox: str, uncovered: str, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession,
+    analysis: DataFrame,
+    shifts: DataFrame,
+    outbox: str,
+    uncovered: str,
+    threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Add one notification per episode and observer on duty to the ``outbox`` table, and return that table.
 
@@ -25,7 +30,7 @@ def notify_observers(
     """
     raised = materialize(alerts.threshold_alerts(analysis, threshold))
     addressed = materialize(observers.address_episodes(raised, shifts))
-    table = Table(analysis.sparkSession, outbox, _OUTBOX, key=(*SERIES, "first_alert", "observer_id"))
+    table = Table(spark, outbox, _OUTBOX, key=(*SERIES, "first_alert", "observer_id"))
     table.append_missing(addressed.where("observer_id IS NOT NULL"))
     save(addressed.where("observer_id IS NULL").select(*SERIES, "first_alert"), uncovered)
     return table.read()

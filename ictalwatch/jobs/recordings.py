@@ -13,8 +13,8 @@ from ictalwatch.operators.layout import spread
 from ictalwatch.schemas import SERIES, TAPE_KEY
 from ictalwatch.session import materialize, shuffle_partitions
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
+from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import write_tapes
-from ictalwatch.sinks.store import line_quarantine
 from ictalwatch.sinks.tables import by_day, save
 from ictalwatch.sinks.topic import open_target
 from ictalwatch.sources.recordings import read_recordings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictalwatch import schemas
@@ -12,61 +12,63 @@ from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators import dashboards, scores
 from ictalwatch.session import materialize
-from ictalwatch.sinks.store import FolderStore
+from ictalwatch.sinks.store import FolderStore, open_store
 from ictalwatch.sinks.tables import save
 
 _IS_STORABLE = "instr_time IS NOT NULL AND subject_id IS NOT NULL AND channel IS NOT NULL"
 
 
-def _require_other_source(rows: DataFrame, target: str) -> None:
-    inside = f"{Folder(rows.sparkSession, target).uri_path}/"
-    if any(urlparse(file).path.startswith(inside) for file in rows.inputFiles()):
-        raise ValueError(f"{target} can't be rewritten from its own files; write to a new folder")
-
-
-def load_store(history: DataFrame, store: str, refused: str) -> DataFrame:
-    """Create the store from ``history``, in place of an older store, and return its totals per day and subject.
+def load_store(spark: SparkSession, history: DataFrame, store: str, refused: str) -> DataFrame:
+    """Create the store from a history of scores, in place of an older store.
 
-    Rows without an instrument time, subject or channel go to the table ``refused``. Raises ``OSError`` if the store
-    doesn't read back as many rows as were written.
+    Returns the written store's totals per day and subject. Rows without an instrument time, subject or channel go
+    to the table ``refused``. Raises ``OSError`` if the store doesn't read back as many rows as were written.
     """
-    _require_other_source(history, store)
+    target, accepted = open_store(spark, store), history.where(_IS_STORABLE)
+    if isinstance(target, FolderStore):
+        _require_other_source(history, store)
     save(history.where(f"NOT ({_IS_STORABLE})"), refused)
-    target, accepted = FolderStore(history.sparkSession, store), history.where(_IS_STORABLE)
     target.replace(accepted)
     stored = target.read()
     if (n_stored := stored.count()) != (n_accepted := accepted.count()):
-        raise OSError(f"{store} holds {n_stored} rows, but {n_accepted} were written")
+        raise OSError(f"the store holds {n_stored} rows, but {n_accepted} were written")
     return dashboards.daily_totals(stored)
 
 
-def compact_store(analysis: DataFrame, target: str, set_aside: str) -> DataFrame:
-    """Write each window's most complete row to the store ``target``, and the rows without a window to ``set_aside``.
+def compact_store(spark: SparkSession, analysis: DataFrame, target: str, set_aside: str) -> DataFrame:
+    """Write a new store that holds only each window's most complete row.
 
-    The source is never touched, so a stop at any point loses nothing. The new store has the extra column
-    ``n_versions``, the number of rows that the window had.
+    Rows without a window go to the table ``set_aside``. The source is never touched, so a stop at any point loses
+    nothing. The new store, which is returned, has the extra column ``n_versions``: how many rows the window had.
     """
     _require_other_source(analysis, target)
     save(analysis.where("ingest_time IS NULL"), set_aside)
-    layout = FolderStore(analysis.sparkSession, target)
+    layout = FolderStore(spark, target)
     return save(scores.compact(analysis), target, layout.partitioning, layout.sort)
 
 
-def merge_into_store(recomputed: DataFrame, store: str) -> DataFrame:
-    """Upsert recomputed windows into a store, and return the whole store with each row's ``merge_action``.
+def merge_into_store(spark: SparkSession, recomputed: DataFrame, store: str) -> DataFrame:
+    """Upsert recomputed windows into a store folder, repairing stale rows and adding missing ones.
 
-    A recomputed row replaces its window's rows entirely, also if it belongs to another day. Only days that gain or
-    lose a row are rewritten. Repeating the merge, also after a stop, leaves the same rows.
+    Returns the whole store with each row's ``merge_action``. A recomputed row replaces its window's rows entirely,
+    also if it belongs to another day. Only days that gain or lose a row are rewritten. Repeating the merge, also
+    after a stop, leaves the same rows.
     """
     key = list(schemas.WINDOW_KEY)
-    target = FolderStore(recomputed.sparkSession, store, key=schemas.WINDOW_KEY)
+    target = FolderStore(spark, store, key=schemas.WINDOW_KEY)
     target.recover()
     rows = materialize(recomputed)
     first, last = rows.agg(F.min("ingest_time"), F.max("ingest_time")).first()
-    in_period = F.lit(False) if first is None else F.col("ingest_time").between(clock.instant(first), clock.instant(last))
+    in_period = F.col("ingest_time").between(clock.instant(first), clock.instant(last)) if first else F.lit(False)
 
     known = target.read().where(in_period).select(*key, F.lit("updated").alias("merge_action")).distinct()
     actions = materialize(rows.select(key).join(known, key, "left").fillna("inserted", "merge_action"))
     target.upsert(rows, matches_within=in_period)
     merged = target.read().join(actions, key, "left").fillna("kept", "merge_action")
     return merged.select(*schemas.ANALYSIS_COLUMNS, "merge_action")
+
+
+def _require_other_source(rows: DataFrame, target: str) -> None:
+    inside = f"{Folder(rows.sparkSession, target).uri_path}/"
+    if any(urlparse(file).path.startswith(inside) for file in rows.inputFiles()):
+        raise ValueError(f"{target} can't be rewritten from its own files; write to a new folder")

@@ -21,10 +21,12 @@ _LAST_STEP = 1e-4
 
 
 def _fit_histogram(score: np.ndarray, is_positive: list[bool], count: list[int]) -> tuple[float, float]:
+    """The best curve for one channel's histogram, by Newton steps that are halved until they lower the loss."""
     design, label, weight = np.stack([np.ones(len(score)), score]), np.array(is_positive), np.array(count)
 
     def loss(curve: np.ndarray) -> float:
-        return (weight * np.logaddexp(0, np.where(label, -1, 1) * (curve[0] + curve[1] * score))).sum() + curve @ curve / 2
+        margin = np.where(label, 1, -1) * (curve[0] + curve[1] * score)
+        return (weight * np.logaddexp(0, -margin)).sum() + curve @ curve / 2
 
     curve = np.zeros(2)
     while True:
@@ -52,6 +54,8 @@ def _first_guess(windows: DataFrame, bins_per_doubling: int) -> DataFrame:
 def _newton_step(windows: DataFrame, state: DataFrame) -> DataFrame:
     """Move each ``curve`` one Newton step, or half-way back to the ``best`` one so far if the loss has risen."""
     margin = "IF(is_positive, 1, -1) * (curve.a + curve.b * score)"
+    log_loss = "greatest(-margin, 0) + log1p(exp(-abs(margin)))"
+    # The loss, its gradient g and its Hessian h, by the intercept a and the slope b.
     sums = (
         windows.join(state, "channel")
         .selectExpr("*", "double(score) AS x", f"{margin} AS margin")
@@ -59,7 +63,7 @@ def _newton_step(windows: DataFrame, state: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(is_positive, -miss, miss) AS error", "miss * (1 - miss) AS weight")
         .groupBy(state.columns)
         .agg(
-            F.expr("sum(greatest(-margin, 0) + log1p(exp(-abs(margin)))) + (pow(curve.a, 2) + pow(curve.b, 2)) / 2 AS loss"),
+            F.expr(f"sum({log_loss}) + (pow(curve.a, 2) + pow(curve.b, 2)) / 2 AS loss"),
             F.expr("sum(error) + curve.a AS g_a"),
             F.expr("sum(error * x) + curve.b AS g_b"),
             F.expr("sum(weight) + 1 AS h_aa"),
@@ -99,5 +103,7 @@ def calibrate_channels(analysis: DataFrame, notes: DataFrame) -> DataFrame:
     """One curve per channel over all subjects, with the numbers of windows behind it."""
     labelled = evaluation.with_label(scores.scored_windows(analysis), analysis, notes)
     windows = materialize(labelled.select("channel", "score", "is_positive"))
-    counts = windows.groupBy("channel").agg(F.count("*").alias("n_scored"), F.count_if("is_positive").alias("n_positive"))
+    counts = windows.groupBy("channel").agg(
+        F.count("*").alias("n_scored"), F.count_if("is_positive").alias("n_positive")
+    )
     return counts.join(fit_curves(windows), "channel")

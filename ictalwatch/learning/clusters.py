@@ -62,7 +62,7 @@ def _with_nearest(points: DataFrame, means: list[list[float]], name: str) -> Dat
     return gaps.withColumn(name, F.expr("int(array_position(gaps, array_min(gaps))) - 1"))
 
 
-def _refine(points: DataFrame, means: list[list[float]], k: int) -> tuple[DataFrame, list]:
+def _refine(points: DataFrame, means: list[list[float]], k: int) -> DataFrame:
     """Lloyd's steps on all points, until there are as many clusters as possible and hardly a point would move."""
     mean = F.array([F.avg(F.col("point")[axis]) for axis in range(len(CLINICAL_BANDS))])
     while True:
@@ -71,7 +71,6 @@ def _refine(points: DataFrame, means: list[list[float]], k: int) -> tuple[DataFr
             assigned.groupBy("cluster")
             .agg(
                 mean.alias("mean"),
-                F.count("*").alias("n_segments"),
                 F.min("segment_id").alias("first_segment"),
                 F.min("point").alias("low"),
                 F.max("point").alias("high"),
@@ -86,7 +85,7 @@ def _refine(points: DataFrame, means: list[list[float]], k: int) -> tuple[DataFr
         number = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1
         numbered = _with_nearest(assigned.withColumn("cluster_no", number), means, "nearest")
         if numbered.agg(F.expr("avg(int(gaps[cluster_no] <= gaps[nearest] + 1e-24))")).first()[0] >= _SETTLED_SHARE:
-            return numbered, clusters
+            return numbered
 
 
 def cluster_points(points: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +94,13 @@ def cluster_points(points: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]
     Returns each segment's cluster and distance to its mean, and the means. Clusters are numbered by their least
     segment id.
     """
-    spark = points.sparkSession
-    means_schema = ", ".join(["cluster_no INT", "n_segments BIGINT", *(f"{band} DOUBLE" for band in CLINICAL_BANDS)])
     if points.isEmpty():
-        return points.selectExpr("segment_id", "0 AS cluster_no", "0D AS distance"), spark.createDataFrame([], means_schema)
-    numbered, clusters = _refine(points, _starting_means(points, k), k)
-    means = [(number, cluster.n_segments, *cluster.mean) for number, cluster in enumerate(clusters)]
-    members = numbered.selectExpr("segment_id", "cluster_no", "sqrt(gaps[cluster_no]) AS distance")
-    return members, spark.createDataFrame(means, means_schema)
+        members = points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
+    else:
+        members = _refine(points, _starting_means(points, k), k).selectExpr("*", "sqrt(gaps[cluster_no]) AS distance")
+    shares = (F.avg(F.col("point")[axis]).alias(band) for axis, band in enumerate(CLINICAL_BANDS))
+    means = members.groupBy("cluster_no").agg(F.count("*").alias("n_segments"), *shares)
+    return members.select("segment_id", "cluster_no", "distance"), means
 
 
 def cluster_segments(segments: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:

@@ -1,20 +1,22 @@
 """Seizure detectors: logistic models over features of signal segments, and of a subject's stored scores.
 
-Both are trained on everything before a cutoff, saved, and applied to what came later.
+Both are trained on everything before a cutoff, saved, and applied to what came later. They have a few dozen
+features, so they are fitted by reweighted least squares, which needs only a handful of passes over the examples.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock, spectral, wavelet
 from ictalwatch.functions.indicator import abnormality
 from ictalwatch.operators import evaluation, scores, segments
+from ictalwatch.operators.layout import cached
 from ictalwatch.operators.sequences import with_lookback_blocks
 from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING
@@ -22,28 +24,30 @@ from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING
 _WAVELET_LEVELS = 5
 
 SEGMENT_FEATURES = (
-    "score.abnormality_indicator",
+    f"score.abnormality_indicator / {ALERT_THRESHOLD}",
     "score.detail_entropy",
     "score.surrogate_entropy",
     "ln(size(samples))",
-    "score.abnormality_indicator * ln(size(samples) / 1024)",
+    f"score.abnormality_indicator / {ALERT_THRESHOLD} * ln(size(samples) / 1024)",
     "ln(1 + aggregate(band_powers, 0D, (total, power) -> total + power))",
-    *(f"sqrt(coalesce(power_shares[{band}], 0))" for band in range(5)),
+    *(f"sqrt(coalesce(power_shares[{band}], 0))" for band in range(len(spectral.CLINICAL_BANDS))),
     *(f"ln(1 + bands[{band}].energy / size(samples))" for band in range(_WAVELET_LEVELS + 1)),
 )
 
+# Measures of a moment over its channels' ``level``: the score in multiples of the alert threshold.
 _MOMENT_MEASURES = {
     "peak": "max(level)",
     "mean": "avg(level)",
     "spread": "stddev_pop(level)",
-    "alerting_share": f"avg(int(level > {ALERT_THRESHOLD}))",
-    "raised_count": f"ln(1 + count_if(level > {ALERT_THRESHOLD / 2}))",
+    "alerting_share": "avg(int(level > 1))",
+    "raised_count": "ln(1 + count_if(level > 0.5))",
 }
+_MAX_LEVEL = 4
 _TRAILING_SPANS_S = (WINDOWING.hop_s, WINDOWING.size_s, 120)
 
 MOMENT_FEATURES = (
     "ln(n_channels)",
-    f"least(peak, {ALERT_THRESHOLD})",
+    "least(peak, 1)",
     *_MOMENT_MEASURES,
     *(f"{name}_{span_s}" for name in _MOMENT_MEASURES for span_s in _TRAILING_SPANS_S),
 )
@@ -64,22 +68,28 @@ def segment_features(clips: DataFrame) -> DataFrame:
 
 def moment_features(analysis: DataFrame) -> DataFrame:
     """Each moment with ``features``: how high and how widespread the subject's scores are, now and just before."""
-    # Scores are capped so that one wild artifact can't dominate a linear model.
+    # Levels are capped so that one wild artifact can't dominate a linear model.
+    level = F.expr(f"greatest(least(double(score) / {ALERT_THRESHOLD}, {_MAX_LEVEL}), -{_MAX_LEVEL})")
     now = (
         scores.scored_windows(analysis)
-        .withColumn("level", F.expr("greatest(least(double(score), 1), -1)"))
+        .withColumn("level", level)
         .groupBy("subject_id", "ingest_time")
         .agg(F.count("*").alias("n_channels"), *(F.expr(sql).alias(name) for name, sql in _MOMENT_MEASURES.items()))
     )
+    # A trailing mean is a difference of running sums, which unlike a sliding frame costs the same for any span.
     in_order = Window.partitionBy("subject_id", "block").orderBy("time_us")
-    trailing = {
-        f"{name}_{span_s}": F.avg(name).over(in_order.rangeBetween(-span_s * clock.MICROS_PER_SECOND, 0))
-        for name in _MOMENT_MEASURES
-        for span_s in _TRAILING_SPANS_S
-    }
+    so_far, trailing = in_order.rangeBetween(Window.unboundedPreceding, 0), {}
+    for span_s in _TRAILING_SPANS_S:
+        older = in_order.rangeBetween(Window.unboundedPreceding, -span_s * clock.MICROS_PER_SECOND - 1)
+        count = F.col("n_so_far") - F.count("*").over(older)
+        for name in _MOMENT_MEASURES:
+            total = F.col(f"{name}_so_far") - F.coalesce(F.sum(name).over(older), F.lit(0))
+            trailing[f"{name}_{span_s}"] = total / count
+    running = {f"{name}_so_far": F.sum(name).over(so_far) for name in _MOMENT_MEASURES}
     return (
         with_lookback_blocks(now, "ingest_time", max(_TRAILING_SPANS_S))
         .withColumn("time_us", clock.epoch_micros("ingest_time"))
+        .withColumns({"n_so_far": F.count("*").over(so_far), **running})
         .withColumns(trailing)
         .where("NOT is_copy")
         .selectExpr("subject_id", "ingest_time", f"array({', '.join(MOMENT_FEATURES)}) AS features")
@@ -92,15 +102,16 @@ def train(examples: DataFrame, label: str, n_features: int, model_path: str, pen
     blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr(
         f"array_repeat(0D, {n_features}) AS features", "double(id) AS label", "0.01D AS weight"
     )
-    labelled = examples.where(F.col(label).isNotNull()).selectExpr("features", f"double({label}) AS label", "1D AS weight")
-    rows = labelled.unionByName(blanks).withColumn("features", array_to_vector("features"))
-    LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(rows).save(model_path)
+    labelled = examples.dropna(subset=label).selectExpr("features", f"double({label}) AS label", "1D AS weight")
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-2)
+    with cached(labelled.unionByName(blanks).withColumn("features", array_to_vector("features"))) as rows:
+        regression.fit(rows).save(model_path)
 
 
 def with_probability(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``probability`` of a seizure."""
-    scored = LogisticRegressionModel.load(model_path).transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.select(*examples.drop("features").columns, vector_to_array("probability")[1].alias("probability"))
+    """Replace ``features`` by the saved model's ``probability`` of a seizure."""
+    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("probability")
+    return model.transform(examples.withColumn("features", array_to_vector("features"))).drop("features")
 
 
 def classify_segments(clips: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:

@@ -13,8 +13,6 @@ from ictalwatch.operators.sequences import magnitude_block, with_running_sum
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
 
-_BASELINE_FIELDS = ("n_scored", "n_kept", "n_rounds", "resting_mean", "resting_stddev")
-
 
 def subject_thresholds(analysis: DataFrame, notes: DataFrame) -> DataFrame:
     """For each subject with both kinds of moment, the score that maximises sensitivity plus specificity.
@@ -103,7 +101,14 @@ def _clip_across_cluster(windows: DataFrame, n_sigmas: float) -> DataFrame:
                 "coalesce(next.n < kept.n AND next.stddev > 0, false) AS changing",
             )
         )
-    return state.select(*SERIES, "n_scored", "kept.n", "n_rounds", "kept.mean", "kept.stddev").toDF(*SERIES, *_BASELINE_FIELDS)
+    return state.selectExpr(
+        *SERIES,
+        "n_scored",
+        "kept.n AS n_kept",
+        "n_rounds",
+        "kept.mean AS resting_mean",
+        "kept.stddev AS resting_stddev",
+    )
 
 
 def resting_baselines(
@@ -122,6 +127,7 @@ def resting_baselines(
         baselines = _clip_in_tasks(windows, n_sigmas)
     else:
         short = _clip_in_tasks(windows.join(long_series, list(SERIES), "left_anti"), n_sigmas)
-        baselines = short.unionByName(_clip_across_cluster(windows.join(long_series, list(SERIES), "left_semi"), n_sigmas))
+        long = _clip_across_cluster(windows.join(long_series, list(SERIES), "left_semi"), n_sigmas)
+        baselines = short.unionByName(long)
     threshold = F.col("resting_mean") + n_sigmas * F.col("resting_stddev")
     return baselines.where(F.col("n_scored") >= min_scores).withColumn("suggested_threshold", threshold)

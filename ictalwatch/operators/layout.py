@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +25,19 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Yield the frame's rows, kept for several actions. Their lineage stays, so lost blocks are computed again.
+
+    Spark 4.1 fails on a cached micro-batch that claims to be sorted; passing it through a generator drops that claim.
+    """
+    if frame.is_cached:
+        yield frame
+        return
+    kept = unpack_once(frame, F.struct("*"), keep=[]).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

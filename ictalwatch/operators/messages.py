@@ -85,12 +85,14 @@ def _parse(records: DataFrame) -> DataFrame:
 
 
 def _with_fields(parsed: DataFrame) -> DataFrame:
-    return parsed.selectExpr("*", f"instr({_KEY_TEXT}, '{_KEY_MIDDLE}') AS key_middle").selectExpr(
-        "*",
-        f"IF(key IS NULL, {_PLAIN_SUBJECT}, key.subject_id) AS subject_id",
-        f"IF(key IS NULL, {_PLAIN_CHANNEL}, key.channel) AS channel",
-        f"IF(value IS NULL, {_PLAIN_TIME}, value.time_us) AS time_us",
-        f"IF(value IS NULL, {_PLAIN_VOLTAGE}, value.voltage) AS voltage",
+    """Add a sample's fields, cut out of a plain payload or taken from a parsed one."""
+    return parsed.withColumn("key_middle", F.expr(f"instr({_KEY_TEXT}, '{_KEY_MIDDLE}')")).withColumns(
+        {
+            "subject_id": F.expr(f"IF(key IS NULL, {_PLAIN_SUBJECT}, key.subject_id)"),
+            "channel": F.expr(f"IF(key IS NULL, {_PLAIN_CHANNEL}, key.channel)"),
+            "time_us": F.expr(f"IF(value IS NULL, {_PLAIN_TIME}, value.time_us)"),
+            "voltage": F.expr(f"IF(value IS NULL, {_PLAIN_VOLTAGE}, value.voltage)"),
+        }
     )
 
 

@@ -87,14 +87,18 @@ def score_windows(windows: DataFrame, windowing: Windowing = WINDOWING) -> DataF
     )
 
 
-def score_on_instrument_time(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
-    """Score windows of the instrument's own clock, without resent samples, so stalls and retries don't show."""
-    distinct = panes.first_arrivals(samples, windowing.hop_s)
-    slim = distinct.withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
+def score_instrument_panes(pane_rows: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+    """The size and the score of every window, from panes of instrument time."""
+    slim = pane_rows.withColumn("samples", F.struct("samples.time_us", "samples.voltage"))
     series = ordered_series(assemble_windows(slim, SERIES, windowing), windowing)
     return series.select(*SERIES, "window_end", "num_datapoints", indicator("voltages", windowing))
 
 
+def score_on_instrument_time(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+    """Score windows of the instrument's own clock, without resent samples, so stalls and retries don't show."""
+    return score_instrument_panes(panes.first_arrivals(samples, windowing.hop_s), windowing)
+
+
 def signal_quality(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Per window, the signs that its score can't be trusted: a flat lead, samples at the extremes, resent samples.
 

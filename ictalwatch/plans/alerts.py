@@ -30,7 +30,7 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address every episode to the observers who watch its subject while it lasts, and return the outbox."""
     space = Workspace(spark, data_dir)
     analysis, shifts = space.table("eeg_analysis"), space.table("observer_shifts")
-    return notify_observers(analysis, shifts, space.output("outbox"), space.output("uncovered"))
+    return notify_observers(spark, analysis, shifts, space.output("outbox"), space.output("uncovered"))
 
 
 def unwatched_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,20 +20,20 @@ def read_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_analysis_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history into a new day-partitioned store, and return the store's totals per day and subject."""
     space = Workspace(spark, data_dir)
-    return jobs.load_store(space.table("eeg_analysis"), space.output("store"), space.output("refused"))
+    return jobs.load_store(spark, space.table("eeg_analysis"), space.output("store"), space.output("refused"))
 
 
 def compact_analysis_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a store without the repeats that replayed batches left, and return it."""
     space = Workspace(spark, data_dir)
-    return jobs.compact_store(space.table("eeg_analysis"), space.output("store"), space.output("without_window"))
+    return jobs.compact_store(spark, space.table("eeg_analysis"), space.output("store"), space.output("without_window"))
 
 
 def merge_backfill_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the rescored message log into the compacted history, and return the store with what became of each row."""
     space = Workspace(spark, data_dir)
     FolderStore(spark, space.output("store")).replace(scores.compact(space.table("eeg_analysis")))
-    return jobs.merge_into_store(score_log(spark, space.path("eeg_messages")), space.output("store"))
+    return jobs.merge_into_store(spark, score_log(spark, space.path("eeg_messages")), space.output("store"))
 
 
 def channel_time_range(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.sinks.store import FolderStore
-from ictalwatch.streaming import recordings, replay, scoring, signal, store
+from ictalwatch.streaming import followers, replay, scoring, signal, uploads
 from ictalwatch.streaming.runner import await_all
 
 
@@ -65,37 +65,37 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert, once, whenever a score that reaches the store exceeds an observer's rule."""
     space = Workspace(spark, data_dir)
     source, target = space.path("eeg_analysis"), space.output("alerts")
-    await_all(store.start_rule_alerts(spark, source, space.table("alert_rules"), target, space.run()))
-    return store.rule_alert_table(spark, target).read()
+    await_all(followers.start_rule_alerts(spark, source, space.table("alert_rules"), target, space.run()))
+    return followers.rule_alert_table(spark, target).read()
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current-state table with each series' last sign of life and last score."""
     space = Workspace(spark, data_dir)
-    await_all(store.start_latest_state(spark, space.path("eeg_analysis"), space.output("state"), space.run()))
-    return store.latest_state_table(spark, space.output("state")).read()
+    await_all(followers.start_latest_state(spark, space.path("eeg_analysis"), space.output("state"), space.run()))
+    return followers.latest_state_table(spark, space.output("state")).read()
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an hourly summary per subject up to date, unharmed by batches appended twice."""
     space = Workspace(spark, data_dir)
-    await_all(store.start_hourly_rollup(spark, space.path("eeg_analysis"), space.output("rollup"), space.run()))
-    return store.rollup_table(spark, space.output("rollup")).read()
+    await_all(followers.start_hourly_rollup(spark, space.path("eeg_analysis"), space.output("rollup"), space.run()))
+    return followers.rollup_table(spark, space.output("rollup")).read()
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each series' alert state and record only its changes."""
     space = Workspace(spark, data_dir)
-    await_all(store.start_transitions(spark, space.path("eeg_analysis"), space.output("changes"), space.run()))
-    return store.transition_table(spark, space.output("changes")).read()
+    await_all(followers.start_transitions(spark, space.path("eeg_analysis"), space.output("changes"), space.run()))
+    return followers.transition_table(spark, space.output("changes")).read()
 
 
 def stream_export_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export recordings as they are uploaded, each once, and return the ledger of what happened to every file."""
     space = Workspace(spark, data_dir)
     source, requests, ledger = space.path("edf_files"), space.table("export_requests"), space.output("ledger")
-    await_all(recordings.start_export(spark, source, space.output("csv"), requests, ledger, space.run()))
-    return recordings.export_ledger(spark, ledger).read()
+    await_all(uploads.start_export(spark, source, space.output("csv"), requests, ledger, space.run()))
+    return uploads.export_ledger(spark, ledger).read()
 
 
 def stream_csv_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def stream_csv_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     source, target, replays = space.path("csv_files"), space.output("screening"), space.table("tape_replays")
     quarantine, montage = space.output("quarantine"), space.montage()
-    await_all(recordings.start_screening(spark, source, target, replays, quarantine, space.run(), montage=montage))
-    return recordings.screening_table(spark, target).read()
+    await_all(uploads.start_screening(spark, source, target, replays, quarantine, space.run(), montage=montage))
+    return uploads.screening_table(spark, target).read()

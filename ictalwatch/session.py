@@ -49,6 +49,7 @@ def build_session(app_name: str = "ictalwatch", master: str | None = None, **set
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

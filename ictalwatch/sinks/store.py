@@ -1,17 +1,22 @@
-"""The analysis store, where scores are kept for dashboards and alerts, and the quarantine tables."""
+"""The analysis store, where scores are kept for dashboards and alerts: a Parquet folder or a database table."""
 
 from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ictalwatch import schemas
 from ictalwatch.functions import clock
-from ictalwatch.sinks.tables import Table, by_day, cached, without
+from ictalwatch.operators.layout import cached
+from ictalwatch.sinks.tables import Table, by_day, without
+
+
+def _instr_time_in(start: datetime, end: datetime) -> Column:
+    return (F.col("instr_time") >= clock.instant(start)) & (F.col("instr_time") < clock.instant(end))
 
 
 class FolderStore(Table):
@@ -26,16 +31,15 @@ class FolderStore(Table):
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= instr_time < end``. Only the days of that range are opened."""
-        last_day = (end - timedelta(microseconds=1)).date()
-        in_range = (F.col("instr_time") >= clock.instant(start)) & (F.col("instr_time") < clock.instant(end))
-        return self.scan().where(F.col("instr_date").between(start.date(), last_day) & in_range).select(self.columns)
+        in_days = F.col("instr_date").between(start.date(), (end - timedelta(microseconds=1)).date())
+        return self.scan().where(in_days & _instr_time_in(start, end)).select(self.columns)
 
 
 class DatabaseStore:
     """Scores in a database table, reached over JDBC as ``POSTGRES_USER`` with ``POSTGRES_PASSWORD``.
 
-    Each task inserts in one transaction. A task that is lost just after its commit inserts again when retried;
-    all readers of the store tolerate such exact repeats.
+    The table is created by the first write. Each task inserts in one transaction. A task that is lost just after
+    its commit inserts again when retried; all readers of the store tolerate such exact repeats.
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str = "eeg_analysis", connections: int = 16) -> None:
@@ -47,39 +51,44 @@ class DatabaseStore:
         self._properties["preferTimestampNTZ"] = "true"
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, self.table, properties=self._properties)
-        return rows.to(StructType.fromDDL(schemas.ANALYSIS))
+        """All rows, fetched in parallel by ranges of ``instr_time``."""
+        extremes = f'(SELECT min("instr_time") AS low, max("instr_time") AS high FROM {self.table}) extremes'
+        first, last = self.spark.read.jdbc(self.url, extremes, properties=self._properties).first()
+        return self._fetch() if first is None else self.between(first, last + timedelta(microseconds=1))
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows with ``start <= instr_time < end``."""
-        time = F.col("instr_time")
-        return self.read().where((time >= clock.instant(start)) & (time < clock.instant(end)))
+        """The rows with ``start <= instr_time < end``. Each connection fetches an equal part of the range."""
+        bounds = [start + (end - start) * part / self.connections for part in range(self.connections + 1)]
+        parts = [f""""instr_time" >= '{low}' AND "instr_time" < '{high}'""" for low, high in zip(bounds, bounds[1:])]
+        return self._fetch(parts)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content. Its partitioning and indexes stay."""
+        self._writer(rows).option("truncate", True).jdbc(self.url, self.table, "overwrite", self._properties)
 
     def append(self, rows: DataFrame) -> None:
-        writer = rows.select(*schemas.ANALYSIS_COLUMNS).repartition(self.connections, *schemas.WINDOW_KEY).write
-        writer.jdbc(self.url, self.table, "append", self._properties)
+        """Insert ``rows``."""
+        self._writer(rows).jdbc(self.url, self.table, "append", self._properties)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows that the table lacks, so handing over the same rows twice changes nothing."""
-        with cached(rows):
+        self._writer(rows.limit(0)).jdbc(self.url, self.table, "ignore", self._properties)
+        with cached(rows) as rows:
             first, last = rows.agg(F.min("ingest_time"), F.max("ingest_time")).first()
             if first is not None:
-                stored = self.read().where(F.col("ingest_time").between(clock.instant(first), clock.instant(last)))
+                stored = self._fetch().where(F.col("ingest_time").between(clock.instant(first), clock.instant(last)))
                 self.append(without(rows, stored, schemas.ANALYSIS_COLUMNS))
 
+    def _fetch(self, parts: list[str] | None = None) -> DataFrame:
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=parts, properties=self._properties)
+        return rows.to(StructType.fromDDL(schemas.ANALYSIS))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*schemas.ANALYSIS_COLUMNS).repartition(self.connections, *schemas.WINDOW_KEY).write
+
 
 def open_store(spark: SparkSession, location: str) -> FolderStore | DatabaseStore:
     """The store at a folder, or at a JDBC URL that may name its table after a ``#``."""
     if location.startswith("jdbc:"):
         return DatabaseStore(spark, *location.rsplit("#", 1))
     return FolderStore(spark, location)
-
-
-def message_quarantine(spark: SparkSession, path: str) -> Table:
-    """Broker records that aren't samples, bytes unchanged, each with its reason."""
-    return Table(spark, path, schemas.QUARANTINED_MESSAGES, schemas.RECORD_KEY)
-
-
-def line_quarantine(spark: SparkSession, path: str) -> Table:
-    """Lines of signal CSV files that aren't frames."""
-    return Table(spark, path, schemas.QUARANTINED_LINES, ("file_path", "line_no"))

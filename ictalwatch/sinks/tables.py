@@ -5,8 +5,7 @@ Any Parquet reader can open these folders. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
+from ictalwatch.operators.layout import cached
 
 
 @dataclass(frozen=True)
@@ -29,29 +29,20 @@ class Partitioning:
 
 
 def by_day(time: str, name: str) -> Partitioning:
+    """One partition per UTC day of ``time``."""
     return Partitioning(name, "DATE", time, F.col(time).cast("date"))
 
 
 def by_time_block(time: str, block_s: int) -> Partitioning:
+    """One partition per ``block_s`` seconds of ``time``."""
     return Partitioning("time_block", "BIGINT", time, clock.time_block(time, block_s))
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, for tables without a time in their key."""
     return Partitioning("bucket", "INT", column, F.pmod(F.hash(column), F.lit(buckets)), follows_time=False)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions. Its lineage stays, so lost blocks are computed again."""
-    if frame.is_cached:
-        yield frame
-        return
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key isn't among ``others``. Null equals null."""
     return rows.join(others.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), "left_anti")
@@ -81,6 +72,7 @@ class Table:
         self._staged = self._folder / "_upsert/rows"
 
     def is_empty(self) -> bool:
+        """Whether nothing was ever committed to the folder."""
         return all(name.startswith(("_", ".")) for name in self._folder.names())
 
     def scan(self) -> DataFrame:
@@ -90,6 +82,7 @@ class Table:
         return self.spark.createDataFrame([], self._stored_schema).limit(0)
 
     def read(self) -> DataFrame:
+        """The declared columns."""
         return self.scan().select(self.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -100,6 +93,7 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without looking at what is stored."""
         self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
@@ -109,7 +103,7 @@ class Table:
         if self.is_empty():
             self.append(rows)
             return
-        with cached(rows):
+        with cached(rows) as rows:
             self.append(without(rows, self._stored_near(rows), self.key))
 
     def upsert(self, rows: DataFrame, matches_within: Column | None = None) -> None:
@@ -123,7 +117,7 @@ class Table:
             self.append(rows)
             return
         name = self.partitioning.name
-        with cached(rows):
+        with cached(rows) as rows:
             stored = self.scan()
             touched = rows.select(self.partitioning.value.alias(name))
             if self.partitioning.source not in self.key:

@@ -23,6 +23,7 @@ class LogFolder:
         self.partitions = partitions
 
     def published_replays(self) -> DataFrame:
+        """The ``replay_id`` of every replay in the folder."""
         return self.table.read().select("replay_id").distinct()
 
     def publish(self, messages: DataFrame, replays: DataFrame) -> None:
@@ -51,6 +52,7 @@ class KafkaTopic:
         self.ledger = Table(spark, ledger, "replay_id BIGINT")
 
     def published_replays(self) -> DataFrame:
+        """The ``replay_id`` of every replay in the ledger."""
         return self.ledger.read()
 
     def publish(self, messages: DataFrame, replays: DataFrame) -> None:
@@ -62,5 +64,6 @@ class KafkaTopic:
 
 
 def open_target(spark: SparkSession, location: str, ledger: str) -> LogFolder | KafkaTopic:
+    """The topic or folder at ``location``. Only a topic needs the ``ledger``."""
     topic = Topic.parse(location)
     return KafkaTopic(spark, topic, ledger) if topic else LogFolder(spark, location)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ictalwatch.folders import Folder
 from ictalwatch.settings import MONTAGE_CHANNELS
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder. Partition columns, if any, follow the declared ones."""
-    return spark.read.schema(schema).parquet(path)
+    """The declared columns of a Parquet file or folder, which may be partitioned by others."""
+    declared = StructType.fromDDL(schema)
+    return spark.read.schema(declared).parquet(path).select(declared.fieldNames())
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:

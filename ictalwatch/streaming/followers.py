@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch import schemas
+from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators import alerts, dashboards, rules, scores
+from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES, WINDOW_KEY
 from ictalwatch.settings import ALERT_THRESHOLD
 from ictalwatch.sinks.store import FolderStore
-from ictalwatch.sinks.tables import Table, by_day, by_hash, cached
+from ictalwatch.sinks.tables import Table, by_day, by_hash
 from ictalwatch.sources.tables import stream_table
 from ictalwatch.streaming.runner import AppendOnce, Run
 
@@ -20,10 +22,14 @@ _SUBJECT_BUCKETS = 8
 
 
 def _stream_store(spark: SparkSession, store: str, run: Run) -> DataFrame:
+    """The store's rows as they are appended. A follower may start before the first score is written."""
+    if not (folder := Folder(spark, store)).exists():
+        folder.create()
     return stream_table(spark, store, schemas.ANALYSIS, **run.source_options)
 
 
 def rule_alert_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_rule_alerts`` appends to."""
     schema = (
         "rule_id BIGINT, subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, "
         "threshold DOUBLE, abnormality_indicator FLOAT"
@@ -59,6 +65,7 @@ def start_latest_state(spark: SparkSession, store: str, target: str, run: Run) -
 
 
 def rollup_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_hourly_rollup`` keeps."""
     schema = (
         "subject_id STRING, hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_scored BIGINT, n_above BIGINT, "
         "mean_indicator DOUBLE, max_indicator FLOAT"

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.functions import clock
 from ictalwatch.operators import alerts, messages, panes, windows
+from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
-from ictalwatch.sinks.store import message_quarantine, open_store
-from ictalwatch.sinks.tables import Table, by_day, cached
+from ictalwatch.sinks.quarantine import message_quarantine
+from ictalwatch.sinks.store import open_store
+from ictalwatch.sinks.tables import Table, by_day
 from ictalwatch.sources.messages import stream_messages
 from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
 
@@ -59,6 +61,7 @@ def start_scoring(
 
 
 def subject_alert_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_scoring_with_alerts`` appends its alerts to."""
     schema = (
         "subject_id STRING, ingest_time TIMESTAMP_NTZ, n_scored INT, n_alerting INT, "
         "peak_channel STRING, peak_indicator FLOAT"
@@ -83,8 +86,8 @@ def start_scoring_with_alerts(
     append_scores = AppendOnce(open_store(spark, store))
     append_alerts = AppendOnce(subject_alert_table(spark, alert_table))
 
-    def store_and_alert(scores: DataFrame, batch_id: int) -> None:
-        with cached(scores):
+    def store_and_alert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as scores:
             append_scores(scores, batch_id)
             append_alerts(alerts.subject_alerts(scores, threshold), batch_id)
 

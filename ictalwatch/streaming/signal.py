@@ -43,6 +43,7 @@ def start_window_counts(
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_sessions`` appends to."""
     schema = "subject_id STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, n_samples BIGINT, n_channels INT"
     return Table(spark, path, schema, ("subject_id", "first_time"), by_day("first_time", "first_date"))
 

@@ -11,14 +11,15 @@ from ictalwatch.operators import edf, frames, signal_csv, tapes
 from ictalwatch.operators.catalog import tapes_only
 from ictalwatch.operators.layout import spread
 from ictalwatch.settings import ALERT_THRESHOLD, STANDARD_MONTAGE, WINDOWING, Windowing
+from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import LEDGER, write_tapes
-from ictalwatch.sinks.store import line_quarantine
 from ictalwatch.sinks.tables import Table
 from ictalwatch.sources.recordings import stream_recordings
 from ictalwatch.streaming.runner import Run
 
 
 def export_ledger(spark: SparkSession, path: str) -> Table:
+    """The table in which ``start_export`` notes what became of each file."""
     return Table(spark, path, LEDGER, key=["file_path"])
 
 
@@ -39,6 +40,7 @@ def start_export(
 
 
 def screening_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_screening`` appends to."""
     schema = (
         "replay_id BIGINT, subject_id STRING, channel STRING, n_windows BIGINT, n_scored BIGINT, n_alerts BIGINT, "
         "peak_indicator FLOAT, peak_window_end TIMESTAMP_NTZ"

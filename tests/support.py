@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -67,6 +69,12 @@ def tuples_of(result: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(result)), key=lambda row: [(v is None, v) for v in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

@@ -61,12 +61,26 @@ def test_stream_indicator_restart(spark, data_dir, samples, closed_windows):
     assert_same(streams.stream_indicator_restart(spark, data_dir), expected)
 
 
-def test_stream_late_drop(spark, data_dir, watermark):
+@pytest.fixture(scope="session")
+def live_windows(data_dir):
     in_time = f"""SELECT * FROM ({sql.statement("windowed_samples")})
         JOIN ({sql.statement("arrival_marks")}) USING (topic_partition, msg_offset)
         WHERE mark IS NULL OR window_end > mark"""
-    expected = [row for row in scored(data_dir, in_time) if row[1] <= watermark]
-    assert_same(streams.stream_late_drop(spark, data_dir), expected)
+    return scored(data_dir, in_time)
+
+
+def test_stream_late_drop(spark, data_dir, live_windows, watermark):
+    assert_same(streams.stream_late_drop(spark, data_dir), [row for row in live_windows if row[1] <= watermark])
+
+
+def test_late_score_drift(spark, data_dir, all_windows, live_windows):
+    live, expected = {row[1:4]: row[4:] for row in live_windows}, []
+    for _, end, subject, channel, score, count in all_windows:
+        live_score, live_count = live.get((end, subject, channel), (None, 0))
+        if live_count < count:
+            alert_lost = (score or 0) > 0.25 >= (live_score or 0)
+            expected.append((subject, channel, end, count, live_count, score, live_score, alert_lost))
+    assert_same(messages.late_score_drift(spark, data_dir), expected)
 
 
 def test_stream_messages_to_alerts(spark, data_dir, closed_windows):
@@ -85,7 +99,7 @@ def test_instrument_time_indicators(spark, data_dir):
     on_own_clock = f"""SELECT *, 0 AS topic_partition, 0 AS msg_offset,
             make_timestamp((epoch_us(instr_time) // 4000000 + unnest([1, 2, 3, 4])) * 4000000) AS window_end
         FROM ({sql.statement("stream_sample_archive")})"""
-    expected = [(subject, channel, end, n, score) for _, end, subject, channel, score, n in scored(data_dir, on_own_clock)]
+    expected = [(*series, end, count, score) for _, end, *series, score, count in scored(data_dir, on_own_clock)]
     assert_same(messages.instrument_time_indicators(spark, data_dir), expected)
 
 

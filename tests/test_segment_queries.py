@@ -38,6 +38,12 @@ def test_wavelet_detail(spark, data_dir, signals):
     assert_same(queries.wavelet_detail(spark, data_dir), expected)
 
 
+def test_wavelet_approximation(spark, data_dir, signals):
+    smooth = {key: brute.wavelet_bands(x, 2)["a2"] for key, x in signals.items()}
+    expected = [(key, pos, brute.snap(c)) for key, values in smooth.items() for pos, c in enumerate(values)]
+    assert_same(queries.wavelet_approximation(spark, data_dir), expected)
+
+
 def test_wavelet_band_energy(spark, data_dir, signals):
     expected = []
     for key, x in signals.items():
