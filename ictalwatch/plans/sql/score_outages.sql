@@ -10,5 +10,6 @@ WITH outages AS (
 SELECT o.subject_id, o.channel, last_scored, next_scored, count(*) FILTER (w.channel = o.channel) AS n_unscored,
     count(w.score) FILTER (w.channel != o.channel) > 0 AS others_scored
 FROM outages o
-LEFT JOIN stored_windows w ON w.subject_id = o.subject_id AND w.ingest_time > last_scored AND w.ingest_time < next_scored
+LEFT JOIN stored_windows w
+    ON w.subject_id = o.subject_id AND w.ingest_time > last_scored AND w.ingest_time < next_scored
 GROUP BY o.subject_id, o.channel, last_scored, next_scored

@@ -12,11 +12,11 @@ from pathlib import Path
 
 import numpy as np
 
-from ictalwatch import schemas
 from ictalwatch.settings import STANDARD_MONTAGE
-from tests.support import MIDNIGHT, at, epoch_seconds, write_rows
+from tests.support import EPOCH, MIDNIGHT, at, epoch_seconds, write_tables
 
 LABELS = [name.removesuffix(".1") for name in STANDARD_MONTAGE]
+NIGHT = datetime(2024, 3, 28)
 
 
 def message(offset, second, subject="s1", channel="CZ-PZ", voltage=1.0, instr_second=None, partition=0) -> tuple:
@@ -70,8 +70,9 @@ def _messages() -> list[tuple]:
     rows = [message(997 * n, *sample, partition=len(sample[2]) % 2) for n, sample in enumerate(arrived)]
 
     good_key, good_value = message(0, 1)[4:]
-    keys = [None, b"", b"null", b"[]", b'{"subject": "s1"}', b'{"subject": 1, "ch": "A"}', good_key[:-1], good_key + b"}"]
-    keys += [b'{"ch":"CZ-PZ" ,"subject":"s\\u00e9 ", "x": [1]}', b'{"subject": "", "ch": ""}', b'{"subject": "\xff", "ch": "A"}']
+    keys = [None, b"", b"null", b"[]", good_key[:-1], good_key + b"}", b'{"subject": "s1"}']
+    keys += [b'{"subject": 1, "ch": "A"}', b'{"ch":"CZ-PZ" ,"subject":"s\\u00e9 ", "x": [1]}']
+    keys += [b'{"subject": "", "ch": ""}', b'{"subject": "\xff", "ch": "A"}']
     values = [None, b"", good_value[:-3], good_value + b" x", b"\xff\xfe", b'{"v": 1}', b'{"timestamp": 1, "v": nan}']
     values += [b'{"timestamp": "12.5", "v": "-1e-2"}', b'{"v":0,"timestamp":0}', b'{"timestamp": 4294967296, "v": 1}']
     values += [b'{"timestamp": -1, "v": 1}', b'{"timestamp": 1, "v": 1e60}', b'{"timestamp": 1, "v": "NaN"}']
@@ -83,12 +84,12 @@ def _edf_files() -> dict[str, bytes]:
     with_spacers = list(LABELS)
     for number in (5, 10, 13, 18, 23):
         with_spacers.insert(number - 1, "-")
-    plain = edf_file(LABELS)
+    plain, recased = edf_file(LABELS), [label.title() for label in LABELS]
     return {
         "a/a_01.edf": edf_file(with_spacers, n_records=18, per_record=256, rhythm=200),
         "a/a_100.edf": edf_file([*LABELS, "ECG"], seconds="0.25", low=2500.5, high=-2500.5) + b"surplus",
         "a/a_11.edf": edf_file(["X"] * 38, started="31.02.2401.02.03", unit="µV", low=-1e-4, high=1e-4),
-        "a/a_1b.edf": edf_file([label.title() for label in LABELS], per_record=[8] * 22 + [4], started="01.01.8523.59.59"),
+        "a/a_1b.edf": edf_file(recased, per_record=[8] * 22 + [4], started="01.01.8523.59.59"),
         "b/b_1.edf": edf_file(["", " A", ""], seconds="3", per_record=7, started="29.02.8400.00.60"),
         "b/b_2.edf": plain,
         "b/b_3.edf": plain,
@@ -175,33 +176,59 @@ def _segments() -> list[tuple]:
     ]
 
 
+def _notes() -> list[tuple]:
+    return [
+        *[("hot", at(-60, NIGHT), at(40, NIGHT))] * 2,
+        ("hot", at(0, NIGHT), at(3560, NIGHT)),
+        ("hot", at(7160), at(7240)),
+        ("hot", at(7000), None),
+        ("hot", at(7100), at(7000)),
+        ("nobody", at(0), at(9)),
+        ("s2", datetime(1900, 1, 1), datetime(9999, 1, 1)),
+        ("s0", at(-120, datetime(2024, 3, 19)), at(-100, datetime(2024, 3, 19))),
+        ("endless", at(7996), at(9000)),
+        ("off_grid", at(3600.5), at(3601)),
+    ]
+
+
+def _shifts() -> list[tuple]:
+    shifts = [(1, "hot", at(0), None), (1, "hot", at(7200), None), (2, "hot", at(-3000, NIGHT), NIGHT)]
+    shifts += [(3, "hot", NIGHT, datetime(9999, 1, 1)), (4, "endless", at(5000), at(5004))] * 2
+    return shifts + [(5, "endless", at(5001), at(5003)), (6, "s3", at(9, NIGHT), at(0)), (7, "nobody", at(0), None)]
+
+
+def _rules() -> list[tuple]:
+    rules = [(None, None, 0.5), (None, "CZ-PZ", 0.3), ("hot", None, 0.25), ("hot", None, 0.25), ("s1", "T7-P7", -1.0)]
+    return rules + [("hot", "CZ-PZ", None), ("hot", "CZ-PZ", float("nan")), ("nobody", None, 0.0), ("s2", None, 9.0)]
+
+
+def _requests() -> list[tuple]:
+    requests = [("a", "01", "1"), ("a", "01", "3"), ("a", "100", "2"), ("a", "11", "4"), ("a", "1b", "1")]
+    return requests + [("b", "1", ""), ("b", "2", "2"), ("b", "4", "2 "), ("c", "3", "1"), ("z", "1", "1")]
+
+
+def _replays() -> list[tuple]:
+    replays = [("a", "01", at(-0.9)), ("a", "02", at(3.700001)), ("b", "1", at(0)), ("b", "4", at(3))]
+    replays += [("a", tape, at(start)) for tape in ("03", "100") for start in (3.9, 3.9, 500)]
+    return replays + [("z", "1", at(0)), ("b", "8", at(0)), ("a", "03", at(2**32 - 0.6, EPOCH))]
+
+
+def _numbered(rows: list[tuple]) -> list[tuple]:
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def write(folder: Path) -> str:
     """Write all the tables into ``folder``."""
-    night = datetime(2024, 3, 28)
-    notes = [("hot", at(-60, night), at(40, night))] * 2 + [("hot", at(0, night), at(3560, night))]
-    notes += [("hot", at(7160), at(7240)), ("hot", at(7000), None), ("hot", at(7100), at(7000)), ("nobody", at(0), at(9))]
-    notes += [("s2", datetime(1900, 1, 1), datetime(9999, 1, 1)), ("s0", at(-120, datetime(2024, 3, 19)), at(-100, datetime(2024, 3, 19)))]
-    notes += [("endless", at(7996), at(9000)), ("off_grid", at(3600.5), at(3601))]
-    shifts = [(1, "hot", at(0), None), (1, "hot", at(7200), None), (2, "hot", at(-3000, night), at(0, night))]
-    shifts += [(3, "hot", at(0, night), datetime(9999, 1, 1)), (4, "endless", at(5000), at(5004))] * 2
-    shifts += [(5, "endless", at(5001), at(5003)), (6, "s3", at(9, night), at(0)), (7, "nobody", at(0), None)]
-    rules = [(None, None, 0.5), (None, "CZ-PZ", 0.3), ("hot", None, 0.25), ("hot", None, 0.25), ("s1", "T7-P7", -1.0)]
-    rules += [("hot", "CZ-PZ", None), ("hot", "CZ-PZ", float("nan")), ("nobody", None, 0.0)]
-    requests = [("a", "01", "1"), ("a", "01", "3"), ("a", "100", "2"), ("a", "11", "4"), ("a", "1b", "1"), ("b", "1", "")]
-    requests += [("b", "2", "2"), ("b", "4", "2 "), ("c", "3", "1"), ("z", "1", "1")]
-    replays = [("a", "01", at(-0.9)), ("a", "02", at(3.700001)), ("b", "1", at(0)), ("b", "4", at(3)), ("z", "1", at(0))]
-    replays += [("a", tape, at(start)) for tape in ("03", "100") for start in (3.9, 3.9, 500)] + [("b", "8", at(0))]
-    tables = {
-        "eeg_messages": _messages(),
-        "eeg_analysis": _analysis(),
-        "edf_files": [(path, MIDNIGHT, content) for path, content in _edf_files().items()],
-        "csv_files": [(path, MIDNIGHT, content) for path, content in _csv_files().items()],
-        "montage": list(enumerate(STANDARD_MONTAGE, 1)),
-        "signal_segments": _segments(),
-    }
-    numbered = {"seizure_notes": notes, "observer_shifts": shifts, "alert_rules": rules}
-    numbered |= {"export_requests": requests, "tape_replays": replays}
-    tables |= {name: [(number, *row) for number, row in enumerate(rows)] for name, rows in numbered.items()}
-    for name, rows in tables.items():
-        write_rows(folder / f"{name}.parquet", rows, schemas.TABLES[name])
-    return str(folder)
+    return write_tables(
+        folder,
+        eeg_messages=_messages(),
+        eeg_analysis=_analysis(),
+        edf_files=[(path, MIDNIGHT, content) for path, content in _edf_files().items()],
+        csv_files=[(path, MIDNIGHT, content) for path, content in _csv_files().items()],
+        signal_segments=_segments(),
+        seizure_notes=_numbered(_notes()),
+        observer_shifts=_numbered(_shifts()),
+        alert_rules=_numbered(_rules()),
+        export_requests=_numbered(_requests()),
+        tape_replays=_numbered(_replays()),
+    )

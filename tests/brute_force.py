@@ -130,7 +130,9 @@ class Recording:
     def _read(self) -> str:
         self.n_records, self.seconds = _integer(self._text(236, 8)), _number(self._text(244, 8))
         count = _integer(self._text(252, 4))
-        if any(v is None or v <= 0 for v in (self.n_records, self.seconds, count)) or len(self.content) < 256 * (count + 1):
+        if any(v is None or v <= 0 for v in (self.n_records, self.seconds, count)):
+            return "bad_header"
+        if len(self.content) < 256 * (count + 1):
             return "bad_header"
         self.signals, position = [{} for _ in range(count)], 256
         layout = [("label", 16, str), ("sensor", 80, str), ("unit", 8, str), ("low", 8, _number), ("high", 8, _number)]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from ictalwatch import schemas
 from ictalwatch.plans import sql
+from ictalwatch.settings import STANDARD_MONTAGE
 
 EPOCH = datetime(1970, 1, 1)
 MIDNIGHT = datetime(2024, 3, 10)
@@ -57,6 +58,14 @@ def write_rows(path: Path, rows, schema: str) -> str:
     return str(path)
 
 
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """A folder of all input tables. Those that aren't given are empty, except for the standard montage."""
+    tables.setdefault("montage", list(enumerate(STANDARD_MONTAGE, 1)))
+    for name, schema in schemas.TABLES.items():
+        write_rows(folder / f"{name}.parquet", tables.get(name, []), schema)
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

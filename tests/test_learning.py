@@ -98,7 +98,8 @@ def test_calibration_recovers_from_a_poor_first_guess(spark):
 
 def test_segment_classifier_scores_every_later_usable_segment(spark, data_dir):
     later = [row for row in read_rows(data_dir, "signal_segments") if row["start_time"] >= CUTOFF]
-    expected = sorted((row["segment_id"], row["is_seizure"]) for row in later if brute.usable(row["samples"]) is not None)
+    usable = [row for row in later if brute.usable(row["samples"]) is not None]
+    expected = sorted((row["segment_id"], row["is_seizure"]) for row in usable)
     rows = tuples_of(learning.segment_seizure_classifier(spark, data_dir))
     assert [row[:2] for row in rows] == expected
     assert all(0 <= row[2] <= 1 for row in rows)

@@ -74,8 +74,10 @@ def assert_quarantined_once(spark, path: str, data_dir: str) -> None:
 
 
 def test_scoring_with_alerts(spark, awkward_dir, interrupted, out):
-    outputs = out("store"), out("alerts"), out("quarantine")
-    interrupted("eeg_messages", "broker_time", lambda s, run: scoring.start_scoring_with_alerts(spark, s, *outputs, run))
+    def start(source, run):
+        return scoring.start_scoring_with_alerts(spark, source, out("store"), out("alerts"), out("quarantine"), run)
+
+    interrupted("eeg_messages", "broker_time", start)
     assert_same(FolderStore(spark, out("store")).read(), streams.stream_indicator_job(spark, awkward_dir).toArrow())
     alerts = scoring.subject_alert_table(spark, out("alerts")).read()
     assert not alerts.isEmpty()

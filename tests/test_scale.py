@@ -49,7 +49,8 @@ def test_one_scan_few_shuffles_and_no_python(spark, awkward_dir, name, most):
 
 
 @pytest.mark.parametrize(
-    "name", ["seizure_detection_latency", "false_alarm_rate", "threshold_sweep", "unwatched_periods", "alert_rule_audit"]
+    "name",
+    ["seizure_detection_latency", "false_alarm_rate", "threshold_sweep", "unwatched_periods", "alert_rule_audit"],
 )
 def test_time_spans_and_rules_are_joined_by_key(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))

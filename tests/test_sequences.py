@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ictalwatch import schemas
 from ictalwatch.functions import clock
 from ictalwatch.operators import regions, sequences, trends
-from tests.support import EPOCH, assert_same, at, frame, stated, tuples_of, write_rows
+from tests.support import EPOCH, assert_same, at, frame, stated, tuples_of, write_tables
 
 SCHEMA = "key STRING, time TIMESTAMP_NTZ, value BIGINT"
 
@@ -73,8 +73,6 @@ def test_a_wild_score_does_not_blur_later_baselines(spark, tmp_path):
     quiet = [100 + 1e-4 * (n % 3) + 1e-3 * (n % 90 == 89) for n in range(400)]
     cases = {"wild": [1e30, *quiet], "constant": [0.1] * 50 + [0.9]}
     rows = [(at(4 * n), at(4 * n), "s", name, score, 1) for name, own in cases.items() for n, score in enumerate(own)]
-    for name, schema in schemas.TABLES.items():
-        write_rows(tmp_path / f"{name}.parquet", rows if name == "eeg_analysis" else [], schema)
-    expected = stated(str(tmp_path), "baseline_deviation")
+    expected = stated(write_tables(tmp_path, eeg_analysis=rows), "baseline_deviation")
     assert expected.num_rows == 4
     assert_same(trends.baseline_deviation(frame(spark, rows, schemas.ANALYSIS)), expected, tolerance=1e-8)
