@@ -1,4 +1,4 @@
-"""Session settings, and the shared folder for intermediate results."""
+"""Session settings, and the shared folder for intermediate results. No setting here changes a result."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 DEFAULTS = {
     # Sample messages compress about twentyfold, so a few megabytes are worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
@@ -15,55 +17,41 @@ DEFAULTS = {
     # A task gathers the samples of many short panes; past this many groups Spark falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Open windows hold every sample, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A subject's samples are merged into sessions before the shuffle, so a busy subject doesn't flood one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Settings that only take effect when a session is created.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
+
+def build_session(app_name: str = "ictalwatch", master: str | None = None, **settings: str) -> SparkSession:
+    """A configured session. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | settings)
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``DEFAULTS`` wherever the session has no value of its own. None of them changes a result."""
-    settings = dict(DEFAULTS)
-    if _is_local(spark):
-        # Spark's defaults suit a cluster: 200 state stores per stream, and a task for every folder to list.
-        cores = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = cores
-        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    for key, value in settings.items():
+    """Apply ``DEFAULTS`` wherever the session has no value of its own."""
+    for key, value in (DEFAULTS | (_local_defaults(spark) if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def build_session(app_name: str = "ictalwatch", master: str | None = None, **settings: str) -> SparkSession:
-    """A configured session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
-    return configure((builder.master(master) if master else builder).getOrCreate())
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can reach and which outlives any of them."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ictalwatch-"))
-    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -77,3 +65,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Spark's own defaults suit a cluster: 200 state stores per stream, and a task for every folder to list."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # On a local disk, the usual manager starts several processes for every checkpoint file that it renames.
+    file_manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.streaming.checkpointFileManagerClass": file_manager,
+    }
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach and which outlives any of them."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ictalwatch-"))
+    return context.getCheckpointDir()
