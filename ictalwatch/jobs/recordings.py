@@ -11,7 +11,7 @@ from ictalwatch.operators import edf, frames, messages, signal_csv, tapes
 from ictalwatch.operators.catalog import tapes_only
 from ictalwatch.operators.layout import spread
 from ictalwatch.schemas import SERIES, TAPE_KEY
-from ictalwatch.session import materialize, shuffle_partitions
+from ictalwatch.session import materialize
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
 from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import write_tapes
@@ -57,12 +57,12 @@ def score_recordings(
 
     ``reports/refused`` lists the requested tapes that can't be exported or don't fill the montage.
     """
-    outcomes = tapes.plan_exports(edf.inspect(read_recordings(spark, source, "edf")), requests).withColumn(
+    exports = tapes.plan_exports(edf.inspect(read_recordings(spark, source, "edf")), requests)
+    outcomes = exports.withColumn(
         "status", F.expr(f"IF(status = 'exported' AND size(kept) < {len(montage)}, 'too_few_channels', status)")
     )
     save(tapes.refused_requests(outcomes, requests), f"{reports}/refused")
 
-    exports = tapes.plan_exports(edf.inspect(read_recordings(spark, source, "edf")), requests)
     replayed = tapes.exported_frames(frames.per_replay(exports, replays), frames.REPLAY_COLUMNS)
     scores = frames.score_replays(replayed, montage, windowing)
     return save(scores, store, by_day("instr_time", "instr_date"), sort=(*SERIES, "instr_time"))
@@ -98,10 +98,6 @@ def publish_tapes(
     unpublished = replays.join(sink.published_replays(), "replay_id", "left_anti")
     pending = materialize(files.select("file_path", *TAPE_KEY).join(unpublished, list(TAPE_KEY)))
     # Whole files are put in order, and lines and channels are unfolded afterwards, which keeps that order.
-    in_order = (
-        pending.join(files.select("file_path", "content"), "file_path")
-        .repartitionByRange(shuffle_partitions(spark), "file_path", "replay_id")
-        .sortWithinPartitions("file_path", "replay_id")
-    )
+    in_order = frames.in_playing_order(files, pending)
     timed = frames.place_in_time(signal_csv.frames(in_order, ["file_path", *frames.REPLAY_COLUMNS]))
     sink.publish(messages.encode(timed, montage), pending)

@@ -60,10 +60,11 @@ def merge_into_store(spark: SparkSession, recomputed: DataFrame, store: str) ->
     rows = materialize(recomputed)
     first, last = rows.agg(F.min("ingest_time"), F.max("ingest_time")).first()
     in_period = F.col("ingest_time").between(clock.instant(first), clock.instant(last)) if first else F.lit(False)
+    matches = materialize(target.read().where(in_period).join(rows, key, "left_semi"))
+    target.upsert(rows, matches)
 
-    known = target.read().where(in_period).select(*key, F.lit("updated").alias("merge_action")).distinct()
-    actions = materialize(rows.select(key).join(known, key, "left").fillna("inserted", "merge_action"))
-    target.upsert(rows, matches_within=in_period)
+    updated = matches.select(*key, F.lit("updated").alias("merge_action")).distinct()
+    actions = rows.select(key).join(updated, key, "left").fillna("inserted", "merge_action")
     merged = target.read().join(actions, key, "left").fillna("kept", "merge_action")
     return merged.select(*schemas.ANALYSIS_COLUMNS, "merge_action")
 

@@ -14,7 +14,7 @@ from ictalwatch.functions import clock
 from ictalwatch.operators import panes, windows
 from ictalwatch.operators.layout import unpack_once
 from ictalwatch.schemas import SERIES, TAPE_KEY
-from ictalwatch.session import shuffle_partitions
+from ictalwatch.session import materialize, shuffle_partitions
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 
 REPLAY_COLUMNS = ("replay_id", "subject_id", "started_at")
@@ -23,9 +23,33 @@ REPLAY_COLUMNS = ("replay_id", "subject_id", "started_at")
 _MAX_OFFSET_S = 1e11
 
 
+def _tapes_with_lots(tapes: DataFrame, replays: DataFrame) -> DataFrame:
+    """One row per tape and ``lot`` of its replays, so that its content is shuffled once per lot, not per replay."""
+    listed = F.sort_array(F.collect_list(F.struct("replay_id", "started_at"))).alias("replays")
+    return tapes.join(replays.groupBy(*TAPE_KEY, "lot").agg(listed), list(TAPE_KEY))
+
+
+def _one_row_per_replay(lots: DataFrame) -> DataFrame:
+    return lots.select("*", F.inline_outer("replays")).drop("lot", "replays")
+
+
 def per_replay(tapes: DataFrame, replays: DataFrame) -> DataFrame:
-    """One row per tape and replay, dealt out by replay so that a much-played tape isn't expanded in one task."""
-    return tapes.join(replays, list(TAPE_KEY)).repartition(shuffle_partitions(tapes.sparkSession), "replay_id")
+    """One row per tape and replay. The replays of a much-played tape are dealt out to all tasks."""
+    n_tasks = shuffle_partitions(tapes.sparkSession)
+    dealt = replays.withColumn("lot", F.pmod(F.hash("replay_id"), F.lit(n_tasks)))
+    return _one_row_per_replay(_tapes_with_lots(tapes, dealt).repartitionById(n_tasks, "lot"))
+
+
+def in_playing_order(tapes: DataFrame, replays: DataFrame) -> DataFrame:
+    """As ``per_replay``, but sorted by path and replay, within tasks and across them.
+
+    The ``replays`` must carry their tape's ``file_path``. Each task gets an equally long range of them.
+    """
+    n_tasks = shuffle_partitions(tapes.sparkSession)
+    # The ranges come from a sample, so they are written down to stay the same when a task is repeated.
+    ranges = replays.repartitionByRange(n_tasks, "file_path", "replay_id").withColumn("lot", F.spark_partition_id())
+    lots = _tapes_with_lots(tapes, materialize(ranges)).repartitionById(n_tasks, "lot")
+    return _one_row_per_replay(lots.sortWithinPartitions("file_path"))
 
 
 def place_in_time(frames: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def unwatched_periods(
 
     ``n_alerting`` counts the moments of the run at which an alert went to nobody.
     """
-    unwatched = spans.join_spans(scores.moments(analysis), _duty_blocks(shifts, analysis), _IS_ON_DUTY, "left_anti")
+    anybody = _duty_blocks(shifts.withColumn("observer_id", F.lit(0)), analysis)
+    unwatched = spans.join_spans(scores.moments(analysis), anybody, _IS_ON_DUTY, "left_anti")
     counted = unwatched.withColumns(
         {"n_moments": F.lit(1), "n_alerting": (F.col("score") > threshold).cast("int"), "peak_score": F.col("score")}
     )

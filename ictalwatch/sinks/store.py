@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,6 @@ from ictalwatch.operators.layout import cached
 from ictalwatch.sinks.tables import Table, by_day, without
 
 
-def _instr_time_in(start: datetime, end: datetime) -> Column:
-    return (F.col("instr_time") >= clock.instant(start)) & (F.col("instr_time") < clock.instant(end))
-
-
 class FolderStore(Table):
     """Scores in Parquet, one partition per day of ``instr_time``.
 
@@ -31,8 +27,10 @@ class FolderStore(Table):
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= instr_time < end``. Only the days of that range are opened."""
-        in_days = F.col("instr_date").between(start.date(), (end - timedelta(microseconds=1)).date())
-        return self.scan().where(in_days & _instr_time_in(start, end)).select(self.columns)
+        first_day, last_day = start.date(), (end - timedelta(microseconds=1)).date()
+        days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+        time = F.col("instr_time")
+        return self.read_partitions(days).where((time >= clock.instant(start)) & (time < clock.instant(end)))
 
 
 class DatabaseStore:

@@ -1,12 +1,15 @@
 """Plain Parquet tables with writes that can be repeated after a failure.
 
-Any Parquet reader can open these folders. Each table has one writer at a time.
+Any Parquet reader can open these folders. Each table has one writer at a time. A write lists and reads only the
+partitions that its rows fall in, so a micro-batch costs the same however long the table has grown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators.layout import cached
 
+# Beyond this many time ranges, a filter on them costs more than the row groups that it skips.
+_MAX_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -64,10 +70,11 @@ class Table:
         sort: Sequence[str] = (),
         rebalance: bool = True,
     ) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path = spark, path
         self.partitioning, self.sort, self.rebalance = partitioning, sort, rebalance
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.key = list(key or self.columns)
+        self._stored_schema = f"{schema}, {partitioning.name} {partitioning.data_type}" if partitioning else schema
         self._folder = Folder(spark, path)
         self._staged = self._folder / "_upsert/rows"
 
@@ -75,15 +82,23 @@ class Table:
         """Whether nothing was ever committed to the folder."""
         return all(name.startswith(("_", ".")) for name in self._folder.names())
 
-    def scan(self) -> DataFrame:
-        """The declared columns and the partition column. A table that was never written has no rows."""
-        if self._folder.exists():
-            return self.spark.read.schema(self._stored_schema).parquet(self.path)
-        return self.spark.createDataFrame([], self._stored_schema).limit(0)
-
     def read(self) -> DataFrame:
-        """The declared columns."""
-        return self.scan().select(self.columns)
+        """All rows. A table that was never written has none."""
+        return self._read([self.path] if self._folder.exists() else [])
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of the partitions with these values. No other partition is even listed."""
+        return self._read([str(self._folder / name) for name in self._existing(values)])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that lie, partition by partition, within the times of ``rows``, and possibly more."""
+        layout = self.partitioning
+        ranges = rows.groupBy(layout.value).agg(F.min(layout.source), F.max(layout.source)).collect()
+        stored = self.read_partitions(value for value, _, _ in ranges)
+        if not layout.follows_time or not 0 < len(ranges) <= _MAX_RANGES:
+            return stored
+        within = (F.col(layout.source).between(clock.instant(first), clock.instant(last)) for _, first, last in ranges)
+        return stored.where(reduce(operator.or_, within))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. A folder that holds anything but a table is refused."""
@@ -103,37 +118,35 @@ class Table:
         if self.is_empty():
             self.append(rows)
             return
-        with cached(rows) as rows:
-            self.append(without(rows, self._stored_near(rows), self.key))
+        with cached(rows) as offered:
+            stored = self.read_near(offered) if self._key_fixes_partition else self.read()
+            self.append(without(offered, stored, self.key))
 
-    def upsert(self, rows: DataFrame, matches_within: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, matches: DataFrame | None = None) -> None:
         """Replace stored rows by the ``rows`` with their key, add the others, and rewrite no other partition.
 
-        Where the key doesn't fix the partition, matches are looked for in the whole table, or only among the rows
-        that satisfy ``matches_within``.
+        Where the key doesn't fix the partition, the whole table is searched for the rows to replace, unless they
+        are given as ``matches``. The new partitions are staged completely before any old one is replaced.
         """
         self.recover()
         if self.is_empty():
             self.append(rows)
             return
-        name = self.partitioning.name
-        with cached(rows) as rows:
-            stored = self.scan()
-            touched = rows.select(self.partitioning.value.alias(name))
-            if self.partitioning.source not in self.key:
-                candidates = stored if matches_within is None else stored.where(matches_within)
-                touched = touched.union(candidates.join(rows, self.key, "left_semi").select(name))
+        with cached(rows) as offered:
+            touched = offered.select(self.partitioning.value)
+            if not self._key_fixes_partition:
+                replaced = self.read().join(offered, self.key, "left_semi") if matches is None else matches
+                touched = touched.union(replaced.select(self.partitioning.value))
             values = [value for (value,) in touched.distinct().collect()]
-            rewritten = {f"{name}={value}" for value in values} & set(self._folder.names())
+            rewritten = self._existing(values)
             if not rewritten:
-                self.append(rows)
+                self.append(offered)
                 return
-            kept = without(stored.where(F.col(name).isin(values)), rows, self.key)
-            merged = kept.select(self.columns).union(rows.select(self.columns))
+            merged = without(self.read_partitions(values), offered, self.key).union(offered.select(self.columns))
             self._writer(merged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(self._staged))
         self._publish_staged()
-        for emptied in rewritten - set(self._staged.names()):
-            self.read().limit(0).write.mode("overwrite").parquet(str(self._folder / emptied))
+        for emptied in set(rewritten) - set(self._staged.names()):
+            self._read([]).write.mode("overwrite").parquet(str(self._folder / emptied))
 
     def recover(self) -> None:
         """Finish an upsert that was stopped while it swapped partitions, from the complete copy it had staged."""
@@ -141,9 +154,16 @@ class Table:
             self._publish_staged()
 
     @property
-    def _stored_schema(self) -> str:
-        extra = self.partitioning
-        return f"{self.schema}, {extra.name} {extra.data_type}" if extra else self.schema
+    def _key_fixes_partition(self) -> bool:
+        return self.partitioning is not None and self.partitioning.source in self.key
+
+    def _existing(self, values: Iterable[object]) -> list[str]:
+        """The folder names of those of the partitions that are stored."""
+        return sorted({f"{self.partitioning.name}={value}" for value in values} & set(self._folder.names()))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).select(self.columns)
 
     def _publish_staged(self) -> None:
         staged = self.spark.read.schema(self._stored_schema).parquet(str(self._staged))
@@ -161,17 +181,6 @@ class Table:
             rows = rows.hint("rebalance", name)
         return rows.sortWithinPartitions(name, *self.sort).write.partitionBy(name)
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that can share a key with ``rows``: those in the same partitions and time ranges."""
-        layout = self.partitioning
-        if layout is None or not layout.follows_time or layout.source not in self.key:
-            return self.read()
-        ranges = rows.groupBy(layout.value).agg(F.min(layout.source), F.max(layout.source)).collect()
-        in_a_range = " OR ".join(
-            f"{layout.source} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" for _, first, last in ranges
-        )
-        return self.scan().where(F.col(layout.name).isin([row[0] for row in ranges])).where(in_a_range or "false")
-
 
 def save(rows: DataFrame, path: str, partitioning: Partitioning | None = None, sort: Sequence[str] = ()) -> DataFrame:
     """Write a result as a table, in place of an earlier result, and return what was written."""

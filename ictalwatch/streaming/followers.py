@@ -82,13 +82,14 @@ def start_hourly_rollup(
     in streaming state. Each batch recomputes the hours that it touches from there, which also makes it repeatable.
     """
     seen, table = FolderStore(spark, f"{run.checkpoint}/distinct_rows"), rollup_table(spark, target)
-    hour = clock.floor_time("instr_time", clock.HOUR_S)
+    hour = clock.bucket("instr_time", clock.HOUR_S).start
 
     def update_hours(rows: DataFrame, _: int) -> None:
         seen.append_missing(rows.distinct())
         with cached(rows.select("subject_id", hour.alias("hour")).distinct()) as touched:
-            days = [day for (day,) in touched.select(F.col("hour").cast("date")).distinct().collect()]
-            candidates = seen.scan().where(F.col("instr_date").isin(days)).withColumn("hour", hour)
+            last_instant = F.col("hour") + clock.micros(F.lit(clock.HOUR_S * clock.MICROS_PER_SECOND - 1))
+            bounds = touched.select(F.explode(F.array("hour", last_instant)).alias("instr_time"))
+            candidates = seen.read_near(bounds).withColumn("hour", hour)
             table.upsert(dashboards.hourly_rollup(candidates.join(touched, touched.columns, "left_semi"), threshold))
 
     return [run.start("hourly_rollup", _stream_store(spark, store, run), update_hours)]
