@@ -1,53 +1,42 @@
-"""The data records of a validated EDF file, as numpy arrays. Headers are read in ``operators.edf``."""
+"""The data records of a validated EDF file, as numpy arrays. Headers are read in ``operators.edf``.
 
-from __future__ import annotations
+A *layout* has the file's ``record_seconds``, every signal's samples ``per_record``, and the ``signals`` to decode. A
+*piece* has the ``data`` of some consecutive records and the number of the ``first_record``.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-
-HEADER_BYTES = 256
-
-_VALUES_PER_BLOCK = 1 << 18
-
 
-def each_row(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of a batch one by one, so that only one file's bytes are copied at a time."""
-    for index in range(batch.num_rows):
-        yield batch.slice(index, 1).to_pylist()[0]
 
-
-def physical_blocks(tape: dict, signals: list[dict]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """For each stretch of records: the number of its first record, and the physical values of ``signals``."""
-    bounds = np.cumsum([0, *tape["per_record"]])
-    n_records, width = tape["n_records"], int(bounds[-1])
-    records = np.frombuffer(tape["content"], "<i2", n_records * width, HEADER_BYTES * len(bounds)).reshape(-1, width)
-    step = max(1, _VALUES_PER_BLOCK // width)
-    for first in range(0, n_records, step):
-        stretch = records[first : first + step]
-        yield first, [_calibrate(stretch[:, bounds[s["signal_no"] - 1] : bounds[s["signal_no"]]], s) for s in signals]
-
-
-def _calibrate(stored: np.ndarray, signal: dict) -> np.ndarray:
-    steps = stored.astype(np.float64).ravel() - signal["digital_min"]
-    physical_range = signal["physical_max"] - signal["physical_min"]
-    return signal["physical_min"] + steps * physical_range / (signal["digital_max"] - signal["digital_min"])
+def physical_values(layout: dict, piece: dict) -> list[np.ndarray]:
+    """The samples of each of the layout's signals, in physical units."""
+    bounds = np.cumsum([0, *layout["per_record"]])
+    records = np.frombuffer(piece["data"], "<i2").reshape(-1, bounds[-1])
+    return [
+        _calibrate(records[:, bounds[signal["signal_no"] - 1] : bounds[signal["signal_no"]]], signal)
+        for signal in layout["signals"]
+    ]
 
 
-def frame_blocks(tape: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each stretch of a single-rate tape: its sample indexes, and a matrix of seconds and ``kept`` signals."""
-    per_record = tape["per_record"][0]
-    for first_record, columns in physical_blocks(tape, tape["kept"]):
-        indexes = first_record * per_record + np.arange(len(columns[0]))
-        yield indexes, np.column_stack([indexes / (per_record / tape["record_seconds"]), *columns])
+def frame_matrix(layout: dict, piece: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For signals of a single rate: the sample indexes, and one row per index with its seconds and voltages."""
+    per_record, columns = layout["per_record"][0], physical_values(layout, piece)
+    indexes = piece["first_record"] * per_record + np.arange(len(columns[0]))
+    return indexes, np.column_stack([indexes / (per_record / layout["record_seconds"]), *columns])
 
 
 def to_six_decimals(values: np.ndarray) -> np.ndarray:
-    """The values as they would read after being written with six decimals, without making the text."""
+    """The values as they would read after being written with six decimals, mostly without making the text."""
     scaled = values * 1e6
     nearest = np.rint(scaled)
     result = nearest / 1e6
     unsure = ~((np.abs(scaled - nearest) < 0.5) & (np.abs(scaled) < 1e15))
     result[unsure] = [float(f"{value:.6f}") for value in values[unsure].tolist()]
     return result
+
+
+def _calibrate(stored: np.ndarray, signal: dict) -> np.ndarray:
+    steps = stored.astype(np.float64).ravel() - signal["digital_min"]
+    physical_range = signal["physical_max"] - signal["physical_min"]
+    return signal["physical_min"] + steps * physical_range / (signal["digital_max"] - signal["digital_min"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ictalwatch.operators import edf, frames, messages, signal_csv, tapes
 from ictalwatch.operators.catalog import tapes_only
 from ictalwatch.operators.layout import spread
-from ictalwatch.schemas import SERIES, TAPE_KEY
+from ictalwatch.schemas import PIECE_KEY, SERIES, TAPE_KEY
 from ictalwatch.session import materialize
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
 from ictalwatch.sinks.quarantine import line_quarantine
@@ -20,15 +20,11 @@ from ictalwatch.sinks.topic import open_target
 from ictalwatch.sources.recordings import read_recordings
 
 
-def _inspect_for_decoding(spark: SparkSession, source: str) -> DataFrame:
-    return edf.inspect(spread(read_recordings(spark, source, "edf"), "file_path"))
-
-
 def decode_recordings(spark: SparkSession, source: str, target: str, reports: str) -> DataFrame:
     """Write the samples of all readable EDF files to ``target``, and list the others in ``reports/unreadable``."""
     files = edf.inspect(read_recordings(spark, source, "edf"))
     save(edf.validation(files).where("status != 'ok'"), f"{reports}/unreadable")
-    return save(edf.samples(_inspect_for_decoding(spark, source)), target)
+    return save(edf.samples(spread(edf.cut(edf.readable(files)), *PIECE_KEY)), target)
 
 
 def export_recordings(spark: SparkSession, source: str, target: str, requests: DataFrame, reports: str) -> DataFrame:
@@ -37,7 +33,8 @@ def export_recordings(spark: SparkSession, source: str, target: str, requests: D
     ``reports/files`` tells what happened to each file and is returned. ``reports/refused`` lists the requests that
     couldn't be served.
     """
-    exports = tapes.plan_exports(_inspect_for_decoding(spark, source), requests)
+    files = spread(read_recordings(spark, source, "edf"), "file_path")
+    exports = tapes.plan_exports(edf.inspect(files), requests)
     outcomes = save(write_tapes(exports, target), f"{reports}/files")
     save(tapes.refused_requests(outcomes, requests), f"{reports}/refused")
     return outcomes
@@ -57,22 +54,21 @@ def score_recordings(
 
     ``reports/refused`` lists the requested tapes that can't be exported or don't fill the montage.
     """
-    exports = tapes.plan_exports(edf.inspect(read_recordings(spark, source, "edf")), requests)
-    outcomes = exports.withColumn(
-        "status", F.expr(f"IF(status = 'exported' AND size(kept) < {len(montage)}, 'too_few_channels', status)")
-    )
-    save(tapes.refused_requests(outcomes, requests), f"{reports}/refused")
+    files = edf.inspect(read_recordings(spark, source, "edf"))
+    exports = tapes.require_full_montage(tapes.plan_exports(files, requests))
+    save(tapes.refused_requests(exports, requests), f"{reports}/refused")
 
-    replayed = tapes.exported_frames(frames.per_replay(exports, replays), frames.REPLAY_COLUMNS)
+    pieces = edf.cut(exports.where("status = 'exported'"))
+    replayed = tapes.exported_frames(frames.per_replay(pieces, replays), frames.REPLAY_COLUMNS)
     scores = frames.score_replays(replayed, montage, windowing)
     return save(scores, store, by_day("instr_time", "instr_date"), sort=(*SERIES, "instr_time"))
 
 
 def load_frames(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """The frames of all signal CSV files as a wide table. Other lines are written to ``quarantine``."""
-    files = tapes_only(spread(read_recordings(spark, source, "csv"), "file_path"), "csv")
-    line_quarantine(spark, quarantine).append_missing(signal_csv.bad_lines(files))
-    return signal_csv.wide_frames(files)
+    pieces = spread(signal_csv.cut(tapes_only(read_recordings(spark, source, "csv"), "csv")), *PIECE_KEY)
+    line_quarantine(spark, quarantine).append_missing(signal_csv.bad_lines(pieces))
+    return signal_csv.wide_frames(pieces)
 
 
 def publish_tapes(
@@ -92,12 +88,12 @@ def publish_tapes(
     files = tapes_only(read_recordings(spark, source, "csv"), "csv")
     if subject is not None:
         files = files.where(F.col("file_path").startswith(f"{subject}/"))
-    line_quarantine(spark, f"{reports}/quarantine").append_missing(signal_csv.bad_lines(spread(files, "file_path")))
+    line_quarantine(spark, f"{reports}/quarantine").append_missing(signal_csv.bad_lines(signal_csv.cut(files)))
 
     sink = open_target(spark, target, ledger=f"{reports}/published")
     unpublished = replays.join(sink.published_replays(), "replay_id", "left_anti")
     pending = materialize(files.select("file_path", *TAPE_KEY).join(unpublished, list(TAPE_KEY)))
     # Whole files are put in order, and lines and channels are unfolded afterwards, which keeps that order.
-    in_order = frames.in_playing_order(files, pending)
+    in_order = signal_csv.cut(frames.in_playing_order(files, pending))
     timed = frames.place_in_time(signal_csv.frames(in_order, ["file_path", *frames.REPLAY_COLUMNS]))
     sink.publish(messages.encode(timed, montage), pending)

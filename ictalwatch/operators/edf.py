@@ -1,7 +1,8 @@
 """Recordings in the European Data Format (Kemp et al. 1992): validation, headers and samples.
 
 A file has a 256-byte header, 256 more bytes per signal, and then records of little-endian 16-bit samples. Headers
-are cut up by Spark expressions, so catalogues and validation never leave the JVM. Nothing here shuffles.
+are cut up by Spark expressions, so catalogues and validation never leave the JVM. The records are ``cut`` into
+pieces, so that a long recording can be decoded by many tasks. Nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -9,14 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ictalwatch.functions.edf import HEADER_BYTES, each_row, physical_blocks
+from ictalwatch.functions.edf import physical_values
 from ictalwatch.functions.text import decimal_number, whole_number
 from ictalwatch.operators.catalog import with_tape
 from ictalwatch.operators.layout import unpack_once
 
+_HEADER_BYTES = 256
+_PIECE_BYTES = 128 * 1024
+
 # Offset and width in bytes of the fields in use. A signal field repeats for all signals before the next begins,
 # so its offset is multiplied by the number of signals.
 _FILE_FIELDS = {"started": (168, 16), "n_records": (236, 8), "record_seconds": (244, 8), "n_signals": (252, 4)}
@@ -44,7 +48,7 @@ _STATUS = f"""CASE
     WHEN exists(signals, s ->
         (s.physical_min != s.physical_max AND s.digital_min < s.digital_max AND s.per_record > 0) IS NOT TRUE)
         THEN 'bad_signal'
-    WHEN n_bytes - {HEADER_BYTES} * (size(signals) + 1)
+    WHEN n_bytes - {_HEADER_BYTES} * (size(signals) + 1)
         < 2 * n_records * aggregate(signals, 0D, (total, s) -> total + s.per_record) THEN 'truncated'
     ELSE 'ok' END"""
 
@@ -60,7 +64,7 @@ def _text(offset: int | str, width: int | str) -> str:
 
 def _signal_texts(offset: int, width: int) -> str:
     """One field of all ``n_signals`` signals, as an array of texts."""
-    side_by_side = _text(f"{HEADER_BYTES} + {offset} * n_signals", f"{width} * n_signals")
+    side_by_side = _text(f"{_HEADER_BYTES} + {offset} * n_signals", f"{width} * n_signals")
     return f"regexp_extract_all({side_by_side}, '(?s).{{{width}}}', 0)"
 
 
@@ -81,7 +85,8 @@ def inspect(files: DataFrame) -> DataFrame:
         f"{decimal_number(field['record_seconds'])} AS record_seconds",
         f"int({whole_number(field['n_signals'])}) AS announced",
     )
-    is_sound = f"n_records > 0 AND record_seconds > 0 AND announced > 0 AND n_bytes >= {HEADER_BYTES} * (announced + 1)"
+    is_sound = f"""n_records > 0 AND record_seconds > 0 AND announced > 0
+        AND n_bytes >= {_HEADER_BYTES} * (announced + 1)"""
     per_signal = [f"{_signal_texts(*place)} AS {name}" for name, place in _SIGNAL_FIELDS.items()]
     parsed = (
         headers.selectExpr("*", f"IF({is_sound}, announced, NULL) AS n_signals")
@@ -119,36 +124,57 @@ def signal_catalog(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _sample_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def layout(signals: str) -> Column:
+    """What it takes to decode the array ``signals``, some or all of a readable file's, from its pieces."""
+    return F.expr(f"struct(record_seconds, per_record, {signals} AS signals)")
+
+
+def pieces() -> Column:
+    """A readable file's announced records, as an array of pieces of ``first_record`` and ``data``."""
+    record_bytes = "2 * aggregate(per_record, 0L, (total, count) -> total + count)"
+    step = f"greatest({_PIECE_BYTES} DIV file.record_bytes, 1)"
+    start = f"{_HEADER_BYTES} * (size(per_record) + 1) + first_record * file.record_bytes + 1"
+    length = f"least({step}, n_records - first_record) * file.record_bytes"
+    # Every use of the column ``content`` would copy the whole file, so it is bound to a variable once.
+    return F.expr(
+        f"""transform(array(struct(content, {record_bytes} AS record_bytes)), file ->
+            transform(sequence(0L, n_records - 1, {step}), first_record ->
+                struct(first_record AS first_record, substring(file.content, {start}, {length}) AS data)))[0]"""
+    )
+
+
+def cut(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of readable files by one row per ``piece``, numbered by ``piece_no``."""
+    return files.select(*files.drop("content").columns, F.posexplode_outer(pieces()).alias("piece_no", "piece"))
+
+
+def _decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tape in each_row(batch):
-            per_record = tape["per_record"]
-            for first_record, values in physical_blocks(tape, tape["signals"]):
-                yield pa.record_batch(
-                    {
-                        "file_path": [tape["file_path"]] * len(values),
-                        "signal_no": pa.array(range(1, len(values) + 1), pa.int32()),
-                        "first_index": [first_record * count for count in per_record],
-                        "rate_hz": [count / tape["record_seconds"] for count in per_record],
-                        "physical_values": values,
-                    }
-                )
-
-
-def samples(inspected: DataFrame) -> DataFrame:
-    """One row per sample of every signal of every readable file, in physical units, on the signal's own time axis."""
-    blocks = (
-        readable(inspected)
-        .select("file_path", "content", "n_records", "record_seconds", "per_record", "signals")
-        .mapInArrow(
-            _sample_blocks,
-            "file_path STRING, signal_no INT, first_index BIGINT, rate_hz DOUBLE, physical_values ARRAY<DOUBLE>",
+        for row in batch.to_pylist():
+            per_record, seconds = row["layout"]["per_record"], row["layout"]["record_seconds"]
+            yield pa.record_batch(
+                {
+                    "file_path": [row["file_path"]] * len(per_record),
+                    "signal_no": pa.array(range(1, len(per_record) + 1), pa.int32()),
+                    "first_index": [row["piece"]["first_record"] * count for count in per_record],
+                    "rate_hz": [count / seconds for count in per_record],
+                    "physical_values": physical_values(row["layout"], row["piece"]),
+                }
+            )
+
+
+def samples(cut_files: DataFrame) -> DataFrame:
+    """One row per sample of every signal, in physical units, on the signal's own time axis."""
+    schema = "file_path STRING, signal_no INT, first_index BIGINT, rate_hz DOUBLE, physical_values ARRAY<DOUBLE>"
+    return (
+        cut_files.select("file_path", layout("signals").alias("layout"), "piece")
+        .mapInArrow(_decode_pieces, schema)
+        .selectExpr("*", "posexplode(physical_values) AS (position, physical_value)")
+        .selectExpr(
+            "file_path",
+            "signal_no",
+            "first_index + position AS sample_index",
+            "(first_index + position) / rate_hz AS time_s",
+            "physical_value",
         )
     )
-    return blocks.selectExpr("*", "posexplode(physical_values) AS (position, physical_value)").selectExpr(
-        "file_path",
-        "signal_no",
-        "first_index + position AS sample_index",
-        "(first_index + position) / rate_hz AS time_s",
-        "physical_value",
-    )

@@ -33,15 +33,15 @@ def _one_row_per_replay(lots: DataFrame) -> DataFrame:
     return lots.select("*", F.inline_outer("replays")).drop("lot", "replays")
 
 
-def per_replay(tapes: DataFrame, replays: DataFrame) -> DataFrame:
-    """One row per tape and replay. The replays of a much-played tape are dealt out to all tasks."""
-    n_tasks = shuffle_partitions(tapes.sparkSession)
-    dealt = replays.withColumn("lot", F.pmod(F.hash("replay_id"), F.lit(n_tasks)))
-    return _one_row_per_replay(_tapes_with_lots(tapes, dealt).repartitionById(n_tasks, "lot"))
+def per_replay(cut_tapes: DataFrame, replays: DataFrame) -> DataFrame:
+    """One row per piece of a tape and replay, dealt out so that neither a long nor a much-played tape fills a task."""
+    n_tasks = shuffle_partitions(cut_tapes.sparkSession)
+    lots = _tapes_with_lots(cut_tapes, replays.withColumn("lot", F.pmod(F.hash("replay_id"), F.lit(n_tasks))))
+    return _one_row_per_replay(lots.repartitionById(n_tasks, F.col("lot") + F.col("piece_no")))
 
 
 def in_playing_order(tapes: DataFrame, replays: DataFrame) -> DataFrame:
-    """As ``per_replay``, but sorted by path and replay, within tasks and across them.
+    """One row per whole tape and replay, sorted by path and replay within tasks and across them.
 
     The ``replays`` must carry their tape's ``file_path``. Each task gets an equally long range of them.
     """

@@ -18,13 +18,13 @@ def unpack_once(frame: DataFrame, fields: Column, keep: Sequence[str]) -> DataFr
     return frame.select(*keep, F.array(fields).alias("_fields")).select(*keep, F.inline_outer("_fields"))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of a scan to all cores if it has fewer splits than there are cores.
+def spread(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that come straight from a scan to all cores, if the scan has too few splits to keep them busy.
 
     For rows that cost far more to process than to read. A large input has enough splits and isn't shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
 @contextmanager

@@ -1,99 +1,136 @@
 """Signal CSV files: a header line, then one line per instant with its seconds and 23 voltages.
 
 Columns are read by position and the header is never trusted, since older exports wrote labels for columns that
-they had dropped. A line is a frame if its first 24 fields are finite decimal numbers. Nothing here shuffles.
+they had dropped. A line is a frame if its first 24 fields are finite decimal numbers.
+
+Files are first ``cut`` into pieces, so that the lines of a long tape can be parsed by many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ictalwatch.functions.text import DECIMAL_NUMBER, INFINITY
 from ictalwatch.operators.layout import unpack_once
 from ictalwatch.schemas import FRAME_COLUMNS
 
+_LINES_PER_PIECE = 2048
+
 _WIDTH = len(FRAME_COLUMNS)
 _FIELD = rf"[ \t\r]*+{DECIMAL_NUMBER}[ \t\r]*+"
 _NUMBERS = rf"""CASE WHEN line RLIKE r'\A(?:{_FIELD},){{{_WIDTH - 1}}}{_FIELD}(?:,|\z)'
     THEN CAST(slice(split(line, ',', {_WIDTH + 1}), 1, {_WIDTH}) AS ARRAY<DOUBLE>) END"""
+_IS_FRAME = f"coalesce(array_min(numbers) > -{INFINITY} AND array_max(numbers) < {INFINITY}, false)"
 
 # A line as the export writes it. Its numbers are too short to overflow, so it is a frame by its pattern alone.
-_PLAIN_FIELD = r"-?+\d{1,99}+\.\d++"
-_IS_PLAIN = rf"line RLIKE r'\A{','.join([_PLAIN_FIELD] * _WIDTH)}\z'"
-
-
-def _all_finite(numbers: str) -> str:
-    return f"coalesce(array_min({numbers}) > -{INFINITY} AND array_max({numbers}) < {INFINITY}, false)"
-
-
-def _n_fields(line: str) -> str:
-    return f"(octet_length({line}) - octet_length(replace({line}, ',')) + 1)"
-
-
-def _with_lines(files: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """A final line feed starts no further line."""
-    pieces = files.selectExpr(*carried, r"split(content, '\n') AS pieces")
-    return pieces.selectExpr(*carried, "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')) AS lines")
+_PLAIN_LINE = ",".join([r"-?+\d{1,99}+\.\d++"] * _WIDTH)
+_IS_PLAIN = rf"line RLIKE r'\A{_PLAIN_LINE}\z'"
 
 
-def lines(files: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per ``line``, the header included, with its ``line_no`` from 1."""
-    exploded = _with_lines(files, carried).selectExpr(*carried, "posexplode_outer(lines) AS (position, line)")
-    return exploded.where("line IS NOT NULL").selectExpr(*carried, "position + 1L AS line_no", "line")
+def cut(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by pieces of whole lines, numbered by ``piece_no``. An empty file keeps a row."""
+    pieces = rf"regexp_extract_all(content, r'(?:[^\n]*+\n|[^\n]++){{1,{_LINES_PER_PIECE}}}+|\A\z', 0)"
+    return files.selectExpr(*files.drop("content").columns, f"posexplode_outer({pieces}) AS (piece_no, content)")
 
 
-def _body(files: DataFrame, carried: Sequence[str]) -> DataFrame:
-    return lines(files, carried).where("line_no > 1")
-
-
-def _parse(body: DataFrame) -> DataFrame:
-    """Add each line's ``numbers`` and ``is_frame``."""
-    fields = F.expr(f"struct(numbers, {_all_finite('numbers')} AS is_frame)")
-    return unpack_once(body.selectExpr("*", f"{_NUMBERS} AS numbers"), fields, body.columns)
+def lines(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per ``line``, the header included, with the ``carried`` columns and its ``line_no`` from 1."""
+    return (
+        _with_lines(pieces)
+        .selectExpr(*carried, "piece_no", "posexplode_outer(lines) AS (position, line)")
+        .where("line IS NOT NULL")
+        .selectExpr(*carried, f"bigint(piece_no) * {_LINES_PER_PIECE} + position + 1 AS line_no", "line")
+    )
 
 
-def frames(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+def frames(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per frame with the ``carried`` columns, ``line_no``, ``time_s`` and the array ``voltages``."""
     return (
-        _parse(_body(files, carried))
+        _parse(_body(pieces, carried))
         .where("is_frame")
         .selectExpr(*carried, "line_no", "numbers[0] AS time_s", f"slice(numbers, 2, {_WIDTH - 1}) AS voltages")
     )
 
 
-def wide_frames(files: DataFrame) -> DataFrame:
+def wide_frames(pieces: DataFrame) -> DataFrame:
     """One row per frame with one column per position, named as in ``schemas.FRAME_COLUMNS``."""
     by_position = (f"numbers[{position}] AS {name}" for position, name in enumerate(FRAME_COLUMNS))
-    return _parse(_body(files, ["file_path"])).where("is_frame").selectExpr("file_path", "line_no", *by_position)
+    return _parse(_body(pieces, ["file_path"])).where("is_frame").selectExpr("file_path", "line_no", *by_position)
 
 
-def bad_lines(files: DataFrame) -> DataFrame:
+def bad_lines(pieces: DataFrame) -> DataFrame:
     """The lines after the header that aren't frames."""
-    unusual = _body(files, ["file_path"]).where(f"NOT {_IS_PLAIN}")
+    unusual = _body(pieces, ["file_path"]).where(f"NOT {_IS_PLAIN}")
     return _parse(unusual).where("NOT is_frame").select("file_path", "line_no", "line")
 
 
-def audit(files: DataFrame) -> DataFrame:
-    """One row per file: its bad and overlong lines, steps back in time, and whether the header fits the columns."""
-    time_s = f"""IF({_IS_PLAIN}, double(substring_index(line, ',', 1)),
-        transform(array({_NUMBERS}), numbers -> IF({_all_finite("numbers")}, numbers[0], NULL))[0])"""
-    body = f"transform(slice(lines, 2, size(lines)), line -> struct({time_s} AS time_s, {_n_fields('line')} AS width))"
-    summaries = _with_lines(files, ["file_path"]).selectExpr(
-        "file_path",
-        f"coalesce({_n_fields('get(lines, 0)')}, 0) AS header_fields",
-        "greatest(size(lines) - 1L, 0) AS n_lines",
-        f"filter({body}, line -> line.time_s IS NOT NULL) AS frames",
+def audit(pieces: DataFrame) -> DataFrame:
+    """One row per file: its bad and overlong lines, steps back in time, and whether the header fits the columns.
+
+    Each piece is summarised where it lies, and only the summaries are shuffled.
+    """
+    in_order = Window.partitionBy("file_path").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    breaks_at_start = F.col("first.time_s") <= F.last("last.time_s", ignorenulls=True).over(in_order)
+    return (
+        _summarise(pieces)
+        .withColumn("breaks_at_start", breaks_at_start)
+        .groupBy("file_path")
+        .agg(
+            F.expr("min_by(first_width, piece_no) AS header_fields"),
+            F.expr("sum(n_frames) AS n_frames"),
+            F.expr("sum(n_bad_lines) AS n_bad_lines"),
+            F.expr("sum(n_wide_frames) AS n_wide_frames"),
+            F.expr("sum(n_time_breaks) + count_if(breaks_at_start) AS n_time_breaks"),
+            F.expr("max(max_time_s) AS last_time_s"),
+            F.expr("min_by(first.width, piece_no) FILTER (WHERE first IS NOT NULL) AS frame_fields"),
+        )
+        .withColumn("header_matches", F.col("header_fields") == F.col("frame_fields"))
+        .drop("frame_fields")
     )
-    return summaries.selectExpr(
-        "file_path",
-        "header_fields",
-        "bigint(size(frames)) AS n_frames",
-        "n_lines - size(frames) AS n_bad_lines",
-        f"bigint(size(filter(frames, frame -> frame.width > {_WIDTH}))) AS n_wide_frames",
-        "bigint(size(filter(frames, (frame, i) -> frame.time_s <= get(frames, i - 1).time_s))) AS n_time_breaks",
-        "array_max(frames.time_s) AS last_time_s",
-        "header_fields = get(frames, 0).width AS header_matches",
+
+
+def _summarise(pieces: DataFrame) -> DataFrame:
+    """Per piece, the counts of ``audit``, and the ``time_s`` and ``width`` of its ``first`` and ``last`` frame."""
+    time_s = f"""IF({_IS_PLAIN}, double(substring_index(line, ',', 1)),
+        transform(array({_NUMBERS}), numbers -> IF({_IS_FRAME}, numbers[0], NULL))[0])"""
+    measured = f"transform(body, line -> struct({time_s} AS time_s, {_n_fields('line')} AS width))"
+    return (
+        _with_lines(pieces)
+        .selectExpr("*", "IF(piece_no = 0, slice(lines, 2, size(lines)), lines) AS body")
+        .selectExpr("*", f"filter({measured}, line -> line.time_s IS NOT NULL) AS frames")
+        .selectExpr(
+            "file_path",
+            "piece_no",
+            f"coalesce({_n_fields('get(lines, 0)')}, 0) AS first_width",
+            "size(frames) AS n_frames",
+            "size(body) - size(frames) AS n_bad_lines",
+            f"size(filter(frames, frame -> frame.width > {_WIDTH})) AS n_wide_frames",
+            "size(filter(frames, (frame, i) -> frame.time_s <= get(frames, i - 1).time_s)) AS n_time_breaks",
+            "array_max(frames.time_s) AS max_time_s",
+            "get(frames, 0) AS first",
+            "try_element_at(frames, -1) AS last",
+        )
     )
+
+
+def _n_fields(line: str) -> str:
+    return f"(octet_length({line}) - octet_length(replace({line}, ',')) + 1)"
+
+
+def _with_lines(pieces: DataFrame) -> DataFrame:
+    """Add the array ``lines``. A final line feed starts no further line."""
+    parts = pieces.selectExpr("*", r"split(content, '\n') AS parts")
+    return parts.selectExpr("*", "slice(parts, 1, size(parts) - int(element_at(parts, -1) = '')) AS lines")
+
+
+def _body(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return lines(pieces, carried).where("line_no > 1")
+
+
+def _parse(body: DataFrame) -> DataFrame:
+    """Add each line's ``numbers`` and ``is_frame``."""
+    fields = F.expr(f"struct(numbers, {_IS_FRAME} AS is_frame)")
+    return unpack_once(body.selectExpr("*", f"{_NUMBERS} AS numbers"), fields, body.columns)

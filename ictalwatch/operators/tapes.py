@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ictalwatch.functions.edf import each_row, frame_blocks, to_six_decimals
-from ictalwatch.operators.edf import readable
+from ictalwatch.functions.edf import frame_matrix, to_six_decimals
+from ictalwatch.operators import edf
 from ictalwatch.schemas import TAPE_KEY
 from ictalwatch.settings import DROPPED_SIGNALS, MONTAGE_CHANNELS
 
@@ -100,7 +100,7 @@ def infer_tape_types(inspected: DataFrame, requests: DataFrame, montage: Sequenc
     upper = "translate(label, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
     matches = f"zip_with({_KEPT}.label, expected, (label, name) -> {upper} = name)"
     files = (
-        readable(inspected)
+        edf.readable(inspected)
         .selectExpr("*", f"CASE size(signals) {by_count} END AS inferred_type")
         .withColumns({"dropped": _dropped("inferred_type"), "expected": F.lit([n.removesuffix(".1") for n in montage])})
         .selectExpr(
@@ -121,31 +121,35 @@ def infer_tape_types(inspected: DataFrame, requests: DataFrame, montage: Sequenc
     )
 
 
-def exported_frames(exports: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The frames that exporting and then reading the CSV files would give, without making the text.
+def require_full_montage(exports: DataFrame) -> DataFrame:
+    """Give the ``status`` ``too_few_channels`` to tapes that can be exported but not replayed."""
+    is_short = (F.col("status") == "exported") & (F.size("kept") < MONTAGE_CHANNELS)
+    return exports.withColumn("status", F.when(is_short, "too_few_channels").otherwise(F.col("status")))
 
-    One row per instant with the ``carried`` columns, ``line_no``, ``time_s`` and the first 23 ``voltages``. Tapes
-    that keep fewer signals give no rows.
+
+def exported_frames(cut_tapes: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The frames that exporting full tapes and then reading the CSV files would give, without making the text.
+
+    One row per instant with the ``carried`` columns, ``line_no``, ``time_s`` and the first 23 ``voltages``.
     """
     carried = list(carried)
-    tape = f"struct(content, n_records, record_seconds, per_record, slice(kept, 1, {MONTAGE_CHANNELS}) AS kept)"
-    complete = exports.where(f"status = 'exported' AND size(kept) >= {MONTAGE_CHANNELS}")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for position, row in enumerate(each_row(batch.select(["recording"]))):
-                for indexes, exact in frame_blocks(row["recording"]):
-                    finite = np.isfinite(exact).all(axis=1)
-                    frames = to_six_decimals(exact[finite])
-                    offsets = np.arange(len(frames) + 1, dtype=np.int32) * MONTAGE_CHANNELS
-                    yield (
-                        batch.select(carried)
-                        .take(np.full(len(frames), position))
-                        .append_column("line_no", pa.array(indexes[finite] + 2))
-                        .append_column("time_s", pa.array(frames[:, 0]))
-                        .append_column("voltages", pa.ListArray.from_arrays(offsets, frames[:, 1:].ravel()))
-                    )
-
-    carried_schema = exports.select(carried).schema.toNullable().toDDL()
+            for position, (layout, piece) in enumerate(zip(batch["layout"], batch["piece"])):
+                indexes, exact = frame_matrix(layout.as_py(), piece.as_py())
+                finite = np.isfinite(exact).all(axis=1)
+                frames = to_six_decimals(exact[finite])
+                offsets = np.arange(len(frames) + 1, dtype=np.int32) * MONTAGE_CHANNELS
+                yield (
+                    batch.select(carried)
+                    .take(np.full(len(frames), position))
+                    .append_column("line_no", pa.array(indexes[finite] + 2))
+                    .append_column("time_s", pa.array(frames[:, 0]))
+                    .append_column("voltages", pa.ListArray.from_arrays(offsets, frames[:, 1:].ravel()))
+                )
+
+    carried_schema = cut_tapes.select(carried).schema.toNullable().toDDL()
     schema = f"{carried_schema}, line_no BIGINT, time_s DOUBLE, voltages ARRAY<DOUBLE>"
-    return complete.selectExpr(*carried, f"{tape} AS recording").mapInArrow(decode, schema)
+    montage_layout = edf.layout(f"slice(kept, 1, {MONTAGE_CHANNELS})").alias("layout")
+    return cut_tapes.select(*carried, montage_layout, "piece").mapInArrow(decode, schema)

@@ -8,7 +8,7 @@ from ictalwatch.jobs import recordings as jobs
 from ictalwatch.operators import catalog, edf, frames, messages, signal_csv, tapes
 from ictalwatch.operators.layout import spread
 from ictalwatch.plans.workspace import Workspace
-from ictalwatch.schemas import SERIES
+from ictalwatch.schemas import PIECE_KEY, SERIES
 from ictalwatch.sinks.topic import LogFolder
 from ictalwatch.sources.recordings import read_recordings
 
@@ -55,7 +55,7 @@ def export_recordings_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target, requests = space.output("csv"), space.table("export_requests")
     jobs.export_recordings(spark, space.path("edf_files"), target, requests, space.output("reports"))
     written = read_recordings(spark, target, "csv").withColumnRenamed("file_path", "csv_path")
-    return signal_csv.lines(written, ["csv_path"])
+    return signal_csv.lines(signal_csv.cut(written), ["csv_path"])
 
 
 def recordings_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,12 @@ def csv_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_frames(spark, space.path("csv_files"), space.output("quarantine"))
 
 
+def _csv_pieces(space: Workspace) -> DataFrame:
+    return signal_csv.cut(catalog.tapes_only(space.table("csv_files"), "csv"))
+
+
 def _replayed_frames(space: Workspace) -> DataFrame:
-    replayed = frames.per_replay(catalog.tapes_only(space.table("csv_files"), "csv"), space.table("tape_replays"))
+    replayed = frames.per_replay(_csv_pieces(space), space.table("tape_replays"))
     return frames.place_in_time(signal_csv.frames(replayed, frames.REPLAY_COLUMNS))
 
 
@@ -92,8 +96,7 @@ def csv_long_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every signal CSV file: bad lines, a broken time axis, or a header that disagrees with the columns."""
-    files = spread(Workspace(spark, data_dir).table("csv_files"), "file_path")
-    return signal_csv.audit(catalog.tapes_only(files, "csv"))
+    return signal_csv.audit(spread(_csv_pieces(Workspace(spark, data_dir)), *PIECE_KEY))
 
 
 def publish_csv_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:

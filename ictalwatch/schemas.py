@@ -8,6 +8,7 @@ SERIES = ("subject_id", "channel")
 WINDOW_KEY = (*SERIES, "ingest_time")
 RECORD_KEY = ("topic_partition", "msg_offset")
 TAPE_KEY = ("subject_id", "tape")
+PIECE_KEY = ("file_path", "piece_no")
 ANALYSIS_COLUMNS = ("instr_time", "ingest_time", "subject_id", "channel", "abnormality_indicator", "num_datapoints")
 
 # The columns of a signal CSV file by position, all doubles.

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.folders import Folder
-from ictalwatch.functions.edf import each_row, frame_blocks
+from ictalwatch.functions.edf import frame_matrix
+from ictalwatch.operators import edf
 
 LEDGER = "file_path STRING, status STRING, csv_path STRING, n_channels INT, n_lines BIGINT, n_bytes BIGINT"
 
 
 def _csv_text(tape: dict) -> Iterator[bytes]:
-    names = [signal["column_name"] for signal in tape["kept"]]
+    names = [signal["column_name"] for signal in tape["layout"]["signals"]]
     yield ",".join(["# Time", *names]).encode() + b"\n"
     line = b",".join([b"%.6f"] * (len(names) + 1)) + b"\n"
-    for _, frames in frame_blocks(tape):
+    for piece in tape["pieces"]:
+        _, frames = frame_matrix(tape["layout"], piece)
         yield line * len(frames) % tuple(frames.ravel().tolist())
 
 
@@ -63,15 +65,15 @@ def write_tapes(tapes: DataFrame, target: str) -> DataFrame:
         F.when(exported, F.regexp_replace("file_path", r"\.edf\z", ".csv")).alias("csv_path"),
         F.when(exported, F.size("kept")).alias("n_channels"),
         F.when(exported, F.expr("n_records * per_record[0] + 1")).alias("n_lines"),
-        F.when(exported, F.struct("content", "n_records", "record_seconds", "per_record", "kept")).alias("tape"),
+        F.when(exported, F.struct(edf.layout("kept").alias("layout"), edf.pieces().alias("pieces"))).alias("tape"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(location)
         for batch in batches:
             sizes = [
-                _write_whole(system, f"{root}/{row['csv_path']}", _csv_text(row["tape"])) if row["tape"] else None
-                for row in each_row(batch)
+                _write_whole(system, f"{root}/{path}", _csv_text(tape.as_py())) if tape.is_valid else None
+                for path, tape in zip(batch["csv_path"].to_pylist(), batch["tape"])
             ]
             yield batch.drop_columns("tape").append_column("n_bytes", pa.array(sizes, pa.int64()))
 

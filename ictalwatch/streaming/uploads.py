@@ -63,8 +63,9 @@ def start_screening(
     table, bad_lines = screening_table(spark, target), line_quarantine(spark, quarantine)
 
     def screen(files: DataFrame, _: int) -> None:
-        bad_lines.append_missing(signal_csv.bad_lines(spread(files, "file_path")))
-        pending = frames.per_replay(files, replays.join(table.read(), "replay_id", "left_anti"))
+        pieces = signal_csv.cut(files)
+        bad_lines.append_missing(signal_csv.bad_lines(pieces))
+        pending = frames.per_replay(pieces, replays.join(table.read(), "replay_id", "left_anti"))
         scores = frames.score_replays(signal_csv.frames(pending, frames.REPLAY_COLUMNS), montage, windowing)
         # A replay's rows share one file, so a replay that is in the table at all is in it completely.
         table.append(frames.screen_replays(scores, threshold).repartition("replay_id"))

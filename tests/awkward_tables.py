@@ -121,6 +121,7 @@ def _csv_files() -> dict[str, str]:
     return {
         "a/a_02.csv": "\n".join([header, *(csv_line(i / 256, row) for i, row in enumerate(long_tape))]) + "\n",
         "a/a_03.csv": "\n".join([header + ",é", *ragged]),
+        "a/a_04.csv": "\n".join([header, *[""] * 2500, csv_line(2) + ",1", *[""] * 4200, *[csv_line(1)] * 1490, ""]),
         "b/b_5.csv": "",
         "b/b_6.csv": "\n",
         "b/b_7.csv": header,
