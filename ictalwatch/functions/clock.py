@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 MINUTE_S = 60
 HOUR_S = 3600
-DAY_S = 86400
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -2,7 +2,7 @@
 
 A single k-means run often ends in a poor local optimum, and restarts would each read all points many times. So
 Spark ML first condenses the points to a few dozen weighted centres, the restarts run on those, and the best start
-is then refined on all points.
+is then refined on all points. Nothing but centres is ever collected.
 """
 
 from __future__ import annotations
@@ -10,100 +10,109 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ictalwatch.functions.spectral import CLINICAL_BANDS
 from ictalwatch.operators.segments import with_band_powers
 from ictalwatch.session import materialize
 
-_SUMMARY_CENTRES_PER_CLUSTER = 16
+_CENTRES_PER_CLUSTER = 16
 _RESTARTS = 30
+_STEPS_PER_RESTART = 10
+_MAX_REFINEMENTS = 300
 _SETTLED_SHARE = 0.995
+# The mean of equal points can miss them by a last bit; this is above the square of such an error.
+_SQUARED_NOISE = 1e-24
 _SEED = 7
 
+Means = list[list[float]]
 
-def _best_start(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Weighted k-means++ with restarts on the summary centres, which are distinct and at least ``k``."""
-    random = np.random.default_rng(_SEED)
 
-    def gaps(means: np.ndarray) -> np.ndarray:
-        return np.square(centres[:, None] - means).sum(axis=2)
+def cluster_segments(segments: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
+    """``cluster_points`` for the segments that have any spectral power."""
+    shares = materialize(with_band_powers(segments).selectExpr("segment_id", "power_shares AS point"))
+    return cluster_points(shares.where("point[0] IS NOT NULL"), k)
 
-    def attempt() -> np.ndarray:
-        means, odds = centres[:0], weights
-        for _ in range(k):
-            means = np.vstack([means, random.choice(centres, p=odds / odds.sum())])
-            odds = weights * gaps(means).min(axis=1)
-        for _ in range(10):
-            members = (gaps(means).argmin(axis=1) == np.arange(k)[:, None]) * weights
-            if members.any(axis=1).all():
-                means = members @ centres / members.sum(axis=1, keepdims=True)
-        return means
 
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda means: weights @ gaps(means).min(axis=1))
+def cluster_points(points: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Split rows of ``segment_id`` and ``point`` into ``k`` clusters, or one per distinct point if there are fewer.
 
+    Returns each segment's cluster and distance to its mean, and the means. Clusters are numbered by their least
+    segment id.
+    """
+    if points.isEmpty():
+        members = points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
+    else:
+        members = _refine(points, _starting_means(points, k), k)
+    shares = (share.alias(band) for share, band in zip(_mean_point(), CLINICAL_BANDS))
+    means = members.groupBy("cluster_no").agg(F.count("*").alias("n_segments"), *shares)
+    return members.select("segment_id", "cluster_no", "distance"), means
 
-def _starting_means(points: DataFrame, k: int) -> list[list[float]]:
+
+def _starting_means(points: DataFrame, k: int) -> Means:
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=k * _SUMMARY_CENTRES_PER_CLUSTER, maxIter=3, seed=_SEED).fit(vectors)
-    summary = {tuple(centre): size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size}
-    return _best_start(np.array(list(summary)), np.array(list(summary.values()), float), min(k, len(summary))).tolist()
+    model = KMeans(k=k * _CENTRES_PER_CLUSTER, maxIter=3, seed=_SEED).fit(vectors)
+    sizes = {tuple(centre): size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size}
+    centres, weights = np.array(list(sizes)), np.array(list(sizes.values()), float)
+    random = np.random.default_rng(_SEED)
+    attempts = (_weighted_k_means(centres, weights, min(k, len(centres)), random) for _ in range(_RESTARTS))
+    return min(attempts, key=lambda means: weights @ _gaps(centres, means).min(axis=1)).tolist()
 
 
-def _squared_distances(means: list[list[float]]) -> str:
-    """SQL for the array of a point's squared distances to the means."""
-    sums = (" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(mean)) for mean in means)
-    return f"array({', '.join(sums)})"
+def _weighted_k_means(centres: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """One run of k-means++ on at least ``k`` distinct centres."""
+    means, odds = centres[:0], weights
+    for _ in range(k):
+        means = np.vstack([means, random.choice(centres, p=odds / odds.sum())])
+        odds = weights * _gaps(centres, means).min(axis=1)
+    for _ in range(_STEPS_PER_RESTART):
+        members = (_gaps(centres, means).argmin(axis=1) == np.arange(k)[:, None]) * weights
+        if members.any(axis=1).all():
+            means = members @ centres / members.sum(axis=1, keepdims=True)
+    return means
 
 
-def _with_nearest(points: DataFrame, means: list[list[float]], name: str) -> DataFrame:
-    gaps = points.withColumn("gaps", F.expr(_squared_distances(means)))
-    return gaps.withColumn(name, F.expr("int(array_position(gaps, array_min(gaps))) - 1"))
+def _gaps(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The squared distance of every centre (rows) to every mean (columns)."""
+    return np.square(centres[:, None] - means).sum(axis=2)
 
 
-def _refine(points: DataFrame, means: list[list[float]], k: int) -> DataFrame:
+def _refine(points: DataFrame, means: Means, k: int) -> DataFrame:
     """Lloyd's steps on all points, until there are as many clusters as possible and hardly a point would move."""
-    mean = F.array([F.avg(F.col("point")[axis]) for axis in range(len(CLINICAL_BANDS))])
-    while True:
-        assigned = _with_nearest(points, means, "cluster")
-        clusters = (
-            assigned.groupBy("cluster")
-            .agg(
-                mean.alias("mean"),
-                F.min("segment_id").alias("first_segment"),
-                F.min("point").alias("low"),
-                F.max("point").alias("high"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster.first_segment)
+    for _ in range(_MAX_REFINEMENTS):
+        assigned = _with_gaps(points, means).withColumn("nearest", F.expr("array_position(gaps, array_min(gaps))"))
+        clusters = _describe_clusters(assigned)
         means = [cluster.mean for cluster in clusters]
-        if len(clusters) < k and (mixed := next((c for c in clusters if c.low != c.high), None)):
-            means = [c.mean for c in clusters if c is not mixed] + [mixed.low, mixed.high]
+        mixed = next((cluster for cluster in clusters if cluster.least != cluster.greatest), None)
+        if len(clusters) < k and mixed:
+            means.remove(mixed.mean)
+            means += [mixed.least, mixed.greatest]
             continue
-        number = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1
-        numbered = _with_nearest(assigned.withColumn("cluster_no", number), means, "nearest")
-        if numbered.agg(F.expr("avg(int(gaps[cluster_no] <= gaps[nearest] + 1e-24))")).first()[0] >= _SETTLED_SHARE:
-            return numbered
+        number = F.array_position(F.lit([cluster.nearest for cluster in clusters]), F.col("nearest")) - 1
+        members = _with_gaps(assigned.withColumn("cluster_no", number.cast("int")), means)
+        would_stay = F.expr(f"int(gaps[cluster_no] <= array_min(gaps) + {_SQUARED_NOISE})")
+        if members.agg(F.avg(would_stay)).first()[0] >= _SETTLED_SHARE:
+            return members.withColumn("distance", F.expr("sqrt(gaps[cluster_no])"))
+    raise ArithmeticError(f"the clusters didn't settle in {_MAX_REFINEMENTS} steps")
 
 
-def cluster_points(points: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Split rows of ``segment_id`` and ``point`` into ``k`` clusters, or one per distinct point if there are fewer.
+def _with_gaps(points: DataFrame, means: Means) -> DataFrame:
+    """Add ``gaps``: the point's squared distance to each of the means."""
+    sums = (" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(mean)) for mean in means)
+    return points.withColumn("gaps", F.expr(f"array({', '.join(sums)})"))
 
-    Returns each segment's cluster and distance to its mean, and the means. Clusters are numbered by their least
-    segment id.
-    """
-    if points.isEmpty():
-        members = points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    else:
-        members = _refine(points, _starting_means(points, k), k).selectExpr("*", "sqrt(gaps[cluster_no]) AS distance")
-    shares = (F.avg(F.col("point")[axis]).alias(band) for axis, band in enumerate(CLINICAL_BANDS))
-    means = members.groupBy("cluster_no").agg(F.count("*").alias("n_segments"), *shares)
-    return members.select("segment_id", "cluster_no", "distance"), means
 
+def _describe_clusters(assigned: DataFrame) -> list[Row]:
+    """One row for each of the few ``nearest`` means in use, in the order of their least segment id."""
+    clusters = assigned.groupBy("nearest").agg(
+        F.array(_mean_point()).alias("mean"),
+        F.min("segment_id").alias("first_segment"),
+        F.min("point").alias("least"),
+        F.max("point").alias("greatest"),
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.first_segment)
 
-def cluster_segments(segments: DataFrame, k: int = 4) -> tuple[DataFrame, DataFrame]:
-    """``cluster_points`` for the segments that have any spectral power."""
-    shares = materialize(with_band_powers(segments).selectExpr("segment_id", "power_shares AS point"))
-    return cluster_points(shares.where("point[0] IS NOT NULL"), k)
+
+def _mean_point() -> list[Column]:
+    return [F.avg(F.col("point")[axis]) for axis in range(len(CLINICAL_BANDS))]

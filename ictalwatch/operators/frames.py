@@ -22,6 +22,9 @@ REPLAY_COLUMNS = ("replay_id", "subject_id", "started_at")
 # About 3,000 years. A frame further than this from its tape's start has no place on the calendar.
 _MAX_OFFSET_S = 1e11
 
+# A window of frames is 23 series to score, so its blocks are shorter than those of a single series.
+_BLOCK_HOPS = 12
+
 
 def _tapes_with_lots(tapes: DataFrame, replays: DataFrame) -> DataFrame:
     """One row per tape and ``lot`` of its replays, so that its content is shuffled once per lot, not per replay."""
@@ -96,7 +99,7 @@ def score_replays(frames: DataFrame, montage: Sequence[str], windowing: Windowin
         lambda name, no: F.struct(name, F.when(is_complete, F.transform("samples.frame", lambda frame: frame[no]))),
     )
     series = (
-        windows.assemble_windows(frame_panes, replay, windowing)
+        windows.assemble_windows(frame_panes, replay, windowing, _BLOCK_HOPS)
         .select(
             *replay,
             "window_end",

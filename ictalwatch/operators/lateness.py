@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
 from ictalwatch.operators import panes, windows
+from ictalwatch.operators.layout import unpack_once
 from ictalwatch.operators.sequences import with_running_max
 from ictalwatch.schemas import RECORD_KEY, SERIES
 from ictalwatch.session import materialize
@@ -81,31 +82,21 @@ def score_drift(
 ) -> DataFrame:
     """The windows that late samples miss, scored with them (``full_``) and without them (``live_``).
 
-    ``marks`` come from ``late_marks``. ``alert_lost`` says that only the full window alerts. Only the panes of these
-    windows are gathered, so the cost beyond two scans of the log grows with the number of late samples.
+    ``marks`` come from ``late_marks``. ``alert_lost`` says that only the full window alerts. Only the panes near late
+    samples are gathered, so the cost beyond two scans of the log grows with the number of late samples.
     """
-    hop = clock.seconds(windowing.hop_s)
-    first_end = clock.floor_time("broker_time", windowing.hop_s) + hop
-    harmed = materialize(
-        samples.join(marks.where(_windows_missed(windowing) > 0), list(RECORD_KEY))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), _windows_missed(windowing) - 1)))
-        .groupBy(*SERIES, (first_end + F.col("ahead") * hop).alias("window_end"))
-        .agg(F.collect_list(F.struct(*RECORD_KEY)).alias("late"))
-    )
-    first_pane_end = F.col("window_end") - clock.seconds(windowing.size_s) + hop
-    wanted = harmed.select(*SERIES, F.explode(F.sequence(first_pane_end, "window_end", hop)).alias("pane_end"))
+    hop, reach = clock.seconds(windowing.hop_s), clock.seconds(windowing.size_s - windowing.hop_s)
     in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
-    full = windows.sliding_windows(in_panes.join(wanted, wanted.columns, "left_semi"), windowing)
-
-    on_time = F.expr(
-        """filter(samples.voltage, (voltage, i) -> NOT array_contains(late,
-            struct(samples.topic_partition[i] AS topic_partition, samples.msg_offset[i] AS msg_offset)))"""
-    )
-    both = materialize(
-        full.join(harmed, [*SERIES, "window_end"]).select(
-            *SERIES, "window_end", F.col("samples.voltage").alias("full"), on_time.alias("live")
-        )
-    )
+    marked = in_panes.join(marks.drop("broker_time"), list(RECORD_KEY), "left")
+    neighbours = F.explode(F.sequence(F.col("pane_end") - reach, F.col("pane_end") + reach, hop)).alias("pane_end")
+    wanted = materialize(marked.where("mark >= pane_end").select(*SERIES, neighbours).distinct())
+
+    # A sample that came in time gets its own time as its mark, which closes none of its windows.
+    nearby = marked.join(wanted, wanted.columns, "left_semi").withColumn("mark", F.coalesce("mark", "ingest_time"))
+    signal = panes.by_ingest_time(nearby, windowing.hop_s, (*panes.LOGGED_FIELDS, "mark"))
+    harmed = windows.assemble_windows(signal, SERIES, windowing).where("array_max(samples.mark) >= window_end")
+    live = "filter(samples.voltage, (voltage, i) -> samples.mark[i] < window_end)"
+    both = unpack_once(harmed, F.expr(f"struct(samples.voltage AS full, {live} AS live)"), [*SERIES, "window_end"])
     scored = both.select(
         *SERIES,
         "window_end",

@@ -81,23 +81,28 @@ def signal_gaps(samples: DataFrame, rate_hz: float = SAMPLE_RATE_HZ) -> DataFram
     """Neighbouring instrument times of a series that lie more than 1.5 sample periods apart.
 
     Times are paired up within each minute. A minute's first pair lacks its ``earlier`` time and its last pair the
-    ``later`` one; only those two meet the other minutes of the series.
+    ``later`` one. These open pairs are closed within each hour, and the two that an hour leaves, across the hours.
     """
     periods = (F.col("later") - F.col("earlier")) / (clock.MICROS_PER_SECOND / rate_hz)
-    is_gap, is_edge = periods > 1.5, periods.isNull()
+    is_gap, is_open = periods > 1.5, periods.isNull()
     minute = F.expr(f"time_us DIV {clock.MINUTE_S * clock.MICROS_PER_SECOND} AS minute")
-    across = Window.partitionBy(*SERIES, F.when(~is_edge, F.col("minute"))).orderBy("minute", "earlier")
-    return (
+    hour = F.expr(f"minute DIV {clock.HOUR_S // clock.MINUTE_S}")
+    pairs = (
         samples.groupBy(*SERIES, minute)
         .agg(F.sort_array(F.collect_set("time_us")).alias("times"))
         .selectExpr(*SERIES, "minute", "inline_outer(arrays_zip(array(NULL) || times, times)) AS (earlier, later)")
-        .where(is_edge | is_gap)
-        .withColumn("earlier", F.coalesce("earlier", F.lag("earlier").over(across)))
-        .where(is_gap)
-        .select(
-            *SERIES,
-            clock.from_epoch_micros("earlier").alias("gap_start"),
-            clock.from_epoch_micros("later").alias("gap_end"),
-            (F.round(periods).cast("bigint") - 1).alias("missing_samples"),
+    )
+    for block in (hour, F.when(~is_open, hour)):
+        in_order = Window.partitionBy(*SERIES, block).orderBy("minute", "earlier")
+        earlier = F.coalesce("earlier", F.lag("earlier").over(in_order))
+        pairs = (
+            pairs.where(is_open | is_gap)
+            .withColumns({"earlier": earlier, "is_last": F.lead("minute").over(in_order).isNull()})
+            .where("later IS NOT NULL OR is_last")
         )
+    return pairs.where(is_gap).select(
+        *SERIES,
+        clock.from_epoch_micros("earlier").alias("gap_start"),
+        clock.from_epoch_micros("later").alias("gap_end"),
+        (F.round(periods).cast("bigint") - 1).alias("missing_samples"),
     )

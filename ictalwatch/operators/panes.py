@@ -23,10 +23,10 @@ from ictalwatch.settings import WINDOWING
 LOGGED_FIELDS = ("time_us", *RECORD_KEY, "voltage")
 
 
-def by_ingest_time(samples: DataFrame, length_s: int = WINDOWING.hop_s) -> DataFrame:
+def by_ingest_time(samples: DataFrame, length_s: int, fields: Sequence[str] = LOGGED_FIELDS) -> DataFrame:
     """One pane per series and ``length_s`` seconds of ingest time up to its ``pane_end``, resent samples included."""
     gathered = samples.groupBy(*SERIES, clock.bucket("ingest_time", length_s).end.alias("pane_end"))
-    return put_in_order(gathered.agg(*_lists(LOGGED_FIELDS)), LOGGED_FIELDS)
+    return put_in_order(gathered.agg(*_lists(fields)), fields)
 
 
 def by_instrument_time(

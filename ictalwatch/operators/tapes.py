@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions.edf import frame_matrix, to_six_decimals
 from ictalwatch.operators import edf
+from ictalwatch.operators.layout import unpack_once
 from ictalwatch.schemas import TAPE_KEY
 from ictalwatch.settings import DROPPED_SIGNALS, MONTAGE_CHANNELS
 
@@ -26,6 +27,13 @@ _NAMED = """transform(kept, (s, position) -> struct(
     concat_ws('.', s.label, nullif(size(filter(slice(kept.label, 1, position), label -> label = s.label)), 0))
         AS column_name))"""
 
+_STATUS = """CASE
+    WHEN edf_status != 'ok' THEN 'unreadable'
+    WHEN request_id IS NULL THEN 'not_requested'
+    WHEN array_min(per_record) != array_max(per_record) THEN 'mixed_rates'
+    WHEN NOT type_fits THEN 'too_few_signals'
+    ELSE 'exported' END"""
+
 
 def _dropped(tape_type: str) -> Column:
     cases = " ".join(f"WHEN '{name}' THEN array({', '.join(map(str, nos))})" for name, nos in DROPPED_SIGNALS.items())
@@ -45,20 +53,12 @@ def plan_exports(inspected: DataFrame, requests: DataFrame) -> DataFrame:
     The status is the first that applies of ``unreadable``, ``not_requested``, ``mixed_rates`` (a CSV file has one
     time axis), ``too_few_signals`` (the tape type drops a signal that isn't there) and ``exported``.
     """
-    return (
-        inspected.join(latest_requests(requests), list(TAPE_KEY), "left")
-        .withColumn("dropped", _dropped("tape_type"))
-        .selectExpr("*", f"{_KEPT} AS kept", "coalesce(array_max(dropped), 0) <= size(signals) AS type_fits")
-        .withColumn("kept", F.expr(_NAMED))
-        .selectExpr(
-            "*",
-            """CASE WHEN edf_status != 'ok' THEN 'unreadable'
-                    WHEN request_id IS NULL THEN 'not_requested'
-                    WHEN array_min(per_record) != array_max(per_record) THEN 'mixed_rates'
-                    WHEN NOT type_fits THEN 'too_few_signals'
-                    ELSE 'exported' END AS status""",
-        )
+    requested = inspected.join(latest_requests(requests), list(TAPE_KEY), "left")
+    trimmed = requested.withColumn("dropped", _dropped("tape_type")).selectExpr(
+        "*", f"{_KEPT} AS kept", "coalesce(array_max(dropped), 0) <= size(signals) AS type_fits"
     )
+    plan = F.expr(f"struct({_NAMED} AS kept, type_fits, {_STATUS} AS status)")
+    return unpack_once(trimmed, plan, requested.columns)
 
 
 def refused_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
@@ -19,15 +19,18 @@ from ictalwatch.operators.sequences import with_lookback_blocks
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import WINDOWING, Windowing
 
-_WINDOWS_PER_BLOCK = 64
+_BLOCK_HOPS = 64
 
 
-def group_by_window(pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> GroupedData:
+def group_by_window(
+    pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING, block_hops: int = _BLOCK_HOPS
+) -> GroupedData:
     """Group panes by key, ``block`` and the ``window_end`` of each window they belong to.
 
-    Panes are shuffled once, to blocks of consecutive windows, and only then repeated for their windows.
+    Panes are shuffled once, to blocks of consecutive windows, and only then repeated for their windows. A block is
+    ``block_hops`` longer than a window; shorter blocks spread the work more evenly but shuffle more panes twice.
     """
-    block_s = _WINDOWS_PER_BLOCK * windowing.hop_s + windowing.size_s
+    block_s = block_hops * windowing.hop_s + windowing.size_s
     reach_s = windowing.size_s - windowing.hop_s
     blocks = with_lookback_blocks(pane_rows, "pane_end", reach_s, block_s).repartition(*keys, "block")
     ends = [F.col("pane_end") + clock.seconds(ahead) for ahead in range(0, windowing.size_s, windowing.hop_s)]
@@ -38,9 +41,11 @@ def group_by_window(pane_rows: DataFrame, keys: Sequence[str], windowing: Window
     )
 
 
-def assemble_windows(pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
+def assemble_windows(
+    pane_rows: DataFrame, keys: Sequence[str], windowing: Windowing = WINDOWING, block_hops: int = _BLOCK_HOPS
+) -> DataFrame:
     """One row per key and non-empty window: its ``window_end`` and all its ``samples`` in order."""
-    return panes.concatenate(group_by_window(pane_rows, keys, windowing)).drop("block")
+    return panes.concatenate(group_by_window(pane_rows, keys, windowing, block_hops)).drop("block")
 
 
 def sliding_windows(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:

@@ -10,6 +10,7 @@ from ictalwatch.plans.workspace import Workspace
 
 
 def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments, spread over all cores."""
     return spread(Workspace(spark, data_dir).table("signal_segments"), "segment_id")
 
 

@@ -14,6 +14,7 @@ from ictalwatch.sinks.store import FolderStore
 
 
 def read_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of scores."""
     return Workspace(spark, data_dir).table("eeg_analysis")
 
 

@@ -14,8 +14,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Rows here are costly for their size (they get scored, or open a file per day), so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # A task gathers the samples of many short panes; past this many groups Spark falls back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task fills this many panes in memory, about 100 MB, before it falls back to sorting its samples.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Open windows hold every sample, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

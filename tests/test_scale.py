@@ -36,7 +36,7 @@ def uncoalesced(spark):
         "threshold_alerts": 1,
         "window_ordered_series": 2,
         "samples_to_frames": 2,
-        "signal_gaps": 2,
+        "signal_gaps": 3,
         "baseline_deviation": 2,
         "alert_episodes": 3,
     }.items(),
