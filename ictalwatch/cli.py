@@ -10,6 +10,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ from ictalwatch.streaming.runner import Run, await_all
 BATCH_JOBS: dict[str, Callable] = {
     "decode-recordings": recordings.decode_recordings,
     "export": recordings.export_recordings,
+    "schedule": recordings.schedule_replays,
     "publish": recordings.publish_tapes,
     "score-recordings": recordings.score_recordings,
     "backfill": messages.backfill,
@@ -92,10 +94,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(_flag(setting), type=int, default=default, help="default: %(default)s")
     elif name == "threshold":
         command.add_argument("--threshold", type=float, default=parameter.default, help="default: %(default)s")
+    elif name == "start":
+        command.add_argument("--start", type=datetime.fromisoformat, required=True, help="UTC, as 2024-03-01T08:00")
     elif name == "montage":
-        command.add_argument("--montage", help="Parquet table of channel names; default: the standard montage")
+        command.add_argument("--montage", help="table of channel names; default: the standard montage")
     elif name in _TABLE_PARAMETERS:
-        command.add_argument(_flag(name), required=True, help=f"Parquet table like {_TABLE_PARAMETERS[name]}")
+        command.add_argument(_flag(name), required=True, help=f"Parquet or .csv table like {_TABLE_PARAMETERS[name]}")
     else:
         command.add_argument(_flag(name), required=parameter.default is parameter.empty)
 

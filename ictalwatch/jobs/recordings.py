@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ictalwatch.functions import clock
 from ictalwatch.operators import edf, frames, messages, signal_csv, tapes
-from ictalwatch.operators.catalog import tapes_only
+from ictalwatch.operators.catalog import back_to_back, tapes_only
 from ictalwatch.operators.layout import spread
 from ictalwatch.schemas import PIECE_KEY, SERIES, TAPE_KEY
 from ictalwatch.session import materialize
@@ -64,9 +66,31 @@ def score_recordings(
     return save(scores, store, by_day("instr_time", "instr_date"), sort=(*SERIES, "instr_time"))
 
 
+def _csv_pieces(spark: SparkSession, source: str) -> DataFrame:
+    return spread(signal_csv.cut(tapes_only(read_recordings(spark, source, "csv"), "csv")), *PIECE_KEY)
+
+
+def audit_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """One row per signal CSV file, as described by ``signal_csv.audit``."""
+    return signal_csv.audit(_csv_pieces(spark, source))
+
+
+def schedule_replays(spark: SparkSession, source: str, start: datetime, target: str) -> DataFrame:
+    """Write a table of replays that plays each subject's signal CSV files back to back, from ``start`` on.
+
+    A replay's id depends only on its file and ``start``, so scheduling and publishing again repeats nothing.
+    """
+    replays = back_to_back(audit_csv_files(spark, source)).select(
+        F.xxhash64("file_path", clock.instant(start)).alias("replay_id"),
+        *TAPE_KEY,
+        (clock.instant(start) + clock.micros("offset_us")).alias("started_at"),
+    )
+    return save(replays, target)
+
+
 def load_frames(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """The frames of all signal CSV files as a wide table. Other lines are written to ``quarantine``."""
-    pieces = spread(signal_csv.cut(tapes_only(read_recordings(spark, source, "csv"), "csv")), *PIECE_KEY)
+    pieces = _csv_pieces(spark, source)
     line_quarantine(spark, quarantine).append_missing(signal_csv.bad_lines(pieces))
     return signal_csv.wide_frames(pieces)
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.operators.sequences import with_running_sum
 from ictalwatch.schemas import TAPE_KEY
 from ictalwatch.session import materialize
+from ictalwatch.settings import SAMPLE_RATE_HZ
+
+_MAX_TAPE_S = 1e8
 
 
 def with_tape(files: DataFrame, file_format: str) -> DataFrame:
@@ -33,11 +38,8 @@ def recording_catalog(edf_files: DataFrame, csv_files: DataFrame, replays: DataF
             "file_path", *TAPE_KEY, f"'{file_format}' AS file_format", "bigint(octet_length(content)) AS n_bytes"
         )
 
-    # Paths have no natural blocks, so ranges of equal size serve as blocks. They are sampled, and writing the
-    # listing fixes them for the two passes of the running count.
-    files = materialize(listing(edf_files, "edf").union(listing(csv_files, "csv")))
-    ranged = materialize(files.repartitionByRange("file_path").withColumn("path_range", F.spark_partition_id()))
-    numbered = with_running_sum(ranged, ["subject_id", "file_format"], "file_path", F.col("path_range"), files=F.lit(1))
+    files = listing(edf_files, "edf").union(listing(csv_files, "csv"))
+    numbered = _with_sum_in_playing_order(files, ["subject_id", "file_format"], files=F.lit(1))
     played = replays.groupBy(*TAPE_KEY).agg(F.count("*").alias("n"), F.max("started_at").alias("last_started_at"))
     return numbered.join(played, list(TAPE_KEY), "left").selectExpr(
         "file_path",
@@ -48,3 +50,26 @@ def recording_catalog(edf_files: DataFrame, csv_files: DataFrame, replays: DataF
         "coalesce(n, 0) AS n_replays",
         "last_started_at",
     )
+
+
+def back_to_back(audits: DataFrame) -> DataFrame:
+    """When each tape begins if a subject's tapes are played one after the other, from ``signal_csv.audit``.
+
+    A tape lasts ``length_us``, until one sample period after its last frame, and begins ``offset_us`` after the
+    subject's first. Tapes without frames, or whose clock is negative or runs for years, can't be scheduled.
+    """
+    length_us = f"bigint(rint((last_time_s + 1 / {SAMPLE_RATE_HZ}) * 1e6)) AS length_us"
+    playable = with_tape(audits, "csv").where(F.col("last_time_s").between(0, _MAX_TAPE_S))
+    lengths = playable.selectExpr("file_path", *TAPE_KEY, length_us)
+    summed = _with_sum_in_playing_order(lengths, ["subject_id"], length=F.col("length_us"))
+    return summed.selectExpr("file_path", *TAPE_KEY, "length_before AS offset_us", "length_us")
+
+
+def _with_sum_in_playing_order(listing: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """``with_running_sum`` along the paths, where ranges of equally many paths serve as blocks.
+
+    The listing is written once so that finding the ranges doesn't read the recordings again, and once more because
+    the ranges come from a sample and must be the same in both passes of the sum.
+    """
+    ranges = materialize(listing).repartitionByRange("file_path").withColumn("path_range", F.spark_partition_id())
+    return with_running_sum(materialize(ranges), keys, "file_path", F.col("path_range"), **values)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs import recordings as jobs
 from ictalwatch.operators import catalog, edf, frames, messages, signal_csv, tapes
-from ictalwatch.operators.layout import spread
 from ictalwatch.plans.workspace import Workspace
-from ictalwatch.schemas import PIECE_KEY, SERIES
+from ictalwatch.schemas import SERIES
 from ictalwatch.sinks.topic import LogFolder
 from ictalwatch.sources.recordings import read_recordings
 
@@ -78,12 +77,9 @@ def csv_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_frames(spark, space.path("csv_files"), space.output("quarantine"))
 
 
-def _csv_pieces(space: Workspace) -> DataFrame:
-    return signal_csv.cut(catalog.tapes_only(space.table("csv_files"), "csv"))
-
-
 def _replayed_frames(space: Workspace) -> DataFrame:
-    replayed = frames.per_replay(_csv_pieces(space), space.table("tape_replays"))
+    pieces = signal_csv.cut(catalog.tapes_only(space.table("csv_files"), "csv"))
+    replayed = frames.per_replay(pieces, space.table("tape_replays"))
     return frames.place_in_time(signal_csv.frames(replayed, frames.REPLAY_COLUMNS))
 
 
@@ -96,7 +92,12 @@ def csv_long_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every signal CSV file: bad lines, a broken time axis, or a header that disagrees with the columns."""
-    return signal_csv.audit(spread(_csv_pieces(Workspace(spark, data_dir)), *PIECE_KEY))
+    return jobs.audit_csv_files(spark, Workspace(spark, data_dir).path("csv_files"))
+
+
+def replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each signal CSV file begins if a subject's tapes are played back to back, as one continuous session."""
+    return catalog.back_to_back(csv_file_audit(spark, data_dir))
 
 
 def publish_csv_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet tables, read with their declared schemas."""
+"""Tables, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -10,8 +10,13 @@ from ictalwatch.settings import MONTAGE_CHANNELS
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns of a Parquet file or folder, which may be partitioned by others."""
+    """The declared columns of a Parquet file or folder, which may be partitioned by others.
+
+    A table that is kept by hand may be a ``.csv`` file with a header line. A mistake in it is an error.
+    """
     declared = StructType.fromDDL(schema)
+    if path.endswith(".csv"):
+        return spark.read.csv(path, declared, header=True, enforceSchema=False, mode="FAILFAST")
     return spark.read.schema(declared).parquet(path).select(declared.fieldNames())
 
 

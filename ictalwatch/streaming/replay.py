@@ -15,19 +15,24 @@ from ictalwatch import schemas
 from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators import lateness, messages
-from ictalwatch.session import materialize
+from ictalwatch.session import materialize, overriding
 from ictalwatch.settings import WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
 from ictalwatch.sources.tables import stream_table
+from ictalwatch.streaming.gathering import batched_by_rows
 from ictalwatch.streaming.runner import AppendOnce, Run, await_all
 from ictalwatch.streaming.scoring import score_stream, start_scoring
 
+_MAX_OPEN_FILES = 8
+
 
 def _deliver(records: DataFrame, delivery: Column, count: int, workspace: str) -> Iterator[str]:
     """Make the records with ``delivery`` 0, 1, ... appear in an inbox folder, yielding its path after each."""
     root = Folder(records.sparkSession, workspace)
     waiting, inbox = root / "waiting", (root / "inbox").create()
-    records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+    # With a file open for every delivery, the records needn't be sorted by delivery first.
+    with overriding(records.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+        records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
     for number in range(count):
         if (due := waiting / f"delivery={number}").exists():
             due.move_to(inbox / str(number))
@@ -76,5 +81,6 @@ def replay_in_arrival_order(
     for inbox in _deliver(marked, delivery, n_deliveries, workspace):
         samples = messages.decode(stream_table(spark, inbox, f"{schemas.MESSAGES}, mark TIMESTAMP_NTZ"), "mark")
         samples = samples.withColumn("closed_until", clock.floor_time("mark", windowing.hop_s))
-        await_all([run.start("scores", score_stream(samples, windowing, "closed_until"), AppendOnce(target))])
+        with batched_by_rows(spark):
+            await_all([run.start("scores", score_stream(samples, windowing, "closed_until"), AppendOnce(target))])
     return target.read()

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.sinks.store import DatabaseStore
@@ -16,6 +13,9 @@ from ictalwatch.sinks.tables import Table
 
 LIVE_TRIGGER = "5 seconds"
 
+# Takes a micro-batch and its id.
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -29,9 +29,7 @@ class Run:
     live: bool = False
     source_options: Mapping[str, object] = field(default_factory=dict)
 
-    def start(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start one query of the job, which passes every micro-batch and its id to ``handle``."""
         trigger = {"processingTime": LIVE_TRIGGER} if self.live else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
@@ -67,24 +65,3 @@ class AppendOnce:
         else:
             self._table.append_missing(rows)
         self._next_batch_id = batch_id + 1
-
-
-def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Collect each of ``fields`` into a list per key within each Arrow batch, so a key may come out many times.
-
-    A stream has no stateless ``groupBy``. This shrinks the rows a thousandfold, without shuffle or state, before a
-    stateful operator expands, shuffles and stores them.
-    """
-    keys, fields = list(keys), list(fields)
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
-            order = np.lexsort(codes)
-            starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))
-            offsets = pa.array(np.append(starts, len(order)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, batch[name].take(order)) for name in fields]
-            yield pa.record_batch([*batch.select(keys).take(order[starts]).columns, *lists], [*keys, *fields])
-
-    like = stream.select(*keys, *(F.array(name).alias(name) for name in fields))
-    return stream.select(*keys, *fields).mapInArrow(collect, like.schema.toNullable())

@@ -15,7 +15,8 @@ from ictalwatch.sinks.quarantine import message_quarantine
 from ictalwatch.sinks.store import open_store
 from ictalwatch.sinks.tables import Table, by_day
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
+from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
+from ictalwatch.streaming.runner import AppendOnce, BatchHandler, Run
 
 
 def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_until: str | None = None) -> DataFrame:
@@ -47,6 +48,16 @@ def start_quarantine(records: DataFrame, quarantine: str, run: Run) -> Streaming
     return run.start("quarantine", messages.undecodable(records), AppendOnce(table))
 
 
+def _start(
+    spark: SparkSession, source: str, handle: BatchHandler, quarantine: str, run: Run, windowing: Windowing
+) -> list[StreamingQuery]:
+    """Start one query that passes the scores to ``handle``, and one that fills the quarantine."""
+    records = stream_messages(spark, source, **run.source_options)
+    with batched_by_rows(spark):
+        scoring = run.start("scores", score_stream(messages.decode(records), windowing), handle)
+    return [scoring, start_quarantine(records, quarantine, run)]
+
+
 def start_scoring(
     spark: SparkSession, source: str, store: str, quarantine: str, run: Run, windowing: Windowing = WINDOWING
 ) -> list[StreamingQuery]:
@@ -54,10 +65,7 @@ def start_scoring(
 
     The store is a folder or a JDBC URL.
     """
-    append = AppendOnce(open_store(spark, store))
-    records = stream_messages(spark, source, **run.source_options)
-    scores = score_stream(messages.decode(records), windowing)
-    return [run.start("scores", scores, append), start_quarantine(records, quarantine, run)]
+    return _start(spark, source, AppendOnce(open_store(spark, store)), quarantine, run, windowing)
 
 
 def subject_alert_table(spark: SparkSession, path: str) -> Table:
@@ -79,7 +87,7 @@ def start_scoring_with_alerts(
     threshold: float = ALERT_THRESHOLD,
     windowing: Windowing = WINDOWING,
 ) -> list[StreamingQuery]:
-    """As ``start_scoring``, and append one alert per subject and moment at which a channel is above the threshold.
+    """Score the messages into ``store``, and alert once per subject and moment with a channel above the threshold.
 
     All channels of a window close in the same micro-batch, so alerts need no state of their own.
     """
@@ -91,6 +99,4 @@ def start_scoring_with_alerts(
             append_scores(scores, batch_id)
             append_alerts(alerts.subject_alerts(scores, threshold), batch_id)
 
-    records = stream_messages(spark, source, **run.source_options)
-    scores = score_stream(messages.decode(records), windowing)
-    return [run.start("scores", scores, store_and_alert), start_quarantine(records, quarantine, run)]
+    return _start(spark, source, store_and_alert, quarantine, run, windowing)

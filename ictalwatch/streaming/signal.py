@@ -12,7 +12,8 @@ from ictalwatch.schemas import SERIES
 from ictalwatch.settings import WINDOWING, Windowing
 from ictalwatch.sinks.tables import Table, by_day, by_time_block
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.runner import AppendOnce, Run, collect_locally
+from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
+from ictalwatch.streaming.runner import AppendOnce, Run
 from ictalwatch.streaming.scoring import start_quarantine
 
 
@@ -34,7 +35,8 @@ def start_window_counts(
         .withColumn("event_time", clock.to_zoned("ingest_time"))
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .groupBy(*SERIES, F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
-        .agg(F.max("instr_time").alias("instr_time"), F.count("*").cast("int").alias("num_datapoints"))
+        .agg(F.max("time_us").alias("time_us"), F.count("*").cast("int").alias("num_datapoints"))
+        .withColumn("instr_time", clock.from_epoch_micros("time_us"))
         .withColumn("window_end", clock.from_zoned("window.end"))
         .withColumn("is_complete", F.col("num_datapoints") >= windowing.min_samples)
     )
@@ -73,7 +75,8 @@ def start_sessions(
         )
     )
     table = session_table(spark, target)
-    return [run.start("sessions", sessions.select(table.columns), AppendOnce(table))]
+    with batched_by_rows(spark):
+        return [run.start("sessions", sessions.select(table.columns), AppendOnce(table))]
 
 
 def archive_table(spark: SparkSession, path: str) -> Table:

@@ -9,7 +9,7 @@ from ictalwatch.operators import messages
 from ictalwatch.plans.registry import QUERIES
 from ictalwatch.sinks.store import FolderStore
 from tests import brute_force as brute
-from tests.awkward_tables import LABELS, edf_file
+from tests.awkward_tables import LABELS, csv_line, edf_file
 from tests.support import assert_same, at, rows_of, tuples_of, write_rows
 
 TAPE = edf_file([*LABELS, "ECG"], n_records=30, per_record=8, rhythm=50)
@@ -32,10 +32,9 @@ def exported(home, run):
     # The second file is cut on purpose.
     for name, content in {"a_1.edf": TAPE, "a_2.edf": TAPE[:-1]}.items():
         (home / "edf/a" / name).write_bytes(content)
-    requests = [(number, "a", str(number), "2") for number in (1, 2, 3)]
-    write_rows(home / "requests", requests, schemas.TABLES["export_requests"])
+    (home / "requests.csv").write_text("request_id,subject_id,tape,tape_type\n1,a,1,2\n2,a,2,2\n3,a,3,2\n")
     for _ in range(2):
-        run("export --source ~/edf --target ~/csv --requests ~/requests --reports ~/export")
+        run("export --source ~/edf --target ~/csv --requests ~/requests.csv --reports ~/export")
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +47,7 @@ def published(home, run, exported):
 
 @pytest.fixture(scope="module")
 def direct_scores(spark, home, run, published):
-    inputs = "--source ~/edf --requests ~/requests --replays ~/replays"
+    inputs = "--source ~/edf --requests ~/requests.csv --replays ~/replays"
     run(f"score-recordings {inputs} --store ~/direct --reports ~/scoring {GATE}")
     scores = spark.read.parquet(str(home / "direct")).withColumnRenamed("window_end", "ingest_time")
     assert not scores.where("abnormality_indicator != 0").isEmpty()
@@ -62,11 +61,25 @@ def test_export_writes_whole_files_and_explains_refusals(spark, home, exported):
     assert tuples_of(refused) == [("2", "truncated"), ("3", "no_file")]
 
 
-def test_each_replay_is_published_once_and_in_order(spark, home, published):
+def times_by_key(spark, log) -> list[list]:
+    """Each series' instrument times in the order of their offsets."""
     times = defaultdict(list)
-    for sample in rows_of(messages.decode(spark.read.parquet(str(home / "log"))).orderBy("msg_offset")):
+    for sample in rows_of(messages.decode(spark.read.parquet(str(log))).orderBy("msg_offset")):
         times[sample["topic_partition"], sample["channel"]].append(sample["instr_time"])
-    assert list(times.values()) == [[at(start + n / 8) for start in (0, 100) for n in range(240)]] * 23
+    return list(times.values())
+
+
+def test_each_replay_is_published_once_and_in_order(spark, home, published):
+    assert times_by_key(spark, home / "log") == [[at(start + n / 8) for start in (0, 100) for n in range(240)]] * 23
+
+
+def test_scheduled_tapes_are_published_as_one_session(spark, home, run):
+    (home / "short/b").mkdir(parents=True)
+    for tape in range(30):
+        (home / f"short/b/b_{tape}.csv").write_text(f"header\n{csv_line(0)}\n{csv_line(255 / 256)}\n")
+    run(f"schedule --source ~/short --start {at(0).isoformat()} --target ~/schedule")
+    run("publish --source ~/short --target ~/session --replays ~/schedule --reports ~/publish")
+    assert times_by_key(spark, home / "session") == [[at(n + part) for n in range(30) for part in (0, 255 / 256)]] * 23
 
 
 def test_published_messages_score_like_the_recordings(spark, home, run, direct_scores):
