@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions.arrays import per_signal
 from ictalwatch.operators import evaluation, scores
+from ictalwatch.operators.layout import join_salted
 from ictalwatch.operators.sequences import magnitude_block
 from ictalwatch.session import materialize
 
@@ -41,6 +42,7 @@ def _fit_histogram(score: np.ndarray, is_positive: list[bool], count: list[int])
 
 
 def _first_guess(windows: DataFrame, bins_per_doubling: int) -> DataFrame:
+    """The starting state per channel: a ``curve`` (intercept ``a``, slope ``b``) fitted to its histogram."""
     bins = windows.groupBy("channel", "is_positive", magnitude_block("score", bins_per_doubling)).agg(
         F.avg("score").alias("score"), F.count("*").alias("count")
     )
@@ -57,7 +59,7 @@ def _newton_step(windows: DataFrame, state: DataFrame) -> DataFrame:
     log_loss = "greatest(-margin, 0) + log1p(exp(-abs(margin)))"
     # The loss, its gradient g and its Hessian h, by the intercept a and the slope b.
     sums = (
-        windows.join(state, "channel")
+        join_salted(windows, state, ["channel"], by="score")
         .selectExpr("*", "double(score) AS x", f"{margin} AS margin")
         .selectExpr("*", "1 / (1 + exp(margin)) AS miss")
         .selectExpr("*", "IF(is_positive, -miss, miss) AS error", "miss * (1 - miss) AS weight")

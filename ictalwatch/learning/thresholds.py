@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions.arrays import per_signal
 from ictalwatch.operators import evaluation, scores
-from ictalwatch.operators.layout import unpack_once
+from ictalwatch.operators.layout import join_salted, unpack_once
 from ictalwatch.operators.sequences import magnitude_block, with_running_sum
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
@@ -53,6 +53,7 @@ def subject_thresholds(analysis: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _clip(values: np.ndarray, n_sigmas: float) -> tuple[int, int, int, float, float]:
+    """One series' numbers of scores, kept scores and passes, and the kept scores' mean and standard deviation."""
     kept, n_passes = np.sort(values), 0
     while kept[0] < kept[-1]:
         mean, stddev = kept.mean(), kept.std(ddof=1)
@@ -87,7 +88,7 @@ def _clip_across_cluster(windows: DataFrame, n_sigmas: float) -> DataFrame:
     )
     while not (changing := state.where("changing")).isEmpty():
         remaining = (
-            values.join(changing, list(SERIES))
+            join_salted(values, changing, SERIES, by="score")
             .where(f"score BETWEEN kept.low AND kept.high AND abs(score - kept.mean) <= {n_sigmas}D * kept.stddev")
             .groupBy(*SERIES)
             .agg(summary.alias("next"))
@@ -126,8 +127,8 @@ def resting_baselines(
     if long_series.isEmpty():
         baselines = _clip_in_tasks(windows, n_sigmas)
     else:
-        short = _clip_in_tasks(windows.join(long_series, list(SERIES), "left_anti"), n_sigmas)
-        long = _clip_across_cluster(windows.join(long_series, list(SERIES), "left_semi"), n_sigmas)
+        short = _clip_in_tasks(join_salted(windows, long_series, SERIES, "ingest_time", "left_anti"), n_sigmas)
+        long = _clip_across_cluster(join_salted(windows, long_series, SERIES, "ingest_time", "left_semi"), n_sigmas)
         baselines = short.unionByName(long)
     threshold = F.col("resting_mean") + n_sigmas * F.col("resting_stddev")
     return baselines.where(F.col("n_scored") >= min_scores).withColumn("suggested_threshold", threshold)

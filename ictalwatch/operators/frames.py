@@ -89,25 +89,19 @@ def from_samples(samples: DataFrame, montage: Sequence[str]) -> DataFrame:
 
 def score_replays(frames: DataFrame, montage: Sequence[str], windowing: Windowing = WINDOWING) -> DataFrame:
     """Score each replay alone, on windows of instrument time. Only complete windows are split into channels."""
-    replay = ("replay_id", "subject_id")
-    timed = place_in_time(frames).withColumn("frame", F.col("voltages").cast("array<float>"))
-    fields = ("time_us", "line_no", "frame")
-    frame_panes = panes.by_instrument_time(timed.where("time_us IS NOT NULL"), replay, fields, windowing.hop_s)
-    is_complete = panes.sample_count() >= windowing.min_samples
-    channels = F.transform(
-        F.lit(list(montage)),
-        lambda name, no: F.struct(name, F.when(is_complete, F.transform("samples.frame", lambda frame: frame[no]))),
+    replay, positions = ("replay_id", "subject_id"), range(len(montage))
+    frame = ", ".join(f"float(voltages[{position}]) AS v{position}" for position in positions)
+    timed = place_in_time(frames).where("time_us IS NOT NULL").withColumn("frame", F.expr(f"struct({frame})"))
+    frame_panes = panes.by_instrument_time(timed, replay, ("time_us", "line_no", "frame"), windowing.hop_s)
+    summary = F.struct(
+        panes.last_instr_time().alias("instr_time"),
+        panes.sample_count().alias("num_datapoints"),
+        F.when(panes.sample_count() >= windowing.min_samples, F.col("samples.frame")).alias("complete"),
     )
-    series = (
-        windows.assemble_windows(frame_panes, replay, windowing, _BLOCK_HOPS)
-        .select(
-            *replay,
-            "window_end",
-            panes.last_instr_time().alias("instr_time"),
-            panes.sample_count().alias("num_datapoints"),
-            channels.alias("channels"),
-        )
-        .select("*", F.inline_outer("channels").alias("channel", "voltages"))
+    frame_windows = windows.assemble_windows(frame_panes, replay, windowing, _BLOCK_HOPS)
+    by_channel = F.expr(f"array({', '.join(f'complete.v{position}' for position in positions)})")
+    series = unpack_once(frame_windows, summary, [*replay, "window_end"]).select(
+        "*", F.inline_outer(F.arrays_zip(F.lit(list(montage)), by_channel)).alias("channel", "voltages")
     )
     score = windows.indicator("voltages", windowing)
     return series.select("replay_id", *SERIES, "window_end", "instr_time", score, "num_datapoints")

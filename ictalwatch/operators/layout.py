@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ictalwatch.session import shuffle_partitions
+
 
 def unpack_once(frame: DataFrame, fields: Column, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the fields of a costly struct, which is evaluated once per row.
@@ -27,6 +29,18 @@ def spread(scanned: DataFrame, *keys: str) -> DataFrame:
     return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """Join to a ``lookup`` of few keys, any of which may hold most ``rows``.
+
+    Spark broadcasts the lookup if it measures it to be small. Otherwise each key's rows are still dealt to all
+    tasks, by the hash of the column ``by``, and meet a copy of the lookup's row there.
+    """
+    n_salts = shuffle_partitions(rows.sparkSession)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(by), F.lit(n_salts)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Yield the frame's rows, kept for several actions. Their lineage stays, so lost blocks are computed again.

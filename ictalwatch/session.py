@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Rows here are costly for their size (they get scored, or open a file per day), so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A join on a busy subject is split up even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task fills this many panes in memory, about 100 MB, before it falls back to sorting its samples.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Open windows hold every sample, which is too much for the heap.
