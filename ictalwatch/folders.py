@@ -26,9 +26,11 @@ class Folder:
         return self._path.toUri().getRawPath()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at this path."""
         return self._system.isFile(self._path)
 
     def names(self) -> list[str]:
@@ -40,6 +42,7 @@ class Folder:
         return len(self._system.globStatus((self / pattern)._path) or ())
 
     def create(self) -> Folder:
+        """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
         return self
 
@@ -48,5 +51,6 @@ class Folder:
         self._system.create(self._path).close()
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder. The target must not exist."""
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"can't move {self} to {target}")

@@ -23,6 +23,7 @@ def _local_roots(links: pa.Table) -> pa.Table:
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
+        # Hang each link's greater root under its lesser one, then point every node straight at its new root.
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]

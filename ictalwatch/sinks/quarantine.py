@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ictalwatch import schemas
-from ictalwatch.sinks.tables import Table
+from ictalwatch.sinks.tables import Table, by_day
 
 
 def message_quarantine(spark: SparkSession, path: str) -> Table:
-    """Broker records that aren't samples, each with its reason."""
-    return Table(spark, path, schemas.QUARANTINED_MESSAGES, schemas.RECORD_KEY)
+    """Broker records that aren't samples, each with its reason, by day. A batch without any adds no file."""
+    key, day = (*schemas.RECORD_KEY, "broker_time"), by_day("broker_time", "broker_date")
+    return Table(spark, path, schemas.QUARANTINED_MESSAGES, key, day, rebalance=False)
 
 
 def line_quarantine(spark: SparkSession, path: str) -> Table:

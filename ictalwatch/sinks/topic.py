@@ -27,7 +27,7 @@ class LogFolder:
         return self.table.read().select("replay_id").distinct()
 
     def publish(self, messages: DataFrame, replays: DataFrame) -> None:
-        """Append ``messages``, which come in playing order; offsets rise along that order."""
+        """Append the ``messages`` of ``replays``, which come in playing order; offsets rise along that order."""
         last_offset = None if self.table.is_empty() else self.table.read().agg(F.max("msg_offset")).first()[0]
         stamps = {
             "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),

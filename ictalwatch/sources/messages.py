@@ -29,6 +29,7 @@ class Topic(NamedTuple):
 
     @property
     def read_options(self) -> dict[str, str]:
+        """The connector's options for subscribing to the topic."""
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
 
     @property

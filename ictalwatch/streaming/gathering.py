@@ -23,6 +23,7 @@ def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # A stable sort brings each key's rows together in their order, and a list starts wherever the key changes.
             codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
             order = np.lexsort(codes)
             starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))

@@ -69,6 +69,8 @@ def replay_in_arrival_order(
     carries the watermark that it met on arrival and stays out of the windows that this had closed. The result is
     what a job with very short batches would have stored, whatever ``n_deliveries`` is; raise that to keep less state.
     """
+    if n_deliveries < 2:
+        raise ValueError("a replay in arrival order takes at least two deliveries")
     spark, run = records.sparkSession, Run(f"{workspace}/checkpoint")
     marks = materialize(lateness.late_marks(records, windowing).drop("broker_time"))
     marked = records.join(marks, list(schemas.RECORD_KEY), "left")

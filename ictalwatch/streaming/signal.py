@@ -18,7 +18,10 @@ from ictalwatch.streaming.scoring import start_quarantine
 
 
 def window_count_table(spark: SparkSession, path: str) -> Table:
-    """Partitions are five minutes long, so a batch rewrites little besides the open windows."""
+    """The table that ``start_window_counts`` keeps.
+
+    Partitions are five minutes long, so a batch rewrites little besides the open windows.
+    """
     schema = (
         "subject_id STRING, channel STRING, window_end TIMESTAMP_NTZ, instr_time TIMESTAMP_NTZ, "
         "num_datapoints INT, is_complete BOOLEAN"
@@ -80,9 +83,10 @@ def start_sessions(
 
 
 def archive_table(spark: SparkSession, path: str) -> Table:
-    """Files are sorted by time, so the search for a batch's resends skips all but the newest row groups.
+    """The table that ``start_archive`` appends to.
 
-    A batch covers a day or two and is already spread evenly, so its samples are written from where they are.
+    Files are sorted by time, so the search for a batch's resends skips all but the newest row groups. A batch covers
+    a day or two and is already spread evenly, so its samples are written from where they are.
     """
     schema = "subject_id STRING, channel STRING, instr_time TIMESTAMP_NTZ, ingest_time TIMESTAMP_NTZ, voltage FLOAT"
     day = by_day("instr_time", "instr_date")

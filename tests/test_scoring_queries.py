@@ -5,9 +5,14 @@ from datetime import timedelta
 
 import pytest
 
+from ictalwatch import schemas
+from ictalwatch.operators import windows
+from ictalwatch.operators.messages import decode
 from ictalwatch.plans import messages, sql, store, streams
+from ictalwatch.streaming.replay import replay_in_arrival_order
 from tests import brute_force as brute
-from tests.support import assert_same, at, run_sql, stated
+from tests.awkward_tables import message
+from tests.support import assert_same, at, frame, run_sql, stated
 
 
 def scored(data_dir: str, windowed_samples: str) -> list[tuple]:
@@ -136,3 +141,16 @@ def test_stream_monitoring_sessions(spark, data_dir, samples, watermark):
         sessions[-1][3].append(channel)
     expected = [(*row[:3], len(row[3]), len(set(row[3]))) for row in sessions if at(16, row[2]) <= watermark]
     assert_same(streams.stream_monitoring_sessions(spark, data_dir), expected)
+
+
+def test_late_samples_are_dropped_alike_however_the_log_is_delivered(spark, tmp_path):
+    # Every tenth record is stamped up to 24 seconds before those around it.
+    records = [message(n, n - (n % 25 if n % 10 == 9 else 0), partition=n % 3) for n in range(30, 150)]
+    log = frame(spark, records, schemas.MESSAGES)
+    few, many = (
+        replay_in_arrival_order(log, str(tmp_path / f"store{count}"), str(tmp_path / f"replay{count}"), count)
+        for count in (2, 5)
+    )
+    assert_same(many, few.toArrow())
+    complete = windows.score_windows(windows.sliding_windows(decode(log)))
+    assert not few.exceptAll(complete).isEmpty()
