@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are separated by ASCII white space only.
-BLANK = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the ASCII space and the five characters from tab to carriage return.
+_WORD = r"\S+"
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -16,8 +15,8 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def words(text: Column | str = "text") -> Column:
-    """The words of a text; none if it is null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The words of a text, between ASCII white space; none if it is null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

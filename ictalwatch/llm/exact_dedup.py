@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ictalwatch.llm.documents import BLANK, whole_text
+from ictalwatch.llm.documents import whole_text
 from ictalwatch.session import materialize
 
 BUCKET_BYTES = 16 << 20
@@ -28,8 +28,8 @@ _RECORD_OVERHEAD_BYTES = 256
 # However long its texts are, a bucket takes this many records, so that every level makes headway.
 _LEAST_RECORDS = 16
 _MAX_LEVELS = 16
-# Any run of white space but a single space, which needs no replacing.
-_IRREGULAR_BLANKS = rf"{BLANK}{{2,}}|[\x09-\x0D]"
+# Any run of ASCII white space but a single space, which needs no replacing.
+_IRREGULAR_BLANKS = re.compile(r"\s(?:\s+|(?<! ))", re.ASCII)
 
 
 def _sha256(text: Column) -> Column:
@@ -50,7 +50,7 @@ def find_copies(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
-        digest(F.regexp_replace(whole_text(), _IRREGULAR_BLANKS, " ")).alias("digest"),
+        digest(F.regexp_replace(whole_text(), _IRREGULAR_BLANKS.pattern, " ")).alias("digest"),
         F.lit(True).alias("kept"),
     )
     return _deduplicate(records, bucket_bytes, level=0)
@@ -106,7 +106,7 @@ def _merge_equal_texts(bucket: pa.Table) -> pa.Table:
 
     def are_equal(*records: int) -> bool:
         one, other = (texts[record].as_py().decode(errors="replace") for record in records)
-        return one == other or re.sub(_IRREGULAR_BLANKS, " ", one) == re.sub(_IRREGULAR_BLANKS, " ", other)
+        return one == other or _IRREGULAR_BLANKS.sub(" ", one) == _IRREGULAR_BLANKS.sub(" ", other)
 
     slots: list[int | None] = [None] * (2 * len(bucket))
     keeper = np.empty(len(bucket), np.int64)
