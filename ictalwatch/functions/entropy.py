@@ -103,15 +103,16 @@ def entropy_of(signal: np.ndarray, order: int = ORDER, radius_share: float = RAD
 def entropy_estimate_of(signal: np.ndarray, n_probes: int) -> float:
     """The entropy of one signal, with the mean over all runs replaced by that over ``n_probes`` of them."""
     n_runs, run_length = len(signal) - ORDER, ORDER + 1
-    if n_runs <= n_probes * run_length or signal.min() == signal.max():
-        return entropy_of(signal)
+    if signal.min() == signal.max():
+        return 0.0
     # One run from each equal part of the signal; a fixed stride could fall in step with a rhythm.
-    edges = np.linspace(0, n_runs, n_probes + 1).astype(int)
+    edges = np.linspace(0, n_runs, min(n_probes, n_runs) + 1).astype(int)
     starts = np.random.default_rng(n_runs).integers(edges[:-1], edges[1:])
-    probes = (starts[:, None] + np.arange(run_length)).ravel()
+    # The last of the shorter runs begins no longer one, so it is probed by itself.
+    probes = np.append(starts[:, None] + np.arange(run_length), np.arange(n_runs, len(signal)))
     counts = _match_counts(signal, RADIUS_SHARE * signal.std(ddof=1), range(ORDER, ORDER + 2), probes)
-    shorter, longer = (count[::run_length] for count in counts.values())
-    return np.log(shorter / (n_runs + 1)).mean() - np.log(longer / n_runs).mean()
+    shorter, longer = (np.log(count[::run_length] / (len(signal) - length + 1)) for length, count in counts.items())
+    return (shorter[:-1].mean() * n_runs + shorter[-1]) / (n_runs + 1) - longer.mean()
 
 
 def approximate_entropy(signal: Column | str, order: int = ORDER, radius_share: float = RADIUS_SHARE) -> Column:
@@ -127,6 +128,6 @@ def entropies_by_order(signal: Column | str, orders: Sequence[int], radius_share
 def entropy_estimate(signal: Column | str, n_probes: int = 1024) -> Column:
     """The entropy at a cost about linear in the length: ``n_probes`` runs are each matched against the whole signal.
 
-    Signals that are too short to gain from this get the exact value.
+    A signal with no more runs than that has all of them probed, which gives the exact value.
     """
     return per_signal(entropy_estimate_of, "double", signal, F.lit(n_probes))

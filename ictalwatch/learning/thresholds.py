@@ -1,17 +1,12 @@
-"""Alert thresholds learned from the stored scores: with labels per subject, and without labels per series."""
+"""Alert thresholds learned from the stored scores and reviewed seizures, per subject."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ictalwatch.functions.arrays import per_signal
 from ictalwatch.operators import evaluation, scores
-from ictalwatch.operators.layout import join_salted, unpack_once
 from ictalwatch.operators.sequences import magnitude_block, with_running_sum
-from ictalwatch.schemas import SERIES
-from ictalwatch.session import materialize
 
 
 def subject_thresholds(analysis: DataFrame, notes: DataFrame) -> DataFrame:
@@ -50,85 +45,3 @@ def subject_thresholds(analysis: DataFrame, notes: DataFrame) -> DataFrame:
             "best.true_neg / n_negative AS specificity",
         )
     )
-
-
-def _clip(values: np.ndarray, n_sigmas: float) -> tuple[int, int, int, float, float]:
-    """One series' numbers of scores, kept scores and passes, and the kept scores' mean and standard deviation."""
-    kept, n_passes = np.sort(values), 0
-    while kept[0] < kept[-1]:
-        mean, stddev = kept.mean(), kept.std(ddof=1)
-        inside = kept[np.abs(kept - mean) <= n_sigmas * stddev]
-        if len(inside) == len(kept):
-            return len(values), len(kept), n_passes, mean, stddev
-        kept, n_passes = inside, n_passes + 1
-    return len(values), len(kept), n_passes, kept[0], 0.0
-
-
-def _clip_in_tasks(windows: DataFrame, n_sigmas: float) -> DataFrame:
-    """For series known to be short: gather each one's scores and run all its passes in one go."""
-    returns = "struct<n_scored: bigint, n_kept: bigint, n_rounds: int, resting_mean: double, resting_stddev: double>"
-    gathered = windows.groupBy(*SERIES).agg(F.collect_list("score").alias("scores"))
-    return unpack_once(gathered, per_signal(_clip, returns, "scores", F.lit(n_sigmas)), SERIES)
-
-
-def _clip_across_cluster(windows: DataFrame, n_sigmas: float) -> DataFrame:
-    """For series of any length: each pass is one aggregation over the series that are still changing.
-
-    What remains of a series is always a range of scores, so the state between passes is one row per series.
-    """
-    values = materialize(windows.select(*SERIES, F.col("score").cast("double")))
-    summary = F.expr(
-        """struct(count(*) AS n, min(score) AS low, max(score) AS high, avg(score) AS mean,
-            IF(min(score) = max(score), 0D, stddev_samp(score)) AS stddev)"""
-    )
-    state = materialize(
-        values.groupBy(*SERIES)
-        .agg(summary.alias("kept"))
-        .selectExpr("*", "kept.n AS n_scored", "0 AS n_rounds", "kept.stddev > 0 AS changing")
-    )
-    while not (changing := state.where("changing")).isEmpty():
-        remaining = (
-            join_salted(values, changing, SERIES, by="score")
-            .where(f"score BETWEEN kept.low AND kept.high AND abs(score - kept.mean) <= {n_sigmas}D * kept.stddev")
-            .groupBy(*SERIES)
-            .agg(summary.alias("next"))
-        )
-        state = materialize(
-            state.join(remaining, list(SERIES), "left").selectExpr(
-                *SERIES,
-                "IF(next.n < kept.n, next, kept) AS kept",
-                "n_scored",
-                "n_rounds + IF(next.n < kept.n, 1, 0) AS n_rounds",
-                "coalesce(next.n < kept.n AND next.stddev > 0, false) AS changing",
-            )
-        )
-    return state.selectExpr(
-        *SERIES,
-        "n_scored",
-        "kept.n AS n_kept",
-        "n_rounds",
-        "kept.mean AS resting_mean",
-        "kept.stddev AS resting_stddev",
-    )
-
-
-def resting_baselines(
-    analysis: DataFrame, n_sigmas: float = 3.0, min_scores: int = 10, max_scores_per_task: int = 250_000
-) -> DataFrame:
-    """Each series' resting level and a threshold above it, by discarding outlying scores until none is left.
-
-    Series with more than ``max_scores_per_task`` stored rows are never gathered in one task; they get the same
-    answer from repeated aggregations.
-    """
-    if n_sigmas < 1:
-        raise ValueError("below one standard deviation, a pass could discard every score")
-    windows = scores.scored_windows(analysis)
-    long_series = materialize(analysis.groupBy(*SERIES).count().where(F.col("count") > max_scores_per_task))
-    if long_series.isEmpty():
-        baselines = _clip_in_tasks(windows, n_sigmas)
-    else:
-        short = _clip_in_tasks(join_salted(windows, long_series, SERIES, "ingest_time", "left_anti"), n_sigmas)
-        long = _clip_across_cluster(join_salted(windows, long_series, SERIES, "ingest_time", "left_semi"), n_sigmas)
-        baselines = short.unionByName(long)
-    threshold = F.col("resting_mean") + n_sigmas * F.col("resting_stddev")
-    return baselines.where(F.col("n_scored") >= min_scores).withColumn("suggested_threshold", threshold)

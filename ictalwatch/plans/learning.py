@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ictalwatch.learning import calibration, clusters, detectors, thresholds
+from ictalwatch.learning import baselines, calibration, clusters, detectors, thresholds
 from ictalwatch.plans.segments import read_segments
 from ictalwatch.plans.store import read_analysis
 from ictalwatch.plans.workspace import Workspace
@@ -24,7 +24,7 @@ def learn_subject_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resting_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' resting level and a threshold for it, found without labels."""
-    return thresholds.resting_baselines(read_analysis(spark, data_dir))
+    return baselines.resting_baselines(read_analysis(spark, data_dir))
 
 
 def indicator_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

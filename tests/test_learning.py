@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ictalwatch import schemas
 from ictalwatch.functions import clock
-from ictalwatch.learning import calibration, clusters, detectors, thresholds
+from ictalwatch.learning import calibration, clusters, detectors
+from ictalwatch.learning.baselines import resting_baselines
 from ictalwatch.plans import learning, segments
 from ictalwatch.plans.workspace import Workspace
 from tests import brute_force as brute
@@ -57,16 +58,19 @@ def test_resting_baseline(spark, data_dir, baselines):
     assert_same(learning.resting_baseline(spark, data_dir), baselines)
 
 
-def test_long_series_get_the_same_baseline_without_being_gathered(spark, data_dir, baselines):
+def test_series_that_outgrow_their_tails_get_the_same_baseline(spark, data_dir, baselines):
     analysis = Workspace(spark, data_dir).table("eeg_analysis")
-    assert_same(thresholds.resting_baselines(analysis, max_scores_per_task=100), baselines)
+    assert_same(resting_baselines(analysis, tail_length=10), baselines)
 
 
-@pytest.mark.parametrize("limit", [5, 1000])
-def test_clipping_can_end_in_equal_scores(spark, limit):
-    rows = [(at(n), at(n), "s", "c", score, 1) for n, score in enumerate([0.125] * 20 + [1.0, 1e3, 1e6])]
-    result = thresholds.resting_baselines(frame(spark, rows, schemas.ANALYSIS), max_scores_per_task=limit)
-    assert tuples_of(result) == [("s", "c", 23, 20, 3, 0.125, 0.0, 0.125)]
+@pytest.mark.parametrize("tail_length", [1, 1000])
+def test_clipping_can_end_in_equal_scores_and_keeps_scores_on_the_bound(spark, tail_length):
+    series = {"equal": [0.125] * 20 + [1.0, 1e3, 1e6], "tied": [0.25] * 17 + [0.25 - 3 / 64, 0.25 + 3 / 64]}
+    rows = [(at(n), at(n), "s", name, score, 1) for name in series for n, score in enumerate(series[name])]
+    assert tuples_of(resting_baselines(frame(spark, rows, schemas.ANALYSIS), tail_length=tail_length)) == [
+        ("s", "equal", 23, 20, 3, 0.125, 0.0, 0.125),
+        ("s", "tied", 19, 19, 0, 0.25, 1 / 64, 0.296875),
+    ]
 
 
 def test_indicator_calibration_is_at_the_minimum(spark, data_dir):

@@ -36,9 +36,11 @@ def test_values_about_one_radius_apart_are_judged_by_their_difference(steps):
 
 
 @pytest.mark.parametrize("rhythm", [0, 10, 200])
-def test_the_estimate_is_close_on_long_signals(rhythm):
+def test_the_estimate_is_close_on_long_signals_and_exact_on_short_ones(rhythm):
     signal = wave(15360, 5, rhythm)
     assert entropy.entropy_estimate_of(signal, 1024) == pytest.approx(entropy.entropy_of(signal), abs=0.05)
+    for short in (signal[:8], signal[:1026]):
+        assert entropy.entropy_estimate_of(short, 1024) == pytest.approx(entropy.entropy_of(short))
 
 
 @examples
