@@ -10,18 +10,19 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch import schemas
-from ictalwatch.jobs import messages, notifications, recordings, store
+from ictalwatch.jobs import dashboards, messages, notifications, recordings, store
 from ictalwatch.plans.registry import QUERIES
 from ictalwatch.session import build_session
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
+from ictalwatch.sinks.store import DEFAULT_TABLE, table_definition
 from ictalwatch.sinks.tables import save
 from ictalwatch.sources.tables import montage_names, read_table
-from ictalwatch.streaming import followers, scoring, signal, uploads
+from ictalwatch.streaming import followers, replay, scoring, signal, uploads
 from ictalwatch.streaming.runner import Run, await_all
 
 BATCH_JOBS: dict[str, Callable] = {
@@ -31,6 +32,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "publish": recordings.publish_tapes,
     "score-recordings": recordings.score_recordings,
     "backfill": messages.backfill,
+    "score-backlog": replay.score_backlog,
     "rescore-archive": messages.rescore_archive,
     "evidence-clips": messages.cut_evidence_clips,
     "load-store": store.load_store,
@@ -38,6 +40,13 @@ BATCH_JOBS: dict[str, Callable] = {
     "merge-into-store": store.merge_into_store,
     "notify": notifications.notify_observers,
 }
+# These return rows, which are shown or written to --output.
+READING_JOBS: dict[str, Callable] = {
+    "read-scores": dashboards.read_scores,
+    "shift-dashboards": dashboards.shift_dashboards,
+    "subject-dashboard": dashboards.subject_dashboard,
+    "reconcile": recordings.reconcile_archive,
+}
 STREAMING_JOBS: dict[str, Callable] = {
     "score": scoring.start_scoring,
     "score-and-alert": scoring.start_scoring_with_alerts,
@@ -45,12 +54,16 @@ STREAMING_JOBS: dict[str, Callable] = {
     "window-counts": signal.start_window_counts,
     "sessions": signal.start_sessions,
     "rule-alerts": followers.start_rule_alerts,
+    "pages": followers.start_pages,
     "transitions": followers.start_transitions,
     "latest-state": followers.start_latest_state,
     "hourly-rollup": followers.start_hourly_rollup,
     "export-uploads": uploads.start_export,
     "screen-uploads": uploads.start_screening,
 }
+JOBS = STREAMING_JOBS | BATCH_JOBS | READING_JOBS
+
+_OUTPUT_HELP = "table to write the result to; without it the first rows are shown"
 
 # The parameters that take a DataFrame, and the kind of table to read for each.
 _TABLE_PARAMETERS = {
@@ -84,7 +97,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    name = parameter.name
+    name, is_required = parameter.name, parameter.default is parameter.empty
     if name == "run":
         command.add_argument("--checkpoint", required=True, help="folder in which the job keeps its progress")
         command.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
@@ -94,14 +107,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument(_flag(setting), type=int, default=default, help="default: %(default)s")
     elif name == "threshold":
         command.add_argument("--threshold", type=float, default=parameter.default, help="default: %(default)s")
-    elif name == "start":
-        command.add_argument("--start", type=datetime.fromisoformat, required=True, help="UTC, as 2024-03-01T08:00")
+    elif isinstance(parameter.default, int):
+        command.add_argument(_flag(name), type=int, default=parameter.default, help="default: %(default)s")
+    elif name in ("start", "end"):
+        command.add_argument(_flag(name), type=datetime.fromisoformat, required=is_required, help="UTC: 2024-03-01T08:00")
     elif name == "montage":
         command.add_argument("--montage", help="table of channel names; default: the standard montage")
     elif name in _TABLE_PARAMETERS:
         command.add_argument(_flag(name), required=True, help=f"Parquet or .csv table like {_TABLE_PARAMETERS[name]}")
     else:
-        command.add_argument(_flag(name), required=parameter.default is parameter.empty)
+        command.add_argument(_flag(name), required=is_required)
 
 
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
@@ -121,15 +136,21 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="ictalwatch", description="EEG seizure monitoring on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in (STREAMING_JOBS | BATCH_JOBS).items():
+    for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in _parameters(job):
             _add_option(command, parameter)
+        if name in READING_JOBS:
+            command.add_argument("--output", help=_OUTPUT_HELP)
+    definition = commands.add_parser("store-definition", help="Print the PostgreSQL statements that create a store.")
+    definition.add_argument("--first-day", type=date.fromisoformat, required=True)
+    definition.add_argument("--last-day", type=date.fromisoformat, required=True)
+    definition.add_argument("--table", default=DEFAULT_TABLE, help="default: %(default)s")
     commands.add_parser("queries", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a folder of tables.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input table")
-    query.add_argument("--output", help="table to write the result to; without it the first rows are shown")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -140,17 +161,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return
+    if options.command == "store-definition":
+        print(table_definition(options.first_day, options.last_day, options.table), end="")
+        return
 
     spark = build_session(f"ictalwatch {options.command}")
     if options.command == "query":
         _deliver(QUERIES[options.name](spark, options.data), options.output)
         return
 
-    job = (STREAMING_JOBS | BATCH_JOBS)[options.command]
+    job = JOBS[options.command]
     names = [parameter.name for parameter in _parameters(job)]
     outcome = job(spark, **{name: _argument(spark, name, options) for name in names})
     if options.command in STREAMING_JOBS:
         await_all(outcome)
+    elif options.command in READING_JOBS:
+        _deliver(outcome, options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

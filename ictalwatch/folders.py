@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,6 @@ class Folder:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(unqualified)
@@ -18,7 +19,9 @@ class Folder:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def uri_path(self) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.functions import clock
 from ictalwatch.operators import alerts, messages, panes, windows
-from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES
 from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
@@ -52,8 +51,6 @@ def rescore_archive(spark: SparkSession, archive: str, target: str, windowing: W
 def cut_evidence_clips(
     spark: SparkSession, log: str, target: str, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
 ) -> DataFrame:
-    """Score the log, and write the raw signal behind every run of alerts to ``target``. The log is decoded once."""
-    samples = messages.decode(read_messages(spark, log))
-    with cached(panes.by_ingest_time(samples, windowing.hop_s)) as signal:
-        scores = materialize(windows.score_windows(windows.assemble_windows(signal, SERIES, windowing), windowing))
-        return save(alerts.evidence_clips(scores, signal, threshold, windowing), target)
+    """Score the log, and write the raw signal behind every run of alerts to ``target``."""
+    scores = materialize(score_log(spark, log, windowing))
+    return save(alerts.evidence_clips(scores, read_messages(spark, log), threshold, windowing), target)

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import edf, frames, messages, signal_csv, tapes
-from ictalwatch.operators.catalog import back_to_back, tapes_only
-from ictalwatch.operators.layout import spread
+from ictalwatch.operators import catalog, edf, frames, messages, signal_csv, tapes
+from ictalwatch.operators.catalog import tapes_only
+from ictalwatch.operators.layout import sent_to_bulk, spread
 from ictalwatch.schemas import PIECE_KEY, SERIES, TAPE_KEY
-from ictalwatch.session import materialize
+from ictalwatch.session import materialize, scratch_folder
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
 from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import write_tapes
-from ictalwatch.sinks.tables import by_day, save
+from ictalwatch.sinks.tables import Table, by_day, save
 from ictalwatch.sinks.topic import open_target
 from ictalwatch.sources.recordings import read_recordings
 
@@ -54,18 +54,56 @@ def score_recordings(
 ) -> DataFrame:
     """Score every replay of the requested EDF recordings into ``store``, as exporting and replaying them would.
 
-    ``reports/refused`` lists the requested tapes that can't be exported or don't fill the montage.
+    ``reports/refused`` lists the requested tapes that can't be exported or don't fill the montage, and
+    ``reports/beyond_calendar`` the frames, by replay, path and line, whose time no timestamp can hold.
     """
     files = edf.inspect(read_recordings(spark, source, "edf"))
     exports = tapes.require_full_montage(tapes.plan_exports(files, requests))
-    save(tapes.refused_requests(exports, requests), f"{reports}/refused")
-
-    pieces = edf.cut(exports.where("status = 'exported'"))
-    replayed = tapes.exported_frames(frames.per_replay(pieces, replays), frames.REPLAY_COLUMNS)
-    scores = frames.score_replays(replayed, montage, windowing)
+    exports = exports.withColumn("runs_far", F.col("n_records") * F.col("record_seconds") >= signal_csv.FAR_S)
+    headers = materialize(exports.select("file_path", "status", "edf_status", "runs_far"))
+    save(tapes.refused_requests(headers, requests), f"{reports}/refused")
+
+    def replayed(chosen: DataFrame, *carried: str) -> DataFrame:
+        pieces = edf.cut(chosen.where("status = 'exported'"))
+        return tapes.exported_frames(frames.per_replay(pieces, replays), [*frames.REPLAY_COLUMNS, *carried])
+
+    if not headers.where("runs_far").isEmpty():
+        overflowing = frames.place_in_time(replayed(exports.where("runs_far"), "file_path")).where("time_us IS NULL")
+        report = Table(spark, f"{reports}/beyond_calendar", "replay_id BIGINT, file_path STRING, line_no BIGINT")
+        report.append_missing(overflowing)
+    scores = frames.score_replays(replayed(exports), montage, windowing)
     return save(scores, store, by_day("instr_time", "instr_date"), sort=(*SERIES, "instr_time"))
 
 
+def reconcile_archive(
+    spark: SparkSession,
+    edf_source: str,
+    csv_source: str,
+    requests: DataFrame,
+    replays: DataFrame,
+    reports: str,
+    subject: str | None = None,
+) -> DataFrame:
+    """Show where each tape is stuck between upload and replay, as ``catalog.reconcile`` describes.
+
+    ``reports/strays`` lists the files that belong to no tape. For a ``subject``, only its folders are opened.
+    """
+    if subject is not None:
+        requests, replays = (table.where(F.col("subject_id") == subject) for table in (requests, replays))
+    inspected = edf.inspect(read_recordings(spark, edf_source, "edf", subject))
+    edf_files = tapes.count_frames(tapes.require_full_montage(tapes.plan_exports(inspected, requests)))
+    pieces = spread(signal_csv.cut(read_recordings(spark, csv_source, "csv", subject)), *PIECE_KEY)
+    csv_files = materialize(catalog.with_tape(signal_csv.audit(pieces).select("file_path", "n_frames"), "csv"))
+
+    edf_strays, csv_strays = (
+        files.where("subject_id IS NULL").select(F.lit(kind).alias("source"), "file_path")
+        for kind, files in (("edf", edf_files), ("csv", csv_files))
+    )
+    save(edf_strays.union(csv_strays), f"{reports}/strays")
+    edf_tapes, csv_tapes = (files.where("subject_id IS NOT NULL") for files in (edf_files, csv_files))
+    return catalog.reconcile(edf_tapes, csv_tapes, requests, replays)
+
+
 def _csv_pieces(spark: SparkSession, source: str) -> DataFrame:
     return spread(signal_csv.cut(tapes_only(read_recordings(spark, source, "csv"), "csv")), *PIECE_KEY)
 
@@ -75,17 +113,18 @@ def audit_csv_files(spark: SparkSession, source: str) -> DataFrame:
     return signal_csv.audit(_csv_pieces(spark, source))
 
 
-def schedule_replays(spark: SparkSession, source: str, start: datetime, target: str) -> DataFrame:
+def schedule_replays(spark: SparkSession, source: str, start: datetime, target: str, reports: str) -> DataFrame:
     """Write a table of replays that plays each subject's signal CSV files back to back, from ``start`` on.
 
     A replay's id depends only on its file and ``start``, so scheduling and publishing again repeats nothing.
+    ``reports/irregular`` lists the tapes that take no time, and those ``beyond_calendar``, which alone get no replay.
     """
-    replays = back_to_back(audit_csv_files(spark, source)).select(
-        F.xxhash64("file_path", clock.instant(start)).alias("replay_id"),
-        *TAPE_KEY,
-        (clock.instant(start) + clock.micros("offset_us")).alias("started_at"),
-    )
-    return save(replays, target)
+    started_at = clock.from_epoch_micros(F.try_add(clock.epoch_micros(clock.instant(start)), "offset_us"))
+    planned = catalog.back_to_back(audit_csv_files(spark, source)).withColumn("started_at", started_at)
+    status = F.when(F.col("started_at").isNull(), "beyond_calendar").otherwise(F.col("status"))
+    save(planned.select("file_path", status.alias("status")).where("status != 'ok'"), f"{reports}/irregular")
+    replay_id = F.xxhash64("file_path", clock.instant(start)).alias("replay_id")
+    return save(planned.where("started_at IS NOT NULL").select(replay_id, *TAPE_KEY, "started_at"), target)
 
 
 def load_frames(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
@@ -103,21 +142,35 @@ def publish_tapes(
     reports: str,
     subject: str | None = None,
     montage: Sequence[str] = STANDARD_MONTAGE,
+    replays_per_shipment: int = 10_000,
 ) -> None:
     """Publish the replays of signal CSV files as sample messages to ``target``, a topic or a folder, unpaced.
 
-    Each key's messages keep the order of file path, replay and line. Replays that were published before are
-    skipped. Lines that aren't frames go to ``reports/quarantine``.
+    Each key's messages keep the order of file path, replay and line. Replays go out in shipments that are recorded one
+    by one, so a rerun repeats one shipment at most. Lines that can't be played go to ``reports/quarantine``.
     """
-    files = tapes_only(read_recordings(spark, source, "csv"), "csv")
-    if subject is not None:
-        files = files.where(F.col("file_path").startswith(f"{subject}/"))
-    line_quarantine(spark, f"{reports}/quarantine").append_missing(signal_csv.bad_lines(signal_csv.cut(files)))
+    files = tapes_only(read_recordings(spark, source, "csv", subject), "csv")
+    unplayable = frames.unplayable_lines(signal_csv.cut(files), replays)
+    line_quarantine(spark, f"{reports}/quarantine").append_missing(unplayable)
 
     sink = open_target(spark, target, ledger=f"{reports}/published")
     unpublished = replays.join(sink.published_replays(), "replay_id", "left_anti")
     pending = materialize(files.select("file_path", *TAPE_KEY).join(unpublished, list(TAPE_KEY)))
-    # Whole files are put in order, and lines and channels are unfolded afterwards, which keeps that order.
-    in_order = signal_csv.cut(frames.in_playing_order(files, pending))
-    timed = frames.place_in_time(signal_csv.frames(in_order, ["file_path", *frames.REPLAY_COLUMNS]))
-    sink.publish(messages.encode(timed, montage), pending)
+    for shipped_files, shipped in _shipments(files, pending, replays_per_shipment):
+        # Whole files are put in order, and lines and channels are unfolded afterwards, which keeps that order.
+        in_order = signal_csv.cut(frames.in_playing_order(shipped_files, shipped))
+        timed = frames.place_in_time(signal_csv.frames(in_order, ["file_path", *frames.REPLAY_COLUMNS]))
+        sink.publish(messages.encode(timed.where("time_us IS NOT NULL"), montage), shipped)
+
+
+def _shipments(files: DataFrame, replays: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The files and the replays of each shipment. Several shipments get a folder each, so none reads another's files."""
+    if replays.count() <= size:
+        yield files, replays
+        return
+    spark, numbers = files.sparkSession, materialize(catalog.in_shipments(replays, size))
+    folder = scratch_folder(spark, "shipments")
+    files.join(sent_to_bulk(numbers), "file_path").write.partitionBy("shipment").parquet(folder)
+    for (number,) in sorted(numbers.select("shipment").distinct().collect()):
+        shipped_files = spark.read.parquet(f"{folder}/shipment={number}")
+        yield shipped_files, replays.join(shipped_files, "file_path", "left_semi")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import panes
+from ictalwatch.operators import messages, panes
 from ictalwatch.operators.sequences import changes, runs
 from ictalwatch.schemas import SERIES, WINDOW_KEY
+from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 
 
@@ -85,11 +86,12 @@ def multi_channel_events(alerts: DataFrame, min_channels: int = 3, windowing: Wi
 
 
 def evidence_clips(
-    scores: DataFrame, signal: DataFrame, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
+    scores: DataFrame, records: DataFrame, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
 ) -> DataFrame:
     """The raw signal behind freshly scored windows that alert. Alerts whose windows overlap or touch share one clip.
 
-    ``signal`` comes from ``panes.by_ingest_time``. Clips begin and end on pane bounds, so panes are found by key.
+    Only the clips' own spans of the log's ``records`` are decoded. A clip is put in order pane by pane, and then
+    gathered as bare voltages.
     """
     size, hop = clock.seconds(windowing.size_s), clock.seconds(windowing.hop_s)
     alerts = scores.where(F.col("abnormality_indicator") > threshold).selectExpr(
@@ -103,5 +105,8 @@ def evidence_clips(
         "peak_indicator",
     )
     wanted = clips.withColumn("pane_end", F.explode(F.sequence(F.col("clip_start") + hop, "clip_end", hop)))
-    filled = panes.concatenate(wanted.join(signal, [*SERIES, "pane_end"]).groupBy(clips.columns))
-    return filled.select(*clips.columns, F.col("samples.voltage").alias("voltages"))
+    samples = messages.decode_panes(records, materialize(wanted), windowing.hop_s)
+    # Panes of instrument time never interleave, so they can be put end to end.
+    ordered = panes.by_instrument_time(samples.drop("pane_end"), clips.columns, panes.LOGGED_FIELDS, windowing.hop_s)
+    parts = F.sort_array(F.collect_list(F.struct("pane_end", "samples.voltage")))
+    return ordered.groupBy(clips.columns).agg(F.flatten(parts["voltage"]).alias("voltages"))

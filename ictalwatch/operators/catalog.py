@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from ictalwatch.schemas import TAPE_KEY
 from ictalwatch.session import materialize
 from ictalwatch.settings import SAMPLE_RATE_HZ
 
-_MAX_TAPE_S = 1e8
-
 
 def with_tape(files: DataFrame, file_format: str) -> DataFrame:
     """Add ``subject_id`` and ``tape`` from a path ``S/S_T.<format>``. Both are null for any other path."""
@@ -56,13 +55,62 @@ def back_to_back(audits: DataFrame) -> DataFrame:
     """When each tape begins if a subject's tapes are played one after the other, from ``signal_csv.audit``.
 
     A tape lasts ``length_us``, until one sample period after its last frame, and begins ``offset_us`` after the
-    subject's first. Tapes without frames, or whose clock is negative or runs for years, can't be scheduled.
+    subject's first. Every tape has a row. Its ``status`` is ``ok``, or else says why it takes no time: ``no_frames``,
+    ``negative_clock`` or ``clock_overflow``. A tape that would begin too late for any timestamp is
+    ``beyond_calendar``, and has no offset.
     """
-    length_us = f"bigint(rint((last_time_s + 1 / {SAMPLE_RATE_HZ}) * 1e6)) AS length_us"
-    playable = with_tape(audits, "csv").where(F.col("last_time_s").between(0, _MAX_TAPE_S))
-    lengths = playable.selectExpr("file_path", *TAPE_KEY, length_us)
-    summed = _with_sum_in_playing_order(lengths, ["subject_id"], length=F.col("length_us"))
-    return summed.selectExpr("file_path", *TAPE_KEY, "length_before AS offset_us", "length_us")
+    exact_us = f"try_cast(rint((last_time_s + 1 / {SAMPLE_RATE_HZ}) * 1e6) AS BIGINT)"
+    lengths = with_tape(audits, "csv").selectExpr(
+        "file_path",
+        *TAPE_KEY,
+        f"IF(last_time_s >= 0, coalesce({exact_us}, 0), 0) AS length_us",
+        f"""CASE WHEN n_frames = 0 THEN 'no_frames' WHEN last_time_s < 0 THEN 'negative_clock'
+            WHEN {exact_us} IS NULL THEN 'clock_overflow' ELSE 'ok' END AS status""",
+    )
+    summed = _with_sum_in_playing_order(lengths, ["subject_id"], length=F.col("length_us").cast("decimal(28, 0)"))
+    return summed.withColumn("offset_us", F.col("length_before").try_cast("bigint")).selectExpr(
+        "file_path", *TAPE_KEY, "offset_us", "length_us", "IF(offset_us IS NULL, 'beyond_calendar', status) AS status"
+    )
+
+
+def in_shipments(replays: DataFrame, replays_per_shipment: int) -> DataFrame:
+    """For every ``file_path`` of the replays, a ``shipment`` number that never falls along the playing order."""
+    summed = _with_sum_in_playing_order(replays.groupBy("file_path").count(), [], replays=F.col("count"))
+    return summed.selectExpr("file_path", f"replays_before DIV {replays_per_shipment:d} AS shipment")
+
+
+def reconcile(edf_tapes: DataFrame, csv_tapes: DataFrame, requests: DataFrame, replays: DataFrame) -> DataFrame:
+    """One row for every tape that any of the four names, with the ``status`` that says where it is stuck.
+
+    Both kinds of tape have their ``n_frames``, and EDF tapes an ``edf_status``. The status is the first that applies
+    of ``no_file``, ``not_requested`` (just a readable EDF file), ``unplayable``, ``not_replayed`` and ``replayed``.
+    """
+    mentions = [
+        edf_tapes.selectExpr(*TAPE_KEY, "edf_status", "n_frames AS edf_frames"),
+        csv_tapes.selectExpr(*TAPE_KEY, "n_frames AS csv_frames"),
+        requests.selectExpr(*TAPE_KEY, "true AS request"),
+        replays.selectExpr(*TAPE_KEY, "true AS replay"),
+    ]
+    status = """CASE
+        WHEN NOT has_edf AND NOT has_csv THEN 'no_file'
+        WHEN NOT has_csv AND edf_status = 'ok' AND n_requests = 0 THEN 'not_requested'
+        WHEN n_frames = 0 THEN 'unplayable'
+        WHEN n_replays = 0 THEN 'not_replayed'
+        ELSE 'replayed' END"""
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+        .groupBy(*TAPE_KEY)
+        .agg(
+            F.expr("count(edf_status) > 0 AS has_edf"),
+            F.expr("count(csv_frames) > 0 AS has_csv"),
+            F.expr("count(request) AS n_requests"),
+            F.expr("count(replay) AS n_replays"),
+            F.expr("coalesce(sum(csv_frames), sum(edf_frames), 0) AS n_frames"),
+            F.expr("max(edf_status) AS edf_status"),
+        )
+        .withColumn("status", F.expr(status))
+        .drop("edf_status")
+    )
 
 
 def _with_sum_in_playing_order(listing: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import panes, windows
-from ictalwatch.operators.layout import unpack_once
+from ictalwatch.operators import panes, signal_csv, windows
+from ictalwatch.operators.layout import sent_to_bulk, unpack_once
 from ictalwatch.schemas import SERIES, TAPE_KEY
 from ictalwatch.session import materialize, shuffle_partitions
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 
 REPLAY_COLUMNS = ("replay_id", "subject_id", "started_at")
 
-# About 3,000 years. A frame further than this from its tape's start has no place on the calendar.
-_MAX_OFFSET_S = 1e11
+# The greatest timestamp, some 292,000 years from 1970, less a day for the windows that follow a sample.
+_LAST_TIME_US = 2**63 - 1 - 24 * clock.HOUR_S * clock.MICROS_PER_SECOND
 
 # A window of frames is 23 series to score, so its blocks are shorter than those of a single series.
 _BLOCK_HOPS = 12
@@ -29,7 +29,7 @@ _BLOCK_HOPS = 12
 def _tapes_with_lots(tapes: DataFrame, replays: DataFrame) -> DataFrame:
     """One row per tape and ``lot`` of its replays, so that its content is shuffled once per lot, not per replay."""
     listed = F.sort_array(F.collect_list(F.struct("replay_id", "started_at"))).alias("replays")
-    return tapes.join(replays.groupBy(*TAPE_KEY, "lot").agg(listed), list(TAPE_KEY))
+    return tapes.join(sent_to_bulk(replays.groupBy(*TAPE_KEY, "lot").agg(listed)), list(TAPE_KEY))
 
 
 def _one_row_per_replay(lots: DataFrame) -> DataFrame:
@@ -56,13 +56,24 @@ def in_playing_order(tapes: DataFrame, replays: DataFrame) -> DataFrame:
 
 
 def place_in_time(frames: DataFrame) -> DataFrame:
-    """Add ``instr_time`` and ``time_us``: the replay's start plus the frame's seconds, to the nearest microsecond."""
-    offset_us = F.expr(f"CASE WHEN abs(time_s) < {_MAX_OFFSET_S} THEN bigint(rint(time_s * 1e6)) END")
-    time_us = clock.epoch_micros("started_at") + offset_us
+    """Add ``instr_time`` and ``time_us``: the replay's start plus the frame's seconds, to the nearest microsecond.
+
+    Both are null if no timestamp can hold that time. ``unplayable_lines`` reports those frames.
+    """
+    exact_us = F.try_add(clock.epoch_micros("started_at"), F.expr("try_cast(rint(time_s * 1e6) AS BIGINT)"))
+    time_us = F.when(exact_us.between(-_LAST_TIME_US, _LAST_TIME_US), exact_us)
     times = F.struct(clock.from_epoch_micros(time_us).alias("instr_time"), time_us.alias("time_us"))
     return unpack_once(frames, times, frames.columns)
 
 
+def unplayable_lines(pieces: DataFrame, replays: DataFrame) -> DataFrame:
+    """The lines of signal CSV tapes that aren't frames, or that one of the tape's replays can't place in time."""
+    suspects = signal_csv.unusual_lines(pieces, ["file_path", *TAPE_KEY])
+    timed = place_in_time(suspects.join(replays, list(TAPE_KEY), "left"))
+    unplayable = timed.where("NOT is_frame OR replay_id IS NOT NULL AND time_us IS NULL")
+    return unplayable.select("file_path", "line_no", "line").distinct()
+
+
 def to_samples(frames: DataFrame, montage: Sequence[str]) -> DataFrame:
     """Replace each frame's ``voltages`` by one row per ``channel`` with its ``voltage``."""
     named = F.arrays_zip(F.lit(list(montage)), "voltages")

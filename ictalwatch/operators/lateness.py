@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import panes, windows
+from ictalwatch.operators import messages, panes, windows
 from ictalwatch.operators.layout import unpack_once
 from ictalwatch.operators.sequences import with_running_max
 from ictalwatch.schemas import RECORD_KEY, SERIES
@@ -23,14 +23,18 @@ from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 _OFFSET_BLOCK_BITS = 18
 
 
-def _arrivals(records: DataFrame) -> DataFrame:
-    """Each record's key and ``broker_time`` with ``latest_before``, which is null for a partition's first record."""
+def with_latest_before(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``latest_before``: the greatest ``time`` of the partition's earlier rows, which is null for its first."""
     block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    stamps = records.select(*RECORD_KEY, "broker_time")
-    return with_running_max(stamps, ["topic_partition"], "msg_offset", block, latest=F.col("broker_time"))
+    return with_running_max(rows, ["topic_partition"], "msg_offset", block, latest=F.col(time)).drop("latest_total")
+
+
+def _arrivals(records: DataFrame) -> DataFrame:
+    return with_latest_before(records.select(*RECORD_KEY, "broker_time"), "broker_time")
 
 
 def _windows_missed(windowing: Windowing) -> Column:
+    """How many of a late record's windows end by its ``mark``."""
     since_pane_start = clock.micros_between(clock.floor_time("broker_time", windowing.hop_s), "mark")
     hops = F.floor(since_pane_start / (windowing.hop_s * clock.MICROS_PER_SECOND))
     return F.least(hops, F.lit(windowing.overlap)).cast("int")
@@ -77,22 +81,24 @@ def watermark_sweep(
     )
 
 
-def score_drift(
-    samples: DataFrame, marks: DataFrame, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING
-) -> DataFrame:
+def score_drift(records: DataFrame, threshold: float = ALERT_THRESHOLD, windowing: Windowing = WINDOWING) -> DataFrame:
     """The windows that late samples miss, scored with them (``full_``) and without them (``live_``).
 
-    ``marks`` come from ``late_marks``. ``alert_lost`` says that only the full window alerts. Only the panes near late
-    samples are gathered, so the cost beyond two scans of the log grows with the number of late samples.
+    Only samples set marks here, as only they move the live job's watermark. ``alert_lost`` says that only the full
+    window alerts. Just the late records and those near them in time are decoded.
     """
-    hop, reach = clock.seconds(windowing.hop_s), clock.seconds(windowing.size_s - windowing.hop_s)
-    in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
-    marked = in_panes.join(marks.drop("broker_time"), list(RECORD_KEY), "left")
-    neighbours = F.explode(F.sequence(F.col("pane_end") - reach, F.col("pane_end") + reach, hop)).alias("pane_end")
-    wanted = materialize(marked.where("mark >= pane_end").select(*SERIES, neighbours).distinct())
+    refused = materialize(messages.undecodable(records).select(*RECORD_KEY))
+    marks = materialize(late_marks(records.join(refused, list(RECORD_KEY), "left_anti"), windowing))
+    harmful = marks.where(_windows_missed(windowing) > 0).drop("broker_time")
+    late = messages.decode(records.join(harmful, list(RECORD_KEY), "left_semi"))
 
-    # A sample that came in time gets its own time as its mark, which closes none of its windows.
-    nearby = marked.join(wanted, wanted.columns, "left_semi").withColumn("mark", F.coalesce("mark", "ingest_time"))
+    hop, reach = clock.seconds(windowing.hop_s), clock.seconds(windowing.size_s - windowing.hop_s)
+    pane_end = clock.floor_time("ingest_time", windowing.hop_s) + hop
+    neighbours = F.explode(F.sequence(pane_end - reach, pane_end + reach, hop)).alias("pane_end")
+    wanted = materialize(late.select(*SERIES, neighbours).distinct())
+    marked = messages.decode_panes(records, wanted, windowing.hop_s).join(harmful, list(RECORD_KEY), "left")
+    # Any other sample gets its own time as its mark, which closes none of its windows.
+    nearby = marked.withColumn("mark", F.coalesce("mark", "ingest_time"))
     signal = panes.by_ingest_time(nearby, windowing.hop_s, (*panes.LOGGED_FIELDS, "mark"))
     harmed = windows.assemble_windows(signal, SERIES, windowing).where("array_max(samples.mark) >= window_end")
     live = "filter(samples.voltage, (voltage, i) -> samples.mark[i] < window_end)"

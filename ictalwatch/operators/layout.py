@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ictalwatch.session import shuffle_partitions
 
+# Room for the requests or replays of some two million tapes.
+_MAX_LOOKUP_BYTES = 192 << 20
+
 
 def unpack_once(frame: DataFrame, fields: Column, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the fields of a costly struct, which is evaluated once per row.
@@ -41,6 +44,15 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sent_to_bulk(lookup: DataFrame) -> DataFrame:
+    """A ``lookup`` for rows that are far larger than its own, such as whole files, which then needn't be shuffled.
+
+    It is measured, and broadcast if it fits. Otherwise the join is left to Spark.
+    """
+    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if n_bytes <= _MAX_LOOKUP_BYTES else lookup
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Yield the frame's rows, kept for several actions. Their lineage stays, so lost blocks are computed again.

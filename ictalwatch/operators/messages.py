@@ -117,6 +117,13 @@ def decode(records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def decode_panes(records: DataFrame, wanted: DataFrame, length_s: int) -> DataFrame:
+    """The samples of the ``wanted`` panes (series and ``pane_end``), joined to them. Other times aren't decoded."""
+    timed = records.withColumn("pane_end", clock.bucket("broker_time", length_s).end)
+    at_those_times = timed.join(wanted.select("pane_end").distinct(), "pane_end", "left_semi")
+    return decode(at_those_times, "pane_end").join(wanted, [*SERIES, "pane_end"])
+
+
 def undecodable(records: DataFrame) -> DataFrame:
     """The records that ``decode`` leaves out, bytes unchanged, each with the first ``reason`` that applies."""
     unusual = records.where(f"({_KEY_IS_PLAIN} AND {_VALUE_IS_PLAIN}) IS NOT TRUE")

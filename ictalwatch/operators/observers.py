@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ictalwatch.operators import scores, spans
 from ictalwatch.operators.sequences import runs, with_run_start
 from ictalwatch.schemas import SERIES, WINDOW_KEY
+from ictalwatch.session import materialize
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
 
 _IS_ON_DUTY = "shift_start <= ingest_time AND (shift_end IS NULL OR ingest_time < shift_end)"
@@ -20,6 +21,38 @@ def _duty_blocks(shifts: DataFrame, watched: DataFrame) -> DataFrame:
     return spans.cut_into_blocks(duties, "shift_start", "shift_end", spans.monitored_periods(watched))
 
 
+def with_observers(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each distinct row once for every ``observer_id`` that is on duty for its subject at its ``ingest_time``."""
+    return spans.join_spans(rows, _duty_blocks(shifts, rows), _IS_ON_DUTY).select("observer_id", *rows.columns).distinct()
+
+
+def shift_dashboards(analysis: DataFrame, shifts: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Per shift and channel, what the windows stored with an ``instr_time`` in the shift did, and how they stood last.
+
+    A window counts once, with its greatest score among those rows. The earliest of equal peaks is reported.
+    """
+    rows = analysis.where("ingest_time IS NOT NULL")
+    blocks = spans.cut_into_blocks(shifts, "shift_start", "shift_end", spans.monitored_periods(rows, "instr_time"))
+    in_shift = "shift_start <= instr_time AND (shift_end IS NULL OR instr_time < shift_end)"
+    panel = ["shift_id", "observer_id", *SERIES]
+    return (
+        spans.join_spans(rows, materialize(blocks), in_shift, time="instr_time")
+        .groupBy(*panel, "ingest_time")
+        .agg(F.max("abnormality_indicator").alias("score"))
+        .withColumn("scored_at", F.when(F.col("score").isNotNull(), F.col("ingest_time")))
+        .groupBy(panel)
+        .agg(
+            F.count("*").alias("n_windows"),
+            F.count("score").alias("n_scored"),
+            F.count_if(F.col("score") > threshold).alias("n_alerts"),
+            F.max("score").alias("peak_score"),
+            F.expr("min_by(scored_at, struct(-score, scored_at)) FILTER (WHERE score IS NOT NULL) AS peak_time"),
+            F.max_by("score", "scored_at").alias("last_score"),
+            F.max("scored_at").alias("last_time"),
+        )
+    )
+
+
 def address_episodes(alerts: DataFrame, shifts: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """One row per episode and observer on duty for any of its alerts, with the first such alert's time and score.
 

@@ -18,6 +18,8 @@ from ictalwatch.operators.layout import unpack_once
 from ictalwatch.schemas import FRAME_COLUMNS
 
 _LINES_PER_PIECE = 2048
+# About 30,000 years. Only a frame this far from its tape's start can overflow a timestamp.
+FAR_S = 10**12
 
 _WIDTH = len(FRAME_COLUMNS)
 _FIELD = rf"[ \t\r]*+{DECIMAL_NUMBER}[ \t\r]*+"
@@ -61,10 +63,16 @@ def wide_frames(pieces: DataFrame) -> DataFrame:
     return _parse(_body(pieces, ["file_path"])).where("is_frame").selectExpr("file_path", "line_no", *by_position)
 
 
+def unusual_lines(pieces: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The lines after the header that fail ``is_frame``, or whose ``time_s`` is ``FAR_S`` or more from the start."""
+    unusual = _body(pieces, carried).where(f"NOT {_IS_PLAIN} OR instr(line, '.') > {len(str(FAR_S))}")
+    parsed = _parse(unusual).selectExpr(*unusual.columns, "is_frame", "numbers[0] AS time_s")
+    return parsed.where(f"NOT is_frame OR abs(time_s) >= {FAR_S}")
+
+
 def bad_lines(pieces: DataFrame) -> DataFrame:
     """The lines after the header that aren't frames."""
-    unusual = _body(pieces, ["file_path"]).where(f"NOT {_IS_PLAIN}")
-    return _parse(unusual).where("NOT is_frame").select("file_path", "line_no", "line")
+    return unusual_lines(pieces, ["file_path"]).where("NOT is_frame").select("file_path", "line_no", "line")
 
 
 def audit(pieces: DataFrame) -> DataFrame:

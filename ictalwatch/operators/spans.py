@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from ictalwatch.functions import clock
 
 
-def monitored_periods(analysis: DataFrame) -> DataFrame:
-    """Each subject's first and last ingest time."""
-    return analysis.groupBy("subject_id").agg(
-        F.min("ingest_time").alias("monitored_from"), F.max("ingest_time").alias("monitored_to")
-    )
+def monitored_periods(analysis: DataFrame, time: str = "ingest_time") -> DataFrame:
+    """Each subject's first and last ``time``."""
+    return analysis.groupBy("subject_id").agg(F.min(time).alias("monitored_from"), F.max(time).alias("monitored_to"))
 
 
 def blocks_between(start: Column | str, end: Column | str) -> Column:
@@ -34,11 +32,13 @@ def cut_into_blocks(spans: DataFrame, start: str, end: str, periods: DataFrame)
     return inside.select(*spans.columns, blocks_between(first, last).alias("block"))
 
 
-def join_spans(instants: DataFrame, span_blocks: DataFrame, covers: str, how: str = "inner") -> DataFrame:
-    """Join each row to the spans of which the condition ``covers`` says that they hold its ``ingest_time``.
+def join_spans(
+    instants: DataFrame, span_blocks: DataFrame, covers: str, how: str = "inner", time: str = "ingest_time"
+) -> DataFrame:
+    """Join each row to the spans of which the condition ``covers`` says that they hold its ``time``.
 
     A row lies in one block, so it meets each span once.
     """
     spans = span_blocks.withColumnRenamed("subject_id", "span_subject")
-    same_block = (F.col("subject_id") == F.col("span_subject")) & (clock.time_block("ingest_time") == F.col("block"))
+    same_block = (F.col("subject_id") == F.col("span_subject")) & (clock.time_block(time) == F.col("block"))
     return instants.join(spans, same_block & F.expr(covers), how).drop("span_subject", "block")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ictalwatch.functions.edf import frame_matrix, to_six_decimals
 from ictalwatch.operators import edf
-from ictalwatch.operators.layout import unpack_once
+from ictalwatch.operators.layout import sent_to_bulk, unpack_once
 from ictalwatch.schemas import TAPE_KEY
+from ictalwatch.session import materialize
 from ictalwatch.settings import DROPPED_SIGNALS, MONTAGE_CHANNELS
 
 _KEPT = "filter(signals, s -> NOT array_contains(dropped, s.signal_no))"
@@ -53,7 +54,7 @@ def plan_exports(inspected: DataFrame, requests: DataFrame) -> DataFrame:
     The status is the first that applies of ``unreadable``, ``not_requested``, ``mixed_rates`` (a CSV file has one
     time axis), ``too_few_signals`` (the tape type drops a signal that isn't there) and ``exported``.
     """
-    requested = inspected.join(latest_requests(requests), list(TAPE_KEY), "left")
+    requested = inspected.join(sent_to_bulk(latest_requests(requests)), list(TAPE_KEY), "left")
     trimmed = requested.withColumn("dropped", _dropped("tape_type")).selectExpr(
         "*", f"{_KEPT} AS kept", "coalesce(array_max(dropped), 0) <= size(signals) AS type_fits"
     )
@@ -127,6 +128,21 @@ def require_full_montage(exports: DataFrame) -> DataFrame:
     return exports.withColumn("status", F.when(is_short, "too_few_channels").otherwise(F.col("status")))
 
 
+def count_frames(exports: DataFrame) -> DataFrame:
+    """Per file of ``require_full_montage``, its tape, ``edf_status``, and the ``n_frames`` that its export has.
+
+    The header tells, unless its numbers are so extreme that values may overflow. Only such files are decoded.
+    """
+    extreme = "record_seconds > 1e200 OR exists(kept, s -> abs(s.physical_max - s.physical_min) > 1e200)"
+    flagged = exports.withColumn("is_extreme", F.expr(f"status = 'exported' AND ({extreme})"))
+    announced = "IF(status = 'exported' AND NOT is_extreme, n_records * per_record[0], 0) AS n_frames"
+    counts = materialize(flagged.selectExpr("file_path", *TAPE_KEY, "edf_status", "is_extreme", announced))
+    if not counts.where("is_extreme").isEmpty():
+        decoded = exported_frames(edf.cut(flagged.where("is_extreme")), ["file_path"]).groupBy("file_path").count()
+        counts = counts.join(decoded, "file_path", "left").withColumn("n_frames", F.coalesce("count", "n_frames"))
+    return counts.drop("is_extreme", "count")
+
+
 def exported_frames(cut_tapes: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The frames that exporting full tapes and then reading the CSV files would give, without making the text.
 

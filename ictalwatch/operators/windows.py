@@ -70,14 +70,15 @@ def ordered_series(windows: DataFrame, windowing: Windowing = WINDOWING) -> Data
     )
 
 
-def indicator(voltages: str, windowing: Windowing = WINDOWING) -> Column:
-    """The 32-bit ``abnormality_indicator`` of a window's ordered voltages, null if the window is incomplete.
+def surrogate_seed() -> Column:
+    """A window's seed is its series and its ``window_end``, so batch and stream, reruns and retries all agree."""
+    return F.concat_ws("|", *SERIES, clock.epoch_seconds("window_end"))
 
-    The surrogate's seed is the series and its ``window_end``, so batch and stream, reruns and retries all agree.
-    """
+
+def indicator(voltages: str, windowing: Windowing = WINDOWING) -> Column:
+    """The 32-bit ``abnormality_indicator`` of a window's ordered voltages, null if the window is incomplete."""
     complete = (F.size(voltages) >= windowing.min_samples) & is_usable(voltages)
-    seed = F.concat_ws("|", *SERIES, clock.epoch_seconds("window_end"))
-    score = abnormality(F.when(complete, F.col(voltages)), seed).abnormality_indicator
+    score = abnormality(F.when(complete, F.col(voltages)), surrogate_seed()).abnormality_indicator
     return score.cast("float").alias("abnormality_indicator")
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs import messages as jobs
-from ictalwatch.operators import frames, lateness, log_health, messages, windows
+from ictalwatch.operators import frames, hum, lateness, log_health, messages, windows
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.schemas import RECORD_KEY
-from ictalwatch.session import materialize
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +56,11 @@ def instrument_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.score_on_instrument_time(_samples(spark, data_dir))
 
 
+def mains_hum_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete window scored with and without mains hum, and whether the hum caused or hid an alert."""
+    return hum.score_without_hum(windows.sliding_windows(_samples(spark, data_dir)))
+
+
 def alert_evidence_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the raw signal behind every run of alerts, for a clinician to look at."""
     space = Workspace(spark, data_dir)
@@ -69,13 +73,13 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records the live job would lose at watermarks from 0 to 64 seconds, to trade loss against delay."""
+    """How many records, samples or not, fall behind their partition at watermarks from 0 to 64 seconds."""
     return lateness.watermark_sweep(_records(spark, data_dir))
 
 
 def late_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that late samples miss, scored with and without them, and whether that cost an alert."""
-    return lateness.score_drift(_samples(spark, data_dir), materialize(lateness.late_marks(_records(spark, data_dir))))
+    return lateness.score_drift(_records(spark, data_dir))
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,14 @@ def recording_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.recording_catalog(space.table("edf_files"), space.table("csv_files"), space.table("tape_replays"))
 
 
+def reconcile_recording_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tape with its files, requests and replays, and where it is stuck between upload and replay."""
+    space = Workspace(spark, data_dir)
+    sources = space.path("edf_files"), space.path("csv_files")
+    requests, replays = space.table("export_requests"), space.table("tape_replays")
+    return jobs.reconcile_archive(spark, *sources, requests, replays, space.output("reports"))
+
+
 def edf_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every EDF file, whether it can be read and why not."""
     return edf.validation(edf.inspect(Workspace(spark, data_dir).table("edf_files")))

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ictalwatch.jobs import store as jobs
+from ictalwatch.jobs.dashboards import shift_dashboards
 from ictalwatch.jobs.messages import score_log
 from ictalwatch.operators import dashboards, scores
 from ictalwatch.plans.workspace import Workspace
-from ictalwatch.sinks.store import FolderStore
+from ictalwatch.sinks.store import FolderStore, open_store
 
 
 def read_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +44,17 @@ def channel_time_range(
     channel: str = "CZ-PZ",
     start: datetime = datetime(2024, 3, 28),
     end: datetime = datetime(2024, 3, 29),
+    store: str | None = None,
 ) -> DataFrame:
-    """Load the history into a store, and read one channel of all subjects from just the days of a time range."""
+    """One channel of all subjects over a time range, from an existing store. Only the range's days are opened."""
     space = Workspace(spark, data_dir)
-    store = FolderStore(spark, space.output("store"))
-    store.replace(space.table("eeg_analysis"))
-    return dashboards.channel_rows(store.between(start, end), channel)
+    return dashboards.channel_rows(open_store(spark, store or space.path("eeg_analysis")).between(start, end), channel)
+
+
+def serve_shift_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observer's dashboard: what each channel of the watched subject did in the shift, and how it stood last."""
+    space = Workspace(spark, data_dir)
+    return shift_dashboards(spark, space.path("eeg_analysis"), space.table("observer_shifts"))
 
 
 def subject_recent_range(spark: SparkSession, data_dir: str) -> DataFrame:

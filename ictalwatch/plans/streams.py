@@ -14,7 +14,7 @@ def stream_indicator_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every series of the message stream on sliding windows, and append the closed windows to a store."""
     space = Workspace(spark, data_dir)
     source, target = space.path("eeg_messages"), space.output("store")
-    await_all(scoring.start_scoring(spark, source, target, space.output("quarantine"), space.run()))
+    replay.score_backlog(spark, source, target, space.output("quarantine"), space.output("replay"))
     return FolderStore(spark, target).read()
 
 
@@ -27,15 +27,17 @@ def stream_indicator_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream in true arrival order, dropping late samples from the windows that had already closed."""
     space = Workspace(spark, data_dir)
-    return replay.replay_in_arrival_order(space.table("eeg_messages"), space.output("store"), space.output("replay"))
+    deliveries = replay.in_arrival_order(space.table("eeg_messages"))
+    replay.score_deliveries(deliveries, space.output("store"), space.output("replay"))
+    return FolderStore(spark, space.output("store")).read()
 
 
 def stream_messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from messages straight to one alert per subject and moment of potential seizure activity."""
     space = Workspace(spark, data_dir)
     scores, alerts, quarantine = space.output("store"), space.output("alerts"), space.output("quarantine")
-    source = space.path("eeg_messages")
-    await_all(scoring.start_scoring_with_alerts(spark, source, scores, alerts, quarantine, space.run()))
+    for source in replay.in_time_order(spark, space.path("eeg_messages"), space.output("replay")):
+        await_all(scoring.start_scoring_with_alerts(spark, source, scores, alerts, quarantine, space.run()))
     return scoring.subject_alert_table(spark, alerts).read()
 
 
@@ -69,6 +71,14 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.rule_alert_table(spark, target).read()
 
 
+def stream_observer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page the observers on duty when alert rules fire, at most once a minute per observer and subject."""
+    space = Workspace(spark, data_dir)
+    rules, shifts, outbox = space.table("alert_rules"), space.table("observer_shifts"), space.output("outbox")
+    await_all(followers.start_pages(spark, space.path("eeg_analysis"), rules, shifts, outbox, space.run()))
+    return followers.page_outbox(spark, outbox).read()
+
+
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current-state table with each series' last sign of life and last score."""
     space = Workspace(spark, data_dir)

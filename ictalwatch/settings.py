@@ -8,12 +8,18 @@ SAMPLE_RATE_HZ = 256
 MONTAGE_CHANNELS = 23
 SIGNAL_TOPIC = "eeg-signal"
 ALERT_THRESHOLD = 0.25
+# A stream holds a micro-batch in its state four times over, so a backlog is taken in batches of this many messages.
+MAX_BATCH_RECORDS = 20_000_000
 
 # The bipolar scalp montage: channel names in the order of a signal CSV file's voltage columns.
 STANDARD_MONTAGE = (
-    "FP1-F7 F7-T7 T7-P7 P7-O1 FP1-F3 F3-C3 C3-P3 P3-O1 FP2-F4 F4-C4 C4-P4 P4-O2 "
-    "FP2-F8 F8-T8 T8-P8 P8-O2 FZ-CZ CZ-PZ P7-T7 T7-FT9 FT9-FT10 FT10-T8 T8-P8.1"
-).split()
+    "FP1-F7", "F7-T7", "T7-P7", "P7-O1",
+    "FP1-F3", "F3-C3", "C3-P3", "P3-O1",
+    "FP2-F4", "F4-C4", "C4-P4", "P4-O2",
+    "FP2-F8", "F8-T8", "T8-P8", "P8-O2",
+    "FZ-CZ", "CZ-PZ",
+    "P7-T7", "T7-FT9", "FT9-FT10", "FT10-T8", "T8-P8.1",
+)
 
 # Per tape type, the signals (numbered from 1) that are spacers or extra leads rather than montage channels.
 DROPPED_SIGNALS = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ictalwatch import schemas
-from ictalwatch.sinks.tables import Table, by_day
+from ictalwatch.sinks.tables import BUCKETS, Table, by_day, by_hash
 
 
 def message_quarantine(spark: SparkSession, path: str) -> Table:
@@ -16,4 +16,4 @@ def message_quarantine(spark: SparkSession, path: str) -> Table:
 
 def line_quarantine(spark: SparkSession, path: str) -> Table:
     """Lines of signal CSV files that aren't frames."""
-    return Table(spark, path, schemas.QUARANTINED_LINES, ("file_path", "line_no"))
+    return Table(spark, path, schemas.QUARANTINED_LINES, ("file_path", "line_no"), by_hash("file_path", BUCKETS))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,12 @@ from ictalwatch.functions import clock
 from ictalwatch.operators.layout import cached
 from ictalwatch.sinks.tables import Table, by_day, without
 
+DEFAULT_TABLE = "eeg_analysis"
+_DAY, _MICROSECOND = timedelta(days=1), timedelta(microseconds=1)
+
+# A first and a last day, both included.
+Days = tuple[date, date]
+
 
 class FolderStore(Table):
     """Scores in Parquet, one partition per day of ``instr_time``.
@@ -25,22 +34,27 @@ class FolderStore(Table):
         day = by_day("instr_time", "instr_date")
         super().__init__(spark, path, schemas.ANALYSIS, key, day, sort=(*schemas.SERIES, "instr_time"))
 
+    def on_days(self, ranges: Sequence[Days]) -> DataFrame:
+        """The rows of these days, and no other day is opened. A store that isn't partitioned gives all its rows."""
+        stored = {name: name.partition("=")[2] for name in self._folder.names() if name.startswith("instr_date=")}
+        wanted = [name for name, day in stored.items() if any(str(first) <= day <= str(last) for first, last in ranges)]
+        return self._read(wanted) if stored else self.read()
+
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= instr_time < end``. Only the days of that range are opened."""
-        first_day, last_day = start.date(), (end - timedelta(microseconds=1)).date()
-        days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
-        time = F.col("instr_time")
-        return self.read_partitions(days).where((time >= clock.instant(start)) & (time < clock.instant(end)))
+        is_within = (F.col("instr_time") >= clock.instant(start)) & (F.col("instr_time") < clock.instant(end))
+        return self.on_days([(start.date(), (end - _MICROSECOND).date())]).where(is_within)
 
 
 class DatabaseStore:
     """Scores in a database table, reached over JDBC as ``POSTGRES_USER`` with ``POSTGRES_PASSWORD``.
 
-    The table is created by the first write. Each task inserts in one transaction. A task that is lost just after
-    its commit inserts again when retried; all readers of the store tolerate such exact repeats.
+    Create the table by ``table_definition``; otherwise the first write makes a plain one. Each task inserts in one
+    transaction. A task that is lost just after its commit inserts again when retried; all readers of the store
+    tolerate such exact repeats.
     """
 
-    def __init__(self, spark: SparkSession, url: str, table: str = "eeg_analysis", connections: int = 16) -> None:
+    def __init__(self, spark: SparkSession, url: str, table: str = DEFAULT_TABLE, connections: int = 16) -> None:
         self.spark, self.url, self.table, self.connections = spark, url, table, connections
         try:
             self._properties = {"user": os.environ["POSTGRES_USER"], "password": os.environ["POSTGRES_PASSWORD"]}
@@ -50,15 +64,32 @@ class DatabaseStore:
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of ``instr_time``."""
-        extremes = f'(SELECT min("instr_time") AS low, max("instr_time") AS high FROM {self.table}) extremes'
-        first, last = self.spark.read.jdbc(self.url, extremes, properties=self._properties).first()
-        return self._fetch() if first is None else self.between(first, last + timedelta(microseconds=1))
+        return self.on_days([(date.min, date.max)])
+
+    def on_days(self, ranges: Sequence[Days]) -> DataFrame:
+        """The rows of these days, each once even where the ranges overlap."""
+        unread, latest = self._extremes("instr_time")
+        parts = []
+        for first, last in sorted(ranges) if latest else []:
+            start, end = max(datetime.combine(first, time.min), unread), min(datetime.combine(last, time.max), latest)
+            if start <= end:
+                unread = end + _MICROSECOND
+                parts += self._parts("instr_time", start, unread)
+        return self._fetch(parts)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows with ``start <= instr_time < end``. Each connection fetches an equal part of the range."""
-        bounds = [start + (end - start) * part / self.connections for part in range(self.connections + 1)]
-        parts = [f""""instr_time" >= '{low}' AND "instr_time" < '{high}'""" for low, high in zip(bounds, bounds[1:])]
-        return self._fetch(parts)
+        """The rows with ``start <= instr_time < end``."""
+        return self._fetch(self._parts("instr_time", start, end))
+
+    def latest_window(self) -> datetime | None:
+        """The greatest ``ingest_time``. A table that doesn't exist yet is created."""
+        self._create()
+        return self._extremes("ingest_time")[1]
+
+    def windows(self, after: datetime | None, until: datetime) -> DataFrame:
+        """The rows with ``after < ingest_time <= until``."""
+        start = self._extremes("ingest_time")[0] if after is None else after + _MICROSECOND
+        return self._fetch(self._parts("ingest_time", start, until + _MICROSECOND))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. Its partitioning and indexes stay."""
@@ -70,21 +101,53 @@ class DatabaseStore:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows that the table lacks, so handing over the same rows twice changes nothing."""
-        self._writer(rows.limit(0)).jdbc(self.url, self.table, "ignore", self._properties)
+        self._create()
         with cached(rows) as rows:
-            first, last = rows.agg(F.min("ingest_time"), F.max("ingest_time")).first()
+            times = (bound(name) for name in ("instr_time", "ingest_time") for bound in (F.min, F.max))
+            first, last, first_window, last_window = rows.agg(*times).first()
             if first is not None:
-                stored = self._fetch().where(F.col("ingest_time").between(clock.instant(first), clock.instant(last)))
+                is_near = F.col("ingest_time").isNull()
+                if first_window is not None:
+                    is_near |= F.col("ingest_time").between(clock.instant(first_window), clock.instant(last_window))
+                stored = self.between(first, last + _MICROSECOND).where(is_near)
                 self.append(without(rows, stored, schemas.ANALYSIS_COLUMNS))
 
-    def _fetch(self, parts: list[str] | None = None) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=parts, properties=self._properties)
-        return rows.to(StructType.fromDDL(schemas.ANALYSIS))
+    def _create(self) -> None:
+        no_rows = self.spark.read.schema(schemas.ANALYSIS).parquet()
+        self._writer(no_rows).jdbc(self.url, self.table, "ignore", self._properties)
+
+    def _extremes(self, column: str) -> tuple[datetime | None, datetime | None]:
+        extremes = f'(SELECT min("{column}") AS low, max("{column}") AS high FROM {self.table}) extremes'
+        return self.spark.read.jdbc(self.url, extremes, properties=self._properties).first()
+
+    def _parts(self, column: str, start: datetime, end: datetime) -> list[str]:
+        """Conditions that give each connection an equal part of a range of time."""
+        bounds = [start + (end - start) * part / self.connections for part in range(self.connections + 1)]
+        return [f""""{column}" >= '{low}' AND "{column}" < '{high}'""" for low, high in pairwise(bounds) if low < high]
+
+    def _fetch(self, parts: list[str]) -> DataFrame:
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=parts or ["1 = 0"], properties=self._properties)
+        return rows.coalesce(self.connections).to(StructType.fromDDL(schemas.ANALYSIS))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*schemas.ANALYSIS_COLUMNS).repartition(self.connections, *schemas.WINDOW_KEY).write
 
 
+def table_definition(first_day: date, last_day: date, table: str = DEFAULT_TABLE) -> str:
+    """The PostgreSQL statements that create a store with a partition for each of these days.
+
+    They can be run again with later days. Create a day before its first row arrives.
+    """
+    days = (first_day + n * _DAY for n in range((last_day - first_day).days + 1))
+    partitions = (
+        f"CREATE TABLE IF NOT EXISTS {table}_{day:%Y%m%d} PARTITION OF {table}"
+        f" FOR VALUES FROM ('{day}') TO ('{day + _DAY}');\n"
+        for day in days
+    )
+    template = Path(__file__).with_name("analysis_store.sql").read_text(encoding="utf-8")
+    return template.format(table=table) + "".join(partitions)
+
+
 def open_store(spark: SparkSession, location: str) -> FolderStore | DatabaseStore:
     """The store at a folder, or at a JDBC URL that may name its table after a ``#``."""
     if location.startswith("jdbc:"):

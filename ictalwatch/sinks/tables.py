@@ -1,7 +1,7 @@
 """Plain Parquet tables with writes that can be repeated after a failure.
 
 Any Parquet reader can open these folders. Each table has one writer at a time. A write lists and reads only the
-partitions that its rows fall in, so a micro-batch costs the same however long the table has grown.
+partitions that its rows fall in, so its cost depends on their size and not on how many others there are.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from ictalwatch.operators.layout import cached
 
 # Beyond this many time ranges, a filter on them costs more than the row groups that it skips.
 _MAX_RANGES = 64
+# A table's number of hash buckets must never change once it has rows.
+BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ def by_time_block(time: str, block_s: int) -> Partitioning:
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables without a time in their key."""
+    """A fixed number of partitions, so that the rows of one key can be found without reading the others."""
     return Partitioning("bucket", "INT", column, F.pmod(F.hash(column), F.lit(buckets)), follows_time=False)
 
 
@@ -57,7 +60,8 @@ def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame
 class Table:
     """A Parquet folder with a declared schema. ``key`` identifies a row and defaults to all columns.
 
-    Rows are shuffled into few, evenly sized files per partition, unless ``rebalance`` is off.
+    ``partitioning`` lists the levels of folders from the top. Rows are shuffled into few, evenly sized files per
+    partition, unless ``rebalance`` is off.
     """
 
     def __init__(
@@ -66,43 +70,70 @@ class Table:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning | Sequence[Partitioning] = (),
         sort: Sequence[str] = (),
         rebalance: bool = True,
     ) -> None:
-        self.spark, self.path = spark, path
-        self.partitioning, self.sort, self.rebalance = partitioning, sort, rebalance
+        self.spark, self.path, self.sort, self.rebalance = spark, path, sort, rebalance
+        self.partitioning = [partitioning] if isinstance(partitioning, Partitioning) else list(partitioning)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.key = list(key or self.columns)
-        self._stored_schema = f"{schema}, {partitioning.name} {partitioning.data_type}" if partitioning else schema
+        self._levels = [level.name for level in self.partitioning]
+        self._level_values = [level.value.alias(level.name) for level in self.partitioning]
+        self._stored_schema = ", ".join([schema, *(f"{level.name} {level.data_type}" for level in self.partitioning)])
         self._folder = Folder(spark, path)
         self._staged = self._folder / "_upsert/rows"
 
     def is_empty(self) -> bool:
-        """Whether nothing was ever committed to the folder."""
-        return all(name.startswith(("_", ".")) for name in self._folder.names())
+        """Whether nothing was ever committed to the folder. It is listed only if no write has left its marker."""
+        return not (self._folder / "_SUCCESS").exists() and all(name[0] in "_." for name in self._folder.names())
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
-        return self._read([self.path] if self._folder.exists() else [])
-
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows of the partitions with these values. No other partition is even listed."""
-        return self._read([str(self._folder / name) for name in self._existing(values)])
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that lie, partition by partition, within the times of ``rows``, and possibly more."""
-        layout = self.partitioning
-        ranges = rows.groupBy(layout.value).agg(F.min(layout.source), F.max(layout.source)).collect()
-        stored = self.read_partitions(value for value, _, _ in ranges)
-        if not layout.follows_time or not 0 < len(ranges) <= _MAX_RANGES:
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*([self.path] if self._folder.exists() else [])).select(self.columns)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that ``rows`` fall in. No other partition is even listed."""
+        touched = [] if self.is_empty() else rows.select(self._level_values).distinct().collect()
+        return self._read(self._existing(touched))
+
+    def read_near(self, rows: DataFrame, reach_s: int = 0) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the partitions' source columns, and possibly more.
+
+        Times agree within ``reach_s`` seconds. Each stretch of time that the rows cover is looked up by itself, so a
+        lagging clock adds only its own minutes, and not all that lie between it and the others.
+        """
+        sources = [level.source for level in self.partitioning]
+        time = next((level.source for level in self.partitioning if level.follows_time), None)
+        if time is None:
+            return self.read_partitions_of(rows)
+        reach = clock.seconds(reach_s)
+        if reach_s:
+            rows = rows.withColumn(time, F.explode(F.array(F.col(time) - reach, time, F.col(time) + reach)))
+        ranges = (
+            rows.groupBy(*self._level_values, clock.bucket(time, clock.MINUTE_S).start.alias("_minute"))
+            .agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in sources))
+            .groupBy(*self._levels, F.session_window("_minute", "1 minute"))
+            .agg(*(F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in sources))
+            .select(*self._levels, *sources)
+            .collect()
+        )
+
+        def within(name: str, low: object, high: object) -> Column:
+            if isinstance(low, datetime):
+                return F.col(name).between(clock.instant(low) - reach, clock.instant(high) + reach)
+            return F.col(name).between(low, high)
+
+        stored = self._read(self._existing(ranges))
+        if not 0 < len(ranges) <= _MAX_RANGES:
             return stored
-        within = (F.col(layout.source).between(clock.instant(first), clock.instant(last)) for _, first, last in ranges)
-        return stored.where(reduce(operator.or_, within))
+        boxes = (reduce(operator.and_, (within(name, *found[name]) for name in sources)) for found in ranges)
+        return stored.where(reduce(operator.or_, boxes))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. A folder that holds anything but a table is refused."""
-        own = ("_", ".", f"{self.partitioning.name}=" if self.partitioning else "part-")
+        own = ("_", ".", f"{self._levels[0]}=" if self._levels else "part-")
         if strays := [name for name in self._folder.names() if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} isn't a table of this kind: it holds {strays[0]}")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
@@ -133,19 +164,18 @@ class Table:
             self.append(rows)
             return
         with cached(rows) as offered:
-            touched = offered.select(self.partitioning.value)
+            touched = offered.select(self._level_values)
             if not self._key_fixes_partition:
                 replaced = self.read().join(offered, self.key, "left_semi") if matches is None else matches
-                touched = touched.union(replaced.select(self.partitioning.value))
-            values = [value for (value,) in touched.distinct().collect()]
-            rewritten = self._existing(values)
+                touched = touched.union(replaced.select(self._level_values))
+            rewritten = self._existing(touched.distinct().collect())
             if not rewritten:
                 self.append(offered)
                 return
-            merged = without(self.read_partitions(values), offered, self.key).union(offered.select(self.columns))
+            merged = without(self._read(rewritten), offered, self.key).union(offered.select(self.columns))
             self._writer(merged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(str(self._staged))
         self._publish_staged()
-        for emptied in set(rewritten) - set(self._staged.names()):
+        for emptied in (name for name in rewritten if not (self._staged / name).exists()):
             self._read([]).write.mode("overwrite").parquet(str(self._folder / emptied))
 
     def recover(self) -> None:
@@ -155,34 +185,38 @@ class Table:
 
     @property
     def _key_fixes_partition(self) -> bool:
-        return self.partitioning is not None and self.partitioning.source in self.key
+        return bool(self.partitioning) and all(level.source in self.key for level in self.partitioning)
 
-    def _existing(self, values: Iterable[object]) -> list[str]:
-        """The folder names of those of the partitions that are stored."""
-        return sorted({f"{self.partitioning.name}={value}" for value in values} & set(self._folder.names()))
+    def _existing(self, partitions: Iterable[Row]) -> list[str]:
+        """The folders, below the table's own, of those of the partitions that are stored."""
+        names = {"/".join(f"{level}={partition[level]}" for level in self._levels) for partition in partitions}
+        return sorted(name for name in names if (self._folder / name).exists())
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, partitions: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).select(self.columns)
+        reader = reader.option("basePath", self.path) if partitions else reader
+        return reader.parquet(*(f"{self._folder}/{name}" for name in partitions)).select(self.columns)
 
     def _publish_staged(self) -> None:
         staged = self.spark.read.schema(self._stored_schema).parquet(str(self._staged))
-        writer = staged.sortWithinPartitions(self.partitioning.name, *self.sort).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partitioning.name).parquet(self.path)
+        writer = staged.sortWithinPartitions(*self._levels, *self.sort).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self._levels).parquet(self.path)
         (self._staged / "_PUBLISHED").touch()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partitioning is None:
+        if not self.partitioning:
             return rows.select(self.columns).write
-        name = self.partitioning.name
-        rows = rows.select(*self.columns, self.partitioning.value.alias(name))
-        # Only adaptive execution splits a large partition, and stateful streams run without it.
-        if self.rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", name)
-        return rows.sortWithinPartitions(name, *self.sort).write.partitionBy(name)
+        rows = rows.select(*self.columns, *self._level_values)
+        if self.rebalance:
+            # Only adaptive execution splits a large partition. Stateful streams run without it, on bounded batches.
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", *self._levels) if is_adaptive else rows.repartition(*self._levels)
+        return rows.sortWithinPartitions(*self._levels, *self.sort).write.partitionBy(*self._levels)
 
 
-def save(rows: DataFrame, path: str, partitioning: Partitioning | None = None, sort: Sequence[str] = ()) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, partitioning: Partitioning | Sequence[Partitioning] = (), sort: Sequence[str] = ()
+) -> DataFrame:
     """Write a result as a table, in place of an earlier result, and return what was written."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partitioning=partitioning, sort=sort)
     table.replace(rows)

@@ -14,23 +14,26 @@ from ictalwatch.sources.messages import Topic
 class LogFolder:
     """Messages as Parquet records that the scoring jobs can read like a topic, tagged with their origin.
 
-    A replay is written by one task into one file, so it is either all there or missing, and the folder is its own
-    ledger. A record is stamped with its instrument time, as if it had been sent live and without delay.
+    A replay is written by one task into one file, so it is either all there or missing. A small ledger inside the
+    folder lists the replays, and catches up from the records behind its last offset, so it can't disagree with them.
+    A record is stamped with its instrument time, as if it had been sent live and without delay.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 32) -> None:
         self.table = Table(spark, path, f"{schemas.MESSAGES}, replay_id BIGINT, line_no BIGINT, channel STRING")
+        self.ledger = Table(spark, f"{path}/_ledger/replays", "replay_id BIGINT, last_offset BIGINT")
         self.partitions = partitions
 
     def published_replays(self) -> DataFrame:
         """The ``replay_id`` of every replay in the folder."""
-        return self.table.read().select("replay_id").distinct()
+        self._update_ledger()
+        return self.ledger.read().select("replay_id")
 
     def publish(self, messages: DataFrame, replays: DataFrame) -> None:
         """Append the ``messages`` of ``replays``, which come in playing order; offsets rise along that order."""
-        last_offset = None if self.table.is_empty() else self.table.read().agg(F.max("msg_offset")).first()[0]
+        self._update_ledger()
         stamps = {
-            "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
+            "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
             "topic_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
             "topic": F.lit(SIGNAL_TOPIC),
             "broker_time": F.window("instr_time", "1 millisecond").start,
@@ -39,12 +42,20 @@ class LogFolder:
         }
         self.table.append(messages.withColumns(stamps))
 
+    def _next_offset(self) -> int:
+        return 0 if self.ledger.is_empty() else self.ledger.read().agg(F.max("last_offset") + 1).first()[0] or 0
+
+    def _update_ledger(self) -> None:
+        if not self.table.is_empty():
+            unlisted = self.table.read().where(F.col("msg_offset") >= self._next_offset())
+            self.ledger.append(unlisted.groupBy("replay_id").agg(F.max("msg_offset").alias("last_offset")).coalesce(1))
+
 
 class KafkaTopic:
     """Messages sent to a broker, with a ledger table of the replays that were sent completely.
 
-    Spark's Kafka writer has no transactions, so replays whose sending was interrupted are sent again; consumers
-    see those as resent samples.
+    Spark's Kafka writer has no transactions, so the replays of a ``publish`` that was interrupted are sent again;
+    consumers see those as resent samples.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, ledger: str) -> None:
@@ -58,10 +69,12 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, replays: DataFrame) -> None:
         """Send ``messages``. A broker keeps the order of one producer only, so each key streams through one task."""
         ordered = messages.repartition("msg_key").sortWithinPartitions("file_path", "replay_id", "line_no")
-        records = ordered.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
-        records.write.save(format="kafka", **self.topic.write_options)
+        self._send(ordered.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value"))
         self.ledger.append(replays)
 
+    def _send(self, records: DataFrame) -> None:
+        records.write.save(format="kafka", **self.topic.write_options)
+
 
 def open_target(spark: SparkSession, location: str, ledger: str) -> LogFolder | KafkaTopic:
     """The topic or folder at ``location``. Only a topic needs the ``ledger``."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ictalwatch import schemas
 from ictalwatch.functions import clock
-from ictalwatch.settings import SIGNAL_TOPIC
+from ictalwatch.settings import MAX_BATCH_RECORDS, SIGNAL_TOPIC
 from ictalwatch.sources.tables import read_table, stream_table
 
 
@@ -32,6 +32,10 @@ class Topic(NamedTuple):
         """The connector's options for subscribing to the topic."""
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
 
+    def stream_options(self, **overrides: object) -> dict[str, object]:
+        """Unless told otherwise, a new stream begins with the oldest record and takes a backlog in bounded batches."""
+        return self.read_options | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_BATCH_RECORDS} | overrides
+
     @property
     def write_options(self) -> dict[str, str]:
         """An idempotent producer keeps each key's order when it has to resend."""
@@ -60,5 +64,5 @@ def read_messages(spark: SparkSession, source: str) -> DataFrame:
 def stream_messages(spark: SparkSession, source: str, **options: object) -> DataFrame:
     """The log as a stream. ``options`` go to the source, such as ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``."""
     if topic := Topic.parse(source):
-        return from_kafka(spark.readStream.format("kafka").options(**topic.read_options, **options).load())
+        return from_kafka(spark.readStream.format("kafka").options(**topic.stream_options(**options)).load())
     return stream_table(spark, source, schemas.MESSAGES, **options)

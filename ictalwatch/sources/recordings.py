@@ -1,11 +1,14 @@
 """Recordings as rows of ``file_path``, ``modified_at`` and ``content``.
 
 A source is either a folder of files, or a Parquet table of such rows whose name ends in ``.parquet``, the better
-way to keep millions of small files. Paths are relative to the folder: ``S/S_T.edf`` for subject S and tape T.
+way to keep millions of small files. Paths are relative to the folder: ``S/S_T.edf`` for subject S and tape T. Every
+file counts, whatever its name, but for hidden ones that begin with a dot or an underscore.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +34,47 @@ def _as_recordings(files: DataFrame, source: str, file_format: str) -> DataFrame
     )
 
 
-def read_recordings(spark: SparkSession, source: str, file_format: str) -> DataFrame:
-    """All ``edf`` or all ``csv`` recordings of a source, each file whole in one row."""
+def _scan_folder(spark: SparkSession, source: str, subject: str | None) -> DataFrame:
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True)
+    if subject is None:
+        return reader.load(source)
+    literal_name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", subject)
+    return reader.load([f"{source}/{literal_name}"] if (Folder(spark, source) / subject).exists() else [])
+
+
+def _empty_files(scan: DataFrame, source: str, file_format: str) -> DataFrame:
+    """A scan passes over files without a byte, so those are found by comparing it with its own listing."""
+    spark = scan.sparkSession
+    # The listing goes from the scan's index into a frame within the JVM, not path by path through Python.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    root = Folder(spark, source).uri_path.rstrip("/")
+    relative = F.substr(F.regexp_replace("value", r"\A[^/]*(//[^/]*)?", ""), F.lit(len(root) + 2))
+    listed = DataFrame(listing, spark).select(F.url_decode(F.regexp_replace(relative, r"\+", "%2B")).alias("file_path"))
+    scanned = _as_recordings(scan, source, file_format)
+    empty = listed.join(scanned.select("file_path"), "file_path", "left_anti")
+    return empty.withColumn("content", F.lit("").cast(scanned.schema["content"].dataType)).to(scanned.schema.toNullable())
+
+
+def read_recordings(spark: SparkSession, source: str, file_format: str, subject: str | None = None) -> DataFrame:
+    """All files of an ``edf`` or a ``csv`` source, each whole in one row. For a ``subject``, only its folder is listed."""
     if _is_table(source):
-        return read_table(spark, source, _SCHEMAS[file_format])
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}*")
-    return _as_recordings(reader.load(source), source, file_format)
+        files = read_table(spark, source, _SCHEMAS[file_format])
+        return files if subject is None else files.where(F.col("file_path").startswith(f"{subject}/"))
+    scan = _scan_folder(spark, source, subject)
+    return _as_recordings(scan, source, file_format).union(_empty_files(scan, source, file_format))
 
 
 def stream_recordings(spark: SparkSession, source: str, file_format: str, **options: object) -> DataFrame:
-    """The recordings of a source as they are uploaded."""
+    """The files of a source as they are uploaded. An empty file starts a batch, but see ``with_empty_files``."""
     if _is_table(source):
         return stream_table(spark, source, _SCHEMAS[file_format], **options)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}*", **options)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, **options)
     return _as_recordings(reader.load(source), source, file_format)
+
+
+def with_empty_files(batch: DataFrame, source: str, file_format: str) -> DataFrame:
+    """A batch of ``stream_recordings`` and all the folder's empty files, old and new, for which a stream has no rows."""
+    if _is_table(source):
+        return batch
+    return batch.union(_empty_files(_scan_folder(batch.sparkSession, source, None), source, file_format))

@@ -1,4 +1,7 @@
-"""Jobs that follow the analysis store as scores are appended to it. ``store`` is its folder."""
+"""Jobs that follow the analysis store as scores are appended to it.
+
+``store`` is its folder. The jobs that alert and page also take a JDBC URL.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch import schemas
-from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
-from ictalwatch.operators import alerts, dashboards, rules, scores
+from ictalwatch.operators import alerts, dashboards, paging, rules, scores
 from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES, WINDOW_KEY
 from ictalwatch.settings import ALERT_THRESHOLD
-from ictalwatch.sinks.store import FolderStore
-from ictalwatch.sinks.tables import Table, by_day, by_hash
-from ictalwatch.sources.tables import stream_table
+from ictalwatch.sinks.tables import BUCKETS, Partitioning, Table, by_day, by_hash, by_time_block
 from ictalwatch.streaming.runner import AppendOnce, Run
-
-_SUBJECT_BUCKETS = 8
-
-
-def _stream_store(spark: SparkSession, store: str, run: Run) -> DataFrame:
-    """The store's rows as they are appended. A follower may start before the first score is written."""
-    if not (folder := Folder(spark, store)).exists():
-        folder.create()
-    return stream_table(spark, store, schemas.ANALYSIS, **run.source_options)
+from ictalwatch.streaming.store_feed import follow_store, stream_folder_store
 
 
 def rule_alert_table(spark: SparkSession, path: str) -> Table:
@@ -46,53 +38,86 @@ def start_rule_alerts(
     def raise_alerts(rows: DataFrame, _: int) -> None:
         table.append_missing(rules.fire(rows, alert_rules))
 
-    return [run.start("rule_alerts", _stream_store(spark, store, run), raise_alerts)]
+    return [follow_store(spark, store, "rule_alerts", raise_alerts, run)]
+
+
+def page_outbox(spark: SparkSession, path: str) -> Table:
+    """The table that ``start_pages`` appends to."""
+    schema = (
+        "observer_id BIGINT, subject_id STRING, page_time TIMESTAMP_NTZ, n_rules INT, n_channels INT, "
+        "peak_channel STRING, peak_indicator FLOAT"
+    )
+    return Table(spark, path, schema, (*paging.RECIPIENT, "page_time"), by_day("page_time", "page_date"))
+
+
+def start_pages(
+    spark: SparkSession, store: str, alert_rules: DataFrame, shifts: DataFrame, outbox: str, run: Run, quiet_s: int = 60
+) -> list[StreamingQuery]:
+    """Page the observers on duty when rules fire, at most once in ``quiet_s`` seconds per observer and subject.
+
+    Pages are appended to the table ``outbox``, and nothing is sent. The outbox is also the job's only memory, so a
+    batch that is handed over again adds just the pages that are missing.
+    """
+    table = page_outbox(spark, outbox)
+
+    def page(rows: DataFrame, _: int) -> None:
+        with cached(paging.summarise(rules.fire(rows, alert_rules))) as firings:
+            sent = table.read_near(firings.withColumnRenamed("ingest_time", "page_time"), reach_s=quiet_s)
+            table.append(paging.pages(firings, shifts, sent, quiet_s))
+
+    return [follow_store(spark, store, "pages", page, run)]
 
 
-def latest_state_table(spark: SparkSession, path: str) -> Table:
+def latest_state_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
     """The table that ``start_latest_state`` keeps."""
     schema = (
         "subject_id STRING, channel STRING, last_seen TIMESTAMP_NTZ, last_score_time TIMESTAMP_NTZ, last_score FLOAT"
     )
-    return Table(spark, path, schema, SERIES, by_hash("subject_id", _SUBJECT_BUCKETS))
+    return Table(spark, path, schema, SERIES, by_hash("subject_id", buckets))
 
 
-def start_latest_state(spark: SparkSession, store: str, target: str, run: Run) -> list[StreamingQuery]:
+def start_latest_state(
+    spark: SparkSession, store: str, target: str, run: Run, buckets: int = BUCKETS
+) -> list[StreamingQuery]:
     """Keep each series' last sign of life and last score in ``target``. Older rows never replace newer state."""
-    table = latest_state_table(spark, target)
-    changes = dashboards.latest_state(_stream_store(spark, store, run))
+    table = latest_state_table(spark, target, buckets)
+    changes = dashboards.latest_state(stream_folder_store(spark, store, run))
     return [run.start("latest_state", changes, lambda rows, _: table.upsert(rows), "update")]
 
 
-def rollup_table(spark: SparkSession, path: str) -> Table:
+def _by_hour_and_subject(time: str, buckets: int) -> list[Partitioning]:
+    return [by_time_block(time, clock.HOUR_S), by_hash("subject_id", buckets)]
+
+
+def rollup_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
     """The table that ``start_hourly_rollup`` keeps."""
     schema = (
         "subject_id STRING, hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_scored BIGINT, n_above BIGINT, "
         "mean_indicator DOUBLE, max_indicator FLOAT"
     )
-    return Table(spark, path, schema, ("subject_id", "hour_start"), by_day("hour_start", "hour_date"))
+    return Table(spark, path, schema, ("subject_id", "hour_start"), _by_hour_and_subject("hour_start", buckets))
 
 
 def start_hourly_rollup(
-    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD, buckets: int = BUCKETS
 ) -> list[StreamingQuery]:
     """Keep an hourly summary per subject in ``target``, in which identical rows count once.
 
     A repeat may come at any time, so the distinct rows are remembered, in a table beside the checkpoint rather than
     in streaming state. Each batch recomputes the hours that it touches from there, which also makes it repeatable.
     """
-    seen, table = FolderStore(spark, f"{run.checkpoint}/distinct_rows"), rollup_table(spark, target)
+    table, levels = rollup_table(spark, target, buckets), _by_hour_and_subject("instr_time", buckets)
+    seen = Table(spark, f"{run.checkpoint}/distinct_rows", schemas.ANALYSIS, partitioning=levels, sort=SERIES)
     hour = clock.bucket("instr_time", clock.HOUR_S).start
 
     def update_hours(rows: DataFrame, _: int) -> None:
-        seen.append_missing(rows.distinct())
-        with cached(rows.select("subject_id", hour.alias("hour")).distinct()) as touched:
-            last_instant = F.col("hour") + clock.micros(F.lit(clock.HOUR_S * clock.MICROS_PER_SECOND - 1))
-            bounds = touched.select(F.explode(F.array("hour", last_instant)).alias("instr_time"))
-            candidates = seen.read_near(bounds).withColumn("hour", hour)
-            table.upsert(dashboards.hourly_rollup(candidates.join(touched, touched.columns, "left_semi"), threshold))
+        with cached(rows.distinct()) as offered:
+            touched = offered.select("subject_id", hour.alias("hour")).distinct()
+            earlier = seen.read_partitions_of(offered).withColumn("hour", hour).join(touched, touched.columns, "left_semi")
+            table.upsert(dashboards.hourly_rollup(earlier.drop("hour").unionByName(offered).distinct(), threshold))
+            seen.append_missing(offered)
 
-    return [run.start("hourly_rollup", _stream_store(spark, store, run), update_hours)]
+    return [run.start("hourly_rollup", stream_folder_store(spark, store, run), update_hours)]
 
 
 def transition_table(spark: SparkSession, path: str) -> Table:
@@ -114,35 +139,43 @@ def _last_windows(rows: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def out_of_order_table(spark: SparkSession, transitions: str) -> Table:
+    """The windows that ``start_transitions`` got too late to use. They lie in a hidden folder of its table."""
+    schema = "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, score FLOAT"
+    return Table(spark, f"{transitions}/_out_of_order/windows", schema, partitioning=by_day("ingest_time", "ingest_date"))
+
+
 def start_transitions(
-    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD, buckets: int = BUCKETS
 ) -> list[StreamingQuery]:
     """Append every change of a series' state (``ok``, ``alerting`` or ``no_data``) to ``target``.
 
-    Batches must come in ``ingest_time`` order; a window that is no newer than its series' state is ignored. Per-key
+    A window that is no newer than its series' state, as after a backfill, goes to ``out_of_order_table``. Per-key
     streaming state would pass a series' whole backlog through one task. So each series' last window is kept in a
     table beside the checkpoint and put in front of the next batch, which is then processed in parallel blocks.
     """
-    append = AppendOnce(transition_table(spark, target))
+    append, out_of_order = AppendOnce(transition_table(spark, target)), out_of_order_table(spark, target)
     last_windows = Table(
         spark,
         f"{run.checkpoint}/last_windows",
-        "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, state STRING",
+        "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, state STRING, batch_id BIGINT",
         SERIES,
-        by_hash("subject_id", _SUBJECT_BUCKETS),
+        by_hash("subject_id", buckets),
     )
 
     def follow(rows: DataFrame, batch_id: int) -> None:
         last_windows.recover()
-        known = last_windows.read()
-        fresh = (
-            scores.window_scores(rows)
-            .join(known.select(*SERIES, F.col("ingest_time").alias("known_until")), list(SERIES), "left")
-            .where("known_until IS NULL OR ingest_time > known_until")
-            .select(*WINDOW_KEY, "score", alerts.alert_state(threshold).alias("state"))
-        )
-        with cached(alerts.transitions(fresh.unionByName(known, allowMissingColumns=True))) as changes:
+        known = last_windows.read_partitions_of(rows).join(rows, list(SERIES), "left_semi")
+        limits = known.select(*SERIES, F.col("ingest_time").alias("known_until"), "batch_id")
+        windows = scores.window_scores(rows).join(limits, list(SERIES), "left")
+        if not last_windows.is_empty():
+            # A series whose state is from this very batch has been dealt with, before a stop.
+            is_dealt_with = F.col("batch_id").eqNullSafe(batch_id)
+            out_of_order.append_missing(windows.where("ingest_time <= known_until").where(~is_dealt_with))
+        fresh = windows.where("known_until IS NULL OR ingest_time > known_until")
+        states = fresh.select(*WINDOW_KEY, "score", alerts.alert_state(threshold).alias("state"))
+        with cached(alerts.transitions(states.unionByName(known, allowMissingColumns=True))) as changes:
             append(changes.join(known, list(WINDOW_KEY), "left_anti"), batch_id)
-            last_windows.upsert(_last_windows(rows, changes))
+            last_windows.upsert(_last_windows(rows, changes).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    return [run.start("transitions", _stream_store(spark, store, run), follow)]
+    return [run.start("transitions", stream_folder_store(spark, store, run), follow)]

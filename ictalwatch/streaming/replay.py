@@ -1,23 +1,26 @@
-"""Playing a stored log into the scoring stream, to rehearse restarts and to see what lateness costs.
+"""Playing a stored log into the scoring stream: to work off a backlog, rehearse a restart, or see what lateness costs.
 
-The log is cut into deliveries. For each one, the stream is started from its checkpoint, works the delivery off and
-stops. ``workspace`` is a new folder for the deliveries and the checkpoint.
+The log is cut into deliveries that appear in an inbox folder one by one, and each becomes a micro-batch.
+``workspace`` is a new folder for the deliveries and the checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch import schemas
 from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators import lateness, messages
+from ictalwatch.operators.sequences import with_running_sum
 from ictalwatch.session import materialize, overriding
-from ictalwatch.settings import WINDOWING, Windowing
+from ictalwatch.settings import MAX_BATCH_RECORDS, WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
+from ictalwatch.sources.messages import read_messages
 from ictalwatch.sources.tables import stream_table
 from ictalwatch.streaming.gathering import batched_by_rows
 from ictalwatch.streaming.runner import AppendOnce, Run, await_all
@@ -26,17 +29,31 @@ from ictalwatch.streaming.scoring import score_stream, start_scoring
 _MAX_OPEN_FILES = 8
 
 
-def _deliver(records: DataFrame, delivery: Column, count: int, workspace: str) -> Iterator[str]:
-    """Make the records with ``delivery`` 0, 1, ... appear in an inbox folder, yielding its path after each."""
-    root = Folder(records.sparkSession, workspace)
-    waiting, inbox = root / "waiting", (root / "inbox").create()
-    # With a file open for every delivery, the records needn't be sorted by delivery first.
-    with overriding(records.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
-        records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-    for number in range(count):
-        if (due := waiting / f"delivery={number}").exists():
-            due.move_to(inbox / str(number))
-        yield str(inbox)
+def in_time_order(spark: SparkSession, log: str, workspace: str, max_records: int = MAX_BATCH_RECORDS) -> Iterator[str]:
+    """Yield a source each time that about ``max_records`` more of a Parquet log have appeared in it, oldest first.
+
+    A stored log's files needn't be in time order, so taking them a few at a time would leave samples behind the
+    watermark. A log that fits one batch is its own source.
+    """
+    records = read_messages(spark, log)
+    if records.count() <= max_records:
+        yield log
+    else:
+        yield from (inbox for _, inbox in _deliver(_with_delivery(records, F.col("broker_time"), max_records), workspace))
+
+
+def score_backlog(
+    spark: SparkSession,
+    log: str,
+    store: str,
+    quarantine: str,
+    workspace: str,
+    max_records: int = MAX_BATCH_RECORDS,
+    windowing: Windowing = WINDOWING,
+) -> None:
+    """Run the scoring stream over a stored log in bounded batches, appending to ``store``, with no sample lost."""
+    for source in in_time_order(spark, log, workspace, max_records):
+        await_all(start_scoring(spark, source, store, quarantine, Run(f"{workspace}/checkpoint"), windowing))
 
 
 def replay_with_restart(
@@ -48,41 +65,81 @@ def replay_with_restart(
     """
     spark, run = records.sparkSession, Run(f"{workspace}/checkpoint")
     cut = records.agg(F.min("broker_time")).scalar() + clock.seconds(stop_after_s)
-    deliveries = _deliver(records, (F.col("broker_time") >= cut).cast("int"), 2, workspace)
-
-    def run_once() -> DataFrame:
-        await_all(start_scoring(spark, next(deliveries), store, f"{workspace}/quarantine", run, windowing))
-        return FolderStore(spark, store).read()
+    delivery = F.when(F.col("broker_time") < cut, 0).otherwise(F.col("delivery") + 1)
+    deliveries = _with_delivery(records, F.col("broker_time"), MAX_BATCH_RECORDS).withColumn("delivery", delivery)
 
-    first_run = materialize(run_once().select(*schemas.WINDOW_KEY, F.lit(1).alias("run_no")))
-    stored = run_once().join(first_run, list(schemas.WINDOW_KEY), "left").fillna(2, "run_no")
+    target = FolderStore(spark, store)
+    first_run = target.read()
+    for number, inbox in _deliver(deliveries, workspace):
+        await_all(start_scoring(spark, inbox, store, f"{workspace}/quarantine", run, windowing))
+        if number == 0:
+            first_run = materialize(target.read())
+    numbered = first_run.select(*schemas.WINDOW_KEY, F.lit(1).alias("run_no"))
+    stored = target.read().join(numbered, list(schemas.WINDOW_KEY), "left").fillna(2, "run_no")
     return stored.select(*schemas.ANALYSIS_COLUMNS, "run_no")
 
 
-def replay_in_arrival_order(
-    records: DataFrame, store: str, workspace: str, n_deliveries: int = 2, windowing: Windowing = WINDOWING
-) -> DataFrame:
-    """Score the log in the order in which it reached the broker, dropping late samples, and return the store.
+def in_arrival_order(records: DataFrame, n_bursts: int = 2, windowing: Windowing = WINDOWING) -> DataFrame:
+    """The log's samples, with ``delivery`` numbers that follow the order in which they reached the broker.
 
-    A late record arrived no earlier than those before it in its partition, so it is delivered with the latest of them.
-    Spark's watermark only moves between micro-batches, and a replay packs hours into one. So a late record also
-    carries the watermark that it met on arrival and stays out of the windows that this had closed. The result is
-    what a job with very short batches would have stored, whatever ``n_deliveries`` is; raise that to keep less state.
+    A late sample arrived after those before it in its partition, so it follows the latest of them. A watermark only
+    moves between micro-batches, and a replay packs hours into one. So besides the cuts that bound a delivery's size,
+    there is one just before each of the ``n_bursts`` largest bursts of late samples; more bring the replay closer to
+    a live job, at a micro-batch each.
     """
-    if n_deliveries < 2:
-        raise ValueError("a replay in arrival order takes at least two deliveries")
-    spark, run = records.sparkSession, Run(f"{workspace}/checkpoint")
-    marks = materialize(lateness.late_marks(records, windowing).drop("broker_time"))
-    marked = records.join(marks, list(schemas.RECORD_KEY), "left")
-    arrival = clock.epoch_seconds(F.greatest("broker_time", F.col("mark") + clock.seconds(windowing.watermark_s)))
-    shares = [number / n_deliveries for number in range(1, n_deliveries)]
-    cuts = records.select(clock.epoch_seconds("broker_time").alias("second")).approxQuantile("second", shares, 0.01)
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-
-    target = FolderStore(spark, store)
-    for inbox in _deliver(marked, delivery, n_deliveries, workspace):
-        samples = messages.decode(stream_table(spark, inbox, f"{schemas.MESSAGES}, mark TIMESTAMP_NTZ"), "mark")
-        samples = samples.withColumn("closed_until", clock.floor_time("mark", windowing.hop_s))
-        with batched_by_rows(spark):
-            await_all([run.start("scores", score_stream(samples, windowing, "closed_until"), AppendOnce(target))])
-    return target.read()
+    samples = messages.decode(records).drop("instr_time")
+    arrived = materialize(lateness.with_latest_before(samples, "ingest_time"))
+    arrival = F.greatest("ingest_time", F.col("latest_before") + clock.micros(F.lit(1)))
+    first_close = clock.floor_time("ingest_time", windowing.hop_s) + clock.seconds(windowing.hop_s + windowing.watermark_s)
+    bursts = (
+        arrived.where(F.col("latest_before") >= first_close)
+        .groupBy(clock.time_block(arrival, windowing.hop_s))
+        .agg(F.count("*").alias("n"), F.min(arrival).alias("start"))
+    )
+    cuts = [burst.start for burst in bursts.orderBy(F.desc("n"), "start").limit(n_bursts).collect()]
+    delivery = sum(((arrival >= clock.instant(cut)).cast("int") for cut in cuts), F.col("delivery"))
+    return _with_delivery(arrived, arrival, MAX_BATCH_RECORDS).select(*samples.columns, delivery.alias("delivery"))
+
+
+def score_deliveries(samples: DataFrame, store: str, workspace: str, windowing: Windowing = WINDOWING) -> StreamingQuery:
+    """Score samples into ``store`` with one query that takes a micro-batch per ``delivery``. Returns it, stopped.
+
+    The query's watermark drops late samples from the windows that earlier deliveries have closed.
+    """
+    spark, run = samples.sparkSession, Run(f"{workspace}/checkpoint", live=True, interval="0 seconds")
+    stream = stream_table(spark, str(_inbox(spark, workspace)), samples.drop("delivery").schema.toNullable().toDDL())
+    with batched_by_rows(spark):
+        query = run.start("scores", score_stream(stream, windowing), AppendOnce(FolderStore(spark, store)))
+    try:
+        for _ in _deliver(samples, workspace):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
+def _with_delivery(rows: DataFrame, time: Column, max_rows: int) -> DataFrame:
+    """Add a ``delivery`` number that rises with ``time``, between whole seconds, after about ``max_rows`` rows."""
+    if rows.count() <= max_rows:
+        return rows.withColumn("delivery", F.lit(0))
+    timed = rows.withColumn("second", clock.epoch_seconds(time))
+    hour = F.floor(F.col("second") / clock.HOUR_S)
+    seconds = with_running_sum(timed.groupBy("second").count(), [], "second", hour, rows=F.col("count"))
+    numbers = materialize(seconds.selectExpr("second", f"rows_before DIV {max_rows:d} AS delivery"))
+    return timed.join(numbers, "second").drop("second")
+
+
+def _inbox(spark: SparkSession, workspace: str) -> Folder:
+    return (Folder(spark, workspace) / "inbox").create()
+
+
+def _deliver(rows: DataFrame, workspace: str) -> Iterator[tuple[int, str]]:
+    """Make the rows appear in the inbox by rising ``delivery``, yielding the number and the inbox's path after each."""
+    spark = rows.sparkSession
+    waiting, inbox = Folder(spark, workspace) / "waiting", _inbox(spark, workspace)
+    # With a file open for every delivery, the rows needn't be sorted by delivery first.
+    with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+        rows.write.partitionBy("delivery").parquet(str(waiting))
+    for number in sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("delivery=")):
+        (waiting / f"delivery={number}").move_to(inbox / str(number))
+        yield number, str(inbox)

@@ -21,17 +21,18 @@ BatchHandler = Callable[[DataFrame, int], None]
 class Run:
     """Where a job keeps its progress, and whether it keeps running.
 
-    A ``live`` job triggers every five seconds until it is stopped. Otherwise it works off what has arrived and
+    A ``live`` job triggers every ``interval`` until it is stopped. Otherwise it works off what has arrived and
     ends. ``source_options`` go to the stream's reader, for example to limit the size of a batch.
     """
 
     checkpoint: str
     live: bool = False
     source_options: Mapping[str, object] = field(default_factory=dict)
+    interval: str = LIVE_TRIGGER
 
     def start(self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Start one query of the job, which passes every micro-batch and its id to ``handle``."""
-        trigger = {"processingTime": LIVE_TRIGGER} if self.live else {"availableNow": True}
+        trigger = {"processingTime": self.interval} if self.live else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
 

@@ -19,13 +19,12 @@ from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
 from ictalwatch.streaming.runner import AppendOnce, BatchHandler, Run
 
 
-def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_until: str | None = None) -> DataFrame:
+def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """Score a stream of samples. A window is emitted once, when the watermark on ingest time has passed its end.
 
-    A late sample is dropped from the windows that have closed and still counts in the others. ``closed_until`` may
-    name a column that closes further windows to a sample: those that end at or before that time.
+    A late sample is dropped from the windows that have closed and still counts in the others.
     """
-    keys = [*SERIES, "pane_end", *([closed_until] if closed_until else [])]
+    keys = [*SERIES, "pane_end"]
     in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
     pieces = collect_locally(in_panes, keys, [*panes.LOGGED_FIELDS, "ingest_time"])
     in_windows = (
@@ -35,11 +34,8 @@ def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, closed_un
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .withColumn("window", F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
     )
-    window_end = clock.from_zoned("window.end")
-    if closed_until:
-        in_windows = in_windows.where(F.col(closed_until).isNull() | (window_end > F.col(closed_until)))
     closed = panes.concatenate(in_windows.groupBy(*SERIES, "window"))
-    return windows.score_windows(closed.withColumn("window_end", window_end), windowing)
+    return windows.score_windows(closed.withColumn("window_end", clock.from_zoned("window.end")), windowing)
 
 
 def start_quarantine(records: DataFrame, quarantine: str, run: Run) -> StreamingQuery:

@@ -10,7 +10,7 @@ from ictalwatch.functions import clock
 from ictalwatch.operators import messages, panes
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import WINDOWING, Windowing
-from ictalwatch.sinks.tables import Table, by_day, by_time_block
+from ictalwatch.sinks.tables import BUCKETS, Table, by_day, by_hash, by_time_block
 from ictalwatch.sources.messages import stream_messages
 from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
 from ictalwatch.streaming.runner import AppendOnce, Run
@@ -82,23 +82,25 @@ def start_sessions(
         return [run.start("sessions", sessions.select(table.columns), AppendOnce(table))]
 
 
-def archive_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``start_archive`` appends to.
+def archive_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
+    """The table that ``start_archive`` appends to, by day and by bucket of subjects.
 
-    Files are sorted by time, so the search for a batch's resends skips all but the newest row groups. A batch covers
-    a day or two and is already spread evenly, so its samples are written from where they are.
+    A file holds one batch's samples, sorted by series and time. So the search for a batch's resends opens only its own
+    buckets, and there skips the row groups of other minutes and subjects.
     """
     schema = "subject_id STRING, channel STRING, instr_time TIMESTAMP_NTZ, ingest_time TIMESTAMP_NTZ, voltage FLOAT"
-    day = by_day("instr_time", "instr_date")
-    return Table(spark, path, schema, (*SERIES, "instr_time"), day, sort=["instr_time"], rebalance=False)
+    key, levels = (*SERIES, "instr_time"), [by_day("instr_time", "instr_date"), by_hash("subject_id", buckets)]
+    return Table(spark, path, schema, key, levels, sort=key)
 
 
-def start_archive(spark: SparkSession, source: str, target: str, quarantine: str, run: Run) -> list[StreamingQuery]:
+def start_archive(
+    spark: SparkSession, source: str, target: str, quarantine: str, run: Run, buckets: int = BUCKETS
+) -> list[StreamingQuery]:
     """Archive every sample once in ``target``. Of resent samples the first stays, however far apart they arrive.
 
     Streaming state would have to hold every sample for ever. The archive already does, so it is asked instead.
     """
-    table = archive_table(spark, target)
+    table = archive_table(spark, target, buckets)
 
     def archive(samples: DataFrame, _: int) -> None:
         firsts = panes.unfold(panes.first_arrivals(samples), "ingest_time", "voltage")

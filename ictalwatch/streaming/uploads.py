@@ -9,43 +9,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.operators import edf, frames, signal_csv, tapes
 from ictalwatch.operators.catalog import tapes_only
-from ictalwatch.operators.layout import spread
+from ictalwatch.operators.layout import sent_to_bulk, spread
+from ictalwatch.schemas import TAPE_KEY
 from ictalwatch.settings import ALERT_THRESHOLD, STANDARD_MONTAGE, WINDOWING, Windowing
 from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import LEDGER, write_tapes
-from ictalwatch.sinks.tables import Table
-from ictalwatch.sources.recordings import stream_recordings
+from ictalwatch.sinks.tables import BUCKETS, Table, by_hash
+from ictalwatch.sources.recordings import stream_recordings, with_empty_files
 from ictalwatch.streaming.runner import Run
 
 
-def export_ledger(spark: SparkSession, path: str) -> Table:
+def export_ledger(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
     """The table in which ``start_export`` notes what became of each file."""
-    return Table(spark, path, LEDGER, key=["file_path"])
+    return Table(spark, path, LEDGER, ["file_path"], by_hash("file_path", buckets))
 
 
 def start_export(
-    spark: SparkSession, source: str, target: str, requests: DataFrame, ledger: str, run: Run
+    spark: SparkSession, source: str, target: str, requests: DataFrame, ledger: str, run: Run, buckets: int = BUCKETS
 ) -> list[StreamingQuery]:
     """Export each uploaded EDF file to a CSV file under ``target``, and note in ``ledger`` what became of it.
 
     A file enters the ledger only after its CSV file is in place, and files in the ledger are never taken again.
     """
-    table = export_ledger(spark, ledger)
+    table = export_ledger(spark, ledger, buckets)
 
-    def export(files: DataFrame, _: int) -> None:
-        new_files = spread(files, "file_path").join(table.read(), "file_path", "left_anti")
+    def export(batch: DataFrame, _: int) -> None:
+        files = with_empty_files(batch, source, "edf")
+        taken = table.read_partitions_of(files).select("file_path").join(files, "file_path", "left_semi")
+        new_files = spread(files, "file_path").join(sent_to_bulk(taken), "file_path", "left_anti")
         table.append(write_tapes(tapes.plan_exports(edf.inspect(new_files), requests), target))
 
     return [run.start("export", stream_recordings(spark, source, "edf", **run.source_options), export)]
 
 
-def screening_table(spark: SparkSession, path: str) -> Table:
+def screening_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
     """The table that ``start_screening`` appends to."""
     schema = (
         "replay_id BIGINT, subject_id STRING, channel STRING, n_windows BIGINT, n_scored BIGINT, n_alerts BIGINT, "
         "peak_indicator FLOAT, peak_window_end TIMESTAMP_NTZ"
     )
-    return Table(spark, path, schema, key=("replay_id", "channel"))
+    return Table(spark, path, schema, ("replay_id", "channel"), by_hash("replay_id", buckets), rebalance=False)
 
 
 def start_screening(
@@ -58,14 +61,16 @@ def start_screening(
     threshold: float = ALERT_THRESHOLD,
     montage: Sequence[str] = STANDARD_MONTAGE,
     windowing: Windowing = WINDOWING,
+    buckets: int = BUCKETS,
 ) -> list[StreamingQuery]:
     """Score each replay of every uploaded signal CSV file, and append one summary per channel to ``target``."""
-    table, bad_lines = screening_table(spark, target), line_quarantine(spark, quarantine)
+    table, bad_lines = screening_table(spark, target, buckets), line_quarantine(spark, quarantine)
 
     def screen(files: DataFrame, _: int) -> None:
         pieces = signal_csv.cut(files)
-        bad_lines.append_missing(signal_csv.bad_lines(pieces))
-        pending = frames.per_replay(pieces, replays.join(table.read(), "replay_id", "left_anti"))
+        bad_lines.append_missing(frames.unplayable_lines(pieces, replays))
+        screened = table.read_partitions_of(replays.join(files, list(TAPE_KEY), "left_semi"))
+        pending = frames.per_replay(pieces, replays.join(screened, "replay_id", "left_anti"))
         scores = frames.score_replays(signal_csv.frames(pending, frames.REPLAY_COLUMNS), montage, windowing)
         # A replay's rows share one file, so a replay that is in the table at all is in it completely.
         table.append(frames.screen_replays(scores, threshold).repartition("replay_id"))

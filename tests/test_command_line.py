@@ -10,7 +10,7 @@ from ictalwatch.plans.registry import QUERIES
 from ictalwatch.sinks.store import FolderStore
 from tests import brute_force as brute
 from tests.awkward_tables import LABELS, csv_line, edf_file
-from tests.support import assert_same, at, rows_of, tuples_of, write_rows
+from tests.support import assert_same, at, frame, rows_of, tuples_of, write_rows
 
 TAPE = edf_file([*LABELS, "ECG"], n_records=30, per_record=8, rhythm=50)
 GATE = "--min-samples 100"
@@ -77,7 +77,7 @@ def test_scheduled_tapes_are_published_as_one_session(spark, home, run):
     (home / "short/b").mkdir(parents=True)
     for tape in range(30):
         (home / f"short/b/b_{tape}.csv").write_text(f"header\n{csv_line(0)}\n{csv_line(255 / 256)}\n")
-    run(f"schedule --source ~/short --start {at(0).isoformat()} --target ~/schedule")
+    run(f"schedule --source ~/short --start {at(0).isoformat()} --target ~/schedule --reports ~/scheduling")
     run("publish --source ~/short --target ~/session --replays ~/schedule --reports ~/publish")
     assert times_by_key(spark, home / "session") == [[at(n + part) for n in range(30) for part in (0, 255 / 256)]] * 23
 
@@ -100,6 +100,21 @@ def test_the_archive_scores_like_the_recordings(spark, home, run, direct_scores)
     assert_same(rescored.select(expected.columns), expected.toArrow())
 
 
+def test_reads_open_only_their_days_and_leave_the_store_alone(spark, home, run):
+    rows = [(at(n * 43200), at(n * 43200), s, c, n / 4, 4096) for n in range(5) for s in "ab" for c in "xy"]
+    FolderStore(spark, str(home / "served")).replace(frame(spark, rows, schemas.ANALYSIS))
+    for file in (home / "served/instr_date=2024-03-12").glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose for the test")
+    before = {path: path.stat().st_mtime_ns for path in (home / "served").rglob("*")}
+
+    asked = "--store ~/served --subject a --channel y --start 2024-03-10T12:00 --end 2024-03-12T00:00 --threshold 0.25"
+    run(f"read-scores {asked} --output ~/scores")
+    run(f"subject-dashboard {asked} --output ~/panel")
+    assert [row[2:5] for row in tuples_of(spark.read.parquet(str(home / "scores")))] == [("a", "y", 0.5), ("a", "y", 0.75)]
+    assert tuples_of(spark.read.parquet(str(home / "panel"))) == [("a", "y", 3, 3, 2, *[0.75, at(129600)] * 2)]
+    assert before == {path: path.stat().st_mtime_ns for path in (home / "served").rglob("*")}
+
+
 def test_a_named_query_can_be_saved(spark, home, run, awkward_dir):
     run(f"query threshold_alerts --data {awkward_dir} --output ~/alerts")
     assert_same(spark.read.parquet(str(home / "alerts")), QUERIES["threshold_alerts"](spark, awkward_dir).toArrow())
@@ -110,7 +125,7 @@ def test_queries_are_listed(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-@pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAMING_JOBS])
+@pytest.mark.parametrize("command", cli.JOBS)
 def test_every_job_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])

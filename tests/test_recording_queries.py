@@ -1,5 +1,6 @@
 """The EDF queries and the tape scoring against a field-by-field reader."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -35,6 +36,29 @@ def test_edf_validation(spark, data_dir, files):
     assert_same(queries.edf_validation(spark, data_dir), expected)
 
 
+def test_reconcile_recording_archive(spark, data_dir, files, exports):
+    edf_status = {(file.subject, file.tape): file.status for file, *_ in files if file.subject}
+    exported = {(f.subject, f.tape): (len(lines) - 1) * (lines[1].count(",") >= 23) for f, lines in exports.items()}
+    audits = stated(data_dir, "csv_file_audit").to_pylist()
+    stored = {tuple(audit["file_path"][:-4].split("/")[1].split("_")): audit["n_frames"] for audit in audits}
+    requests, replays = (
+        Counter((row["subject_id"], row["tape"]) for row in read_rows(data_dir, name))
+        for name in ("export_requests", "tape_replays")
+    )
+    expected = []
+    for tape in {*edf_status, *stored, *requests, *replays}:
+        n_frames = stored.get(tape, exported.get(tape, 0))
+        stuck = {
+            "no_file": tape not in edf_status and tape not in stored,
+            "not_requested": tape not in stored and edf_status.get(tape) == "ok" and not requests[tape],
+            "unplayable": not n_frames,
+            "not_replayed": not replays[tape],
+        }
+        status = next(filter(stuck.get, stuck), "replayed")
+        expected.append((*tape, tape in edf_status, tape in stored, requests[tape], replays[tape], n_frames, status))
+    assert_same(queries.reconcile_recording_archive(spark, data_dir), expected)
+
+
 def test_edf_signal_catalog(spark, data_dir, readable):
     expected = [
         (file.path, number, s["label"], s["unit"], s["n"] / file.seconds, s["n"] * file.n_records)

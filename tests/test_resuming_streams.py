@@ -113,6 +113,13 @@ def test_rule_alerts(spark, awkward_dir, interrupted, out):
     assert_same(alerts.drop("abnormality_indicator"), expected)
 
 
+def test_pages(spark, awkward_dir, interrupted, out):
+    space = Workspace(spark, awkward_dir)
+    inputs = space.table("alert_rules"), space.table("observer_shifts")
+    interrupted("eeg_analysis", "ingest_time", lambda s, run: followers.start_pages(spark, s, *inputs, out("box"), run))
+    assert_same(followers.page_outbox(spark, out("box")).read(), stated(awkward_dir, "stream_observer_pages"))
+
+
 @pytest.mark.parametrize(
     ("start", "table", "cut_by", "statement"),
     [
@@ -124,6 +131,16 @@ def test_rule_alerts(spark, awkward_dir, interrupted, out):
 def test_store_followers(spark, awkward_dir, interrupted, out, start, table, cut_by, statement):
     interrupted("eeg_analysis", cut_by, lambda source, run: start(spark, source, out("target"), run))
     assert_same(table(spark, out("target")).read(), stated(awkward_dir, statement))
+    assert followers.out_of_order_table(spark, out("target")).read().isEmpty()
+
+
+def test_windows_that_come_too_late_for_a_transition_are_set_aside(spark, tmp_path, out):
+    for number, ends in enumerate([(8,), (4, 12)]):
+        rows = [(at(end), at(end), "s", "c", 0.5, 4096) for end in ends]
+        write_rows(tmp_path / "store" / f"{number}.parquet", rows, schemas.ANALYSIS)
+        await_all(followers.start_transitions(spark, out("store"), out("changes"), Run(out("checkpoint"))))
+    assert tuples_of(followers.out_of_order_table(spark, out("changes")).read()) == [("s", "c", at(4), 0.5)]
+    assert followers.transition_table(spark, out("changes")).read().count() == 1
 
 
 def test_export_of_uploads(spark, awkward_dir, interrupted, out):

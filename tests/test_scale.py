@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import alerts, lateness, windows
+from ictalwatch.operators import alerts, edf, frames, lateness, tapes, windows
 from ictalwatch.plans.registry import QUERIES
+from ictalwatch.plans.workspace import Workspace
+from ictalwatch.session import overriding
 from tests.support import plan_of
 
 
@@ -71,6 +73,17 @@ def test_the_audit_of_late_records_reads_no_payloads(spark, awkward_dir):
     assert "msg_value" not in plan_of(QUERIES["late_message_audit"](spark, awkward_dir))
 
 
+def test_recordings_meet_their_requests_and_replays_where_they_are_read(spark, awkward_dir):
+    def n_bulk_shuffles(rows) -> int:
+        return len(re.findall(r"\) Exchange\nInput .*\b(content|piece)#", plan_of(rows)))
+
+    space = Workspace(spark, awkward_dir)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exports = tapes.plan_exports(edf.inspect(space.table("edf_files")), space.table("export_requests"))
+        assert n_bulk_shuffles(exports) == 0
+        assert n_bulk_shuffles(frames.per_replay(edf.cut(exports), space.table("tape_replays"))) == 1
+
+
 def one_series(spark, n_rows: int, step_s: int):
     time = clock.from_epoch_micros("time_us")
     return (

@@ -3,16 +3,20 @@
 from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ictalwatch import schemas
-from ictalwatch.operators import windows
+from ictalwatch.operators import lateness, windows
 from ictalwatch.operators.messages import decode
 from ictalwatch.plans import messages, sql, store, streams
-from ictalwatch.streaming.replay import replay_in_arrival_order
+from ictalwatch.plans.workspace import Workspace
+from ictalwatch.sinks.store import FolderStore
+from ictalwatch.streaming import replay
 from tests import brute_force as brute
 from tests.awkward_tables import message
-from tests.support import assert_same, at, frame, run_sql, stated
+from tests.support import assert_same, at, epoch_seconds, frame, run_sql, stated, tuples_of, write_rows
 
 
 def scored(data_dir: str, windowed_samples: str) -> list[tuple]:
@@ -68,14 +72,26 @@ def test_stream_indicator_restart(spark, data_dir, samples, closed_windows):
 
 @pytest.fixture(scope="session")
 def live_windows(data_dir):
-    in_time = f"""SELECT * FROM ({sql.statement("windowed_samples")})
-        JOIN ({sql.statement("arrival_marks")}) USING (topic_partition, msg_offset)
+    marks = f"""SELECT topic_partition, msg_offset, max(ingest_time) OVER (PARTITION BY topic_partition
+            ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 SECOND AS mark
+        FROM ({sql.statement("decode_messages")})"""
+    in_time = f"""SELECT * FROM ({sql.statement("windowed_samples")}) JOIN ({marks}) USING (topic_partition, msg_offset)
         WHERE mark IS NULL OR window_end > mark"""
     return scored(data_dir, in_time)
 
 
-def test_stream_late_drop(spark, data_dir, live_windows, watermark):
-    assert_same(streams.stream_late_drop(spark, data_dir), [row for row in live_windows if row[1] <= watermark])
+def test_stream_late_drop(spark, data_dir, closed_windows, watermark, tmp_path):
+    deliveries = replay.in_arrival_order(Workspace(spark, data_dir).table("eeg_messages")).toArrow()
+    by_offset = deliveries.sort_by("msg_offset").to_pandas().groupby("topic_partition")["delivery"]
+    assert by_offset.is_monotonic_increasing.all()
+    pq.write_table(deliveries, delivered := tmp_path / "deliveries.parquet")
+    marks = f"""SELECT topic_partition, msg_offset, max(ingest_time) OVER (ORDER BY delivery
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 SECOND AS mark FROM '{delivered}'"""
+    in_time = f"""SELECT * FROM ({sql.statement("windowed_samples")}) JOIN ({marks}) USING (topic_partition, msg_offset)
+        WHERE mark IS NULL OR window_end > mark"""
+    expected = [row for row in scored(data_dir, in_time) if row[1] <= watermark]
+    assert sum(row[5] for row in expected) < sum(row[5] for row in closed_windows)
+    assert_same(streams.stream_late_drop(spark, data_dir), expected)
 
 
 def test_late_score_drift(spark, data_dir, all_windows, live_windows):
@@ -143,14 +159,43 @@ def test_stream_monitoring_sessions(spark, data_dir, samples, watermark):
     assert_same(streams.stream_monitoring_sessions(spark, data_dir), expected)
 
 
-def test_late_samples_are_dropped_alike_however_the_log_is_delivered(spark, tmp_path):
-    # Every tenth record is stamped up to 24 seconds before those around it.
-    records = [message(n, n - (n % 25 if n % 10 == 9 else 0), partition=n % 3) for n in range(30, 150)]
-    log = frame(spark, records, schemas.MESSAGES)
-    few, many = (
-        replay_in_arrival_order(log, str(tmp_path / f"store{count}"), str(tmp_path / f"replay{count}"), count)
-        for count in (2, 5)
+def test_mains_hum_removal(spark, data_dir, all_windows):
+    in_order = "ORDER BY instr_time, topic_partition, msg_offset"
+    complete = run_sql(
+        data_dir,
+        f"""SELECT subject_id, channel, window_end, list(voltage {in_order}), list(epoch_us(instr_time) {in_order})
+        FROM ({sql.statement("windowed_samples")}) GROUP BY ALL HAVING count(*) >= 3687""",
     )
-    assert_same(many, few.toArrow())
-    complete = windows.score_windows(windows.sliding_windows(decode(log)))
-    assert not few.exceptAll(complete).isEmpty()
+    raw_scores, expected = {(*row[2:4], row[1]): row[4] for row in all_windows}, []
+    for subject, channel, end, voltages, times in zip(*complete.to_pydict().values()):
+        turns = 2 * np.pi * (np.array(times) % 10**6) / 1e6
+        terms = np.array([turns**0, *(wave(hertz * turns) for hertz in (50, 60) for wave in (np.sin, np.cos))]).T
+        hum = terms @ np.linalg.solve(terms.T @ terms, terms.T @ voltages) * (len(set(voltages)) > 1)
+        raw = raw_scores[subject, channel, end]
+        clean = np.float32(brute.indicator(voltages - hum, f"{subject}|{channel}|{epoch_seconds(end)}")[2])
+        outcome = ["quiet", "hidden_by_hum", "caused_by_hum", "confirmed"][2 * (raw > 0.25) + (clean > 0.25)]
+        expected.append((subject, channel, end, raw, hum.std(ddof=1), clean, outcome))
+    assert_same(messages.mains_hum_removal(spark, data_dir), expected)
+
+
+def test_the_watermark_drops_late_samples_and_only_samples_move_it(spark, tmp_path):
+    # The first record is corrupted on purpose, and stamped far ahead. The last sample is a minute late.
+    in_order = [message(n + 1, n) for n in range(60)]
+    log = frame(spark, [(*message(0, 45)[:5], b"{"), *in_order, message(61, 0.5)], schemas.MESSAGES)
+    query = replay.score_deliveries(replay.in_arrival_order(log), str(tmp_path / "store"), str(tmp_path / "replay"))
+    assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress if batch.numInputRows)
+
+    on_time = tuples_of(windows.score_windows(windows.sliding_windows(decode(frame(spark, in_order, schemas.MESSAGES)))))
+    assert tuples_of(FolderStore(spark, str(tmp_path / "store")).read()) == on_time[:13]
+    assert tuples_of(lateness.score_drift(log).select("window_end")) == [(at(end),) for end in (4, 8, 12, 16)]
+
+
+def test_a_backlog_of_unordered_files_runs_in_batches_and_loses_nothing(spark, tmp_path):
+    log, target = str(tmp_path / "log"), tmp_path / "store"
+    for file in range(9):
+        records = [message(n, n / 2, channel=f"c{file}") for n in range(file, 180, 9)]
+        write_rows(tmp_path / "log" / f"{file}.parquet", records, schemas.MESSAGES)
+    replay.score_backlog(spark, log, str(target), str(tmp_path / "bad"), str(tmp_path / "work"), max_records=60)
+    backfilled = tuples_of(windows.score_windows(windows.sliding_windows(decode(spark.read.parquet(log)))))
+    assert tuples_of(FolderStore(spark, str(target)).read()) == [row for row in backfilled if row[1] <= at(85.5)]
+    assert len(list(target.rglob("*.parquet"))) == 3

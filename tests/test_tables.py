@@ -1,14 +1,19 @@
 """Writes that can be repeated: Parquet tables, the analysis store and its maintenance jobs."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from ictalwatch import schemas
+from ictalwatch.folders import Folder
+from ictalwatch.jobs import dashboards
 from ictalwatch.jobs import store as jobs
 from ictalwatch.jobs.notifications import notify_observers
-from ictalwatch.sinks.store import DatabaseStore, FolderStore, open_store
+from ictalwatch.sinks.store import DatabaseStore, FolderStore, open_store, table_definition
 from ictalwatch.sinks.tables import Table
+from ictalwatch.streaming import followers, signal
+from ictalwatch.streaming.runner import Run, await_all
 from tests.support import at, frame, plan_of, tuples_of
 
 DAY = 86400
@@ -88,6 +93,31 @@ def test_an_upsert_that_stops_while_swapping_days_loses_nothing(store, rows, tmp
     assert tuples_of(store.read()) == [window(4), window(8, 1.0)]
 
 
+def test_an_upsert_lists_no_other_partition(spark, tmp_path, monkeypatch):
+    table = signal.window_count_table(spark, str(tmp_path / "counts"))
+    schema = table.read().schema.toDDL()
+    table.upsert(frame(spark, [("s", "c", at(4), at(3), 1, False)], schema))
+    for block in range(10_000):
+        (tmp_path / f"counts/time_block={block}").mkdir()
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        table.upsert(frame(spark, [("s", "c", at(4), at(3), 2, False)], schema))
+    assert spark.read.parquet(str(next(tmp_path.glob("counts/time*/*.parquet")))).first().num_datapoints == 2
+
+
+def test_a_lagging_clock_reads_only_its_own_bucket_and_minutes(spark, tmp_path):
+    archive = signal.archive_table(spark, str(tmp_path / "archive"))
+
+    def samples(*moments):
+        rows = [(subject, "c", at(second), at(second), 1.0) for subject, second in moments]
+        return frame(spark, rows, archive.read().schema.toDDL())
+
+    archive.append(samples(*((f"s{n}", second) for n in range(20) for second in range(0, 3700, 10))))
+    near = archive.read_near(samples(("s1", 3690), ("s1", 3700), ("s2", 100)))
+    assert tuples_of(near.select("subject_id", "instr_time")) == [("s1", at(3690)), ("s2", at(100))]
+    assert len(near.inputFiles()) <= 2 < len(archive.read().inputFiles())
+
+
 def test_loading_replaces_the_store_and_refuses_rows_without_a_series(spark, store, rows, tmp_path):
     store.replace(rows(window(DAY)))
     history = rows(window(4), window(4), window(8, None), window(4, subject=None))
@@ -122,12 +152,35 @@ def test_a_database_store_needs_credentials_in_the_environment(spark, monkeypatc
         open_store(spark, "jdbc:postgresql://db.example/eeg")
 
 
-def test_a_database_store_takes_a_repeated_batch_once(spark, rows, tmp_path, monkeypatch):
+@pytest.fixture
+def database(spark, tmp_path, monkeypatch) -> str:
     # Made-up credentials, for the in-memory JDBC engine that ships with Spark. It runs inside this process.
     monkeypatch.setenv("POSTGRES_USER", "app")
     monkeypatch.setenv("POSTGRES_PASSWORD", "unused")
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    store = open_store(spark, "jdbc:derby:memory:scores;create=true#scores")
+    return f"jdbc:derby:memory:{tmp_path.name};create=true#scores"
+
+
+def test_the_definition_has_a_partition_for_each_day():
+    definition = table_definition(date(2024, 2, 28), date(2024, 2, 29), "scores")
+    assert all(f"\n    {name} " in definition for name in schemas.ANALYSIS_COLUMNS)
+    assert (definition.count("NOT NULL"), definition.count("instr_time DESC"), definition.count("FOR VALUES")) == (3, 2, 2)
+    assert "scores_20240229 PARTITION OF scores FOR VALUES FROM ('2024-02-29') TO ('2024-03-01')" in definition
+
+
+def test_pages_and_dashboards_come_from_a_database_store(spark, rows, database, tmp_path):
+    rules = frame(spark, [(1, None, None, 0.25)], schemas.TABLES["alert_rules"])
+    shifts = frame(spark, [(1, 7, "s", at(-DAY), None), (2, 7, "s", at(0), at(64))], schemas.TABLES["observer_shifts"])
+    outbox, run = str(tmp_path / "outbox"), Run(str(tmp_path / "progress"))
+    for appended in [(4, 8), (60, 64, 68)]:
+        open_store(spark, database).append(rows(*map(window, appended)))
+        await_all(followers.start_pages(spark, database, rules, shifts, outbox, run))
+    assert tuples_of(followers.page_outbox(spark, outbox).read().select("page_time")) == [(at(4),), (at(64),)]
+    assert tuples_of(dashboards.shift_dashboards(spark, database, shifts).select("n_windows")) == [(3,), (5,)]
+
+
+def test_a_database_store_takes_a_repeated_batch_once(spark, rows, database):
+    store = open_store(spark, database)
     assert isinstance(store, DatabaseStore)
 
     store.append_missing(rows(window(4), window(8, None)))
