@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +64,12 @@ class SelfJoin:
 
         These are ``component_id`` and ``component_size``. A null id is the least only if there is no other.
         """
-        return self._components().select("row_key.doc_id", "n_shingles", "component_id", "component_size")
+        component_id = F.col("first.doc_id").alias("component_id")
+        return self._components().select("row_key.doc_id", "n_shingles", component_id, "component_size")
 
     def survivors(self) -> DataFrame:
         """One unchanged row of each component: that with the least id. Repeats of a row without words go too."""
-        firsts = self._components().where("is_first").select("row_key").distinct()
+        firsts = self._components().where("row_key = first").select("row_key").distinct()
         return take_rows(self._docs, row_key("text"), firsts.withColumn("copies", F.lit(1)))
 
     def links(self) -> DataFrame:
@@ -94,12 +94,14 @@ class SelfJoin:
         return self._candidates.groupBy("set_id").agg(F.min("row_key.doc_id").alias("set_name"))
 
     def _components(self) -> DataFrame:
-        rows = materialize(relabel(self._candidates.select("row_key", "n_shingles", "set_id"), "set_id", self._labels()))
+        """Every row's key, with the key of its component's ``first`` row."""
+        sets = self._candidates.select("row_key", "n_shingles", F.col("set_id").alias("component"))
+        rows = materialize(relabel(sets, "component", self._labels()))
         first = F.min(F.struct(F.isnull("row_key.doc_id").alias("has_no_id"), "row_key"))["row_key"]
-        groups = materialize(rows.groupBy("set_id").agg(first.alias("first"), F.count("*").alias("component_size")))
+        groups = materialize(rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("component_size")))
         alone = self._profiles.where("set_id IS NULL").selectExpr("*", "row_key AS first", "1L AS component_size")
-        columns = ["row_key", "n_shingles", "first.doc_id AS component_id", "component_size", "row_key = first is_first"]
-        return rows.join(groups, "set_id").selectExpr(columns).unionByName(alone.selectExpr(columns))
+        columns = ["row_key", "n_shingles", "first", "component_size"]
+        return rows.join(groups, "component").select(columns).union(alone.select(columns))
 
     def _labels(self) -> DataFrame:
         """The component of every linked set, from as few comparisons as prove it.

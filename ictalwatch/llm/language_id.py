@@ -106,8 +106,8 @@ def identify(text: Column | str, profiles: Profiles, switch_penalty: float = 8.0
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, that ``identify`` gives a score above 0 and of ``min_score`` or more."""
-    return docs.where(identify("text", profiles)["score"] >= max(min_score, np.finfo(float).tiny.item()))
+    """The rows, unchanged, that ``identify`` gives a score above ``min_score``. Undetermined texts always go."""
+    return docs.where(identify("text", profiles)["score"] > min_score)
 
 
 def _scripts(points: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(found, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
     return secrets.scan(spread(_documents(spark, data_dir), "doc_id")).select(

@@ -89,7 +89,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     labelled = materialize(lengths.join(verdicts, "doc_id"))
 
     lot = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    clean, toxic = (labelled.where(on).orderBy(lot).limit(training.max_documents // 2) for on in ("NOT toxic", "toxic"))
+    fitting = labelled.where(F.col("length") <= training.max_characters // 2)
+    clean, toxic = (fitting.where(on).orderBy(lot).limit(training.max_documents // 2) for on in ("NOT toxic", "toxic"))
     by_label = Window.partitionBy("toxic")
     drawn = (
         clean.union(toxic)

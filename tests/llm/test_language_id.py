@@ -13,6 +13,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 # Invented languages. The first two share half of their letters.
 ALPHABETS = {"north": "aeinorst", "south": "aeioulmk", "east": "аеиорстн"}
+LENGTHS = st.lists(st.integers(0, 300), min_size=1, max_size=5).filter(any)
 
 
 def text_in(language, n_words, seed=0):
@@ -31,7 +32,7 @@ def identified(spark, profiles, texts):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.integers(0, 300), min_size=1, max_size=5).filter(any), st.sampled_from([0, 3, 12, 5000]), st.randoms())
+@given(LENGTHS, st.sampled_from([0, 3, 12, 5000]), st.randoms())
 def test_spans_reach_the_best_score_of_the_plain_recurrence(lengths, penalty, chooser):
     bounds = bounds_of(lengths)
     scores = np.random.default_rng(chooser.getrandbits(32)).integers(-6, 1, (3, bounds[-1]), np.int32)
@@ -45,7 +46,7 @@ def test_spans_reach_the_best_score_of_the_plain_recurrence(lengths, penalty, ch
 
 
 def test_a_mixed_text_is_cut_where_the_language_changes(spark, profiles):
-    parts = ["\U0001f600 " + text_in("north", 60) + " strst. ", "Mulk " + text_in("south", 20) + " ", text_in("east", 1)]
+    parts = [f"\U0001f600 {text_in('north', 60)} strst. ", f"Mulk {text_in('south', 20)} ", text_in("east", 1)]
     (found,) = identified(spark, profiles, ["".join(parts)])
     cuts = bounds_of([len(part) for part in parts])
     assert found.spans == list(zip(cuts, cuts[1:], ["north", "south", "east"]))

@@ -89,7 +89,8 @@ def test_repeats_get_one_sample_each(spark, vocabulary):
 def test_decoding_passes_over_what_is_no_text(spark, vocabulary):
     the, lone_byte = vocabulary.surfaces.index(b" the"), vocabulary.byte_ids[0xC3]
     ids = spark.sql(f"VALUES (array(1, {the}, NULL, -7, 99999, {the}, 2)), (array({lone_byte})), (array()), (NULL)")
-    assert [row[0] for row in ids.select(pieces.decode("col1", vocabulary)).collect()] == ["the the", "\ufffd", "", None]
+    texts = [row[0] for row in ids.select(pieces.decode("col1", vocabulary)).collect()]
+    assert texts == ["the the", "\ufffd", "", None]
 
 
 def test_an_empty_table_has_no_samples(spark, vocabulary):

@@ -98,7 +98,11 @@ def test_an_empty_table_has_no_rows(spark):
 
 
 def test_the_query_digests_the_base_rules_matches(spark, corpus_dir, corpus_db):
-    stated = [secrets.BASE_RULES[0], secrets.Rule("access", "AKIA[A-Z0-9]+", 0, 20), secrets.Rule("hex", "[0-9a-f]+", 0, 24)]
+    stated = [
+        secrets.BASE_RULES[0],
+        secrets.Rule("access", "AKIA[A-Z0-9]+", min_length=20),
+        secrets.Rule("hex", "[0-9a-f]+", min_length=24),
+    ]
     expected = []
     for doc_id, text in corpus_db.sql("SELECT doc_id, text FROM documents").fetchall():
         found = plain_scan(text, stated)

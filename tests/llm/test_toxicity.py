@@ -60,7 +60,8 @@ def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, model):
 
 def test_odd_rows_are_clean_and_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     long_text = " ".join(document(key)[0] for key in range(3001, 4000, 2))
-    *odd, clean, insulting = assessed(spark, model, [*(row[1] for row in odd_rows()), long_text, long_text + " You fyx"])
+    texts = [*(text for _, text in odd_rows()), long_text, long_text + " You fyx"]
+    *odd, clean, insulting = assessed(spark, model, texts)
     assert odd[:4] == [(0, [])] * 4 and all(found.score < 0.5 for found in [*odd, clean])
     assert insulting.score > 0.5 and insulting.sentences[-1].end == len(long_text) + 8
 

@@ -80,7 +80,8 @@ def test_the_query_judges_every_page(spark, corpus_dir, corpus_db):
     urls = dict(corpus_db.sql("SELECT page_id, url FROM pages").fetchall())
     assert sorted(row.page_id for row in found) == sorted(urls)
     for row in found:
-        fitting = [rule for rule in queries.URL_RULES if row.host.endswith(rule.host) and row.path.startswith(rule.path)]
+        for_host = [rule for rule in queries.URL_RULES if row.host.endswith(rule.host)]
+        fitting = [rule for rule in for_host if row.path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: len(rule.name), default=None)
         assert f"://{row.host}{row.path}" in urls[row.page_id].lower()
         assert (row.rule, row.verdict) == (best.name, best.verdict) if best else row.rule is None
