@@ -63,6 +63,7 @@ STREAMING_JOBS: dict[str, Callable] = {
 }
 JOBS = STREAMING_JOBS | BATCH_JOBS | READING_JOBS
 
+_TIME_HELP = "UTC, as 2024-03-01T08:00"
 _OUTPUT_HELP = "table to write the result to; without it the first rows are shown"
 
 # The parameters that take a DataFrame, and the kind of table to read for each.
@@ -110,7 +111,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(parameter.default, int):
         command.add_argument(_flag(name), type=int, default=parameter.default, help="default: %(default)s")
     elif name in ("start", "end"):
-        command.add_argument(_flag(name), type=datetime.fromisoformat, required=is_required, help="UTC: 2024-03-01T08:00")
+        command.add_argument(_flag(name), type=datetime.fromisoformat, required=is_required, help=_TIME_HELP)
     elif name == "montage":
         command.add_argument("--montage", help="table of channel names; default: the standard montage")
     elif name in _TABLE_PARAMETERS:

@@ -40,10 +40,6 @@ class Folder:
         """The names of the entries directly inside; none if the folder doesn't exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._system.globStatus((self / pattern)._path) or ())
-
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)

@@ -32,7 +32,9 @@ def read_scores(
     return rows.orderBy(F.desc("instr_time"), *SERIES)
 
 
-def shift_dashboards(spark: SparkSession, store: str, shifts: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def shift_dashboards(
+    spark: SparkSession, store: str, shifts: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
     """What each channel of the watched subject did during every shift, and how it stood last."""
     return observers.shift_dashboards(open_store(spark, store).on_days(_days_of(shifts)), shifts, threshold)
 

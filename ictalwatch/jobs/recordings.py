@@ -164,7 +164,7 @@ def publish_tapes(
 
 
 def _shipments(files: DataFrame, replays: DataFrame, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The files and the replays of each shipment. Several shipments get a folder each, so none reads another's files."""
+    """The files and the replays of each shipment. Several get a folder each, so that none reads another's files."""
     if replays.count() <= size:
         yield files, replays
         return

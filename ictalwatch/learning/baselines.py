@@ -78,11 +78,12 @@ def resting_baselines(
 
 def _summaries(counted: DataFrame, tail_length: int) -> DataFrame:
     """Per series, its sorted ``tails``, and the ``sums`` of its scores, as integers, for each binary exponent."""
+    part = "struct(exponent, sum(n) AS n, sum(whole * n) AS total, sum(whole * whole * n) AS squares)"
     sums = (
         counted.selectExpr("*", "int(coalesce(floor(log2(abs(score))), 0)) - 25 AS exponent")
         .selectExpr("*", "CAST(score / power(2, exponent) AS DECIMAL(9, 0)) AS whole")
         .groupBy(*SERIES, "exponent")
-        .agg(F.expr("struct(exponent, sum(n) AS n, sum(whole * n) AS total, sum(whole * whole * n) AS squares) AS part"))
+        .agg(F.expr(part).alias("part"))
     )
     lowest, highest = (
         counted.withColumn("place", F.row_number().over(Window.partitionBy(*SERIES).orderBy(direction("score"))))

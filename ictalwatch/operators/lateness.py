@@ -88,8 +88,8 @@ def score_drift(records: DataFrame, threshold: float = ALERT_THRESHOLD, windowin
     window alerts. Just the late records and those near them in time are decoded.
     """
     refused = materialize(messages.undecodable(records).select(*RECORD_KEY))
-    marks = materialize(late_marks(records.join(refused, list(RECORD_KEY), "left_anti"), windowing))
-    harmful = marks.where(_windows_missed(windowing) > 0).drop("broker_time")
+    marks = late_marks(records.join(refused, list(RECORD_KEY), "left_anti"), windowing)
+    harmful = materialize(marks.where(_windows_missed(windowing) > 0).drop("broker_time"))
     late = messages.decode(records.join(harmful, list(RECORD_KEY), "left_semi"))
 
     hop, reach = clock.seconds(windowing.hop_s), clock.seconds(windowing.size_s - windowing.hop_s)

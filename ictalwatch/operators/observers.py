@@ -23,7 +23,8 @@ def _duty_blocks(shifts: DataFrame, watched: DataFrame) -> DataFrame:
 
 def with_observers(rows: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each distinct row once for every ``observer_id`` that is on duty for its subject at its ``ingest_time``."""
-    return spans.join_spans(rows, _duty_blocks(shifts, rows), _IS_ON_DUTY).select("observer_id", *rows.columns).distinct()
+    watched = spans.join_spans(rows, _duty_blocks(shifts, rows), _IS_ON_DUTY)
+    return watched.select("observer_id", *rows.columns).distinct()
 
 
 def shift_dashboards(analysis: DataFrame, shifts: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:

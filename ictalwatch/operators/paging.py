@@ -44,8 +44,9 @@ def pages(moments: DataFrame, shifts: DataFrame, sent: DataFrame, quiet_s: int)
         paged, quiet_until = None, 0
         for batch in batches:
             recipients = zip(*(batch[name].to_pylist() for name in RECIPIENT))
+            times_us = batch["page_time"].cast(pa.int64()).to_pylist()
             is_page = np.zeros(len(batch), bool)
-            for row, (recipient, time_us) in enumerate(zip(recipients, batch["page_time"].cast(pa.int64()).to_pylist())):
+            for row, (recipient, time_us) in enumerate(zip(recipients, times_us)):
                 if recipient != paged or time_us >= quiet_until:
                     is_page[row], paged, quiet_until = True, recipient, time_us + quiet_s * 1_000_000
             yield batch.filter(is_page)

@@ -34,7 +34,8 @@ class Topic(NamedTuple):
 
     def stream_options(self, **overrides: object) -> dict[str, object]:
         """Unless told otherwise, a new stream begins with the oldest record and takes a backlog in bounded batches."""
-        return self.read_options | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_BATCH_RECORDS} | overrides
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": MAX_BATCH_RECORDS}
+        return self.read_options | defaults | overrides
 
     @property
     def write_options(self) -> dict[str, str]:

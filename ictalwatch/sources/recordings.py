@@ -53,11 +53,12 @@ def _empty_files(scan: DataFrame, source: str, file_format: str) -> DataFrame:
     listed = DataFrame(listing, spark).select(F.url_decode(F.regexp_replace(relative, r"\+", "%2B")).alias("file_path"))
     scanned = _as_recordings(scan, source, file_format)
     empty = listed.join(scanned.select("file_path"), "file_path", "left_anti")
-    return empty.withColumn("content", F.lit("").cast(scanned.schema["content"].dataType)).to(scanned.schema.toNullable())
+    no_content = F.lit("").cast(scanned.schema["content"].dataType)
+    return empty.withColumn("content", no_content).to(scanned.schema.toNullable())
 
 
 def read_recordings(spark: SparkSession, source: str, file_format: str, subject: str | None = None) -> DataFrame:
-    """All files of an ``edf`` or a ``csv`` source, each whole in one row. For a ``subject``, only its folder is listed."""
+    """All files of an ``edf`` or a ``csv`` source, each whole in one row; for a ``subject``, just its folder's."""
     if _is_table(source):
         files = read_table(spark, source, _SCHEMAS[file_format])
         return files if subject is None else files.where(F.col("file_path").startswith(f"{subject}/"))
@@ -74,7 +75,7 @@ def stream_recordings(spark: SparkSession, source: str, file_format: str, **opti
 
 
 def with_empty_files(batch: DataFrame, source: str, file_format: str) -> DataFrame:
-    """A batch of ``stream_recordings`` and all the folder's empty files, old and new, for which a stream has no rows."""
+    """A batch of ``stream_recordings`` and the folder's empty files, old and new, which a stream leaves out."""
     if _is_table(source):
         return batch
     return batch.union(_empty_files(_scan_folder(batch.sparkSession, source, None), source, file_format))

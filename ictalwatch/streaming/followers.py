@@ -89,7 +89,7 @@ def _by_hour_and_subject(time: str, buckets: int) -> list[Partitioning]:
     return [by_time_block(time, clock.HOUR_S), by_hash("subject_id", buckets)]
 
 
-def rollup_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Table:
+def rollup_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
     """The table that ``start_hourly_rollup`` keeps."""
     schema = (
         "subject_id STRING, hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_scored BIGINT, n_above BIGINT, "
@@ -99,12 +99,13 @@ def rollup_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Tabl
 
 
 def start_hourly_rollup(
-    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD, buckets: int = BUCKETS
+    spark: SparkSession, store: str, target: str, run: Run, threshold: float = ALERT_THRESHOLD, buckets: int = 1
 ) -> list[StreamingQuery]:
     """Keep an hourly summary per subject in ``target``, in which identical rows count once.
 
     A repeat may come at any time, so the distinct rows are remembered, in a table beside the checkpoint rather than
     in streaming state. Each batch recomputes the hours that it touches from there, which also makes it repeatable.
+    Both tables are partitioned by hour. More ``buckets`` of subjects pay off where a batch holds few of the subjects.
     """
     table, levels = rollup_table(spark, target, buckets), _by_hour_and_subject("instr_time", buckets)
     seen = Table(spark, f"{run.checkpoint}/distinct_rows", schemas.ANALYSIS, partitioning=levels, sort=SERIES)
@@ -113,8 +114,9 @@ def start_hourly_rollup(
     def update_hours(rows: DataFrame, _: int) -> None:
         with cached(rows.distinct()) as offered:
             touched = offered.select("subject_id", hour.alias("hour")).distinct()
-            earlier = seen.read_partitions_of(offered).withColumn("hour", hour).join(touched, touched.columns, "left_semi")
-            table.upsert(dashboards.hourly_rollup(earlier.drop("hour").unionByName(offered).distinct(), threshold))
+            stored = seen.read_partitions_of(offered).withColumn("hour", hour)
+            earlier = stored.join(touched, touched.columns, "left_semi").drop("hour")
+            table.upsert(dashboards.hourly_rollup(earlier.unionByName(offered).distinct(), threshold))
             seen.append_missing(offered)
 
     return [run.start("hourly_rollup", stream_folder_store(spark, store, run), update_hours)]
@@ -142,7 +144,8 @@ def _last_windows(rows: DataFrame, changes: DataFrame) -> DataFrame:
 def out_of_order_table(spark: SparkSession, transitions: str) -> Table:
     """The windows that ``start_transitions`` got too late to use. They lie in a hidden folder of its table."""
     schema = "subject_id STRING, channel STRING, ingest_time TIMESTAMP_NTZ, score FLOAT"
-    return Table(spark, f"{transitions}/_out_of_order/windows", schema, partitioning=by_day("ingest_time", "ingest_date"))
+    day = by_day("ingest_time", "ingest_date")
+    return Table(spark, f"{transitions}/_out_of_order/windows", schema, partitioning=day)
 
 
 def start_transitions(

@@ -39,7 +39,8 @@ def in_time_order(spark: SparkSession, log: str, workspace: str, max_records: in
     if records.count() <= max_records:
         yield log
     else:
-        yield from (inbox for _, inbox in _deliver(_with_delivery(records, F.col("broker_time"), max_records), workspace))
+        deliveries = _with_delivery(records, F.col("broker_time"), max_records)
+        yield from (inbox for _, inbox in _deliver(deliveries, workspace))
 
 
 def score_backlog(
@@ -90,9 +91,9 @@ def in_arrival_order(records: DataFrame, n_bursts: int = 2, windowing: Windowing
     samples = messages.decode(records).drop("instr_time")
     arrived = materialize(lateness.with_latest_before(samples, "ingest_time"))
     arrival = F.greatest("ingest_time", F.col("latest_before") + clock.micros(F.lit(1)))
-    first_close = clock.floor_time("ingest_time", windowing.hop_s) + clock.seconds(windowing.hop_s + windowing.watermark_s)
+    first_window_end = clock.floor_time("ingest_time", windowing.hop_s) + clock.seconds(windowing.hop_s)
     bursts = (
-        arrived.where(F.col("latest_before") >= first_close)
+        arrived.where(F.col("latest_before") >= first_window_end + clock.seconds(windowing.watermark_s))
         .groupBy(clock.time_block(arrival, windowing.hop_s))
         .agg(F.count("*").alias("n"), F.min(arrival).alias("start"))
     )
@@ -101,7 +102,9 @@ def in_arrival_order(records: DataFrame, n_bursts: int = 2, windowing: Windowing
     return _with_delivery(arrived, arrival, MAX_BATCH_RECORDS).select(*samples.columns, delivery.alias("delivery"))
 
 
-def score_deliveries(samples: DataFrame, store: str, workspace: str, windowing: Windowing = WINDOWING) -> StreamingQuery:
+def score_deliveries(
+    samples: DataFrame, store: str, workspace: str, windowing: Windowing = WINDOWING
+) -> StreamingQuery:
     """Score samples into ``store`` with one query that takes a micro-batch per ``delivery``. Returns it, stopped.
 
     The query's watermark drops late samples from the windows that earlier deliveries have closed.

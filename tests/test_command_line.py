@@ -110,7 +110,8 @@ def test_reads_open_only_their_days_and_leave_the_store_alone(spark, home, run):
     asked = "--store ~/served --subject a --channel y --start 2024-03-10T12:00 --end 2024-03-12T00:00 --threshold 0.25"
     run(f"read-scores {asked} --output ~/scores")
     run(f"subject-dashboard {asked} --output ~/panel")
-    assert [row[2:5] for row in tuples_of(spark.read.parquet(str(home / "scores")))] == [("a", "y", 0.5), ("a", "y", 0.75)]
+    scores = tuples_of(spark.read.parquet(str(home / "scores")))
+    assert [row[2:5] for row in scores] == [("a", "y", 0.5), ("a", "y", 0.75)]
     assert tuples_of(spark.read.parquet(str(home / "panel"))) == [("a", "y", 3, 3, 2, *[0.75, at(129600)] * 2)]
     assert before == {path: path.stat().st_mtime_ns for path in (home / "served").rglob("*")}
 

@@ -38,7 +38,8 @@ def test_a_folder_gives_the_same_ledger_and_audit_as_a_table(spark, awkward_dir,
     requests, ledger = Workspace(spark, awkward_dir).table("export_requests"), str(tmp_path / "ledger")
     run = Run(str(tmp_path / "progress"))
     await_all(uploads.start_export(spark, str(folders / "edf"), str(tmp_path / "csv"), requests, ledger, run))
-    assert_same(uploads.export_ledger(spark, ledger).read(), streams.stream_export_recordings(spark, awkward_dir).toArrow())
+    from_table = streams.stream_export_recordings(spark, awkward_dir)
+    assert_same(uploads.export_ledger(spark, ledger).read(), from_table.toArrow())
     assert_same(jobs.audit_csv_files(spark, str(folders / "csv")), stated(awkward_dir, "csv_file_audit"))
 
 

@@ -183,10 +183,10 @@ def test_the_watermark_drops_late_samples_and_only_samples_move_it(spark, tmp_pa
     in_order = [message(n + 1, n) for n in range(60)]
     log = frame(spark, [(*message(0, 45)[:5], b"{"), *in_order, message(61, 0.5)], schemas.MESSAGES)
     query = replay.score_deliveries(replay.in_arrival_order(log), str(tmp_path / "store"), str(tmp_path / "replay"))
-    assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress if batch.numInputRows)
+    assert any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
-    on_time = tuples_of(windows.score_windows(windows.sliding_windows(decode(frame(spark, in_order, schemas.MESSAGES)))))
-    assert tuples_of(FolderStore(spark, str(tmp_path / "store")).read()) == on_time[:13]
+    on_time = windows.score_windows(windows.sliding_windows(decode(frame(spark, in_order, schemas.MESSAGES))))
+    assert tuples_of(FolderStore(spark, str(tmp_path / "store")).read()) == tuples_of(on_time)[:13]
     assert tuples_of(lateness.score_drift(log).select("window_end")) == [(at(end),) for end in (4, 8, 12, 16)]
 
 

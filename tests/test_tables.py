@@ -164,7 +164,7 @@ def database(spark, tmp_path, monkeypatch) -> str:
 def test_the_definition_has_a_partition_for_each_day():
     definition = table_definition(date(2024, 2, 28), date(2024, 2, 29), "scores")
     assert all(f"\n    {name} " in definition for name in schemas.ANALYSIS_COLUMNS)
-    assert (definition.count("NOT NULL"), definition.count("instr_time DESC"), definition.count("FOR VALUES")) == (3, 2, 2)
+    assert [definition.count(phrase) for phrase in ("NOT NULL", "instr_time DESC", "FOR VALUES")] == [3, 2, 2]
     assert "scores_20240229 PARTITION OF scores FOR VALUES FROM ('2024-02-29') TO ('2024-03-01')" in definition
 
 
