@@ -3,14 +3,17 @@
 The table of all n-grams is as large as the corpus, so it can't be broadcast, and a join with one row per n-gram
 shuffles many times the corpus. Here a block adds up its own n-grams first and sends one compressed parcel to each
 range of n-gram hashes. A range adds up its parcels and answers with bare counts, in the order that it was asked in.
-The most frequent n-gram arrives only once per block, so the ranges are evenly loaded.
+
+If every block wrote to every range, parcels would shrink as the corpus grows, and the range of the most frequent
+n-gram would hear from all blocks. So the sums form a tree of bounded fan-out: a *relay* adds up the parcels that some
+senders have for a wide range, asks that range's parts in turn, and hands their answers back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -20,14 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.llm.batches import bounds_of
+from ictalwatch.session import materialize
 
 BLOCK_BYTES = 4 << 20
+# With the default blocks, 32 GiB of text need no relay and 256 TiB need one level of them.
+MAX_FAN_OUT = 8192
 _ROW_OVERHEAD_BYTES = 32
+_PARCELS = "sender BIGINT, key_range BIGINT, key_steps BINARY, counts BINARY"
+_ANSWERS = "sender BIGINT, key_range BIGINT, totals BINARY"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``block`` number that depends on the row alone, so that a retried task sees the same blocks."""
+    """Rows with a ``block`` number that is the same whenever they are read, so that retried tasks agree."""
 
     rows: DataFrame
     n_blocks: int
@@ -35,11 +43,19 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Measure ``docs``, whose ``text`` isn't null, and deal them into blocks of about ``block_bytes`` at most."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    """Measure ``docs``, whose ``text`` isn't null, and deal them into blocks of about ``block_bytes`` at most.
+
+    Rows are dealt by their hash. No hash parts the repeats of one row, so if those would overfill a block, the rows
+    are dealt by their position, which is fixed by writing them to the shared folder.
+    """
+    row_hash, size = F.xxhash64(*docs.columns), F.octet_length("text").cast("bigint") + _ROW_OVERHEAD_BYTES
+    sizes = docs.groupBy(row_hash).agg(F.sum(size).alias("in_all"), F.max(size).alias("once"))
+    n_bytes, repeated_bytes = (n or 0 for n in sizes.selectExpr("sum(in_all)", "max(in_all - once)").first())
     n_blocks = max(math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks))
-    return Blocks(docs.withColumn("block", block), n_blocks, n_bytes)
+    if repeated_bytes <= block_bytes:
+        return Blocks(docs.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks, n_bytes)
+    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    return Blocks(materialize(docs.withColumn("block", by_position)), n_blocks, n_bytes)
 
 
 def map_with_corpus_counts(
@@ -48,51 +64,107 @@ def map_with_corpus_counts(
     use: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
     key_bits: int = 64,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """The rows that ``use(block, totals)`` makes of every block.
 
     ``count(block)`` gives the block's distinct hashes, of ``key_bits`` bits and in ascending order, and how often
-    each counts there. ``totals`` holds, in the same order, the sums of those counts over all blocks.
+    each counts there. ``totals`` holds, in the same order, the sums of those counts over all blocks. A block, relay or
+    range deals with about ``max_fan_out`` others at most; the totals don't depend on that.
     """
-    range_width = np.uint64((2**key_bits - 1) // blocks.n_blocks or 1)
+    route = _Route.between(blocks.n_blocks, key_bits, max_fan_out)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys, counts = count(block)
-        ranges = (keys // range_width).astype(np.int64)
+        return route.parcels(block["block"][0], *count(block))
+
+    def hand_over(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return use(block, _totals_in(answers))
+
+    by_block = blocks.rows.groupBy("block")
+    answers = _answers(by_block.applyInArrow(ask, _PARCELS), route)
+    return by_block.cogroup(answers.groupBy("sender")).applyInArrow(hand_over, schema)
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way to ranges of ``final_width`` hashes, over relays that each cut a range into ``fan_out`` parts."""
+
+    final_width: int
+    fan_out: int
+    n_relays: int
+
+    @classmethod
+    def between(cls, n_blocks: int, key_bits: int, max_fan_out: int) -> _Route:
+        """The shortest route from some blocks to as many ranges."""
+        if max_fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
+        n_hops = max(math.ceil(math.log(n_blocks, max_fan_out)), 1)
+        return cls((2**key_bits - 1) // n_blocks or 1, math.ceil(n_blocks ** (1 / n_hops)), n_hops - 1)
+
+    def parcels(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Ascending keys and their counts, as one parcel for each range of the first hop."""
+        ranges = (keys // np.uint64(self.final_width)).astype(np.int64) // self.fan_out**self.n_relays
         cuts = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1))
-        steps = [np.diff(keys[start:stop], prepend=np.uint64(0)) for start, stop in pairwise(cuts)]
+        steps = np.diff(keys, prepend=np.uint64(0))
+        steps[cuts[:-1]] = keys[cuts[:-1]]
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(steps)),
+                "sender": pa.repeat(sender, len(cuts[:-1])),
                 "key_range": ranges[cuts[:-1]],
-                "key_steps": _packed(steps),
-                "counts": _packed([counts[start:stop] for start, stop in pairwise(cuts)]),
+                "key_steps": _packed(steps, cuts),
+                "counts": _packed(counts, cuts),
             }
         )
 
-    def hand_over(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = _unpacked(answers.sort_by("key_range")["totals"])
-        return use(block, np.concatenate([np.empty(0, np.uint64), *totals]).view(np.int64))
 
-    by_block = blocks.rows.groupBy("block")
-    parcels = by_block.applyInArrow(ask, "block BIGINT, key_range BIGINT, key_steps BINARY, counts BINARY")
-    answers = parcels.groupBy("key_range").applyInArrow(_answer, "block BIGINT, key_range BIGINT, totals BINARY")
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(hand_over, schema)
+class _Inbox:
+    """The parcels that reached one relay or range: their distinct ``keys``, ascending, and the ``counts`` of those."""
+
+    def __init__(self, parcels: pa.Table) -> None:
+        asked = [np.cumsum(steps) for steps in _unpacked(parcels["key_steps"])]
+        self._addresses, self._bounds = parcels.select(["sender", "key_range"]), bounds_of(list(map(len, asked)))
+        self.keys, self._key_no = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = np.bincount(self._key_no, np.concatenate(_unpacked(parcels["counts"])))
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """An answer to every parcel, from the totals of ``keys``."""
+        return self._addresses.append_column("totals", _packed(totals[self._key_no], self._bounds))
+
+
+def _answers(parcels: DataFrame, route: _Route) -> DataFrame:
+    """For every parcel, the totals of its keys over all parcels."""
+    onward = replace(route, n_relays=route.n_relays - 1)
+
+    def answer(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.answers(inbox.counts)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return onward.parcels(received["relay"][0], inbox.keys, inbox.counts)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Inbox(received).answers(_totals_in(answers))
+
+    if not route.n_relays:
+        return parcels.groupBy("key_range").applyInArrow(answer, _ANSWERS)
+    by_relay = parcels.selectExpr("*", f"sender DIV {route.fan_out} AS relay").groupBy("relay", "key_range")
+    answers = _answers(by_relay.applyInArrow(pass_on, _PARCELS), onward)
+    addressed = answers.selectExpr("*", f"key_range DIV {route.fan_out} AS wide_range").groupBy("sender", "wide_range")
+    return by_relay.cogroup(addressed).applyInArrow(pass_back, _ANSWERS)
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    asked = [np.cumsum(steps) for steps in _unpacked(parcels["key_steps"])]
-    _, key_no = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(key_no, np.concatenate(_unpacked(parcels["counts"])))[key_no]
-    answers = np.split(totals, bounds_of([len(keys) for keys in asked])[1:-1])
-    return parcels.select(["block", "key_range"]).append_column("totals", _packed(answers))
+def _totals_in(answers: pa.Table) -> np.ndarray:
+    totals = _unpacked(answers.sort_by("key_range")["totals"])
+    return np.concatenate([np.empty(0, np.uint64), *totals]).view(np.int64)
 
 
-def _packed(arrays: list[np.ndarray]) -> pa.Array:
-    """Compress each array with all lowest bytes first, then all second bytes and so on: small numbers take little."""
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Compress each run with all lowest bytes first, then all second bytes and so on: small numbers take little."""
     compressor = zstandard.ZstdCompressor(level=1)
-    planes = (array.astype("<u8").view(np.uint8).reshape(-1, 8).T for array in arrays)
-    return pa.array([compressor.compress(plane.tobytes()) for plane in planes], pa.binary())
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    runs = (planes[:, start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
+    return pa.array([compressor.compress(run) for run in runs], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
