@@ -4,8 +4,9 @@ Records are partitioned by a digest of their text into buckets, which Spark spil
 fits in memory goes through an open-addressing table that compares complete texts, so no result rests on a digest.
 
 A bucket that doesn't fit is partitioned again. No hash can part the copies of one text, so such a bucket is first
-thinned out: it is cut into pieces that fit, each piece goes through a table, and the outcome is spilled to the shared
-folder. Only the records that stay within their piece enter the next level, which has a hash seed of its own.
+thinned out: its records are spilled to the shared folder with a number each and cut by that into pieces that fit,
+whatever their ids are. Each piece goes through a table, and only the records that stay within their piece enter the
+next level, which has a hash seed of its own.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _RECORD_OVERHEAD_BYTES = 256
 # However long its texts are, a bucket takes this many records, so that every level makes headway.
 _LEAST_RECORDS = 16
 _MAX_LEVELS = 16
+# A spilled record's own number, and that of the record that stayed in its place.
+_SPILL_NUMBERS = "record_no", "keeper_no"
 # Any run of ASCII white space but a single space, which needs no replacing.
 _IRREGULAR_BLANKS = re.compile(r"\s(?:\s+|(?<! ))", re.ASCII)
 
@@ -52,8 +55,9 @@ def find_copies(
         F.lit(1).cast("bigint").alias("group_size"),
         digest(F.regexp_replace(whole_text(), _IRREGULAR_BLANKS.pattern, " ")).alias("digest"),
         F.lit(True).alias("kept"),
+        *(F.lit(None).cast("bigint").alias(name) for name in _SPILL_NUMBERS),
     )
-    return _deduplicate(records, bucket_bytes, level=0)
+    return _deduplicate(records, bucket_bytes, level=0).drop(*_SPILL_NUMBERS)
 
 
 def drop_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -83,7 +87,10 @@ def _deduplicate(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame
         raise ValueError("more different texts share a digest than a bucket holds")
     settled = through_tables(bucketed.join(overflowing, "bucket", "left_anti"), "bucket")
 
-    pieces = bucketed.join(overflowing, "bucket").withColumn("piece", F.pmod(F.xxhash64("keep_id"), "n_pieces"))
+    crowded = bucketed.join(overflowing, "bucket")
+    if level == 0:
+        crowded = materialize(crowded.withColumn("record_no", F.monotonically_increasing_id()))
+    pieces = crowded.withColumn("piece", F.pmod(F.xxhash64(F.lit(level), "record_no"), "n_pieces"))
     spilled = materialize(through_tables(pieces, "bucket", "piece"))
     survivors = materialize(_deduplicate(spilled.where("kept"), bucket_bytes, level + 1))
     return settled.unionByName(survivors).unionByName(_follow(spilled.where("NOT kept"), survivors))
@@ -91,12 +98,8 @@ def _deduplicate(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame
 
 def _follow(thinned_out: DataFrame, survivors: DataFrame) -> DataFrame:
     """Give each record that was thinned out the final group of the record that stayed in its place."""
-
-    def stand_in(doc_id: str) -> Column:
-        return F.struct(F.col(doc_id).alias("doc_id"), "digest").alias("stand_in")
-
-    groups = survivors.select(stand_in("row.doc_id"), "keep_id", "group_size")
-    return thinned_out.select(stand_in("keep_id"), "row", "digest", "kept").join(groups, "stand_in").drop("stand_in")
+    groups = survivors.selectExpr("record_no AS keeper_no", "keep_id", "group_size")
+    return thinned_out.drop("keep_id", "group_size").join(groups, "keeper_no")
 
 
 def _merge_equal_texts(bucket: pa.Table) -> pa.Table:
@@ -121,5 +124,6 @@ def _merge_equal_texts(bucket: pa.Table) -> pa.Table:
         "keep_id": bucket["keep_id"].take(keeper),
         "group_size": np.bincount(keeper, bucket["group_size"].to_numpy()).astype(np.int64)[keeper],
         "kept": keeper == np.arange(len(bucket)),
+        "keeper_no": bucket["record_no"].take(keeper),
     }
     return pa.table({name: outcome.get(name, bucket[name]) for name in bucket.column_names}, bucket.schema)

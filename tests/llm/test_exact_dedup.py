@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ictalwatch.llm import queries, sql
+from ictalwatch.llm import exact_dedup, queries, sql
 from ictalwatch.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpora import documents, in_order, odd_rows
 
@@ -36,6 +36,24 @@ def test_groups_equal_a_dictionary(spark, settings):
     assert kept == Counter((text, min(ids)) for text, ids in groups.items())
 
 
+def test_a_crowd_without_ids_of_its_own_is_cut_into_pieces(spark, monkeypatch):
+    merge = exact_dedup._merge_equal_texts
+
+    def merge_if_it_fits(bucket):
+        assert len(bucket) < 200
+        return merge(bucket)
+
+    monkeypatch.setattr(exact_dedup, "_merge_equal_texts", merge_if_it_fits)
+    docs = documents(spark, [(None, "hot")] * 900 + [(7, "hot")] * 600 + [(None, "hut")] * 300)
+    found = find_copies(docs, bucket_bytes=26_000, digest=F.length).select("row.text", "keep_id", "group_size", "kept")
+    assert Counter(map(tuple, found.collect())) == {
+        ("hot", 7, 1500, True): 1,
+        ("hot", 7, 1500, False): 1499,
+        ("hut", None, 300, True): 1,
+        ("hut", None, 300, False): 299,
+    }
+
+
 def test_kept_rows_are_unchanged(spark):
     docs = documents(spark, [(2, "a  b", "en", None), (1, "a\nb", None, "web"), (None, "a b"), (3, "A b")])
     assert in_order(drop_copies(docs).collect()) == in_order(docs.where("doc_id IN (1, 3)").collect())
