@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ictalwatch.session import materialize, shuffle_partitions
+
 # In Spark's patterns, white space is the ASCII space and the five characters from tab to carriage return.
 _WORD = r"\S+"
+_LOT_COPIES = 1024
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -32,8 +35,24 @@ def row_key(*content: str) -> Column:
 def take_rows(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as the ``copies`` in ``plan`` add up to for its ``row_key``.
 
-    Decisions are made on short keys, and the texts are shuffled only here, once.
+    Decisions are made on short keys, and the texts are shuffled only here, once. One row stands for all with its key.
     """
-    copies = plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
+    copies = materialize(plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies")))
     rows = docs.select(key.alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return rows.join(copies, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = rows.join(copies, "row_key")
+    if not copies.where(F.col("copies") > _LOT_COPIES).isEmpty():
+        taken = in_lots(taken, _LOT_COPIES)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def in_lots(counted: DataFrame, lot_copies: int) -> DataFrame:
+    """Cut each row's ``copies`` into rows of ``lot_copies`` at most, which know their number of ``copies_before``.
+
+    A row's first lot stays where it is and the others are dealt to all tasks, so no task makes all copies of a row.
+    """
+    step = F.lit(lot_copies).cast("bigint")
+    further = counted.where(F.col("copies") > step)
+    further = further.withColumn("copies_before", F.explode(F.sequence(step, F.col("copies") - 1, step)))
+    dealt = further.repartition(shuffle_partitions(counted.sparkSession), "copies_before")
+    lots = counted.withColumn("copies_before", F.lit(0).cast("bigint")).union(dealt)
+    return lots.withColumn("copies", F.least(step, F.col("copies") - F.col("copies_before")))

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ictalwatch.llm import batches
-from ictalwatch.llm.documents import whole_text
+from ictalwatch.llm.documents import in_lots, whole_text
 from ictalwatch.llm.lattice import Sampler
 from ictalwatch.llm.vocabulary import Vocabulary
 
-_SAMPLE = "sample_no INT, ids ARRAY<INT>, log_prob DOUBLE, log_inclusion DOUBLE"
+_SAMPLE = "sample_no BIGINT, ids ARRAY<INT>, log_prob DOUBLE, log_inclusion DOUBLE"
 
 
 def sample_encodings(
@@ -33,15 +33,20 @@ def sample_encodings(
     is empty, and has one sample without ids. A null ``n_samples`` is 0. Other columns are ignored.
     """
     requests = docs.select("doc_id", whole_text().alias("text"), F.lit(n_samples).cast("int").alias("n_samples"))
-    return _encode(requests.where("n_samples > 0"), vocabulary, alpha, seed, fill_up=False)
+    requests = requests.where("n_samples > 0").withColumn("first_no", F.lit(0).cast("bigint"))
+    return _encode(requests, vocabulary, alpha, seed, fill_up=False)
 
 
-def encode_repeats_differently(docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0) -> DataFrame:
+def encode_repeats_differently(
+    docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0, lot_repeats: int = 64
+) -> DataFrame:
     """As ``sample_encodings``, with one sample for each row, where repeats of a row get different segmentations.
 
-    A text with fewer segmentations than repeats goes through them again, so no row is lost.
+    A text with fewer segmentations than repeats goes through them again, so no row is lost. One search serves
+    ``lot_repeats`` repeats. Further lots are searched independently by other tasks, and may draw a segmentation again.
     """
-    requests = docs.groupBy("doc_id", whole_text().alias("text")).agg(F.count("*").cast("int").alias("n_samples"))
+    counted = docs.groupBy("doc_id", whole_text().alias("text")).agg(F.count("*").alias("copies"))
+    requests = in_lots(counted, lot_repeats).withColumnsRenamed({"copies": "n_samples", "copies_before": "first_no"})
     return _encode(requests, vocabulary, alpha, seed, fill_up=True)
 
 
@@ -84,7 +89,7 @@ def _encode(requests: DataFrame, vocabulary: Vocabulary, alpha: float, seed: int
                 {
                     "doc_id": batch["doc_id"].take(row),
                     "text_sha256": batch["text_sha256"].take(row),
-                    "sample_no": sample_no.astype(np.int32),
+                    "sample_no": batch["first_no"].to_numpy()[row] + sample_no,
                     "ids": batches.list_array(np.concatenate(ids), batches.bounds_of([len(each) for each in ids])),
                     "log_prob": np.array(log_probs),
                     "log_inclusion": np.array(log_inclusions),
@@ -96,7 +101,8 @@ def _encode(requests: DataFrame, vocabulary: Vocabulary, alpha: float, seed: int
         F.col("doc_id").cast("bigint"),
         F.sha2(text, 256).alias("text_sha256"),
         F.when(text == "", text).otherwise(F.concat(F.lit(vocabulary.prefix), text)).alias("text"),
-        F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")).alias("seed"),
+        F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), "first_no").alias("seed"),
+        "first_no",
         "n_samples",
     )
     return prepared.mapInArrow(encode, f"doc_id BIGINT, text_sha256 STRING, {_SAMPLE}")

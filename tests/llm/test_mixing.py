@@ -60,6 +60,14 @@ def test_sources_without_weight_get_nothing_and_limits_can_leave_the_budget_unsp
     assert in_order(plan.collect()) == [(1, 8.0, 4), (2, 0.0, 0), (3, 0.0, 0)]
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = documents(spark, [(1, "again", None, "x")] * 5000 + [(2, "once", None, "x")])
+    mixed = mixing.mix_sources(docs, mixing.weights_in_turn(docs, [1]), budget_share=3)
+    made = mixed.selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    assert Counter(row.doc_id for row in made) == {1: 15_000, 2: 3}
+    assert len({row.task for row in made if row.doc_id == 1}) > 2
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mixing.mix_sources(docs, mixing.weights_in_turn(docs, [1])).collect() == []

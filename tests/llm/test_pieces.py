@@ -86,6 +86,14 @@ def test_repeats_get_one_sample_each(spark, vocabulary):
     assert len({tuple(row.ids) for row in found if row.doc_id == 1}) == 3
 
 
+def test_a_much_repeated_row_is_searched_in_lots_by_several_tasks(spark, vocabulary):
+    found = pieces.encode_repeats_differently(documents(spark, [(1, prose(2, 80))] * 500), vocabulary, lot_repeats=16)
+    summary = pieces.with_round_trip(found, vocabulary).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.sample_no for row in summary) == list(range(500))
+    assert len({tuple(row.ids) for row in summary if row.round_trip}) == 500
+    assert len({row.task for row in summary}) > 2
+
+
 def test_decoding_passes_over_what_is_no_text(spark, vocabulary):
     the, lone_byte = vocabulary.surfaces.index(b" the"), vocabulary.byte_ids[0xC3]
     ids = spark.sql(f"VALUES (array(1, {the}, NULL, -7, 99999, {the}, 2)), (array({lone_byte})), (array()), (NULL)")
