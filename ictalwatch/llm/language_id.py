@@ -3,6 +3,9 @@
 A word's script narrows the languages that it can belong to. Among those, naive Bayes scores the word by its letters,
 its letter trigrams and its whole spelling. The Viterbi algorithm then finds the best language for every word, where
 each change of language costs a penalty, so that a quoted paragraph becomes a span and a single loanword doesn't.
+
+One more label, ``und``, stands for none of the learned languages. It allows every script and finds all trigrams
+equally likely, so it wins on random letters, encoded data and languages that are spelled quite differently.
 """
 
 from __future__ import annotations
@@ -65,6 +68,8 @@ class Profiles:
     # By language and feature, and by language and script.
     feature_scores: np.ndarray
     uses_script: np.ndarray
+    # By feature: its score as a trigram of no known language.
+    unknown_scores: np.ndarray
 
 
 def learn_profiles(docs: DataFrame, smoothing: float = 0.05, min_script_share: float = 0.02) -> Profiles:
@@ -88,8 +93,10 @@ def learn_profiles(docs: DataFrame, smoothing: float = 0.05, min_script_share: f
     features, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts[learned], [_N_FEATURES]))
     mean = features.sum(axis=0) / max(len(learned), 1)
     ratio = (1 - smoothing) * np.divide(features, mean, out=np.ones_like(features), where=mean > 0) + smoothing
-    scores = np.rint(np.log(ratio) * _UNITS / _OVERLAP).astype(np.int16)
-    return Profiles([names[language] for language in learned], scores, scripts >= min_script_share)
+    # Trigrams are about half of a text's features.
+    unknown_ratio = 1 / np.maximum(mean * 2 * _N_FEATURES, smoothing)
+    known, unknown = (np.rint(np.log(each) * _UNITS / _OVERLAP).astype(np.int16) for each in (ratio, unknown_ratio))
+    return Profiles([names[language] for language in learned], known, scripts >= min_script_share, unknown)
 
 
 def identify(text: Column | str, profiles: Profiles, switch_penalty: float = 8.0) -> Column:
@@ -100,7 +107,7 @@ def identify(text: Column | str, profiles: Profiles, switch_penalty: float = 8.0
     probability on them. ``switch_penalty`` is in nats.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if nothing was learned.
-    Letters of a script that no language uses count for no language.
+    Any other text's main language is a learned one. If all its spans are ``und``, that is the nearest, with score 0.
     """
     return batches.map_texts(partial(_identify, profiles, round(switch_penalty * _UNITS)), text, _RESULT)
 
@@ -147,19 +154,22 @@ def _count_features(names: list[str], rows: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"language": np.full_like(seen, names.index(name)), "feature": seen, "n": own[seen]})
 
 
-def _word_scores(profiles: Profiles, letters: batches.Letters) -> tuple[np.ndarray, np.ndarray]:
-    """Every language's score for every word, where the best is 0, and whether some language uses the word's script."""
-    script = _scripts(letters.points[letters.word_starts])
-    is_used = profiles.uses_script.any(axis=0)
-    is_candidate = (profiles.uses_script | ~is_used).take(script, axis=1)
+def _word_scores(profiles: Profiles, letters: batches.Letters) -> np.ndarray:
+    """The score of every language, and last that of ``und``, for every word. A word's best is 0."""
+    uses_script = np.vstack([profiles.uses_script, np.ones(_N_SCRIPTS, bool)])
+    is_candidate = uses_script.take(_scripts(letters.points[letters.word_starts]), axis=1)
     singles, trigrams, spellings, bounds = _features(letters)
+
+    def totals(label: int) -> np.ndarray:
+        if label == len(profiles.languages):
+            return np.add.reduceat(profiles.unknown_scores[trigrams], bounds[:-1], dtype=np.int64)
+        of = profiles.feature_scores[label]
+        return np.add.reduceat(of[singles] + of[trigrams], bounds[:-1], dtype=np.int64) + of[spellings]
+
     scores = np.full(is_candidate.shape, _RULED_OUT, np.int32)
-    for language in np.flatnonzero(is_candidate.any(axis=1)):
-        of = profiles.feature_scores[language]
-        total = np.add.reduceat(of[singles] + of[trigrams], bounds[:-1], dtype=np.int64) + of[spellings]
-        np.copyto(scores[language], total.clip(_RULED_OUT // 2, -_RULED_OUT // 2), where=is_candidate[language])
-    evidence = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE * _UNITS) * is_used[script]
-    return np.where(is_candidate, evidence, _RULED_OUT), is_used[script]
+    for label in np.flatnonzero(is_candidate.any(axis=1)):
+        np.copyto(scores[label], totals(label).clip(_RULED_OUT // 2, -_RULED_OUT // 2), where=is_candidate[label])
+    return np.where(is_candidate, np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE * _UNITS), _RULED_OUT)
 
 
 def _identify(profiles: Profiles, penalty: int, texts: pa.Array) -> pa.Array:
@@ -169,21 +179,22 @@ def _identify(profiles: Profiles, penalty: int, texts: pa.Array) -> pa.Array:
     main, score = np.full(len(texts), n_languages), np.zeros(len(texts))
     first_words = span_languages = np.empty(0, np.int64)
     if n_languages and len(letters.word_starts):
-        scores, has_known_script = _word_scores(profiles, letters)
+        scores = _word_scores(profiles, letters)
         first_words, span_languages = viterbi.best_spans(scores, word_bounds, penalty)
         span_texts = np.searchsorted(word_bounds, first_words, side="right") - 1
         lengths = letters.word_ends - letters.word_starts
 
-        won = np.zeros((len(texts), n_languages))
-        np.add.at(won, (span_texts, span_languages), np.add.reduceat(lengths * has_known_script, first_words))
-        n_letters = np.diff(batches.bounds_of(lengths)[word_bounds])
-        main = np.where(n_letters > 0, won.argmax(axis=1), main)
+        span_scores = np.add.reduceat(scores, first_words, 1, np.int64).T / _UNITS
+        won, overall, evidence = np.zeros((3, len(texts), n_languages + 1))
+        np.add.at(won, (span_texts, span_languages), np.add.reduceat(lengths, first_words))
+        np.add.at(overall, span_texts, span_scores)
+        n_letters, n_won = won.sum(axis=1), won[:, :-1].max(axis=1)
+        main = np.where(n_letters > 0, np.where(n_won[:, None] > 0, won, overall)[:, :-1].argmax(axis=1), main)
 
         is_main = span_languages == main[span_texts]
-        evidence = np.zeros_like(won)
-        np.add.at(evidence, span_texts[is_main], np.add.reduceat(scores, first_words, 1, np.int64).T[is_main] / _UNITS)
+        np.add.at(evidence, span_texts[is_main], span_scores[is_main])
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        score = posterior * won.max(axis=1) / np.maximum(n_letters, 1)
+        score = posterior * n_won / np.maximum(n_letters, 1)
 
     names = pa.array([*profiles.languages, UNDETERMINED])
     spans = _spans(letters, np.searchsorted(first_words, word_bounds), first_words, names.take(span_languages))

@@ -1,5 +1,7 @@
 """Languages are learned, spans follow the best labelling, and scripts rule languages out."""
 
+import base64
+import random
 import zlib
 
 import numpy as np
@@ -58,6 +60,17 @@ def test_a_single_loanword_makes_no_span(spark, profiles):
     assert identified(spark, profiles, [text]) == [("north", pytest.approx(1), [(0, len(text), "north")])]
 
 
+def test_letters_of_no_learned_language_make_an_undetermined_span(spark, profiles):
+    # Made up for the test: random bytes, as an attachment would be encoded.
+    attachment = base64.b64encode(random.Random(0).randbytes(600)).decode()
+    letter, unlearned = text_in("south", 300), prose(0, 50, "bcdfgpwy")
+    alone, foreign, attached = identified(spark, profiles, [attachment, unlearned, f"{letter} {attachment}"])
+    assert alone.lang in ALPHABETS and alone.score == foreign.score == 0
+    assert alone.spans == [(0, len(attachment), "und")]
+    assert attached.lang == "south" and [span.lang for span in attached.spans] == ["south", "und"]
+    assert attached.spans[1].start == pytest.approx(len(letter), abs=10)
+
+
 def test_odd_rows_have_defined_results(spark, profiles):
     assert sorted(profiles.languages) == sorted(ALPHABETS)
     texts = [text for _, text in odd_rows()]
