@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,19 +78,37 @@ class SelfJoin:
 
         A set is named by its least ``doc_id``; ``copies`` says which other documents have it.
         """
-        found = self._compare(_in_lots(self._members).withColumn("n_open_lots", F.col("n_lots")), all_links=True)
-        names = materialize(self._set_names())
+        found, names = self._set_links, materialize(self._set_names())
         for end in ("one", "other"):
             found = found.join(names.toDF(end, f"{end}_name"), end)
         ends = "one_name", "other_name"
         return found.select(F.least(*ends).alias("one_id"), F.greatest(*ends).alias("other_id"), "jaccard").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """For every row, its ``doc_id`` and ``n_links``: how many other rows it is linked with, its copies included.
+
+        Copies are counted, never paired. Like ``links``, this compares all pairs of different near copies.
+        """
+        sizes = materialize(self._candidates.groupBy("set_id").agg(F.count("*").alias("n")))
+        ends = self._set_links.selectExpr("stack(2, one, other, other, one) AS (own, set_id)")
+        partners = sizes.selectExpr("set_id", "n - 1 AS n").union(ends.join(sizes, "set_id").select("own", "n"))
+        counts = materialize(partners.groupBy("set_id").agg(F.sum("n").alias("n_links")))
+        alone = self._profiles.where("set_id IS NULL").selectExpr("row_key.doc_id", "0L AS n_links")
+        return self._candidates.join(counts, "set_id").select("row_key.doc_id", "n_links").union(alone)
+
     def copies(self) -> DataFrame:
         """For every row, its ``doc_id`` and the ``set_name`` under which ``links`` reports its shingle set."""
         named = self._candidates.join(materialize(self._set_names()), "set_id").select("row_key.doc_id", "set_name")
         alone = self._profiles.where("set_id IS NULL").selectExpr("row_key.doc_id", "row_key.doc_id AS set_name")
         return named.unionByName(alone)
 
+    @cached_property
+    def _set_links(self) -> DataFrame:
+        """Every link between different sets once, though they may meet in several cells."""
+        found = self._compare(_in_lots(self._members).withColumn("n_open_lots", F.col("n_lots")), all_links=True)
+        ordered = found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "jaccard")
+        return materialize(ordered.distinct())
+
     def _set_names(self) -> DataFrame:
         return self._candidates.groupBy("set_id").agg(F.min("row_key.doc_id").alias("set_name"))
 

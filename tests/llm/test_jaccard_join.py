@@ -62,6 +62,8 @@ def test_links_and_components_equal_all_pairs(spark, similarity, loads):
     assert in_order(join.links().collect()) == in_order(link for link in between_sets if link[2] < 1)
     copies = [(row[0], name if own else row[0]) for row, own, name in zip(rows, sets, names)]
     assert in_order(join.copies().collect()) == in_order(copies)
+    link_counts = [(row[0], sum(place in link for link in links)) for place, row in enumerate(rows)]
+    assert in_order(join.link_counts().collect()) == in_order(link_counts)
 
 
 def test_one_unchanged_row_of_each_component_survives(spark):
