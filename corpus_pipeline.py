@@ -21,7 +21,7 @@ from ictalwatch.session import build_session, materialize
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts in which none of them can be made out.
 
-    Those include null texts and texts without a letter. A null ``lang`` is no reason to go.
+    Those include null texts, texts without a letter and random letters. A null ``lang`` is no reason to go.
     """
     corpus.configure_for_texts(spark)
     docs = spread(docs, "doc_id")

@@ -85,7 +85,7 @@ def score_drift(records: DataFrame, threshold: float = ALERT_THRESHOLD, windowin
     """The windows that late samples miss, scored with them (``full_``) and without them (``live_``).
 
     Only samples set marks here, as only they move the live job's watermark. ``alert_lost`` says that only the full
-    window alerts. Just the late records and those near them in time are decoded.
+    window alerts. Every record is checked once, but just the late samples and those near them in time are gathered.
     """
     refused = materialize(messages.undecodable(records).select(*RECORD_KEY))
     marks = late_marks(records.join(refused, list(RECORD_KEY), "left_anti"), windowing)
