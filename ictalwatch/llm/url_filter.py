@@ -22,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_USER_OR_PORT = r"^.*@|\.?(?::\d*)?\z"
 # Comments and scripts are matched only to be passed over.
 _LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
@@ -58,24 +59,29 @@ def judge_urls(
     The longest ``rule`` that fits decides; of equally long ones, the first. Without one, a page is blocked if its
     host's ``distrust`` is at least ``min_distrust`` and above its ``trust``. ``seeds`` (``host``, ``verdict``) names
     the hosts that these flow from. By default, blocked seeds are the hosts with one of the ``spam_words`` in their
-    name or with most pages blocked by rules, and trusted seeds the others with more pages allowed than blocked.
+    name or with most pages blocked by rules, and trusted seeds the others with more pages allowed than blocked. A
+    host that is linked to but has no page, as blocked hosts often haven't, goes by the rule for its front page.
 
     ``host`` follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and ``path`` goes on up to
     ``?`` or ``#``. A null URL or one without ``://`` has both empty, takes no part in the graph and is allowed. A null
-    page has no links. Repeated rows are each judged. Other columns are ignored.
+    page has no links. Repeated rows are each judged. Other columns are ignored. In the graph, hosts that differ only
+    in a user name, a port or a closing dot are one, so none of these sheds a reputation.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select("page_id", "html", _lower(host).alias("host"), path.alias("path"))
-    ruled = located.select("page_id", "host", "path", _best_rule(rules).alias("best")).select("*", "best.*")
+    located = located.withColumn("node", _node("host"))
+    ruled = located.drop("html").withColumn("best", _best_rule(rules, F.col("path"))).select("*", "best.*")
 
-    linked = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
-    links = located.select(F.col("host").alias("source"), F.explode(F.transform(linked, _lower)).alias("target"))
-    reputation = host_reputation(links, _seeds_from_rules(ruled, spam_words) if seeds is None else seeds)
+    linked = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)))
+    links = located.select(F.col("node").alias("source"), linked.alias("target"))
+    links = materialize(links.withColumn("target", _node("target")).distinct())
+    seeds = _seeds_from_rules(ruled, links, rules, spam_words) if seeds is None else seeds
+    reputation = host_reputation(links, seeds.withColumn("host", _node("host")))
 
     is_distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
     return (
-        ruled.join(reputation, "host", "left")
+        ruled.join(reputation.withColumnRenamed("host", "node"), "node", "left")
         .fillna(0.0, ["trust", "distrust"])
         .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
     )
@@ -115,21 +121,35 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     return materialize(by_host.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust")))
 
 
-def _lower(host: Column) -> Column:
+def _lower(host: Column | str) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _best_rule(rules: Sequence[Rule]) -> Column:
+def _node(host: str) -> Column:
+    return F.regexp_replace(_lower(host), _USER_OR_PORT, "")
+
+
+def _best_rule(rules: Sequence[Rule], path: Column) -> Column:
     def if_it_fits(rule: Rule) -> Column:
-        fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & path.startswith(rule.path)
         return F.when(fits, F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _seeds_from_rules(ruled: DataFrame, spam_words: Sequence[str]) -> DataFrame:
+def _seeds_from_rules(
+    ruled: DataFrame, links: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str]
+) -> DataFrame:
+    mentions = ruled.selectExpr("node AS host", "path", "verdict").unionByName(
+        links.selectExpr("target AS host"), allowMissingColumns=True
+    )
+    n_pages = F.count("path")
     n_allowed, n_blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
     has_spam_word = F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(spam_words)).cast("array<string>"))
-    verdict = F.when(has_spam_word | (2 * n_blocked > F.count("*")), BLOCK).when(n_allowed > n_blocked, ALLOW)
-    return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
+    verdict = (
+        F.when(has_spam_word | (2 * n_blocked > n_pages), BLOCK)
+        .when(n_allowed > n_blocked, ALLOW)
+        .when(n_pages == 0, _best_rule(rules, F.lit("/"))["verdict"])
+    )
+    return mentions.groupBy("host").agg(verdict.alias("verdict")).dropna()

@@ -52,6 +52,26 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_links_to_blocked_hosts_count_though_these_have_no_page(spark):
+    targets = {"a.test": "unseen.net", "b.test": "unseen-casino.test", "c.test": "unseen.test", "d.test": "example.net"}
+    rows = [(0, f"http://{host}/", f'<a href="http://{target}/">') for host, target in targets.items()]
+    judged = judge_urls(pages(spark, [*rows, (1, "http://example.net/en/")]), queries.URL_RULES).collect()
+    assert len(judged) == 5
+    assert {row.host for row in judged if row.verdict == BLOCK} == {"a.test", "b.test"}
+
+
+def test_a_user_name_a_port_or_a_closing_dot_sheds_no_reputation(spark):
+    rows = [
+        (0, "http://bad.test:8080/", None),
+        (1, "http://farm.test./", '<a href="http://good.test@BAD.test.:443/">'),
+        (2, "http://bad.test@good.test/", '<a href="http://bad.test:80@other.test/">'),
+    ]
+    seeds = spark.createDataFrame(pa.table({"host": ["Bad.Test"], "verdict": [BLOCK]}))
+    judged = judge_urls(pages(spark, rows), [], seeds).select("page_id", "host", "verdict")
+    expected = [(0, "bad.test:8080", BLOCK), (1, "farm.test.", BLOCK), (2, "bad.test@good.test", ALLOW)]
+    assert in_order(judged.collect()) == expected
+
+
 def test_reputation_solves_the_pagerank_equations(spark):
     chooser, n, damping = random.Random(3), 30, 0.3
     pairs = [(chooser.randrange(n), chooser.choice([0, chooser.randrange(n)])) for _ in range(120)]
