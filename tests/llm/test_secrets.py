@@ -83,6 +83,20 @@ def test_secrets_equal_a_plain_scan(spark):
     assert found[:3] == [(0, [("assign", 4, 26), ("assign", 32, 50)]), (1, [("assign", 46, 64)]), (2, [])]
 
 
+def test_the_span_of_a_private_key_covers_the_key_itself(spark):
+    # These keys are made up for the test.
+    body = "\n" + "TEST" * 16
+    keys = [
+        f"-----BEGIN PRIVATE KEY-----{body}\nTE==\n-----END PRIVATE KEY-----",
+        f"-----BEGIN RSA PRIVATE KEY-----\nDEK-Info: AES-128-CBC,00\n{body}\n-----END RSA PRIVATE KEY-----",
+        f"-----BEGIN PGP PRIVATE KEY BLOCK-----{body}\n-----END PGP PRIVATE KEY BLOCK-----".replace("\n", r"\n"),
+        f"-----BEGIN EC PRIVATE KEY-----{body}{body}",
+    ]
+    docs = documents(spark, [(number, f"see {key}\nand prose -----") for number, key in enumerate(keys)])
+    expected = [(number, [("private_key", 4, 4 + len(key))]) for number, key in enumerate(keys)]
+    assert scanned(secrets.scan(docs)) == expected
+
+
 def test_a_stored_index_answers_new_rules_and_narrows_the_candidates(spark, tmp_path):
     rows = [*enumerate(LEAKS), *odd_rows()]
     trigram_index.build_index(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
