@@ -82,20 +82,27 @@ def assess(text: Column | str, model: Model, min_sentence_score: float = 0.5) ->
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """A random sample of each label's documents, with the ``weight`` that restores the labels' true proportions."""
+    """A random sample of each label's documents, with the ``weight`` that restores the labels' true proportions.
+
+    The rows of one id are drawn together, and each of them counts against the bounds.
+    """
+
+    def fit(n_rows: Column, length: Column) -> Column:
+        return (n_rows <= training.max_documents // 2) & (length <= training.max_characters // 2)
+
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     texts = docs.select("doc_id", whole_text().alias("text"))
-    lengths = texts.groupBy("doc_id").agg(F.sum(F.length("text") + 1).alias("length"))
-    labelled = materialize(lengths.join(verdicts, "doc_id"))
+    sizes = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.sum(F.length("text") + 1).alias("length"))
+    labelled = materialize(sizes.join(verdicts, "doc_id"))
 
     lot = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
-    fitting = labelled.where(F.col("length") <= training.max_characters // 2)
+    fitting = labelled.where(fit(F.col("n_rows"), F.col("length")))
     clean, toxic = (fitting.where(on).orderBy(lot).limit(training.max_documents // 2) for on in ("NOT toxic", "toxic"))
     by_label = Window.partitionBy("toxic")
     drawn = (
         clean.union(toxic)
-        .withColumn("so_far", F.sum("length").over(by_label.orderBy(lot)))
-        .where(F.col("so_far") <= training.max_characters // 2)
+        .withColumn("fits", fit(*(F.sum(size).over(by_label.orderBy(lot)) for size in ("n_rows", "length"))))
+        .where("fits")
         .join(labelled.groupBy("toxic").count(), "toxic")
         .select("doc_id", "toxic", (F.col("count") / F.count("*").over(by_label)).alias("weight"))
     )

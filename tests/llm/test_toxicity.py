@@ -79,3 +79,10 @@ def test_the_query_is_accurate_on_held_out_documents(spark, corpus_dir, corpus_d
     assert all(row.predicted == (row.score >= 0.5) == bool(row.sentences) for row in found)
     clean, toxic = ([row.predicted for row in found if row.held_out and truth[row.doc_id] == label] for label in (0, 1))
     assert np.mean(clean) < 0.05 and np.mean(toxic) > 0.6
+
+
+def test_rows_that_share_an_id_count_against_the_bound_of_the_sample(spark):
+    docs = documents(spark, [(0, "")] * 500 + [(key, "said twice") for key in range(1, 30)] * 2)
+    labels = spark.range(30).selectExpr("id AS doc_id", "int(id > 3) AS toxic")
+    sample = toxicity._sample(docs, labels, toxicity.Training(max_documents=20))
+    assert dict(sample.groupBy("toxic").count().collect()) == {False: 6, True: 10}
