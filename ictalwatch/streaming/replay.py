@@ -122,14 +122,17 @@ def score_deliveries(
 
 
 def _with_delivery(rows: DataFrame, time: Column, max_rows: int) -> DataFrame:
-    """Add a ``delivery`` number that rises with ``time``, between whole seconds, after about ``max_rows`` rows."""
+    """Add a ``delivery`` number that rises with ``time``, between whole seconds, after about ``max_rows`` rows.
+
+    Rows without a time come with the first delivery.
+    """
     if rows.count() <= max_rows:
         return rows.withColumn("delivery", F.lit(0))
     timed = rows.withColumn("second", clock.epoch_seconds(time))
     hour = F.floor(F.col("second") / clock.HOUR_S)
-    seconds = with_running_sum(timed.groupBy("second").count(), [], "second", hour, rows=F.col("count"))
+    seconds = with_running_sum(timed.groupBy("second").count().dropna(), [], "second", hour, rows=F.col("count"))
     numbers = materialize(seconds.selectExpr("second", f"rows_before DIV {max_rows:d} AS delivery"))
-    return timed.join(numbers, "second").drop("second")
+    return timed.join(numbers, "second", "left").fillna(0, "delivery").drop("second")
 
 
 def _inbox(spark: SparkSession, workspace: str) -> Folder:

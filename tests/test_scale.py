@@ -10,6 +10,7 @@ from ictalwatch.operators import alerts, edf, frames, lateness, tapes, windows
 from ictalwatch.plans.registry import QUERIES
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.session import overriding
+from ictalwatch.streaming import replay
 from tests.support import plan_of
 
 
@@ -110,3 +111,9 @@ def test_the_episodes_of_one_series_are_spread_over_the_tasks(uncoalesced):
 def test_the_records_of_one_partition_are_spread_over_the_tasks(uncoalesced):
     records = one_series(uncoalesced, 50_000, -8).withColumn("msg_offset", F.col("msg_offset") * 1000)
     assert largest_task_share(lateness.late_records(records.withColumnRenamed("ingest_time", "broker_time"))) < 0.25
+
+
+def test_cutting_a_log_into_deliveries_keeps_the_records_without_a_time(spark):
+    time = "CASE WHEN id > 1 THEN TIMESTAMP_NTZ '2024-03-01 08:00:00' + id * INTERVAL 1 SECOND END AS broker_time"
+    cut = replay._with_delivery(spark.range(8).selectExpr("id", time), F.col("broker_time"), max_rows=3)
+    assert [row.delivery for row in cut.orderBy("id").collect()] == [0, 0, 0, 0, 0, 1, 1, 1]
