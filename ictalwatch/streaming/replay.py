@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,26 +81,18 @@ def replay_with_restart(
     return stored.select(*schemas.ANALYSIS_COLUMNS, "run_no")
 
 
-def in_arrival_order(records: DataFrame, n_bursts: int = 2, windowing: Windowing = WINDOWING) -> DataFrame:
+def in_arrival_order(records: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
     """The log's samples, with ``delivery`` numbers that follow the order in which they reached the broker.
 
     A late sample arrived after those before it in its partition, so it follows the latest of them. A watermark only
     moves between micro-batches, and a replay packs hours into one. So besides the cuts that bound a delivery's size,
-    there is one just before each of the ``n_bursts`` largest bursts of late samples; more bring the replay closer to
-    a live job, at a micro-batch each.
+    every late sample has one between the closing of the windows that it misses and its arrival.
     """
     samples = messages.decode(records).drop("instr_time")
     arrived = materialize(lateness.with_latest_before(samples, "ingest_time"))
     arrival = F.greatest("ingest_time", F.col("latest_before") + clock.micros(F.lit(1)))
-    first_window_end = clock.floor_time("ingest_time", windowing.hop_s) + clock.seconds(windowing.hop_s)
-    bursts = (
-        arrived.where(F.col("latest_before") >= first_window_end + clock.seconds(windowing.watermark_s))
-        .groupBy(clock.time_block(arrival, windowing.hop_s))
-        .agg(F.count("*").alias("n"), F.min(arrival).alias("start"))
-    )
-    cuts = [burst.start for burst in bursts.orderBy(F.desc("n"), "start").limit(n_bursts).collect()]
-    delivery = sum(((arrival >= clock.instant(cut)).cast("int") for cut in cuts), F.col("delivery"))
-    return _with_delivery(arrived, arrival, MAX_BATCH_RECORDS).select(*samples.columns, delivery.alias("delivery"))
+    bounded = _with_delivery(arrived, arrival, MAX_BATCH_RECORDS)
+    return _cut_after(bounded, arrival, _watermark_cuts(arrived, windowing)).select(*samples.columns, "delivery")
 
 
 def score_deliveries(
@@ -135,6 +128,39 @@ def _with_delivery(rows: DataFrame, time: Column, max_rows: int) -> DataFrame:
     return timed.join(numbers, "second", "left").fillna(0, "delivery").drop("second")
 
 
+def _watermark_cuts(arrived: DataFrame, windowing: Windowing) -> list[int]:
+    """The fewest moments, in epoch microseconds, at which the watermark must move to meet every late sample in time.
+
+    A cut waits until a late sample needs it, and then serves all later ones whose missed windows have closed by then.
+    A window closes between any two cuts, so there is at most one per hop.
+    """
+    hop, size, wait = map(clock.seconds, (windowing.hop_s, windowing.size_s, windowing.watermark_s))
+    pane_start = clock.floor_time("ingest_time", windowing.hop_s)
+    last_missed_end = F.least(clock.floor_time(F.col("latest_before") - wait, windowing.hop_s), pane_start + size)
+    spans = (
+        arrived.where(F.col("latest_before") >= pane_start + hop + wait)
+        .groupBy(clock.epoch_micros(last_missed_end + wait).alias("closing"))
+        .agg(clock.epoch_micros(F.min("latest_before")).alias("deadline"))
+    )
+    cuts = []
+    for closing, deadline in spans.orderBy("deadline").toLocalIterator():
+        if not cuts or cuts[-1] < closing:
+            cuts.append(deadline)
+    return cuts
+
+
+def _cut_after(rows: DataFrame, time: Column, cuts: list[int]) -> DataFrame:
+    """Raise each row's ``delivery`` by the number of ``cuts`` before its ``time``. No two may share a second."""
+    timed = rows.withColumn("second", clock.floor_time(time, 1))
+    moments = rows.sparkSession.createDataFrame(pa.table({"cut": pa.array(cuts, pa.int64())}))
+    moments = moments.withColumn("second", clock.floor_time(clock.from_epoch_micros("cut"), 1))
+    seconds = timed.select("second").distinct().join(moments, "second", "left")
+    counted = with_running_sum(seconds, [], "second", clock.time_block("second"), cuts=F.isnotnull("cut").cast("int"))
+    n_passed = F.col("cuts_before") + F.when(clock.epoch_micros(time) > F.col("cut"), 1).otherwise(0)
+    numbered = timed.join(materialize(counted.select("second", "cut", "cuts_before")), "second")
+    return numbered.withColumn("delivery", F.col("delivery") + n_passed).select(rows.columns)
+
+
 def _inbox(spark: SparkSession, workspace: str) -> Folder:
     return (Folder(spark, workspace) / "inbox").create()
 

@@ -1,6 +1,6 @@
 """The queries that score the message log, against windows cut by SQL and scored by brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -80,18 +80,21 @@ def live_windows(data_dir):
     return scored(data_dir, in_time)
 
 
-def test_stream_late_drop(spark, data_dir, closed_windows, watermark, tmp_path):
+def test_stream_late_drop(spark, data_dir, closed_windows, live_windows, watermark, tmp_path):
     deliveries = replay.in_arrival_order(Workspace(spark, data_dir).table("eeg_messages")).toArrow()
     by_offset = deliveries.sort_by("msg_offset").to_pandas().groupby("topic_partition")["delivery"]
     assert by_offset.is_monotonic_increasing.all()
     pq.write_table(deliveries, delivered := tmp_path / "deliveries.parquet")
-    marks = f"""SELECT topic_partition, msg_offset, max(ingest_time) OVER (ORDER BY delivery
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 SECOND AS mark FROM '{delivered}'"""
+    by_delivery = f"""SELECT delivery, max(max(ingest_time)) OVER (ORDER BY delivery
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 4 SECOND AS mark FROM '{delivered}' GROUP BY 1"""
+    marks = f"SELECT topic_partition, msg_offset, mark FROM '{delivered}' JOIN ({by_delivery}) USING (delivery)"
     in_time = f"""SELECT * FROM ({sql.statement("windowed_samples")}) JOIN ({marks}) USING (topic_partition, msg_offset)
         WHERE mark IS NULL OR window_end > mark"""
     expected = [row for row in scored(data_dir, in_time) if row[1] <= watermark]
     assert sum(row[5] for row in expected) < sum(row[5] for row in closed_windows)
-    assert_same(streams.stream_late_drop(spark, data_dir), expected)
+    stored = streams.stream_late_drop(spark, data_dir)
+    assert_same(stored, expected)
+    assert_same(stored, [row for row in live_windows if row[1] <= watermark])
 
 
 def test_late_score_drift(spark, data_dir, all_windows, live_windows):
@@ -190,6 +193,20 @@ def test_the_watermark_drops_late_samples_and_only_samples_move_it(spark, tmp_pa
     assert tuples_of(lateness.score_drift(log).select("window_end")) == [(at(end),) for end in (4, 8, 12, 16)]
 
 
+def test_every_late_sample_misses_its_closed_windows_and_overlapping_bursts_share_a_cut(spark, tmp_path):
+    late_after = {8: [0.5], 12: [1.5], 30: [17.5], 33: [2.5], 41: [3.5, 30.5], 47: [40.5], 55: [22.5]}
+    times = [time for second in range(60) for time in (second, *late_after.get(second, []))]
+    log = frame(spark, [message(offset, time) for offset, time in enumerate(times)], schemas.MESSAGES)
+    deliveries = replay.in_arrival_order(log)
+    replay.score_deliveries(deliveries, str(tmp_path / "store"), str(tmp_path / "replay"))
+
+    marks = [at(max(times[:offset], default=0) - 4) for offset in range(len(times))]
+    ends = [end for time, mark in zip(times, marks) for end in brute.window_ends(at(time)) if mark < end <= at(55)]
+    stored = FolderStore(spark, str(tmp_path / "store")).read()
+    assert dict(tuples_of(stored.select("ingest_time", "num_datapoints"))) == Counter(ends)
+    assert deliveries.select("delivery").distinct().count() == 5
+
+
 def test_a_backlog_of_unordered_files_runs_in_batches_and_loses_nothing(spark, tmp_path):
     log, target = str(tmp_path / "log"), tmp_path / "store"
     for file in range(9):
