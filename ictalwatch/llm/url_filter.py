@@ -92,8 +92,9 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
 
     Both are personalised PageRank, scaled so that every seed starts with 1; a threshold then means the same in a graph
     of any size. In each round, a host hands ``damping`` times what it has just received to its neighbours in equal
-    shares, until no host receives ``tolerance`` any more. Links within a host, repeated links, repeated seeds and
-    hosts that are null or empty don't count.
+    shares, until all hosts together receive less than ``tolerance`` of either kind. No host then lacks more than
+    ``tolerance * damping / (1 - damping)``, even if all that is still under way would meet in it. Links within a host,
+    repeated links, repeated seeds and hosts that are null or empty don't count.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -108,7 +109,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     degrees = materialize(edges.groupBy(flow).agg(F.count("*").alias("degree")))
 
     rounds = [materialize(seeds.select(flow).where("host <> ''").distinct().withColumn("mass", F.lit(1.0)))]
-    while not rounds[-1].where(F.col("mass") >= tolerance).isEmpty():
+    while any(mass >= tolerance for _, mass in rounds[-1].groupBy("verdict").sum("mass").collect()):
         shares = rounds[-1].join(degrees, flow).select(*flow, (F.col("mass") / F.col("degree")).alias("share"))
         received = edges.join(materialize(shares), flow).groupBy("verdict", F.col("neighbour").alias("host"))
         rounds.append(materialize(received.agg((damping * F.sum("share")).alias("mass"))))

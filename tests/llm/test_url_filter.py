@@ -91,6 +91,15 @@ def test_reputation_solves_the_pagerank_equations(spark):
         assert found[:, column] == pytest.approx(expected, abs=1e-3)
 
 
+def test_distrust_that_is_spread_thin_still_meets_again_in_one_host(spark):
+    # The link farm is made up for the test.
+    doorways = [f"door{number}.test" for number in range(1000)]
+    rows = [(0, "http://hub.test/", "".join(f'<a href="http://{host}/">' for host in doorways))]
+    rows += [(1, f"http://{host}/", '<a href="http://bad.net/">') for host in doorways]
+    hub = judge_urls(pages(spark, rows), queries.URL_RULES).where("page_id = 0").first()
+    assert (hub.verdict, hub.distrust) == (BLOCK, pytest.approx(0.85**2))
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
 
