@@ -22,7 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ictalwatch.llm import batches, tally
@@ -60,17 +60,21 @@ class SelfJoin:
         self._candidates = self._profiles.where("set_id IS NOT NULL")
         self._members = materialize(_cell_members(self._candidates, similarity, loads))
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = False) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles``, and its component's least id and number of rows.
 
         These are ``component_id`` and ``component_size``. A null id is the least only if there is no other.
+        ``count_links`` adds the ``n_links`` of ``link_counts``, for which even pairs that are connected are compared.
         """
-        component_id = F.col("first.doc_id").alias("component_id")
-        return self._components().select("row_key.doc_id", "n_shingles", component_id, "component_size")
+        columns = ["row_key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"]
+        if not count_links:
+            return self._components(self._profiles, self._labels()).select(columns)
+        labels = connected_components(self._tile_counts.where("one <> other").select("one", "other"))
+        return self._components(self._with_link_counts(), labels).select(*columns, "n_links")
 
     def survivors(self) -> DataFrame:
         """One unchanged row of each component: that with the least id. Repeats of a row without words go too."""
-        firsts = self._components().where("row_key = first").select("row_key").distinct()
+        firsts = self._components(self._profiles, self._labels()).where("row_key = first").select("row_key").distinct()
         return take_rows(self._docs, row_key("text"), firsts.withColumn("copies", F.lit(1)))
 
     def links(self) -> DataFrame:
@@ -87,14 +91,10 @@ class SelfJoin:
     def link_counts(self) -> DataFrame:
         """For every row, its ``doc_id`` and ``n_links``: how many other rows it is linked with, its copies included.
 
-        Copies are counted, never paired. Like ``links``, this compares all pairs of different near copies.
+        Copies are counted, never paired. Like ``links``, this compares all pairs of different near copies, but only
+        counts leave a tile.
         """
-        sizes = materialize(self._candidates.groupBy("set_id").agg(F.count("*").alias("n")))
-        ends = self._set_links.selectExpr("stack(2, one, other, other, one) AS (own, set_id)")
-        partners = sizes.selectExpr("set_id", "n - 1 AS n").union(ends.join(sizes, "set_id").select("own", "n"))
-        counts = materialize(partners.groupBy("set_id").agg(F.sum("n").alias("n_links")))
-        alone = self._profiles.where("set_id IS NULL").selectExpr("row_key.doc_id", "0L AS n_links")
-        return self._candidates.join(counts, "set_id").select("row_key.doc_id", "n_links").union(alone)
+        return self._with_link_counts().select("row_key.doc_id", "n_links")
 
     def copies(self) -> DataFrame:
         """For every row, its ``doc_id`` and the ``set_name`` under which ``links`` reports its shingle set."""
@@ -112,15 +112,39 @@ class SelfJoin:
     def _set_names(self) -> DataFrame:
         return self._candidates.groupBy("set_id").agg(F.min("row_key.doc_id").alias("set_name"))
 
-    def _components(self) -> DataFrame:
-        """Every row's key, with the key of its component's ``first`` row."""
-        sets = self._candidates.select("row_key", "n_shingles", F.col("set_id").alias("component"))
-        rows = materialize(relabel(sets, "component", self._labels()))
+    @cached_property
+    def _tile_counts(self) -> DataFrame:
+        """For each tile and ``one`` set with links in it: their number, and the ``other`` set that names its group."""
+        sets = self._candidates.groupBy("set_id").agg(F.min("text").alias("text"), F.count("*").alias("n_rows"))
+        leaders = self._members.groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
+        members = _in_lots(self._members).withColumn("n_open_lots", F.col("n_lots"))
+        similarity = self._similarity
+
+        def count(key: tuple, rows: pa.Table) -> pa.Table:
+            n_links, component = _count_tile_links(rows, key[0].as_py(), key[-1].as_py(), similarity)
+            counted = pa.table({"one": rows["set_id"], "other": rows["set_id"].take(component), "n_links": n_links})
+            return counted.filter(n_links > 0)
+
+        tiles = _tiles(members, sets.join(leaders, "set_id"))
+        return materialize(tiles.applyInArrow(count, "one BINARY, other BINARY, n_links BIGINT"))
+
+    def _with_link_counts(self) -> DataFrame:
+        """Every row's profile, with its ``n_links``."""
+        copies = self._candidates.groupBy("set_id").agg((F.count("*") - 1).alias("n_links"))
+        partners = copies.union(self._tile_counts.select("one", "n_links"))
+        counts = materialize(partners.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+        alone = self._profiles.where("set_id IS NULL").selectExpr("*", "0L AS n_links")
+        return self._candidates.join(counts, "set_id").unionByName(alone)
+
+    @staticmethod
+    def _components(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+        """Every row's key and counts, with the key of its component's ``first`` row."""
+        profiles = profiles.drop("text", "prefix").withColumnRenamed("set_id", "component")
+        rows = materialize(relabel(profiles.where("component IS NOT NULL"), "component", labels))
         first = F.min(F.struct(F.isnull("row_key.doc_id").alias("has_no_id"), "row_key"))["row_key"]
         groups = materialize(rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("component_size")))
-        alone = self._profiles.where("set_id IS NULL").selectExpr("*", "row_key AS first", "1L AS component_size")
-        columns = ["row_key", "n_shingles", "first", "component_size"]
-        return rows.join(groups, "component").select(columns).union(alone.select(columns))
+        alone = profiles.where("component IS NULL").selectExpr("*", "row_key AS first", "1L AS component_size")
+        return rows.join(groups, "component").unionByName(alone)
 
     def _labels(self) -> DataFrame:
         """The component of every linked set, from as few comparisons as prove it.
@@ -140,12 +164,8 @@ class SelfJoin:
         return connected_components(more_links.select("one", "other").union(labels.select("node", "label")))
 
     def _compare(self, members: DataFrame, all_links: bool = False) -> DataFrame:
-        """The links in the tiles in which each of a cell's first ``n_open_lots`` lots meets each of its ``n_lots``."""
-        texts = self._candidates.groupBy("set_id").agg(F.min("text").alias("text"))
-        n_met = F.when(F.col("lot") < F.col("n_open_lots"), F.col("n_lots")).otherwise(F.col("n_open_lots"))
-        meetings = members.join(texts, "set_id").withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        tile = F.array(F.least("lot", "met"), F.greatest("lot", "met")).alias("tile")
-        tiles = meetings.select(*_CELL, tile, "lot", "set_id", "known", "is_guest", "text").groupBy(*_CELL, "tile")
+        """The links in the members' tiles."""
+        tiles = _tiles(members, self._candidates.groupBy("set_id").agg(F.min("text").alias("text")))
         similarity = self._similarity
 
         def link(key: tuple, rows: pa.Table) -> pa.Table:
@@ -253,6 +273,39 @@ def _with_outsiders_first(members: DataFrame) -> DataFrame:
     )
 
 
+def _tiles(members: DataFrame, sets: DataFrame) -> GroupedData:
+    """Members with the columns of ``sets``, where each of a cell's first ``n_open_lots`` meets all its ``n_lots``."""
+    n_met = F.when(F.col("lot") < F.col("n_open_lots"), F.col("n_lots")).otherwise(F.col("n_open_lots"))
+    meetings = members.join(sets, "set_id").withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+    tile = F.array(F.least("lot", "met"), F.greatest("lot", "met")).alias("tile")
+    return meetings.select(*_CELL, tile, "lot", "known", "is_guest", *sets.columns).groupBy(*_CELL, "tile")
+
+
+def _count_tile_links(
+    rows: pa.Table, leader: int, lots: list[int], similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a tile, how many documents it is linked with there, and the row that names its component.
+
+    Sets that follow several leaders together are compared only under the least of them, so every link counts once.
+    """
+    tile = Tile(rows["text"], similarity)
+    is_guest, n_rows = rows["is_guest"].to_numpy(), rows["n_rows"].to_numpy()
+    followed = rows["leaders"].combine_chunks()
+    leaders, followers = followed.flatten().to_numpy(), followed.value_parent_indices().to_numpy()
+    lesser, followers = leaders[leaders < leader], followers[leaders < leader]
+    n_links, component = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    ones, others = (np.flatnonzero(rows["lot"].to_numpy() == lot) for lot in lots)
+    for place, one in enumerate(ones.tolist()):
+        meets_elsewhere = is_guest & is_guest[one]
+        meets_elsewhere[followers[np.isin(lesser, lesser[followers == one])]] = True
+        unmet = others[place + 1 :] if lots[0] == lots[1] else others
+        if len(partners := tile.alike(one, unmet[~meets_elsewhere[unmet]])):
+            n_links[one] += n_rows[partners].sum()
+            n_links[partners] += n_rows[one]
+            component[np.isin(component, component[partners])] = component[one]
+    return n_links, component
+
+
 def _tile_links(
     rows: pa.Table, lots: list[int], similarity: Similarity, all_links: bool
 ) -> Iterator[tuple[int, int, float]]:

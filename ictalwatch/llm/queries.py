@@ -83,8 +83,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that are linked by sharing 90 percent of their three-word shingles."""
-    return SelfJoin(_documents(spark, data_dir), Similarity(shingle_words=3, min_percent=90)).components()
+    """The groups of documents that are linked by sharing 90 percent of their three-word shingles.
+
+    ``n_links`` says with how many others each document is linked directly.
+    """
+    join = SelfJoin(_documents(spark, data_dir), Similarity(shingle_words=3, min_percent=90))
+    return join.components(count_links=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,15 @@ class Tile:
         most_overlap = np.minimum((size + sizes - n_different) // 2, np.minimum(size, sizes))
         return others[most_overlap >= self._similarity.least_overlap(size, sizes)].tolist()
 
+    def alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that are like this one, by their exact overlap."""
+        if not (candidates := self.candidates(one, others)):
+            return others[:0]
+        own, theirs = self._sets[one], np.concatenate([self._sets[other] for other in candidates])
+        is_shared, sizes = own.take(own.searchsorted(theirs), mode="clip") == theirs, self._sizes[candidates]
+        overlaps = np.add.reduceat(is_shared, batches.bounds_of(sizes)[:-1], dtype=np.int64)
+        return np.array(candidates)[overlaps >= self._similarity.least_overlap(len(own), sizes)]
+
     def jaccard_if_alike(self, one: int, other: int) -> float | None:
         """The exact Jaccard similarity of two sets, if they are alike."""
         own, theirs = self._sets[one], self._sets[other]

@@ -22,6 +22,8 @@ reachable(doc_id, reached) AS (
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON one = reached
 ),
-components AS (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id)
-SELECT doc_id, n AS n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
-FROM components JOIN sizes USING (doc_id)
+components AS (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id),
+link_counts AS (SELECT one AS doc_id, count(*) AS n_links FROM links WHERE one <> other GROUP BY one)
+SELECT doc_id, n AS n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS component_size,
+       coalesce(n_links, 0) AS n_links
+FROM components JOIN sizes USING (doc_id) LEFT JOIN link_counts USING (doc_id)

@@ -64,6 +64,8 @@ def test_links_and_components_equal_all_pairs(spark, similarity, loads):
     assert in_order(join.copies().collect()) == in_order(copies)
     link_counts = [(row[0], sum(place in link for link in links)) for place, row in enumerate(rows)]
     assert in_order(join.link_counts().collect()) == in_order(link_counts)
+    counted = [(*row, n_links) for row, (_, n_links) in zip(expected, link_counts)]
+    assert in_order(join.components(count_links=True).collect()) == in_order(counted)
 
 
 def test_one_unchanged_row_of_each_component_survives(spark):
@@ -85,6 +87,13 @@ def test_components_of_a_sorted_chain_and_a_star(spark):
     assert groups == [list(range(41)), list(range(100, 200)), [500]]
 
 
+def test_the_query_counts_the_direct_links_of_every_row(spark, tmp_path):
+    rows = [(1, prose(1, 100)), (2, prose(1, 108)), (2, prose(1, 108)), (None, prose(1, 116)), (1, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_copies(spark, str(tmp_path)).select("doc_id", "component_size", "n_links")
+    assert in_order(found.collect()) == in_order([(1, 4, 2), (2, 4, 3), (2, 4, 3), (None, 4, 2), (1, 1, 0)])
+
+
 def test_the_query_equals_its_statement(spark, corpus_dir, corpus_db):
     expected = corpus_db.sql(sql.statement("near_copies")).fetchall()
     assert in_order(queries.near_copies(spark, corpus_dir).collect()) == in_order(expected)
