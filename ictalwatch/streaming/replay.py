@@ -17,7 +17,8 @@ from ictalwatch import schemas
 from ictalwatch.folders import Folder
 from ictalwatch.functions import clock
 from ictalwatch.operators import lateness, messages
-from ictalwatch.operators.sequences import with_running_sum
+from ictalwatch.operators.layout import sent_to_bulk
+from ictalwatch.operators.sequences import with_running_max, with_running_sum
 from ictalwatch.session import materialize, overriding
 from ictalwatch.settings import MAX_BATCH_RECORDS, WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
@@ -28,6 +29,7 @@ from ictalwatch.streaming.runner import AppendOnce, Run, await_all
 from ictalwatch.streaming.scoring import score_stream, start_scoring
 
 _MAX_OPEN_FILES = 8
+_DELIVERY_BLOCK_BITS = 16
 
 
 def in_time_order(spark: SparkSession, log: str, workspace: str, max_records: int = MAX_BATCH_RECORDS) -> Iterator[str]:
@@ -85,7 +87,7 @@ def in_arrival_order(records: DataFrame, windowing: Windowing = WINDOWING) -> Da
     """The log's samples, with ``delivery`` numbers that follow the order in which they reached the broker.
 
     A late sample arrived after those before it in its partition, so it follows the latest of them. A watermark only
-    moves between micro-batches, and a replay packs hours into one. So besides the cuts that bound a delivery's size,
+    moves between deliveries, and a replay packs hours into one. So besides the cuts that bound a delivery's size,
     every late sample has one between the closing of the windows that it misses and its arrival.
     """
     samples = messages.decode(records).drop("instr_time")
@@ -96,24 +98,60 @@ def in_arrival_order(records: DataFrame, windowing: Windowing = WINDOWING) -> Da
 
 
 def score_deliveries(
-    samples: DataFrame, store: str, workspace: str, windowing: Windowing = WINDOWING
+    samples: DataFrame,
+    store: str,
+    workspace: str,
+    windowing: Windowing = WINDOWING,
+    max_records: int = MAX_BATCH_RECORDS,
 ) -> StreamingQuery:
-    """Score samples into ``store`` with one query that takes a micro-batch per ``delivery``. Returns it, stopped.
+    """Score samples into ``store`` with one query that takes them by rising ``delivery``. Returns it, stopped.
 
-    The query's watermark drops late samples from the windows that earlier deliveries have closed.
+    The query's watermark drops late samples from the windows that earlier deliveries have closed. Deliveries share
+    micro-batches of about ``max_records`` samples, with the result that a micro-batch for each would give.
     """
     spark, run = samples.sparkSession, Run(f"{workspace}/checkpoint", live=True, interval="0 seconds")
-    stream = stream_table(spark, str(_inbox(spark, workspace)), samples.drop("delivery").schema.toNullable().toDDL())
+    pooled = _pool_deliveries(samples, max_records, windowing)
+    stream = stream_table(spark, str(_inbox(spark, workspace)), pooled.drop("delivery").schema.toNullable().toDDL())
+    scores = score_stream(stream, windowing, only_window="only_window")
     with batched_by_rows(spark):
-        query = run.start("scores", score_stream(stream, windowing), AppendOnce(FolderStore(spark, store)))
+        query = run.start("scores", scores, AppendOnce(FolderStore(spark, store)))
     try:
-        for _ in _deliver(samples, workspace):
+        for _ in _deliver(pooled, workspace):
             query.processAllAvailable()
     finally:
         query.stop()
     return query
 
 
+def _pool_deliveries(samples: DataFrame, max_rows: int, windowing: Windowing) -> DataFrame:
+    """Join consecutive deliveries into ones of about ``max_rows`` rows, in which late samples are still late.
+
+    The watermark stands still within a pool, so a late sample is held back for the next one. If only some of its
+    windows had closed, it is sent to each separately, naming its end in ``only_window``, and held back for just those.
+    """
+    sizes = materialize(samples.groupBy("delivery").agg(F.count("*").alias("n"), F.max("ingest_time").alias("last")))
+    block = F.shiftright("delivery", _DELIVERY_BLOCK_BITS)
+    counted = with_running_sum(sizes, [], "delivery", block, rows=F.col("n"))
+    pools = with_running_max(counted, [], "delivery", block, latest=F.col("last")).select(
+        "delivery",
+        F.expr(f"rows_before DIV {max_rows:d} AS pool"),
+        (F.col("latest_before") - clock.seconds(windowing.watermark_s)).alias("mark"),
+    )
+    marked = samples.join(sent_to_bulk(materialize(pools)), "delivery")
+
+    hop, pane_start = clock.seconds(windowing.hop_s), clock.floor_time("ingest_time", windowing.hop_s)
+    first_end, last_end = pane_start + hop, pane_start + clock.seconds(windowing.size_s)
+    is_behind = F.col("ingest_time") < F.col("mark")
+    is_partly_late = is_behind & (first_end <= F.col("mark")) & (F.col("mark") < last_end)
+    ends = F.explode_outer(F.when(is_partly_late, F.array(*(first_end + hop * n for n in range(windowing.overlap)))))
+    is_held = is_behind & (F.coalesce("only_window", last_end) <= F.col("mark"))
+    return (
+        marked.withColumn("only_window", ends)
+        .withColumn("delivery", F.col("pool") + F.when(is_held, 1).otherwise(0))
+        .select(*samples.columns, "only_window")
+    )
+
+
 def _with_delivery(rows: DataFrame, time: Column, max_rows: int) -> DataFrame:
     """Add a ``delivery`` number that rises with ``time``, between whole seconds, after about ``max_rows`` rows.
 
@@ -157,7 +195,7 @@ def _cut_after(rows: DataFrame, time: Column, cuts: list[int]) -> DataFrame:
     seconds = timed.select("second").distinct().join(moments, "second", "left")
     counted = with_running_sum(seconds, [], "second", clock.time_block("second"), cuts=F.isnotnull("cut").cast("int"))
     n_passed = F.col("cuts_before") + F.when(clock.epoch_micros(time) > F.col("cut"), 1).otherwise(0)
-    numbered = timed.join(materialize(counted.select("second", "cut", "cuts_before")), "second")
+    numbered = timed.join(sent_to_bulk(materialize(counted.select("second", "cut", "cuts_before"))), "second")
     return numbered.withColumn("delivery", F.col("delivery") + n_passed).select(rows.columns)
 
 

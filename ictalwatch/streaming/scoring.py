@@ -19,12 +19,13 @@ from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
 from ictalwatch.streaming.runner import AppendOnce, BatchHandler, Run
 
 
-def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFrame:
+def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, only_window: str | None = None) -> DataFrame:
     """Score a stream of samples. A window is emitted once, when the watermark on ingest time has passed its end.
 
-    A late sample is dropped from the windows that have closed and still counts in the others.
+    A late sample is dropped from the windows that have closed and still counts in the others. Where the column
+    ``only_window`` holds the end of one of a sample's windows, the row is offered to that window alone.
     """
-    keys = [*SERIES, "pane_end"]
+    keys = [*SERIES, "pane_end", *([only_window] if only_window else [])]
     in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
     pieces = collect_locally(in_panes, keys, [*panes.LOGGED_FIELDS, "ingest_time"])
     in_windows = (
@@ -34,6 +35,8 @@ def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING) -> DataFr
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .withColumn("window", F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
     )
+    if only_window:
+        in_windows = in_windows.where(F.isnull(only_window) | (F.col(only_window) == clock.from_zoned("window.end")))
     closed = panes.concatenate(in_windows.groupBy(*SERIES, "window"))
     return windows.score_windows(closed.withColumn("window_end", clock.from_zoned("window.end")), windowing)
 

@@ -207,6 +207,22 @@ def test_every_late_sample_misses_its_closed_windows_and_overlapping_bursts_shar
     assert deliveries.select("delivery").distinct().count() == 5
 
 
+@pytest.mark.parametrize(("limits", "n_batches"), [({}, 2), ({"max_records": 100}, 4)])
+def test_bursts_of_late_samples_cost_no_micro_batches_of_their_own(spark, tmp_path, limits, n_batches):
+    times = [time for second in range(30, 150) for time in (second, second - 4.5 - second % 19)]
+    log = frame(spark, [message(offset, time) for offset, time in enumerate(times)], schemas.MESSAGES)
+    deliveries = replay.in_arrival_order(log)
+    assert deliveries.select("delivery").distinct().count() > 20
+    query = replay.score_deliveries(deliveries, str(tmp_path / "store"), str(tmp_path / "replay"), **limits)
+    assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == n_batches
+    assert any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+    marks = [at(max(times[:offset], default=0) - 4) for offset in range(len(times))]
+    ends = [end for time, mark in zip(times, marks) for end in brute.window_ends(at(time)) if mark < end <= at(145)]
+    stored = FolderStore(spark, str(tmp_path / "store")).read()
+    assert dict(tuples_of(stored.select("ingest_time", "num_datapoints"))) == Counter(ends)
+
+
 def test_a_backlog_of_unordered_files_runs_in_batches_and_loses_nothing(spark, tmp_path):
     log, target = str(tmp_path / "log"), tmp_path / "store"
     for file in range(9):
