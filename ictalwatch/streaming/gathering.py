@@ -1,13 +1,17 @@
 """Gathering a stream's samples into lists before they reach a stateful operator.
 
-A stream has no stateless ``groupBy``. Gathering within each Arrow batch shrinks the rows up to a thousandfold, without
+A stream has no stateless ``groupBy``. Gathering within each task shrinks the rows up to a thousandfold, without
 shuffle or state, before a windowed aggregation expands, shuffles and stores them.
+
+A *run* holds samples of one topic partition. It has the first one's time and offset in full, and those of the others as
+32-bit steps from the one before. Steps compress to next to nothing, which counts once for every overlapping window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,18 @@ from pyspark.sql import functions as F
 
 from ictalwatch.session import overriding
 
+_RUN = """STRUCT<topic_partition: INT, time_us: BIGINT, msg_offset: BIGINT,
+    time_us_steps: ARRAY<INT>, msg_offset_steps: ARRAY<INT>, voltage: ARRAY<FLOAT>>"""
+_SAMPLES = "STRUCT<time_us: ARRAY<BIGINT>, voltage: ARRAY<FLOAT>>"
+_STEPPED = ("time_us", "msg_offset")
+# Stands for null, which sorts first.
+_LEAST = np.iinfo(np.int64).min
+
+# Runs are made from this many samples at a time, so they stay long even where hundreds of series take turns.
+_GATHERED_SAMPLES = 1 << 16
+_MERGED_WINDOWS = 32
+_ARROW_ROWS = 1024
+
 
 def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Collect each of ``fields`` into a list per key and Arrow batch, so a key may come out many times."""
@@ -23,21 +39,98 @@ def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # A stable sort brings each key's rows together in their order, and a list starts wherever the key changes.
-            codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
-            order = np.lexsort(codes)
-            starts = np.flatnonzero(np.diff(codes[:, order], prepend=-1).any(axis=0))
-            offsets = pa.array(np.append(starts, len(order)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, batch[name].take(order)) for name in fields]
+            order, is_first = _by_key(batch, keys)
+            starts = np.flatnonzero(is_first)
+            lists = [_lists(starts, batch[name].take(order)) for name in fields]
             yield pa.record_batch([*batch.select(keys).take(order[starts]).columns, *lists], [*keys, *fields])
 
     like = stream.select(*keys, *(F.array(name).alias(name) for name in fields))
     return stream.select(*keys, *fields).mapInArrow(collect, like.schema.toNullable())
 
 
+def collect_runs(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``run`` of a key's samples, with their latest ``ingest_time``. A key may come out many times."""
+    keys = list(keys)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _joined(batches):
+            order, is_first = _by_key(batch, [*keys, "topic_partition"])
+            steps = {name: np.diff(_numbers(batch[name])[order], prepend=0) for name in _STEPPED}
+            for step in steps.values():
+                is_first |= step != step.astype(np.int32)
+            starts = np.flatnonzero(is_first)
+            firsts = batch.take(order[starts])
+            run = {name: firsts[name] for name in ("topic_partition", *_STEPPED)}
+            for name, step in steps.items():
+                run[f"{name}_steps"] = _lists(starts, np.where(is_first, 0, step).astype(np.int32))
+            run["voltage"] = _lists(starts, batch["voltage"].take(order))
+            latest = np.maximum.reduceat(batch["ingest_time"].to_numpy()[order], starts)
+            timed = firsts.select(keys).append_column("ingest_time", pa.array(latest))
+            yield timed.append_column("run", pa.record_batch(run).to_struct_array())
+
+    like = samples.select(*keys, "ingest_time", F.lit(None).cast(_RUN).alias("run"))
+    needed = samples.select(*keys, "ingest_time", "topic_partition", *_STEPPED, "voltage")
+    return needed.mapInArrow(collect, like.schema.toNullable())
+
+
+def merge_runs(windows: DataFrame) -> DataFrame:
+    """Replace each row's ``runs``, which hold ``n_samples``, by ``samples`` in order of time, partition and offset."""
+    keys = windows.drop("runs", "n_samples").columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, _MERGED_WINDOWS) for batch in batches for at in range(0, len(batch), _MERGED_WINDOWS))
+        for part in parts:
+            runs, bounds = part["runs"].flatten(), np.append(0, part["n_samples"].to_numpy().cumsum())
+            voltages, (times, offsets) = runs.field("voltage"), (_from_steps(runs, name) for name in _STEPPED)
+            partitions = _numbers(runs.field("topic_partition")).repeat(voltages.value_lengths().to_numpy())
+            ranks = np.stack([offsets, partitions, times])
+            order = np.concatenate([start + np.lexsort(ranks[:, start:stop]) for start, stop in pairwise(bounds)])
+            fields = {"time_us": times[order], "voltage": voltages.flatten().take(order)}
+            samples = pa.record_batch({name: _lists(bounds[:-1], values) for name, values in fields.items()})
+            yield part.select(keys).append_column("samples", samples.to_struct_array())
+
+    like = windows.select(*keys, F.lit(None).cast(_SAMPLES).alias("samples"))
+    return windows.mapInArrow(merge, like.schema.toNullable())
+
+
 def batched_by_rows(spark: SparkSession) -> AbstractContextManager:
-    """For starting a query that uses ``collect_locally``: limit its Arrow batches by rows alone.
+    """For starting a query that gathers samples: limit its Arrow batches by rows alone, few enough for whole windows.
 
     Spark otherwise adds up a batch's bytes after every sample, which takes a fifth of the stage's time.
     """
-    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)})
+    limits = {"maxBytesPerBatch": 2**31 - 1, "maxRecordsPerBatch": _ARROW_ROWS}
+    return overriding(spark, {f"spark.sql.execution.arrow.{name}": str(limit) for name, limit in limits.items()})
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _GATHERED_SAMPLES:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that brings each key's rows together, and whether each row in it is the first of its key."""
+    codes = np.stack([batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys])
+    # Narrow integers sort in linear time.
+    order = np.lexsort(codes.astype(np.min_scalar_type(codes.max(initial=0))))
+    return order, np.diff(codes.take(order, axis=1), prepend=-1).any(axis=0)
+
+
+def _lists(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+
+
+def _numbers(values: pa.Array) -> np.ndarray:
+    return values.cast(pa.int64()).fill_null(_LEAST).to_numpy()
+
+
+def _from_steps(runs: pa.StructArray, name: str) -> np.ndarray:
+    """The field ``name`` of all samples, run after run."""
+    steps = runs.field(f"{name}_steps")
+    lengths, sums = steps.value_lengths().to_numpy(), steps.flatten().to_numpy().cumsum(dtype=np.int64)
+    return sums + (_numbers(runs.field(name)) - sums[lengths.cumsum() - lengths]).repeat(lengths)

@@ -6,7 +6,8 @@ The log is cut into deliveries that appear in an inbox folder one by one, and ea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from ictalwatch.functions import clock
 from ictalwatch.operators import lateness, messages
 from ictalwatch.operators.layout import sent_to_bulk
 from ictalwatch.operators.sequences import with_running_max, with_running_sum
-from ictalwatch.session import materialize, overriding
+from ictalwatch.session import materialize, overriding, shuffle_partitions
 from ictalwatch.settings import MAX_BATCH_RECORDS, WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
 from ictalwatch.sources.messages import read_messages
@@ -30,6 +31,17 @@ from ictalwatch.streaming.scoring import score_stream, start_scoring
 
 _MAX_OPEN_FILES = 8
 _DELIVERY_BLOCK_BITS = 16
+_RECORDS_PER_STATE_STORE = 1_000_000
+
+# Deliveries are read whole, so statistics would only slow their writing, as would dictionaries of unique values.
+_DELIVERY_FORMAT = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("msg_offset", "msg_value", "time_us")},
+}
+
+# Starts the queries of a job on a source.
+Job = Callable[[str, Run], list[StreamingQuery]]
 
 
 def in_time_order(spark: SparkSession, log: str, workspace: str, max_records: int = MAX_BATCH_RECORDS) -> Iterator[str]:
@@ -46,6 +58,25 @@ def in_time_order(spark: SparkSession, log: str, workspace: str, max_records: in
         yield from (inbox for _, inbox in _deliver(deliveries, workspace))
 
 
+def work_off(spark: SparkSession, sources: Iterable[str], job: Job, workspace: str) -> list[StreamingQuery]:
+    """Run a job until it has caught up with each of ``sources``, which are one source as it grows. Returns it, stopped.
+
+    The job keeps running in between, because a restart rebuilds its state from the changes of earlier batches.
+    """
+    run, queries = Run(f"{workspace}/checkpoint", live=True, interval="0 seconds"), []
+    try:
+        for source in sources:
+            if not queries:
+                with overriding(spark, _stream_settings(spark)):
+                    queries = job(source, run)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    return queries
+
+
 def score_backlog(
     spark: SparkSession,
     log: str,
@@ -56,8 +87,11 @@ def score_backlog(
     windowing: Windowing = WINDOWING,
 ) -> None:
     """Run the scoring stream over a stored log in bounded batches, appending to ``store``, with no sample lost."""
-    for source in in_time_order(spark, log, workspace, max_records):
-        await_all(start_scoring(spark, source, store, quarantine, Run(f"{workspace}/checkpoint"), windowing))
+
+    def job(source: str, run: Run) -> list[StreamingQuery]:
+        return start_scoring(spark, source, store, quarantine, run, windowing)
+
+    work_off(spark, in_time_order(spark, log, workspace, max_records), job, workspace)
 
 
 def replay_with_restart(
@@ -109,18 +143,28 @@ def score_deliveries(
     The query's watermark drops late samples from the windows that earlier deliveries have closed. Deliveries share
     micro-batches of about ``max_records`` samples, with the result that a micro-batch for each would give.
     """
-    spark, run = samples.sparkSession, Run(f"{workspace}/checkpoint", live=True, interval="0 seconds")
-    pooled = _pool_deliveries(samples, max_records, windowing)
-    stream = stream_table(spark, str(_inbox(spark, workspace)), pooled.drop("delivery").schema.toNullable().toDDL())
-    scores = score_stream(stream, windowing, only_window="only_window")
-    with batched_by_rows(spark):
-        query = run.start("scores", scores, AppendOnce(FolderStore(spark, store)))
-    try:
-        for _ in _deliver(pooled, workspace):
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    return query
+    spark, pooled = samples.sparkSession, _pool_deliveries(samples, max_records, windowing)
+
+    def job(source: str, run: Run) -> list[StreamingQuery]:
+        stream = stream_table(spark, source, pooled.drop("delivery").schema.toNullable().toDDL())
+        scores = score_stream(stream, windowing, only_window="only_window")
+        with batched_by_rows(spark):
+            return [run.start("scores", scores, AppendOnce(FolderStore(spark, store)))]
+
+    sources = chain([str(_inbox(spark, workspace))], (inbox for _, inbox in _deliver(pooled, workspace)))
+    return work_off(spark, sources, job, workspace)[0]
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a micro-batch costs the same however long the log is."""
+    n_stores = max(2 * spark.sparkContext.defaultParallelism, MAX_BATCH_RECORDS // _RECORDS_PER_STATE_STORE)
+    return {
+        # Every batch commits every state store, and the session's number may be meant for the whole log.
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), n_stores)),
+        # A query that has caught up lists the inbox again and again, which must not take cores from the others.
+        "spark.sql.streaming.pollingDelay": "100ms",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+    }
 
 
 def _pool_deliveries(samples: DataFrame, max_rows: int, windowing: Windowing) -> DataFrame:
@@ -163,7 +207,7 @@ def _with_delivery(rows: DataFrame, time: Column, max_rows: int) -> DataFrame:
     hour = F.floor(F.col("second") / clock.HOUR_S)
     seconds = with_running_sum(timed.groupBy("second").count().dropna(), [], "second", hour, rows=F.col("count"))
     numbers = materialize(seconds.selectExpr("second", f"rows_before DIV {max_rows:d} AS delivery"))
-    return timed.join(numbers, "second", "left").fillna(0, "delivery").drop("second")
+    return timed.join(sent_to_bulk(numbers), "second", "left").fillna(0, "delivery").drop("second")
 
 
 def _watermark_cuts(arrived: DataFrame, windowing: Windowing) -> list[int]:
@@ -209,7 +253,7 @@ def _deliver(rows: DataFrame, workspace: str) -> Iterator[tuple[int, str]]:
     waiting, inbox = Folder(spark, workspace) / "waiting", _inbox(spark, workspace)
     # With a file open for every delivery, the rows needn't be sorted by delivery first.
     with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
-        rows.write.partitionBy("delivery").parquet(str(waiting))
+        rows.write.options(**_DELIVERY_FORMAT).partitionBy("delivery").parquet(str(waiting))
     for number in sorted(int(name.partition("=")[2]) for name in waiting.names() if name.startswith("delivery=")):
         (waiting / f"delivery={number}").move_to(inbox / str(number))
         yield number, str(inbox)

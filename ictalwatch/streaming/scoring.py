@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.functions import clock
-from ictalwatch.operators import alerts, messages, panes, windows
+from ictalwatch.operators import alerts, messages, windows
 from ictalwatch.operators.layout import cached
 from ictalwatch.schemas import SERIES
 from ictalwatch.settings import ALERT_THRESHOLD, WINDOWING, Windowing
@@ -15,7 +15,7 @@ from ictalwatch.sinks.quarantine import message_quarantine
 from ictalwatch.sinks.store import open_store
 from ictalwatch.sinks.tables import Table, by_day
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.gathering import batched_by_rows, collect_locally
+from ictalwatch.streaming.gathering import batched_by_rows, collect_runs, merge_runs
 from ictalwatch.streaming.runner import AppendOnce, BatchHandler, Run
 
 
@@ -27,18 +27,21 @@ def score_stream(samples: DataFrame, windowing: Windowing = WINDOWING, only_wind
     """
     keys = [*SERIES, "pane_end", *([only_window] if only_window else [])]
     in_panes = samples.withColumn("pane_end", clock.bucket("ingest_time", windowing.hop_s).end)
-    pieces = collect_locally(in_panes, keys, [*panes.LOGGED_FIELDS, "ingest_time"])
     in_windows = (
-        panes.put_in_order(pieces, panes.LOGGED_FIELDS)
+        collect_runs(in_panes, keys)
         # All samples of a pane fall in the same windows, so the latest can stand for them in event time.
-        .select(*keys, "samples", clock.to_zoned(F.array_max("ingest_time")).alias("event_time"))
+        .select(*keys, "run", clock.to_zoned("ingest_time").alias("event_time"))
         .withWatermark("event_time", f"{windowing.watermark_s} seconds")
         .withColumn("window", F.window("event_time", f"{windowing.size_s} seconds", f"{windowing.hop_s} seconds"))
     )
     if only_window:
         in_windows = in_windows.where(F.isnull(only_window) | (F.col(only_window) == clock.from_zoned("window.end")))
-    closed = panes.concatenate(in_windows.groupBy(*SERIES, "window"))
-    return windows.score_windows(closed.withColumn("window_end", clock.from_zoned("window.end")), windowing)
+    closed = (
+        in_windows.groupBy(*SERIES, "window")
+        .agg(F.collect_list("run").alias("runs"), F.sum(F.size("run.voltage")).alias("n_samples"))
+        .select(*SERIES, clock.from_zoned("window.end").alias("window_end"), "runs", "n_samples")
+    )
+    return windows.score_windows(merge_runs(closed), windowing)
 
 
 def start_quarantine(records: DataFrame, quarantine: str, run: Run) -> StreamingQuery:

@@ -2,18 +2,22 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ictalwatch import schemas
 from ictalwatch.operators import lateness, windows
 from ictalwatch.operators.messages import decode
 from ictalwatch.plans import messages, sql, store, streams
 from ictalwatch.plans.workspace import Workspace
+from ictalwatch.session import overriding
 from ictalwatch.sinks.store import FolderStore
-from ictalwatch.streaming import replay
+from ictalwatch.streaming import gathering, replay
+from ictalwatch.streaming.runner import Run
 from tests import brute_force as brute
 from tests.awkward_tables import message
 from tests.support import assert_same, at, epoch_seconds, frame, run_sql, stated, tuples_of, write_rows
@@ -232,3 +236,39 @@ def test_a_backlog_of_unordered_files_runs_in_batches_and_loses_nothing(spark, t
     backfilled = tuples_of(windows.score_windows(windows.sliding_windows(decode(spark.read.parquet(log)))))
     assert tuples_of(FolderStore(spark, str(target)).read()) == [row for row in backfilled if row[1] <= at(85.5)]
     assert len(list(target.rglob("*.parquet"))) == 3
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """The names of the streaming queries that the test has started."""
+    names, start = [], Run.start
+
+    def note_and_start(run, name, *arguments):
+        names.append(name)
+        return start(run, name, *arguments)
+
+    monkeypatch.setattr(Run, "start", note_and_start)
+    return names
+
+
+def test_a_backlog_is_scored_by_one_query_with_state_stores_for_one_batch(spark, tmp_path, started):
+    log = write_rows(tmp_path / "log.parquet", [message(n, n / 2) for n in range(180)], schemas.MESSAGES)
+    n_partitions = 2 * spark.sparkContext.defaultParallelism + 24
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        replay.score_backlog(spark, log, *(str(tmp_path / name) for name in ("store", "bad", "work")), max_records=90)
+    assert started == ["scores", "quarantine"]
+    assert 0 < len(list(tmp_path.glob("work/checkpoint/scores/state/0/[0-9]*"))) < n_partitions
+    assert FolderStore(spark, str(tmp_path / "store")).read().count() == 21
+
+
+def test_runs_give_back_their_samples_in_order_whatever_their_steps(spark):
+    places = product([5, 2**31 + 5, 0, 2**50, 4], [1, None, 0], [2**62, 7, None, -(2**62), 6])
+    rows = [(f"s{n % 2}", at(n), *place, float(n)) for n, place in enumerate(places)]
+    fields = "time_us BIGINT, topic_partition INT, msg_offset BIGINT, voltage FLOAT"
+    samples = frame(spark, rows, f"id STRING, ingest_time TIMESTAMP_NTZ, {fields}").coalesce(2)
+    runs = gathering.collect_runs(samples, ["id"]).groupBy("id")
+    latest = F.max("ingest_time").alias("latest")
+    gathered = runs.agg(latest, F.collect_list("run").alias("runs"), F.sum(F.size("run.voltage")).alias("n_samples"))
+    in_order = F.sort_array(F.collect_list(F.struct("time_us", "topic_partition", "msg_offset", "voltage")))
+    expected = samples.groupBy("id").agg(latest, in_order.time_us, in_order.voltage)
+    assert tuples_of(gathering.merge_runs(gathered).select("id", "latest", "samples.*")) == tuples_of(expected)
