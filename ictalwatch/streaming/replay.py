@@ -7,7 +7,7 @@ The log is cut into deliveries that appear in an inbox folder one by one, and ea
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from ictalwatch.sinks.store import FolderStore
 from ictalwatch.sources.messages import read_messages
 from ictalwatch.sources.tables import stream_table
 from ictalwatch.streaming.gathering import batched_by_rows
-from ictalwatch.streaming.runner import AppendOnce, Run, await_all
+from ictalwatch.streaming.runner import AppendOnce, Run
 from ictalwatch.streaming.scoring import score_stream, start_scoring
 
 _MAX_OPEN_FILES = 8
@@ -95,23 +95,33 @@ def score_backlog(
 
 
 def replay_with_restart(
-    records: DataFrame, store: str, workspace: str, stop_after_s: int = 20, windowing: Windowing = WINDOWING
+    records: DataFrame,
+    store: str,
+    workspace: str,
+    stop_after_s: int = 20,
+    windowing: Windowing = WINDOWING,
+    max_records: int = MAX_BATCH_RECORDS,
 ) -> DataFrame:
     """Run the scoring job on the log's first ``stop_after_s`` seconds, stop it, and resume it on the rest.
 
     Returns the store, which equals that of an unbroken run, with the ``run_no`` that stored each row.
     """
-    spark, run = records.sparkSession, Run(f"{workspace}/checkpoint")
+    spark = records.sparkSession
     cut = records.agg(F.min("broker_time")).scalar() + clock.seconds(stop_after_s)
     delivery = F.when(F.col("broker_time") < cut, 0).otherwise(F.col("delivery") + 1)
-    deliveries = _with_delivery(records, F.col("broker_time"), MAX_BATCH_RECORDS).withColumn("delivery", delivery)
+    deliveries = _with_delivery(records, F.col("broker_time"), max_records).withColumn("delivery", delivery)
+
+    def job(source: str, run: Run) -> list[StreamingQuery]:
+        return start_scoring(spark, source, store, f"{workspace}/quarantine", run, windowing)
 
     target = FolderStore(spark, store)
     first_run = target.read()
-    for number, inbox in _deliver(deliveries, workspace):
-        await_all(start_scoring(spark, inbox, store, f"{workspace}/quarantine", run, windowing))
+    delivered = _deliver(deliveries, workspace)
+    for number, inbox in islice(delivered, 1):
+        work_off(spark, [inbox], job, workspace)
         if number == 0:
             first_run = materialize(target.read())
+    work_off(spark, (inbox for _, inbox in delivered), job, workspace)
     numbered = first_run.select(*schemas.WINDOW_KEY, F.lit(1).alias("run_no"))
     stored = target.read().join(numbered, list(schemas.WINDOW_KEY), "left").fillna(2, "run_no")
     return stored.select(*schemas.ANALYSIS_COLUMNS, "run_no")

@@ -261,6 +261,14 @@ def test_a_backlog_is_scored_by_one_query_with_state_stores_for_one_batch(spark,
     assert FolderStore(spark, str(tmp_path / "store")).read().count() == 21
 
 
+def test_a_rehearsed_restart_is_the_only_one_however_long_the_log(spark, tmp_path, started):
+    log = frame(spark, [message(n, n / 2) for n in range(180)], schemas.MESSAGES)
+    stored = replay.replay_with_restart(log, str(tmp_path / "store"), str(tmp_path / "work"), max_records=90)
+    assert started == ["scores", "quarantine"] * 2
+    backfilled = tuples_of(windows.score_windows(windows.sliding_windows(decode(log))))
+    assert tuples_of(stored) == [(*row, 1 if row[1] <= at(15.5) else 2) for row in backfilled if row[1] <= at(85.5)]
+
+
 def test_runs_give_back_their_samples_in_order_whatever_their_steps(spark):
     places = product([5, 2**31 + 5, 0, 2**50, 4], [1, None, 0], [2**62, 7, None, -(2**62), 6])
     rows = [(f"s{n % 2}", at(n), *place, float(n)) for n, place in enumerate(places)]
