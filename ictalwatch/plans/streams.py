@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.sinks.store import FolderStore
 from ictalwatch.streaming import followers, replay, scoring, signal, uploads
-from ictalwatch.streaming.runner import await_all
+from ictalwatch.streaming.runner import Run, await_all
 
 
 def stream_indicator_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,12 @@ def stream_messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from messages straight to one alert per subject and moment of potential seizure activity."""
     space = Workspace(spark, data_dir)
     scores, alerts, quarantine = space.output("store"), space.output("alerts"), space.output("quarantine")
-    for source in replay.in_time_order(spark, space.path("eeg_messages"), space.output("replay")):
-        await_all(scoring.start_scoring_with_alerts(spark, source, scores, alerts, quarantine, space.run()))
+
+    def job(source: str, run: Run) -> list[StreamingQuery]:
+        return scoring.start_scoring_with_alerts(spark, source, scores, alerts, quarantine, run)
+
+    sources = replay.in_time_order(spark, space.path("eeg_messages"), space.output("replay"))
+    replay.work_off(spark, sources, job, space.output("replay"))
     return scoring.subject_alert_table(spark, alerts).read()
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -19,8 +20,8 @@ from ictalwatch.sinks.store import FolderStore
 from ictalwatch.streaming import gathering, replay
 from ictalwatch.streaming.runner import Run
 from tests import brute_force as brute
-from tests.awkward_tables import message
-from tests.support import assert_same, at, epoch_seconds, frame, run_sql, stated, tuples_of, write_rows
+from tests.awkward_tables import message, wave
+from tests.support import assert_same, at, epoch_seconds, frame, run_sql, stated, tuples_of, write_rows, write_tables
 
 
 def scored(data_dir: str, windowed_samples: str) -> list[tuple]:
@@ -269,6 +270,17 @@ def test_a_rehearsed_restart_is_the_only_one_however_long_the_log(spark, tmp_pat
     assert tuples_of(stored) == [(*row, 1 if row[1] <= at(15.5) else 2) for row in backfilled if row[1] <= at(85.5)]
 
 
+def test_alerts_on_a_log_of_several_batches_come_from_one_query(spark, tmp_path, monkeypatch, started):
+    records = [message(n, n / 256, voltage=voltage) for n, voltage in enumerate(wave(30 * 256, 1, rhythm=40.0))]
+    tables = write_tables(tmp_path, eeg_messages=records)
+    alerting = [row for row in scored(tables, sql.statement("windowed_samples")) if (row[4] or 0) > 0.25]
+    expected = [(subject, end, 1, 1, channel, score) for _, end, subject, channel, score, _ in alerting if end < at(26)]
+    assert expected
+    monkeypatch.setattr(replay, "in_time_order", partial(replay.in_time_order, max_records=22 * 256))
+    assert_same(streams.stream_messages_to_alerts(spark, tables), expected)
+    assert started == ["scores", "quarantine"]
+
+
 def test_runs_give_back_their_samples_in_order_whatever_their_steps(spark):
     places = product([5, 2**31 + 5, 0, 2**50, 4], [1, None, 0], [2**62, 7, None, -(2**62), 6])
     rows = [(f"s{n % 2}", at(n), *place, float(n)) for n, place in enumerate(places)]
