@@ -13,7 +13,7 @@ from ictalwatch.operators import catalog, edf, frames, messages, signal_csv, tap
 from ictalwatch.operators.catalog import tapes_only
 from ictalwatch.operators.layout import sent_to_bulk, spread
 from ictalwatch.schemas import PIECE_KEY, SERIES, TAPE_KEY
-from ictalwatch.session import materialize, scratch_folder
+from ictalwatch.session import materialize, overriding, scratch_folder
 from ictalwatch.settings import STANDARD_MONTAGE, WINDOWING, Windowing
 from ictalwatch.sinks.quarantine import line_quarantine
 from ictalwatch.sinks.signal_csv import write_tapes
@@ -21,12 +21,16 @@ from ictalwatch.sinks.tables import Table, by_day, save
 from ictalwatch.sinks.topic import open_target
 from ictalwatch.sources.recordings import read_recordings
 
+# A task hands its pieces to Python in batches of this size, however many it has.
+_DECODE_BATCH_BYTES = 2 << 20
+
 
 def decode_recordings(spark: SparkSession, source: str, target: str, reports: str) -> DataFrame:
     """Write the samples of all readable EDF files to ``target``, and list the others in ``reports/unreadable``."""
     files = edf.inspect(read_recordings(spark, source, "edf"))
     save(edf.validation(files).where("status != 'ok'"), f"{reports}/unreadable")
-    return save(edf.samples(spread(edf.cut(edf.readable(files)), *PIECE_KEY)), target)
+    with overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_DECODE_BATCH_BYTES)}):
+        return save(edf.samples(spread(edf.cut(edf.readable(files)), *PIECE_KEY)), target)
 
 
 def export_recordings(spark: SparkSession, source: str, target: str, requests: DataFrame, reports: str) -> DataFrame:

@@ -150,7 +150,7 @@ def cut(files: DataFrame) -> DataFrame:
 
 def _decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (value.as_py() for value in batch.to_struct_array()):
             per_record, seconds = row["layout"]["per_record"], row["layout"]["record_seconds"]
             yield pa.record_batch(
                 {

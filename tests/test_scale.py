@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from ictalwatch.plans.registry import QUERIES
 from ictalwatch.plans.workspace import Workspace
 from ictalwatch.session import overriding
 from ictalwatch.streaming import replay
-from tests.support import plan_of
+from tests.awkward_tables import edf_file
+from tests.support import plan_of, write_tables
 
 
 def n_shuffles(plan: str) -> int:
@@ -85,6 +87,20 @@ def test_recordings_meet_their_requests_and_replays_where_they_are_read(spark, a
         assert n_bulk_shuffles(frames.per_replay(edf.cut(exports), space.table("tape_replays"))) == 1
 
 
+def test_recordings_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def report_sizes(batches):
+        for batch in batches:
+            signal = {"file_path": [""], "signal_no": pa.array([1], pa.int32()), "first_index": [0], "rate_hz": [1.0]}
+            yield pa.record_batch(signal | {"physical_values": [[float(batch.nbytes)]]})
+
+    monkeypatch.setattr(edf, "_decode_pieces", report_sizes)
+    content, n_files = edf_file(["CZ-PZ"], n_records=256, per_record=256), 48 * spark.sparkContext.defaultParallelism
+    tables = write_tables(tmp_path, edf_files=[(f"s1/s1_{tape}.edf", None, content) for tape in range(n_files)])
+    sizes = [row.physical_value for row in QUERIES["edf_samples"](spark, tables).collect()]
+    assert sum(sizes) > n_files * 256 * 256 * 2
+    assert max(sizes) < 3 << 20
+
+
 def one_series(spark, n_rows: int, step_s: int):
     time = clock.from_epoch_micros("time_us")
     return (
