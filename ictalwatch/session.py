@@ -23,6 +23,8 @@ DEFAULTS = {
     # Open windows hold every sample, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every state store on an executor keeps its write buffer outside the heap, even while no task uses it.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     # A subject's samples are merged into sessions before the shuffle, so a busy subject doesn't flood one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

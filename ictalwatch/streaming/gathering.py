@@ -30,7 +30,7 @@ _LEAST = np.iinfo(np.int64).min
 # Runs are made from this many samples at a time, so they stay long even where hundreds of series take turns.
 _GATHERED_SAMPLES = 1 << 16
 _MERGED_WINDOWS = 32
-_ARROW_ROWS = 1024
+_ARROW_BYTES = 2 << 20
 
 
 def collect_locally(stream: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -94,12 +94,16 @@ def merge_runs(windows: DataFrame) -> DataFrame:
 
 
 def batched_by_rows(spark: SparkSession) -> AbstractContextManager:
-    """For starting a query that gathers samples: limit its Arrow batches by rows alone, few enough for whole windows.
+    """For starting a query that uses ``collect_locally``: limit its Arrow batches by rows alone.
 
     Spark otherwise adds up a batch's bytes after every sample, which takes a fifth of the stage's time.
     """
-    limits = {"maxBytesPerBatch": 2**31 - 1, "maxRecordsPerBatch": _ARROW_ROWS}
-    return overriding(spark, {f"spark.sql.execution.arrow.{name}": str(limit) for name, limit in limits.items()})
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)})
+
+
+def batched_by_bytes(spark: SparkSession) -> AbstractContextManager:
+    """For starting a query that uses ``merge_runs``: keep its Arrow batches small although a row is a whole window."""
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ARROW_BYTES)})
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

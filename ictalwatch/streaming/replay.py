@@ -25,7 +25,7 @@ from ictalwatch.settings import MAX_BATCH_RECORDS, WINDOWING, Windowing
 from ictalwatch.sinks.store import FolderStore
 from ictalwatch.sources.messages import read_messages
 from ictalwatch.sources.tables import stream_table
-from ictalwatch.streaming.gathering import batched_by_rows
+from ictalwatch.streaming.gathering import batched_by_bytes
 from ictalwatch.streaming.runner import AppendOnce, Run
 from ictalwatch.streaming.scoring import score_stream, start_scoring
 
@@ -158,7 +158,7 @@ def score_deliveries(
     def job(source: str, run: Run) -> list[StreamingQuery]:
         stream = stream_table(spark, source, pooled.drop("delivery").schema.toNullable().toDDL())
         scores = score_stream(stream, windowing, only_window="only_window")
-        with batched_by_rows(spark):
+        with batched_by_bytes(spark):
             return [run.start("scores", scores, AppendOnce(FolderStore(spark, store)))]
 
     sources = chain([str(_inbox(spark, workspace))], (inbox for _, inbox in _deliver(pooled, workspace)))

@@ -15,7 +15,7 @@ from ictalwatch.sinks.quarantine import message_quarantine
 from ictalwatch.sinks.store import open_store
 from ictalwatch.sinks.tables import Table, by_day
 from ictalwatch.sources.messages import stream_messages
-from ictalwatch.streaming.gathering import batched_by_rows, collect_runs, merge_runs
+from ictalwatch.streaming.gathering import batched_by_bytes, collect_runs, merge_runs
 from ictalwatch.streaming.runner import AppendOnce, BatchHandler, Run
 
 
@@ -55,7 +55,7 @@ def _start(
 ) -> list[StreamingQuery]:
     """Start one query that passes the scores to ``handle``, and one that fills the quarantine."""
     records = stream_messages(spark, source, **run.source_options)
-    with batched_by_rows(spark):
+    with batched_by_bytes(spark):
         scoring = run.start("scores", score_stream(messages.decode(records), windowing), handle)
     return [scoring, start_quarantine(records, quarantine, run)]
 
