@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ictalwatch.llm import batches
 from ictalwatch.llm.vocabulary import Vocabulary
@@ -39,6 +40,23 @@ class _Dive(NamedTuple):
     word_bounds: np.ndarray
 
 
+class _Endings(NamedTuple):
+    """The distinct endings of some words, shortest first. Each is a ``first_byte`` before the ending ``rest``."""
+
+    first_byte: np.ndarray
+    rest: np.ndarray
+    length_bounds: np.ndarray
+    whole_words: np.ndarray
+
+
+class _Arcs(NamedTuple):
+    """Arcs of which no two have the same source."""
+
+    source: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+
+
 class Sampler:
     """Samples segmentations by one vocabulary. Make one per task and give it slices of texts."""
 
@@ -46,6 +64,7 @@ class Sampler:
         self._vocabulary = vocabulary
         self._weights = alpha * vocabulary.log_probs
         self._trie = pd.Index(vocabulary.trie_edges)
+        self._piece_at = np.insert(vocabulary.trie_ids, 0, -1)
         parents, last_bytes = np.divmod(vocabulary.trie_edges, 256)
         self._is_within_a_piece = np.zeros(1 << 16, bool)
         self._is_within_a_piece[(last_bytes[parents - 1] << 8 | last_bytes)[parents > 0]] = True
@@ -69,67 +88,79 @@ class Sampler:
         """Cut the texts wherever no piece can span two bytes. The parts, mostly words, are segmented independently."""
         data, bounds = batches.utf8(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._is_within_a_piece[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = ~self._is_within_a_piece.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def _lattice(self, words: pa.Array) -> _Lattice:
-        """Walk down the trie from every byte at once. Where no piece begins, the byte's own piece is the way on."""
-        data, bounds = batches.utf8(words)
-        at = np.arange(len(data))
-        bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - at
+        """Walk down the trie from every ending at once. Where no piece begins, the byte's own piece is the way on."""
+        endings = _endings(words)
+        source = at = np.arange(len(endings.rest))
         node = np.zeros_like(at)
-        has_arc = np.zeros(len(data), bool)
+        has_arc = np.zeros(len(at), bool)
         arcs = []
         while len(at):
-            length = len(arcs) + 1
-            node = self._trie.get_indexer(node * 256 + data[at + length - 1]) + 1
-            piece = self._vocabulary.trie_ids[node - 1]
-            ends_piece = np.flatnonzero((node > 0) & (piece >= 0))
-            arcs.append((at[ends_piece], np.full(len(ends_piece), length), piece[ends_piece]))
-            has_arc[at[ends_piece]] = True
-            goes_on = np.flatnonzero((node > 0) & (bytes_left[at] > length))
-            at, node = at[goes_on], node[goes_on]
+            node = self._trie.get_indexer(node * 256 + endings.first_byte[at]) + 1
+            at, piece = endings.rest[at], self._piece_at[node]
+            ends_piece = np.flatnonzero(piece >= 0)
+            arcs.append(_Arcs(source[ends_piece], at[ends_piece], piece[ends_piece]))
+            has_arc[arcs[-1].source] = True
+            goes_on = np.flatnonzero((node > 0) & (at != _FINAL))
+            source, at, node = source[goes_on], at[goes_on], node[goes_on]
         stuck = np.flatnonzero(~has_arc)
-        arcs.append((stuck, np.ones_like(stuck), self._vocabulary.byte_ids[data[stuck]]))
-        start, length, piece = map(np.concatenate, zip(*reversed(arcs)))
-        return _Lattice(bounds[:-1], bytes_left, start, length, piece.astype(np.int32), self._weights)
+        arcs.append(_Arcs(stuck, endings.rest[stuck], self._vocabulary.byte_ids[endings.first_byte[stuck]]))
+        return _Lattice(endings, arcs[::-1], self._weights)
+
+
+def _endings(words: pa.Array) -> _Endings:
+    """Sort the words as read backwards. An ending is then new unless the word before has it too."""
+    backwards = pc.binary_reverse(words)
+    order = pc.array_sort_indices(backwards).to_numpy()
+    data, bounds = batches.utf8(backwards.take(order))
+    word, place = batches.rows_and_places(bounds)
+    in_word_before = bounds[word - 1] + place
+    differs = (in_word_before >= bounds[word]) | (data != data.take(in_word_before, mode="clip"))
+    by_length = np.argsort(place.astype(np.min_scalar_type(place.max(initial=0))), kind="stable")
+    # From a word's first difference on, all its longer endings are new.
+    is_new = (np.maximum.accumulate(word * differs) == word)[by_length]
+    new = by_length[is_new]
+
+    ending_at, whole_words = np.empty_like(place), np.empty(len(words), np.int64)
+    ending_at[by_length] = np.cumsum(is_new) - 1
+    whole_words[order] = ending_at[bounds[1:] - 1]
+    rest = np.where(place[new] > 0, ending_at[new - 1], _FINAL)
+    return _Endings(data[new], rest, batches.bounds_of(np.bincount(place[new])), whole_words)
 
 
 class _Lattice:
-    """A state for every byte of some distinct words, and an arc for every piece that begins there.
+    """A state for every distinct ending of some words, and an arc for every piece that the ending begins with.
+
+    How a word goes on doesn't depend on what came before, so words that end alike share those states.
 
     States are numbered by their distance from the end of their word, and arcs by their source. ``log_prob`` is the
     chance that a random path through an arc's source takes the arc, and ``log_others`` that it doesn't.
     """
 
-    def __init__(
-        self,
-        word_starts: np.ndarray,
-        bytes_left: np.ndarray,
-        start: np.ndarray,
-        length: np.ndarray,
-        piece: np.ndarray,
-        piece_weights: np.ndarray,
-    ) -> None:
-        state_at = np.full(len(bytes_left) + 1, _FINAL)
-        distance = bytes_left.astype(np.min_scalar_type(bytes_left.max(initial=0)))
-        state_at[np.argsort(distance, kind="stable")] = np.arange(len(bytes_left))
-        by_source = np.argsort(state_at[start], kind="stable")
-        self.word_entries = state_at[word_starts]
-        self.source, self.piece = state_at[start][by_source], piece[by_source]
-        self.target = np.where(length == bytes_left[start], _FINAL, state_at[start + length])[by_source]
-        self.arc_bounds = batches.bounds_of(np.bincount(self.source))
-
-        weight = piece_weights[self.piece]
-        to_end = np.zeros(len(state_at))
-        for first, last in pairwise(np.cumsum(np.bincount(bytes_left))):
+    def __init__(self, endings: _Endings, arc_sets: Sequence[_Arcs], piece_weights: np.ndarray) -> None:
+        n_arcs = np.bincount(np.concatenate([arcs.source for arcs in arc_sets]))
+        self.word_entries = endings.whole_words
+        self.arc_bounds = batches.bounds_of(n_arcs)
+        self.source = np.repeat(np.arange(len(n_arcs)), n_arcs)
+        self.target, self.piece = np.empty_like(self.source), np.empty_like(self.source, np.int32)
+        next_free = self.arc_bounds[:-1].copy()
+        for source, target, piece in arc_sets:
+            arc = next_free[source]
+            self.target[arc], self.piece[arc], next_free[source] = target, piece, arc + 1
+
+        through_arc = piece_weights.take(self.piece)
+        to_end = np.zeros(len(n_arcs) + 1)
+        for first, last in pairwise(endings.length_bounds):
             arcs = slice(self.arc_bounds[first], self.arc_bounds[last])
-            through_arc = weight[arcs] + to_end[self.target[arcs]]
-            to_end[first:last] = np.logaddexp.reduceat(through_arc, self.arc_bounds[first:last] - arcs.start)
-        self.log_prob = weight + to_end[self.target] - to_end[self.source]
+            through_arc[arcs] += to_end[self.target[arcs]]
+            to_end[first:last] = np.logaddexp.reduceat(through_arc[arcs], self.arc_bounds[first:last] - arcs.start)
+        self.log_prob = through_arc - to_end[self.source]
         self.prob = np.exp(self.log_prob)
         with np.errstate(divide="ignore"):
             self.log_others = np.log(-np.expm1(self.log_prob))
@@ -145,12 +176,12 @@ class _Lattice:
         while len(word):
             chance = (batches.mix(seeds[word] + len(steps)) >> np.uint64(11)).view(np.int64) * 2.0**-53
             arc = self.arc_bounds[state]
-            undecided = np.arange(len(word))
+            chance -= self.prob[arc]
+            undecided = np.flatnonzero(chance >= 0)
             while len(undecided):
-                chance -= self.prob[arc[undecided]]
-                goes_on = np.flatnonzero(chance >= 0)
-                undecided, chance = undecided[goes_on], chance[goes_on]
                 arc[undecided] += 1
+                chance[undecided] -= self.prob[arc[undecided]]
+                undecided = undecided[chance[undecided] >= 0]
             steps.append((word, arc))
             n_arcs[word] = len(steps)
             state = self.target[arc]
@@ -181,20 +212,21 @@ def _search(lattice: _Lattice, dives: Sequence[_Dive], random: np.random.Generat
     while agenda and len(found) < len(dives):
         cost, _, prefix, barred = heapq.heappop(agenda)
         path = _complete(lattice, prefix, barred, dives[len(found)], random)
-        reached = np.cumulative_sum(lattice.log_prob[path], include_initial=True)
+        reached = np.zeros(len(path) + 1)
+        np.add.accumulate(lattice.log_prob[path], out=reached[1:])
         found.append((lattice.piece[path], reached[-1]))
 
         fork = len(prefix)
         leaving = reached[fork:-1] + lattice.log_others[path[fork:]]
         if barred:
-            untried = lattice.arcs_from(lattice.source[path[fork]], (*barred, path[fork]))
+            untried = lattice.arcs_from(lattice.source[path[fork]], (*barred, path.item(fork)))
             leaving[0] = reached[fork] + np.logaddexp.reduce(lattice.log_prob[untried])
         costs = np.log(random.standard_exponential(len(leaving))) - leaving
         # Only so many nodes can still give a sample or the threshold.
         n_useful = len(dives) - len(found) + 1
-        for step in np.argpartition(costs, n_useful)[:n_useful] if len(costs) > n_useful else range(len(costs)):
+        for step in costs.argpartition(n_useful)[:n_useful].tolist() if len(costs) > n_useful else range(len(costs)):
             if costs[step] < np.inf:
-                node = path[: fork + step], (*(() if step else barred), path[fork + step])
+                node = path[: fork + step], (*(() if step else barred), path.item(fork + step))
                 heapq.heappush(agenda, (np.logaddexp(cost, costs[step]), next(ties), *node))
 
     threshold = -agenda[0][0] if agenda else -np.inf
@@ -205,14 +237,16 @@ def _complete(
     lattice: _Lattice, prefix: np.ndarray, barred: Sequence[int], dive: _Dive, random: np.random.Generator
 ) -> np.ndarray:
     """A random path of a node: the word in which the prefix ends is finished here, and the dive supplies the rest."""
-    head = list(prefix)
-    state = lattice.source[barred[0]] if barred else _FINAL
+    if not barred:
+        return dive.arcs[dive.word_bounds[0] :]
+    finish = []
+    state = lattice.source[barred[0]]
     while state != _FINAL:
-        arcs = lattice.arcs_from(state, barred)
-        head.append(arcs[np.argmax(lattice.log_prob[arcs] + random.gumbel(size=len(arcs)))])
-        state = lattice.target[head[-1]]
+        finish.append(max(lattice.arcs_from(state, barred), key=lambda arc: lattice.log_prob[arc] + random.gumbel()))
+        state = lattice.target[finish[-1]]
+    head = np.concatenate([prefix, finish])
     n_words = np.count_nonzero(lattice.target[head] == _FINAL)
-    return np.concatenate([np.array(head, np.int64), dive.arcs[dive.word_bounds[n_words] :]])
+    return np.concatenate([head, dive.arcs[dive.word_bounds[n_words] :]])
 
 
 def _log_chance_above(location: float) -> float:

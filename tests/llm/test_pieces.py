@@ -57,6 +57,21 @@ def test_samples_are_drawn_without_replacement_and_inclusion_scores_undo_it(voca
     assert sum(weighted) / n == pytest.approx(sum(p * len(ids) for ids, p in chance.items()), rel=0.04)
 
 
+def test_an_ending_is_worked_out_once_for_all_words_that_have_it(vocabulary):
+    sampler = Sampler(vocabulary, ALPHA)
+    words = sampler._words(pa.array([text or "" for _, text in odd_rows()]))[0].dictionary
+    endings = {word[start:] for word in words.to_pylist() for start in range(len(word))}
+    assert len(np.unique(sampler._lattice(words).source)) == len(endings)
+
+
+@pytest.mark.parametrize("text", [" sing ring", " at cat,at", " bad bed"])
+def test_words_that_end_alike_keep_all_their_own_segmentations(vocabulary, text):
+    expected = all_segmentations(vocabulary, text)
+    (samples,) = draw(vocabulary, text, 1, len(expected) + 5)
+    assert len(samples) == len(expected) > 20
+    assert {tuple(sample.ids): math.exp(sample.log_prob) for sample in samples} == pytest.approx(expected)
+
+
 def test_odd_rows_decode_to_their_text_here_and_in_the_library(spark, vocabulary):
     rows = odd_rows()
     samples = pieces.sample_encodings(documents(spark, rows), vocabulary, n_samples=3)
